@@ -1,0 +1,67 @@
+"""Small metadata operations on whatever file system a path names: local, HDFS or object store."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
+        self._location = str(location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._location
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self._location.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
+        return self._system.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless it exists."""
+        self._system.mkdirs(self._path)
+
+    def make_temporary_folder(self, prefix: str) -> SharedPath:
+        """Create a folder of a new, unique name in this one, to be removed when the JVM ends."""
+        folder = self / f"{prefix}-{uuid4().hex}"
+        folder.make_folder()
+        self._system.deleteOnExit(folder._path)
+        return folder
+
+    def move_to(self, target: SharedPath) -> None:
+        """Rename this path. Fails rather than replace anything."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"Could not create {target}; another writer may have done so")
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all. Fails if it exists."""
+        draft = SharedPath(self._spark, f"{self._location}.{uuid4().hex}.draft")
+        stream = self._system.create(draft._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        draft.move_to(self)

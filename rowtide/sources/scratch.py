@@ -1,0 +1,55 @@
+"""Intermediate results that survive the loss of an executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rowtide.sources.files import SharedPath
+
+_application_folders: dict[str, str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a session that runs on one machine may leave the setting out.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.split("[")[0] == "local":
+        return tempfile.gettempdir()
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder. What is written there lasts until the JVM ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        shared = SharedPath(spark, shared_folder(spark))
+        _application_folders[application] = str(shared.make_temporary_folder("rowtide"))
+    return f"{_application_folders[application]}/{label}-{uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them from there.
+
+    This cuts the lineage, and later steps get column pruning and the true size of the rows.
+    """
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the writes in a block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
