@@ -47,17 +47,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column, members: StructTy
     well_formed = parsed["_flawed"].isNull() | _seal_holds(_parse_sealed(text, StructType()), text)
     value = F.when(_seal_holds(parsed, text) & well_formed, F.get(parsed["items"], 0))
     rows = rows.withColumn("_parsed", _parse_sealed(text, members))
-    return evaluated_once(rows, name, value).drop("_parsed")
-
-
-def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly expression.
-
-    Spark moves a filter below a projection by copying the projected expression into it, once per
-    mention. It cannot do so with the output of a generator, while filters on the other columns
-    still reach the scan.
-    """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, value).drop("_parsed")
 
 
 def string_value(variant: Column) -> Column:

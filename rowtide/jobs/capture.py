@@ -14,7 +14,7 @@ from rowtide.operators.ingest import highest_id
 from rowtide.schemas import ACTIVITY, CONNECTOR, TOPIC_PREFIX, change_schema
 from rowtide.sources.offsets import save_position
 from rowtide.sources.stored import StoredTable
-from rowtide.sources.tables import Location, read_table
+from rowtide.sources.tables import Location, read_table, use_all_cores
 from rowtide.sources.topics import Topics, write_topics
 from rowtide.spec import TableSpec
 
@@ -35,7 +35,8 @@ def publish_snapshots(
     """
 
     def messages(source: Location, table: TableSpec) -> DataFrame:
-        changes = capture.snapshot_changes(read_table(spark, source, table.schema), table, at)
+        rows = use_all_cores(read_table(spark, source, table.schema))
+        changes = capture.snapshot_changes(rows, table, at)
         return encode_changes(capture.route_topics(changes, prefix), table)
 
     write_topics(reduce(DataFrame.unionByName, (messages(*entry) for entry in tables)), topics)
@@ -114,7 +115,7 @@ def activity_to_topic(
     """
     new_rows = ingest_activity(spark, inbox, catalog, log, quarantine)
     first_new_id = new_rows.agg(F.min("id")).first()[0]
-    old_rows = read_table(spark, log, ACTIVITY.schema)
+    old_rows = use_all_cores(read_table(spark, log, ACTIVITY.schema))
     if first_new_id is not None:
         old_rows = old_rows.where(F.col("id") < first_new_id)
     changes = capture.snapshot_changes(old_rows, ACTIVITY).unionByName(

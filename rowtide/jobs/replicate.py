@@ -29,7 +29,7 @@ from rowtide.schemas import (
 from rowtide.sources.replica import Replica
 from rowtide.sources.scratch import cached
 from rowtide.sources.stored import StoredTable
-from rowtide.sources.tables import Location, read_table
+from rowtide.sources.tables import Location, read_table, use_all_cores
 from rowtide.sources.topics import Topics, read_topics
 from rowtide.spec import TableSpec
 
@@ -133,7 +133,7 @@ def compact_archive(
 ) -> DataFrame:
     """Write an archive with one message per row, from which a replay reaches the same tables."""
     messages = change_topics(read_table(spark, archive, MESSAGES), prefix)
-    with _valid_changes(messages, table, quarantine) as changes:
+    with _valid_changes(use_all_cores(messages), table, quarantine) as changes:
         kept = replay.compact_messages(messages, changes, table)
         return StoredTable(spark, target, ["topic"]).replace(kept, regroup=False).read()
 

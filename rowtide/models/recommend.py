@@ -1,5 +1,6 @@
 """Product suggestions from implicit feedback."""
 
+from collections.abc import Callable
 from math import ceil
 
 import numpy as np
@@ -79,32 +80,35 @@ def _score_tiles(
     )
     product_side = products.select("*", product_group, every(user_groups).alias("user_group"))
     tile = ["user_group", "product_group"]
-    return user_side.groupBy(*tile).cogroup(product_side.groupBy(*tile)).applyInPandas(
-        lambda left, right: _best_in_tile(left, right, places),
-        "user_id bigint, product_id bigint, score double",
-    )
-
-
-def _best_in_tile(users: pd.DataFrame, products: pd.DataFrame, places: int) -> pd.DataFrame:
-    if users.empty:
-        return pd.DataFrame()
-    products = products.sort_values("item")
-    items, product_ids = products["item"].to_numpy(), products["product_id"].to_numpy()
-    tastes = np.stack(products["features"]).astype(np.float64).T
-    keep = min(places, len(products))
-    parts = []
-    for start in range(0, len(users), _USERS_PER_MULTIPLICATION):
-        some = users.iloc[start : start + _USERS_PER_MULTIPLICATION]
-        scores = np.stack(some["features"]) @ tastes
-        for row, known in enumerate(some["known"]):
-            if known is not None:
-                scores[row, np.searchsorted(items, known)] = -np.inf
-        best = np.argpartition(scores, -keep, axis=1)[:, -keep:]
-        part = {
-            "user_id": np.repeat(some["user_id"].to_numpy(), keep),
-            "product_id": product_ids[best].ravel(),
-            "score": np.take_along_axis(scores, best, axis=1).ravel(),
-        }
-        parts.append(pd.DataFrame(part))
-    suggestions = pd.concat(parts)
-    return suggestions[np.isfinite(suggestions["score"])]
+    tiles = user_side.groupBy(*tile).cogroup(product_side.groupBy(*tile))
+    return tiles.applyInPandas(_tile_scorer(places), "user_id long, product_id long, score double")
+
+
+def _tile_scorer(places: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A nested function travels with the task, so executors need not have this package."""
+
+    def best_in_tile(users: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
+        if users.empty:
+            return pd.DataFrame()
+        products = products.sort_values("item")
+        items, product_ids = products["item"].to_numpy(), products["product_id"].to_numpy()
+        tastes = np.stack(products["features"]).astype(np.float64).T
+        keep = min(places, len(products))
+        parts = []
+        for start in range(0, len(users), _USERS_PER_MULTIPLICATION):
+            some = users.iloc[start : start + _USERS_PER_MULTIPLICATION]
+            scores = np.stack(some["features"]) @ tastes
+            for row, known in enumerate(some["known"]):
+                if known is not None:
+                    scores[row, np.searchsorted(items, known)] = -np.inf
+            best = np.argpartition(scores, -keep, axis=1)[:, -keep:]
+            part = {
+                "user_id": np.repeat(some["user_id"].to_numpy(), keep),
+                "product_id": product_ids[best].ravel(),
+                "score": np.take_along_axis(scores, best, axis=1).ravel(),
+            }
+            parts.append(pd.DataFrame(part))
+        suggestions = pd.concat(parts)
+        return suggestions[np.isfinite(suggestions["score"])]
+
+    return best_in_tile

@@ -6,7 +6,7 @@ has no value), a valid change, and a rejected message.
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rowtide.functions.clock import from_epoch_millis
 from rowtide.functions.positions import DELETE, OPS
-from rowtide.functions.strict_json import evaluated_once, has_member, string_value, with_json_object
+from rowtide.functions.strict_json import has_member, string_value, with_json_object
 from rowtide.functions.wire import from_wire, wire_type
 from rowtide.operators.encode import SOURCE_TYPE
-from rowtide.schemas import LOG_POSITION, MESSAGE_PLACE
+from rowtide.schemas import LOG_POSITION, MESSAGE_PLACE, MESSAGES
 from rowtide.spec import TableSpec
 
 _SOURCE_MEMBERS = StructType(
@@ -46,7 +46,7 @@ def with_payload(messages: DataFrame, name: str, text: Column, members: StructTy
     is_bare = message.isNotNull() & message["payload"].isNull() & ~has_member(text, "payload")
     payload = F.when(is_bare, bare).otherwise(message["payload"])
     parsed = with_json_object(messages, "_message", text, either)
-    return evaluated_once(parsed, name, payload).drop("_message")
+    return parsed.withColumn(name, payload).drop("_message")
 
 
 def _row_members(table: TableSpec, columns: Sequence[str]) -> StructType:
@@ -59,8 +59,8 @@ def _row_values(row: Column, table: TableSpec, columns: Sequence[str]) -> list[C
     return [from_wire(row[table.source_name(n)], table.schema[n].dataType).alias(n) for n in columns]
 
 
-def _all_set(values: Iterable[Column]) -> Column:
-    return reduce(and_, (value.isNotNull() for value in values))
+def _any_null(names: Iterable[str]) -> Column:
+    return reduce(or_, map(F.isnull, names))
 
 
 def with_row_key(messages: DataFrame, table: TableSpec) -> DataFrame:
@@ -70,18 +70,19 @@ def with_row_key(messages: DataFrame, table: TableSpec) -> DataFrame:
     return keyed.withColumn("row_key", row_key).drop("_key")
 
 
-def _change(envelope: Column, table: TableSpec) -> Column:
-    source = envelope["source"]
+def _change_columns(envelope: Column, table: TableSpec) -> list[Column]:
+    """The typed parts of an envelope, each null where it is missing or malformed."""
+    op, source = envelope["op"], envelope["source"]
     log_file = string_value(source["file"])
-    image = F.when(envelope["op"] == DELETE, envelope["before"]).otherwise(envelope["after"])
-    return F.struct(
-        F.when(envelope["op"].isin(*OPS), envelope["op"]).alias("op"),
+    image = F.when(op == DELETE, envelope["before"]).otherwise(envelope["after"])
+    return [
+        F.when(op.isin(*OPS), op).alias("op"),
         F.when(F.substring(log_file, -1, 1).between("0", "9"), log_file).alias("log_file"),
         source["pos"].alias("log_pos"),
         source["row"].alias("log_row"),
         from_epoch_millis(source["ts_ms"]).alias("changed_at"),
         *_row_values(image, table, table.columns),
-    )
+    ]
 
 
 def decode_messages(messages: DataFrame, table: TableSpec) -> DataFrame:
@@ -98,27 +99,31 @@ def decode_messages(messages: DataFrame, table: TableSpec) -> DataFrame:
     row = _row_members(table, table.columns)
     members = StructType().add("before", row).add("after", row)
     members = members.add("source", _SOURCE_MEMBERS).add("op", StringType())
-    envelope, change, text = F.col("_envelope"), F.col("_change"), F.col("msg_value")
-    parsed = with_payload(messages, "_envelope", text, members)
-    parsed = evaluated_once(parsed, "_change", _change(envelope, table))
+    envelope = F.col("_envelope")
+    parsed = with_payload(messages, "_envelope", F.col("msg_value"), members).select(
+        *MESSAGES.fieldNames(), envelope.isNull().alias("_unparsed"), *_change_columns(envelope, table)
+    )
 
     required = [c.name for c in table.schema if c.name in table.key or not c.nullable]
     fault = (
-        F.when(envelope.isNull(), "bad_json")
-        .when(change["op"].isNull(), "bad_op")
-        .when(~_all_set(change[name] for name in (*LOG_POSITION, "changed_at")), "bad_source")
-        .when(~_all_set(change[name] for name in required), "bad_image")
+        F.when(F.col("_unparsed"), "bad_json")
+        .when(F.isnull("op"), "bad_op")
+        .when(_any_null([*LOG_POSITION, "changed_at"]), "bad_source")
+        .when(_any_null(required), "bad_image")
     )
-    is_valid = F.col("_fault").isNull()
+    # Spark moves a filter below a projection by copying the projected expressions into it, which
+    # would parse the JSON once per mention. A filter on the output of a generator stays above it.
+    judged = parsed.withColumn("_fault", F.explode(F.array(fault)))
+    is_valid, is_tombstone = F.isnull("_fault"), F.isnull("msg_value")
     typed = ("op", *LOG_POSITION, "changed_at", *table.columns)
-    return parsed.withColumn("_fault", fault).select(
-        *MESSAGE_PLACE,
-        "appended_at",
-        *(F.when(is_valid, change[name]).alias(name) for name in typed),
-        text.isNull().alias("tombstone"),
-        F.when(text.isNotNull(), F.col("_fault")).alias("rejected_as"),
-        *(F.when(~is_valid, F.col(name)).alias(name) for name in ("msg_key", "msg_value")),
-    )
+    return judged.withColumns(
+        {
+            **{name: F.when(is_valid, judged[name]) for name in typed},
+            **{name: F.when(~is_valid, judged[name]) for name in ("msg_key", "msg_value")},
+            "tombstone": is_tombstone,
+            "rejected_as": F.when(~is_tombstone, F.col("_fault")),
+        }
+    ).drop("_unparsed", "_fault")
 
 
 def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,14 +4,18 @@ Each iteration is written to the shared folder, so plans stay short and a lost e
 the iteration in progress.
 """
 
-from pyspark.sql import DataFrame
+from math import ceil, log
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import fits_broadcast, salted_join
+from rowtide.operators.skew import lookup, salted_join
 from rowtide.sources.scratch import materialize
 
-# How many steps of the walk run between two checks for convergence.
-_STEPS_PER_CHECK = 8
+# About the most nodes and edges that one task holds while ranking.
+BLOCK_ROWS = 4_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -82,48 +86,57 @@ def page_rank(
     """The ``score`` of each ``node`` for distinct edges ``source, target, weight``.
 
     The walk follows an edge with probability ``damping``; otherwise, and from a node without
-    edges, it jumps to any node. Iteration ends once the scores are provably within ``tolerance``
-    of their limit, summed over all nodes.
+    edges, it jumps to any node. As all jumps land evenly, the scores are proportional to the
+    solution of ``score = 1 + inflow along edges``.
+
+    That system is solved by block Jacobi iteration. Nodes are hashed into blocks of bounded size;
+    each iteration sums the flow between blocks by a join, then settles the flow inside every block
+    in a task. It ends once the scores' summed error is provably within ``tolerance``.
     """
     edges = edges.withColumnRenamed("source", "node")
     totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
     moves = salted_join(edges, totals, ["node"], "inner").select("node", "target", share)
     moves = materialize(moves, "moves")
-    # A node's jump_rate is the part of its score that does not leave along an edge.
-    jump_rate = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping).alias("jump_rate")
-    start = nodes.join(totals, "node", "left").select("node", F.lit(1.0).alias("score"), jump_rate)
-    scores = materialize(start, "scores")
-    if scores.isEmpty():
-        return scores.drop("jump_rate")
-    broadcast = fits_broadcast(scores)
-
-    # All jumps land evenly, so the limit is right up to a factor whatever amount a step adds to
-    # every node. Adding the amount that jumped lately keeps that factor steady, which is fastest.
-    jumped = F.avg(F.col("score") * F.col("jump_rate"))
-    (jump,) = scores.agg(jumped).first()
-    shrinkage = damping**_STEPS_PER_CHECK
+    blocks = 1 + (moves.count() + nodes.count()) // BLOCK_ROWS
+
+    def block_of(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(blocks)).alias("block")
+
+    inside = moves.where(block_of("node") == block_of("target")).select("*", block_of("node"))
+    between = moves.where(block_of("node") != block_of("target"))
+    exports = between.groupBy("node").agg(F.sum("share").alias("exported"))
+    scores = nodes.select("node").join(exports, "node", "left")
+    scores = scores.withColumn("score", F.lit(1 / (1 - damping)))
     while True:
-        landings = scores.withColumns({"earlier": F.col("score"), "score": F.lit(jump)})
-        for _ in range(_STEPS_PER_CHECK):
-            scores = _walk_one_step(scores, moves, landings, broadcast)
-        scores = materialize(scores, "scores")
-        moved = F.sum(F.abs(F.col("score") - F.col("earlier")))
-        jump, total, distance = scores.agg(jumped, F.sum("score"), moved).first()
-        if 2 * distance / total * shrinkage / (1 - shrinkage) <= tolerance:
+        flows = lookup(between, scores.select("node", "score"), ["node"], "inner")
+        inflows = flows.groupBy(F.col("target").alias("node")).agg(
+            F.sum(F.col("share") * F.col("score")).alias("inflow")
+        )
+        state = scores.join(inflows, "node", "left").select(
+            "node",
+            "exported",
+            block_of("node"),
+            F.col("score").alias("earlier"),
+            (1 + F.coalesce("inflow", F.lit(0.0))).alias("score"),
+        )
+        scores = materialize(_settle_blocks(state, inside, damping), "scores")
+        unsettled = F.sum(F.col("exported") * F.abs(F.col("score") - F.col("earlier")))
+        total, residual = scores.agg(F.sum("score"), unsettled).first()
+        if not residual or 2 * residual / (1 - damping) / total <= tolerance:
             return scores.select("node", (F.col("score") / total).alias("score"))
 
 
-def _walk_one_step(
-    scores: DataFrame, moves: DataFrame, landings: DataFrame, broadcast: bool
-) -> DataFrame:
-    if broadcast:
-        flows = moves.join(F.broadcast(scores), "node")
-    else:
-        flows = salted_join(moves, scores, ["node"], "inner")
-    followed = flows.select(
-        F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("score")
-    )
-    arrivals = landings.unionByName(followed, allowMissingColumns=True)
-    sums = (F.sum(name).alias(name) for name in ("score", "jump_rate", "earlier"))
-    return arrivals.groupBy("node").agg(*sums)
+def _settle_blocks(state: DataFrame, inside: DataFrame, damping: float) -> DataFrame:
+    """Add to each ``score`` the flow along the edges inside its block, to double precision."""
+    steps = ceil(log(1e-16) / log(damping))
+
+    def settle(nodes: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
+        sources, targets = (pd.Index(nodes["node"]).get_indexer(moves[c]) for c in ("node", "target"))
+        shares = moves["share"].to_numpy()
+        scores = given = nodes["score"].to_numpy()
+        for _ in range(steps):
+            scores = given + np.bincount(targets, shares * scores[sources], len(given))
+        return nodes.assign(score=scores)
+
+    return state.groupBy("block").cogroup(inside.groupBy("block")).applyInPandas(settle, state.schema)

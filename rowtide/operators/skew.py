@@ -4,6 +4,7 @@ Which keys are hot is estimated from a sample. The estimate only decides how the
 every row is processed, and results are exact whatever the sample was.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -74,26 +75,35 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join to a table with one row per key.
 
-    The rows of a hot key are dealt over all shuffle partitions, and only that key's row of the
-    table is repeated. ``like`` is a frame with a similar spread of keys that is cheaper to sample
-    than ``rows``. A stream cannot be sampled; its batches are joined as they are.
+    The rows of a hot key are dealt over many salts, and only that key's row of the table is
+    repeated. ``like`` is a frame with a similar spread of keys that is cheaper to sample than
+    ``rows``. A stream cannot be sampled; its batches are joined as they are.
     """
-    hot = [] if rows.isStreaming else _hot_hashes(rows if like is None else like, on)
-    if not hot:
+    salts = None if rows.isStreaming else _salt_counts(rows if like is None else like, on)
+    if salts is None:
         return rows.join(table, list(on), how)
-    salts = F.when(group_hash(on).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
     # A salt taken from the row's content is the same when a lost task is run again.
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """How many salts each key gets, or None if no key is hot.
+
+    A hot key gets about one per sampled row, which is fine enough to even out over the partitions.
+    """
     sample = slice_sample(rows.select(group_hash(keys).alias("group")))
     if sample is None:
-        return []
+        return None
     hot = sample.groupBy("group").count().where(F.col("count") >= SAMPLES_PER_SLICE)
-    return [row["group"] for row in hot.collect()]
+    tiers = defaultdict(list)
+    for group, sampled in hot.collect():
+        tiers[2 ** sampled.bit_length()].append(group)
+    if not tiers:
+        return None
+    choices = (F.when(group_hash(keys).isin(groups), salts) for salts, groups in tiers.items())
+    return F.coalesce(*choices, F.lit(1))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -41,15 +41,13 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity log's changes that reached its topic never or more than once."""
     data = ShopData(spark, data_dir)
-    messages = topic_of(data.read("change_messages"), ACTIVITY, TOPIC_PREFIX)
-    delivered = decode_changes(messages, ACTIVITY)
+    delivered = decode_changes(topic_of(data.messages(), ACTIVITY, TOPIC_PREFIX), ACTIVITY)
     return topics.delivery_audit(data.activity_changes(), delivered, ACTIVITY)
 
 
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost offsets, redeliveries and out-of-order changes per topic partition."""
-    messages = ShopData(spark, data_dir).read("change_messages")
-    return topics.topic_health(messages, ACTIVITY, TOPIC_PREFIX)
+    return topics.topic_health(ShopData(spark, data_dir).messages(), ACTIVITY, TOPIC_PREFIX)
 
 
 def missing_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from rowtide.operators.decode import change_topics
 from rowtide.schemas import ACTIVITY
 from rowtide.sources.scratch import scratch_folder
 from rowtide.sources.tables import append_rows, read_table
+from rowtide.sources.topics import read_topics
 
 # The include lists of the shop's capture job: the activity log and its numbered shards.
 CAPTURED_DATABASES = "shop"
@@ -51,9 +52,13 @@ class ShopData:
         """The logged changes of the activity log."""
         return changes_of(self.read("row_changes"), ACTIVITY)
 
+    def messages(self) -> DataFrame:
+        """The archived messages of all topics."""
+        return read_topics(self.spark, self.path("change_messages"))
+
     def row_messages(self) -> DataFrame:
         """The archived messages of the topics that carry row changes."""
-        return change_topics(self.read("change_messages"), schemas.TOPIC_PREFIX)
+        return change_topics(self.messages(), schemas.TOPIC_PREFIX)
 
     def output(self, label: str) -> str:
         """A new place for a job to write to."""

@@ -20,7 +20,8 @@ _ARRIVAL_TIMES = {
 def _play(data: ShopData, source: str, job: StreamingJob, **arguments: str) -> str:
     """Run ``job`` over one of the tables and return the path of its target."""
     target = data.output(job.__name__)
-    play_back(data.read(source), _ARRIVAL_TIMES[source], job, target=target, **arguments)
+    rows = data.messages() if source == "change_messages" else data.read(source)
+    play_back(rows, _ARRIVAL_TIMES[source], job, target=target, **arguments)
     return target
 
 

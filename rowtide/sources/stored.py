@@ -101,15 +101,20 @@ class StoredTable:
         """The partitions that hold rows."""
         return {_partition_of(folder) for folder in self._current().folders}
 
+    def partition(self) -> Column:
+        """The partition that a row belongs in. Spark stores empty text with the nulls."""
+        values = (F.nullif(F.col(name).cast("string"), F.lit("")) for name in self.partition_by)
+        return F.array(*values).cast("array<string>")
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in."""
-        found = rows.select(self._partition()).distinct()
+        found = rows.select(self.partition()).distinct()
         return {tuple(values) for (values,) in found.collect()}
 
     def is_in(self, partitions: Collection[Partition]) -> Column:
         """Whether a row belongs in one of ``partitions``."""
         listed = F.from_json(F.lit(json.dumps(list(partitions))), "array<array<string>>")
-        return F.array_contains(listed, self._partition())
+        return F.array_contains(listed, self.partition())
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. Later writes do not alter the frame."""
@@ -162,6 +167,9 @@ class StoredTable:
         """Rewrite the partitions that ``updates`` fall in as ``combine(their rows, updates)``."""
         if self.has_batch(batch):
             return
+        if not self.partition_by:
+            self.replace_partitions(combine(self.read(), updates), {()}, batch)
+            return
         with cached(updates):
             touched = self.partitions_of(updates)
             if touched:
@@ -182,10 +190,6 @@ class StoredTable:
         folders = {folder for name in finished for folder in self._leaf_folders(name)}
         return [f"{self._root}/{folder}" for folder in sorted(folders - set(current.folders))]
 
-    def _partition(self) -> Column:
-        values = (F.nullif(F.col(name).cast("string"), F.lit("")) for name in self.partition_by)
-        return F.array(*values).cast("array<string>")
-
     def _commit_file(self, version: int) -> SharedPath:
         return self._root / f"_commits/{version:010}.json"
 

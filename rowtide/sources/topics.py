@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.clock import utc_wall_clock
 from rowtide.schemas import MESSAGES, PUBLISHED
-from rowtide.sources.tables import read_table, read_table_if_present, stream_table
+from rowtide.sources.tables import read_table, read_table_if_present, stream_table, use_all_cores
 
 # What only a broker gives a message. Folders published by this library lack these columns.
 _BROKER_COLUMNS = ("partition_no", "msg_offset", "appended_at")
@@ -83,7 +83,7 @@ def read_topics(spark: SparkSession, source: Topics) -> DataFrame:
     """
     if isinstance(source, KafkaTopics):
         return from_kafka_records(spark.read.load(format="kafka", **source.read_options()))
-    return read_table(spark, source, MESSAGES, optional=_BROKER_COLUMNS)
+    return use_all_cores(read_table(spark, source, MESSAGES, optional=_BROKER_COLUMNS))
 
 
 def stream_topics(spark: SparkSession, source: Topics) -> DataFrame:

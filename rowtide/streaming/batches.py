@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.sources.stored import BatchId
 
+BatchHandler = Callable[[DataFrame, BatchId], None]
+
 # State without a watermark only grows, so it belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,7 +34,7 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 def start_batches(
     stream: DataFrame,
-    handle: Callable[[DataFrame, BatchId], None],
+    handle: BatchHandler,
     checkpoint: str,
     available_now: bool,
     output_mode: str = "append",

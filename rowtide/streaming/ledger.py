@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rowtide.functions.clock import wall_clock
 from rowtide.sources.stored import BatchId, StoredTable
 
-# A batch that spans more dates than this is a backfill, which covers them whole anyway.
-_MAX_TIME_RANGES = 8
+# A batch that meets more stored folders than this is a backfill, which covers them whole anyway.
+_MAX_TIME_RANGES = 64
 
 
 class Ledger:
@@ -52,14 +52,15 @@ class Ledger:
 
     def _near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could be copies of ``rows``; Parquet statistics skip the others."""
-        shared = self._table.partitions()
-        if shared:
-            shared &= self._table.partitions_of(rows)
+        time, existing = F.col(self._time), self._table.partitions()
+        spans = rows.groupBy(self._table.partition()).agg(F.min(time), F.max(time))
+        shared = {
+            tuple(partition): (first, last)
+            for partition, first, last in (spans.collect() if existing else [])
+            if tuple(partition) in existing
+        }
         stored = self._table.read(shared)
-        if not 0 < len({partition[-1] for partition in shared}) <= _MAX_TIME_RANGES:
+        if not 0 < len(shared) <= _MAX_TIME_RANGES:
             return stored
-        time = F.col(self._time)
-        dates = rows.where(self._table.is_in(shared)).groupBy(self._date_column)
-        spans = dates.agg(F.min(time), F.max(time)).collect()
-        within = (time.between(wall_clock(first), wall_clock(last)) for _, first, last in spans)
+        within = (time.between(*map(wall_clock, span)) for span in shared.values())
         return stored.where(reduce(or_, within))

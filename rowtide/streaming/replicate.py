@@ -1,6 +1,5 @@
 """Streams that consume the topics: a replica, its history, and an archive of the raw messages."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +17,19 @@ from rowtide.sources.scratch import cached
 from rowtide.sources.stored import BatchId, StoredTable
 from rowtide.sources.topics import Topics, stream_topics
 from rowtide.spec import TableSpec
-from rowtide.streaming.batches import start_batches
+from rowtide.streaming.batches import BatchHandler, start_batches
 from rowtide.streaming.ledger import Ledger
 
 
-def _decoding(
-    table: TableSpec, quarantine: StoredTable, apply: Callable[[DataFrame, BatchId], None]
-) -> Callable[[DataFrame, BatchId], None]:
-    """A batch handler that parses messages once, stores the invalid and applies the valid ones."""
+def _decoded_stream(spark: SparkSession, topics: Topics, table: TableSpec, prefix: str) -> DataFrame:
+    return decode_messages(topic_of(stream_topics(spark, topics), table, prefix), table)
 
-    def handle(messages: DataFrame, batch: BatchId) -> None:
-        with cached(decode_messages(messages, table)) as decoded:
+
+def _quarantining(quarantine: StoredTable, apply: BatchHandler) -> BatchHandler:
+    """A handler of decoded messages that stores the invalid ones and applies the valid ones."""
+
+    def handle(decoded: DataFrame, batch: BatchId) -> None:
+        with cached(decoded):
             changes, rejected = split_decoded(decoded)
             quarantine.append(rejected, batch)
             apply(changes, batch)
@@ -56,9 +57,9 @@ def replicate_stream(
     def upsert(changes: DataFrame, batch: BatchId) -> None:
         replica.apply(last_deliveries(changes, table.key, table), batch)
 
-    handle = _decoding(table, StoredTable(spark, quarantine), upsert)
-    messages = topic_of(stream_topics(spark, topics), table, prefix)
-    return start_batches(messages, handle, checkpoint, available_now)
+    handle = _quarantining(StoredTable(spark, quarantine), upsert)
+    decoded = _decoded_stream(spark, topics, table, prefix)
+    return start_batches(decoded, handle, checkpoint, available_now)
 
 
 def maintain_row_history(
@@ -82,9 +83,9 @@ def maintain_row_history(
         versions = changes.withColumnRenamed("changed_at", "valid_from").drop("topic", "appended_at")
         history.merge(versions, partial(_chain_versions, table=table), batch)
 
-    handle = _decoding(table, StoredTable(spark, quarantine), upsert)
-    messages = topic_of(stream_topics(spark, topics), table, prefix)
-    return start_batches(messages, handle, checkpoint, available_now)
+    handle = _quarantining(StoredTable(spark, quarantine), upsert)
+    decoded = _decoded_stream(spark, topics, table, prefix)
+    return start_batches(decoded, handle, checkpoint, available_now)
 
 
 def _chain_versions(stored: DataFrame, new: DataFrame, table: TableSpec) -> DataFrame:
