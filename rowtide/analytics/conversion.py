@@ -38,7 +38,7 @@ def product_funnel(rows: DataFrame) -> DataFrame:
 
 
 def cart_outcomes(rows: DataFrame, patience: int = DAY) -> DataFrame:
-    """The cart additions, with ``bought``: whether a purchase followed within ``patience`` seconds."""
+    """The cart additions, ``bought`` if a purchase followed within ``patience`` seconds."""
     latest_first = [-epoch_seconds(F.col("event_time")), ~is_type(PURCHASE), "id"]
     walked = scan_groups(
         rows.where(is_type(ADD_TO_CART, PURCHASE)),

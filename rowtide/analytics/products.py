@@ -25,7 +25,7 @@ def top_products_daily(rows: DataFrame, places: int = 5) -> DataFrame:
         total_price(F.col("product_price")).alias("revenue"),
     )
     best = top_per_group(sales, ["event_date"], [F.desc("revenue"), "product_id"], places)
-    return best.select("event_date", "place", "product_id", "product_name", "n_purchases", "revenue")
+    return best.select("event_date", "place", *sales.drop("event_date").columns)
 
 
 def price_history(rows: DataFrame) -> DataFrame:

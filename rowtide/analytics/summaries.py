@@ -57,8 +57,9 @@ def cohort_retention(rows: DataFrame) -> DataFrame:
     """For the users first seen in each week, the share who are active so many weeks later."""
     user_weeks = rows.select("user_id", week_start(F.col("event_time")).alias("week")).distinct()
     # Both windows hold at most one row per calendar week.
-    cohorts = user_weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    of_user, of_cohort = Window.partitionBy("user_id"), Window.partitionBy("cohort_week")
+    cohorts = user_weeks.withColumn("cohort_week", F.min("week").over(of_user))
     weeks_later = (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
     active = cohorts.groupBy("cohort_week", weeks_later).agg(F.count("*").alias("n_active"))
-    sized = active.withColumn("cohort_size", F.max("n_active").over(Window.partitionBy("cohort_week")))
+    sized = active.withColumn("cohort_size", F.max("n_active").over(of_cohort))
     return sized.withColumn("retention", F.col("n_active") / F.col("cohort_size"))

@@ -38,7 +38,7 @@ def user_sessions(rows: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
 def burst_users(rows: DataFrame, min_load: int = 20, span: int = MINUTE) -> DataFrame:
     """The accounts that had ``min_load`` events within ``span`` seconds, such as scrapers.
 
-    An event's load is the number of the user's events in the ``span`` seconds that end with its own.
+    An event's load counts the user's events in the ``span`` seconds that end with its own.
     """
     per_second = rows.groupBy("user_id", epoch_seconds(F.col("event_time")).alias("second")).agg(
         F.count("*").alias("n"), F.min("event_time").alias("event_time")

@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.images import affected_image, changed_fields, images_differ
 from rowtide.functions.money import cents
-from rowtide.functions.positions import DELETE, INSERT, READ, UPDATE, log_order
-from rowtide.operators.capture import is_captured, route_topics
+from rowtide.functions.positions import (
+    DELETE,
+    INSERT,
+    READ,
+    UPDATE,
+    LogPosition,
+    file_number,
+    log_order,
+)
+from rowtide.operators.capture import changes_after, is_captured, route_topics
 from rowtide.operators.ordered import previous, scan_groups
 from rowtide.schemas import ACTIVITY, LOG_POSITION, TABLE_NAME
 from rowtide.spec import TableSpec
@@ -102,3 +110,22 @@ def hot_keys(changes: DataFrame, share: float = 0.004) -> DataFrame:
     stacked = narrowed.unpivot([], narrowed.columns, "dimension", "hot_value").dropna()
     counts = stacked.groupBy("dimension", "hot_value").agg(F.count("*").alias("approx_count"))
     return counts.where(F.col("approx_count") > share * values.count())
+
+
+def capture_backlog(changes: DataFrame, table: TableSpec, saved: LogPosition | None) -> DataFrame:
+    """Per logged table, the changes after a connector's ``saved`` position and when they began.
+
+    The server must keep its log from ``oldest_log_file`` on, or they can never be published.
+    """
+    pending = changes_after(changes, saved).select(
+        *TABLE_NAME, *table.key, "op", *LOG_POSITION, "changed_at"
+    )
+    files = pending.distinct().groupBy(*TABLE_NAME, "log_file").agg(
+        F.count("*").alias("n_pending"), F.min("changed_at").alias("pending_since")
+    )
+    return files.groupBy(*TABLE_NAME).agg(
+        F.sum("n_pending").alias("n_pending"),
+        F.min("pending_since").alias("pending_since"),
+        F.min_by("log_file", file_number(F.col("log_file"))).alias("oldest_log_file"),
+        F.count("*").alias("n_log_files"),
+    )

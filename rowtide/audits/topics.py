@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType
 
+from rowtide.functions.barrier import filter_barrier
 from rowtide.functions.clock import floor_hour, whole_millis
 from rowtide.functions.positions import DELETE, READ, position
-from rowtide.functions.strict_json import json_kind, tag_strings
+from rowtide.functions.strict_json import json_kind, tag_strings, untag
 from rowtide.operators.decode import decode_messages, with_payload, with_row_key
 from rowtide.operators.ordered import earlier_max, scan_groups
 from rowtide.operators.skew import salted_join
@@ -31,7 +32,7 @@ def delivery_audit(logged: DataFrame, delivered: DataFrame, table: TableSpec) ->
         delivered.withColumn("_position", position())
         .groupBy(*identity)
         .agg(
-            F.count_distinct("partition_no", "msg_offset").alias("n_deliveries"),
+            F.count_distinct(F.struct("partition_no", "msg_offset")).alias("n_deliveries"),
             F.min("appended_at").alias("first_delivered_at"),
         ),
         "deliveries",
@@ -143,26 +144,24 @@ def field_drift(messages: DataFrame) -> DataFrame:
 
     No declared schema limits the result, so it shows schema changes that nobody announced.
     """
-
-    def describe(member: Column) -> Column:
-        return F.struct(member["key"].alias("name"), json_kind(member["value"]).alias("kind"))
-
-    members = StructType().add("after", MapType(StringType(), StringType()))
+    members = StructType().add(" after", MapType(StringType(), StringType()))
     tagged = messages.withColumn("_tagged", tag_strings(F.col("msg_value")))
-    envelopes = with_payload(tagged, "_envelope", F.col("_tagged"), members)
-    shape = F.transform(F.map_entries("_envelope.after"), describe)
-    shapes = envelopes.select(*MESSAGE_PLACE, "appended_at", shape.alias("shape"))
+    envelopes = with_payload(tagged, "_envelope", F.col("_tagged"), members, wrapper=" payload")
+    after = F.col("_envelope")[" after"]
+    kinds = F.array_join(F.transform(F.map_values(after), json_kind), ",")
+    names = filter_barrier(F.map_keys(after)).alias("names")
+    shapes = envelopes.select(*MESSAGE_PLACE, "appended_at", names, kinds.alias("kinds")).distinct()
     # Nearly all messages share a few shapes, so they are counted before they are taken apart.
-    counted = shapes.distinct().groupBy("topic", "shape").agg(
+    counted = shapes.groupBy("topic", "names", "kinds").agg(
         F.count("*").alias("n_messages"),
         F.min("appended_at").alias("first_seen"),
         F.max("appended_at").alias("last_seen"),
     )
-    backwards = F.reverse("shape")
-    last_of_name = F.filter(
-        backwards, lambda member, at: F.array_position(backwards["name"], member["name"]) == at + 1
+    listed = counted.select("*", F.posexplode("names").alias("at", "name"))
+    last_at = F.size("names") - F.array_position(F.reverse("names"), F.col("name"))
+    fields = listed.where(F.col("at") == last_at).withColumns(
+        {"field_name": untag(F.col("name")), "json_kind": F.get(F.split("kinds", ","), "at")}
     )
-    fields = counted.select("*", F.inline(last_of_name).alias("field_name", "json_kind"))
     return fields.groupBy("topic", "field_name", "json_kind").agg(
         F.sum("n_messages").alias("n_messages"),
         F.min("first_seen").alias("first_seen"),

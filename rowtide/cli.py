@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.positions import LogPosition
-from rowtide.jobs import capture, daily_totals, history, ingest, maintenance, replicate
+from rowtide.jobs import capture, daily_totals, history, ingest, maintenance, repair, replicate
 from rowtide.plans.catalog import all_plans
 from rowtide.session import build_session
 from rowtide.sources.stored import StoredTable
@@ -26,7 +26,10 @@ from rowtide.streaming import replicate as replicate_streams
 
 
 def run(
-    spark: SparkSession, data_dir: str, plan: str = "replay_event_summary", target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    plan: str = "replay_event_summary",
+    target: str | None = None,
 ) -> DataFrame:
     """Run a plan on a folder of the shop's tables, and store its result if a target is given."""
     plans = all_plans()
@@ -57,6 +60,8 @@ COMMANDS: Sequence[Callable[..., Any]] = (
     replicate.compact_archive,
     replicate.import_replica,
     replicate.merge_into_replica,
+    repair.repair_replica,
+    repair.republish_lost_changes,
     daily_totals.build_daily_totals,
     daily_totals.refresh_daily_totals,
     history.write_row_history,
@@ -122,7 +127,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. An option that is left out keeps the job's own default."""
-    parser = argparse.ArgumentParser("rowtide", description="Activity ingestion and change capture.")
+    parser = argparse.ArgumentParser("rowtide", description="Ingestion and change data capture.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in COMMANDS:
         description = inspect.getdoc(job)

@@ -33,7 +33,7 @@ def seconds(count: Column | int) -> Column:
 
 
 def _since_year_one(time: Column) -> Column:
-    """Never negative, so the casts that cut it toward zero round down even before 1970."""
+    """Never negative, so the casts that cut it toward zero cut downward even before 1970."""
     return time - wall_clock(datetime.min)
 
 

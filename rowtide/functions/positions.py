@@ -46,6 +46,16 @@ def position() -> Column:
     return F.struct(file_no.alias("file_no"), log_pos, log_row)
 
 
+def is_after(start: LogPosition) -> Column:
+    """Whether a row's position lies strictly after ``start``."""
+    bound = F.struct(
+        file_number(F.lit(start.log_file)).alias("file_no"),
+        F.lit(start.log_pos).cast("long").alias("log_pos"),
+        F.lit(start.log_row).alias("log_row"),
+    )
+    return position() > bound
+
+
 def log_order() -> list[Column]:
     """Sort keys that put one row's changes in order: the position, then the op."""
     return [*position_order(), F.instr(F.lit("".join(OPS)), F.col("op"))]

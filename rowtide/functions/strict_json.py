@@ -14,9 +14,6 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_flawed",
 }
-_STRING_REST = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# Everything up to the opening quote of the next string that is not a name, then that string.
-_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")({_STRING_REST})'
 
 
 def _parse_sealed(text: Column, members: StructType) -> Column:
@@ -62,8 +59,21 @@ def has_member(text: Column, name: str) -> Column:
 
 
 def tag_strings(text: Column) -> Column:
-    """Put an 's' at the start of every string value, since 7 and "7" look alike once read as text."""
-    return F.regexp_replace(text, _NEXT_STRING_VALUE, "$1s$2")
+    """Start every string and name with a space, since 7 and "7" look alike once read as text.
+
+    A space goes after every quote. After a closing quote it means nothing, and after an escaped one
+    :func:`untag` removes it again.
+    """
+    # A quote can also be written by its code. Escaped backslashes must not be taken for its start.
+    no_double_backslash = F.replace(text, F.lit(r"\\"), F.lit(r"\u005c"))
+    no_coded_quote = F.replace(no_double_backslash, F.lit(r"\u0022"), F.lit(r"\""))
+    spelled = F.when(text.contains(r"\u0022"), no_coded_quote).otherwise(text)
+    return F.replace(spelled, F.lit('"'), F.lit('" '))
+
+
+def untag(tagged_string: Column) -> Column:
+    """The original of a string or name that was read from the result of :func:`tag_strings`."""
+    return F.replace(F.substr(tagged_string, F.lit(2)), F.lit('" '), F.lit('"'))
 
 
 def json_kind(tagged_value: Column) -> Column:
@@ -71,7 +81,7 @@ def json_kind(tagged_value: Column) -> Column:
     first = F.substring(tagged_value, 1, 1)
     return (
         F.when(first.isNull(), "null")
-        .when(first == "s", "string")
+        .when(first == " ", "string")
         .when(first == "{", "object")
         .when(first == "[", "array")
         .when(first.isin("t", "f"), "boolean")

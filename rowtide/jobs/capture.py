@@ -35,7 +35,7 @@ def publish_snapshots(
     """
 
     def messages(source: Location, table: TableSpec) -> DataFrame:
-        rows = use_all_cores(read_table(spark, source, table.schema))
+        rows = use_all_cores(read_table(spark, source, table.schema), *table.key)
         changes = capture.snapshot_changes(rows, table, at)
         return encode_changes(capture.route_topics(changes, prefix), table)
 
@@ -115,7 +115,7 @@ def activity_to_topic(
     """
     new_rows = ingest_activity(spark, inbox, catalog, log, quarantine)
     first_new_id = new_rows.agg(F.min("id")).first()[0]
-    old_rows = use_all_cores(read_table(spark, log, ACTIVITY.schema))
+    old_rows = use_all_cores(read_table(spark, log, ACTIVITY.schema), "id")
     if first_new_id is not None:
         old_rows = old_rows.where(F.col("id") < first_new_id)
     changes = capture.snapshot_changes(old_rows, ACTIVITY).unionByName(

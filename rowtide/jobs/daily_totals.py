@@ -34,7 +34,8 @@ def refresh_daily_totals(
     effects = materialize(replica_effects(rows, updates, ACTIVITY), "effects")
 
     times = F.array("before_row.event_time", "after_row.event_time")
-    dates = summary.partitions_of(effects.select(F.explode(times.cast("array<date>")).alias("event_date")))
+    left_or_entered = effects.select(F.explode(times.cast("array<date>")).alias("event_date"))
+    dates = summary.partitions_of(left_or_entered)
     dated = live_rows(rows).withColumn("event_date", F.col("event_time").cast("date"))
     staying = dated.where(summary.is_in(dates)).join(effects, "id", "left_anti")
     entering = effects.where(F.col("after_row").isNotNull()).select("after_row.*")
@@ -49,7 +50,8 @@ def refresh_daily_totals(
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     def figures(totals: DataFrame, age: str) -> DataFrame:
-        return totals.withColumnsRenamed({"n_events": f"{age}_events", "total_price": f"{age}_total"})
+        renamed = {"n_events": f"{age}_events", "total_price": f"{age}_total"}
+        return totals.withColumnsRenamed(renamed)
 
     names = ["old_events", "new_events", "old_total", "new_total"]
     both = figures(old, "old").unionByName(figures(new, "new"), allowMissingColumns=True)

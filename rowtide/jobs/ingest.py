@@ -10,7 +10,13 @@ from rowtide.operators.generate import Traffic, generate_activity
 from rowtide.schemas import ACTIVITY, CATALOG, INBOX, dump_schema
 from rowtide.sources.scratch import materialize
 from rowtide.sources.stored import StoredTable
-from rowtide.sources.tables import Location, append_rows, read_table, read_table_if_present
+from rowtide.sources.tables import (
+    Location,
+    append_rows,
+    read_table,
+    read_table_if_present,
+    use_all_cores,
+)
 from rowtide.spec import TableSpec
 
 
@@ -44,7 +50,7 @@ def load_dump(
     Lines keep their own keys, so a second load of the same lines adds nothing. Refused lines are
     appended to ``quarantine`` with their raw text. Returns every line's key and ``outcome``.
     """
-    lines = read_table(spark, dump, dump_schema(table))
+    lines = use_all_cores(read_table(spark, dump, dump_schema(table)), "line_no")
     existing = read_table_if_present(spark, target, table.schema)
     # The outcomes depend on the target, so they are settled before it changes.
     judged = materialize(ingest.judge_lines(lines, existing, table), "outcomes")
@@ -61,8 +67,8 @@ def validate_dump(
 
     Rejected lines keep their raw text. Returns every line's ``is_valid`` and ``violations``.
     """
-    lines = ingest.conform_lines(read_table(spark, dump, dump_schema(table)), table)
-    good, bad = ingest.validate_rows(lines, table)
+    lines = use_all_cores(read_table(spark, dump, dump_schema(table)), "line_no")
+    good, bad = ingest.validate_rows(ingest.conform_lines(lines, table), table)
     good = StoredTable(spark, valid).replace(good.drop("raw")).read()
     bad = StoredTable(spark, rejected).replace(bad.select("line_no", "raw.*", "violations")).read()
     none = F.array().cast("array<string>")

@@ -133,7 +133,7 @@ def compact_archive(
 ) -> DataFrame:
     """Write an archive with one message per row, from which a replay reaches the same tables."""
     messages = change_topics(read_table(spark, archive, MESSAGES), prefix)
-    with _valid_changes(use_all_cores(messages), table, quarantine) as changes:
+    with _valid_changes(use_all_cores(messages, "msg_offset"), table, quarantine) as changes:
         kept = replay.compact_messages(messages, changes, table)
         return StoredTable(spark, target, ["topic"]).replace(kept, regroup=False).read()
 

@@ -14,7 +14,7 @@ _NORMAL_90_PERCENT = 1.645
 
 
 def change_anomalies(changes: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Each table's hourly inserts, updates and deletes with the ``expected`` number and a ``score``.
+    """Each table's hourly inserts, updates and deletes, with the number expected and a score.
 
     The expectation is the product of an hour-of-day and a weekday profile, learnt with the busiest
     hours capped so that an incident does not become the norm. The score is the deviation in robust

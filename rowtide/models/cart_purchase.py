@@ -61,7 +61,7 @@ def _examples(rows: DataFrame) -> DataFrame:
 def _count_earlier(
     carts: DataFrame, rows: DataFrame, keys: Sequence[str], counted: Mapping[str, str]
 ) -> DataFrame:
-    """Add to each cart the number of strictly earlier events of each type that share its ``keys``."""
+    """Count for each cart the strictly earlier events of each type that share its ``keys``."""
     events = rows.where(is_type(*counted.values())).select(*keys, "event_time", "event_type", "id")
     is_cart = F.col("event_type").isNull()
     walked = scan_groups(

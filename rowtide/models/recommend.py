@@ -25,7 +25,9 @@ _PAIRS_PER_TRAINING_BLOCK = 50_000
 _SUGGESTIONS = "user_id bigint, place int, product_id bigint, score double"
 
 
-def recommend_products(rows: DataFrame, places: int = 10, rank: int = 24, seed: int = 0) -> DataFrame:
+def recommend_products(
+    rows: DataFrame, places: int = 10, rank: int = 24, seed: int = 0
+) -> DataFrame:
     """For each user, the best ``places`` products among those that they have no row for yet.
 
     Alternating least squares learns ``rank`` tastes from who touched what. Repeats count only

@@ -41,7 +41,8 @@ def _with_features(counts: DataFrame) -> DataFrame:
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     """K-means can end with an empty cluster, in which case it starts again elsewhere."""
     for attempt in range(_MAX_STARTS):
-        model = KMeans(k=segments, weightCol="n_users", maxIter=50, tol=1e-2, seed=seed + attempt).fit(points)
+        kmeans = KMeans(k=segments, weightCol="n_users", maxIter=50, tol=1e-2, seed=seed + attempt)
+        model = kmeans.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             return model
     raise RuntimeError(f"Found no {segments} non-empty segments in {_MAX_STARTS} starts")

@@ -14,16 +14,17 @@ from rowtide.functions.positions import (
     READ,
     UPDATE,
     LogPosition,
-    file_number,
+    is_after,
     position,
 )
 from rowtide.functions.text import matches_include_list
+from rowtide.schemas import LOG_POSITION
 from rowtide.spec import TableSpec
 
-# The first place in a new log, and the file after it. Changes that are found without the log take
-# that file, so that they follow a snapshot taken at the first place.
+# The starts of a new log's first two files. By default a snapshot takes the first, and changes
+# that are found without the log the second, so that they follow it.
 LOG_START = LogPosition("binlog.000001", 4)
-SECOND_LOG_FILE = "binlog.000002"
+AFTER_SNAPSHOT = LogPosition("binlog.000002", 4)
 
 
 def is_captured(databases: str | None = None, tables: str | None = None) -> Column:
@@ -52,14 +53,13 @@ def changes_of(changes: DataFrame, table: TableSpec) -> DataFrame:
 
 def changes_after(changes: DataFrame, start: LogPosition | None) -> DataFrame:
     """The changes strictly after ``start``; all of them if it is None."""
-    if start is None:
-        return changes
-    bound = F.struct(
-        file_number(F.lit(start.log_file)).alias("file_no"),
-        F.lit(start.log_pos).cast("long").alias("log_pos"),
-        F.lit(start.log_row).alias("log_row"),
-    )
-    return changes.where(position() > bound)
+    return changes if start is None else changes.where(is_after(start))
+
+
+def highest_position(changes: DataFrame) -> LogPosition | None:
+    """The position of the last change; None if there is none."""
+    (highest,) = changes.agg(F.max_by(F.struct(*LOG_POSITION), position())).first()
+    return highest and LogPosition(*highest)
 
 
 def _as_changes(images: DataFrame, table: TableSpec, op: Column, at: LogPosition) -> DataFrame:
@@ -93,7 +93,7 @@ def snapshot_changes(rows: DataFrame, table: TableSpec, at: LogPosition = LOG_ST
 
 
 def capture_inserts(
-    rows: DataFrame, table: TableSpec, after_id: int | None, log_file: str = SECOND_LOG_FILE
+    rows: DataFrame, table: TableSpec, after_id: int | None, log_file: str = AFTER_SNAPSHOT.log_file
 ) -> DataFrame:
     """The rows whose auto-increment key is above ``after_id`` as inserts, with it as ``log_pos``.
 
@@ -107,12 +107,11 @@ def capture_inserts(
 
 
 def diff_changes(
-    old: DataFrame, new: DataFrame, table: TableSpec, log_file: str = SECOND_LOG_FILE
+    old: DataFrame, new: DataFrame, table: TableSpec, at: LogPosition = AFTER_SNAPSHOT
 ) -> DataFrame:
     """The inserts, updates and deletes that turn ``old`` into ``new``.
 
-    Give each run a ``log_file`` with a higher number than all changes before it, so that consumers
-    apply it last.
+    Give each run a position ``at`` after all changes before it, so that consumers apply it last.
     """
     before, after = F.col("before_row"), F.col("after_row")
     versions = _images(old, table, "before_row").join(
@@ -123,5 +122,4 @@ def diff_changes(
         .when(after.isNull(), DELETE)
         .when(images_differ(before, after, table.fields), UPDATE)
     )
-    at = LOG_START._replace(log_file=log_file)
     return _as_changes(versions.where(op.isNotNull()), table, op, at)

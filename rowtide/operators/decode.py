@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rowtide.functions.barrier import filter_barrier
 from rowtide.functions.clock import from_epoch_millis
 from rowtide.functions.positions import DELETE, OPS
 from rowtide.functions.strict_json import has_member, string_value, with_json_object
@@ -35,16 +36,18 @@ def topic_of(messages: DataFrame, table: TableSpec, prefix: str) -> DataFrame:
     return messages.where(F.col("topic") == table.topic(prefix))
 
 
-def with_payload(messages: DataFrame, name: str, text: Column, members: StructType) -> DataFrame:
-    """Add column ``name``: the ``payload`` member of ``text`` if it has one, else all of it.
+def with_payload(
+    messages: DataFrame, name: str, text: Column, members: StructType, wrapper: str = "payload"
+) -> DataFrame:
+    """Add column ``name``: the ``wrapper`` member of ``text`` if it has one, else all of it.
 
     It is null if the text is not well-formed or that part is not an object.
     """
-    either = StructType([*members.fields, StructField("payload", members)])
+    either = StructType([*members.fields, StructField(wrapper, members)])
     message = F.col("_message")
     bare = F.struct(*(message[member].alias(member) for member in members.fieldNames()))
-    is_bare = message.isNotNull() & message["payload"].isNull() & ~has_member(text, "payload")
-    payload = F.when(is_bare, bare).otherwise(message["payload"])
+    is_bare = message.isNotNull() & message[wrapper].isNull() & ~has_member(text, wrapper)
+    payload = F.when(is_bare, bare).otherwise(message[wrapper])
     parsed = with_json_object(messages, "_message", text, either)
     return parsed.withColumn(name, payload).drop("_message")
 
@@ -56,7 +59,10 @@ def _row_members(table: TableSpec, columns: Sequence[str]) -> StructType:
 
 
 def _row_values(row: Column, table: TableSpec, columns: Sequence[str]) -> list[Column]:
-    return [from_wire(row[table.source_name(n)], table.schema[n].dataType).alias(n) for n in columns]
+    return [
+        from_wire(row[table.source_name(name)], table.schema[name].dataType).alias(name)
+        for name in columns
+    ]
 
 
 def _any_null(names: Iterable[str]) -> Column:
@@ -101,7 +107,9 @@ def decode_messages(messages: DataFrame, table: TableSpec) -> DataFrame:
     members = members.add("source", _SOURCE_MEMBERS).add("op", StringType())
     envelope = F.col("_envelope")
     parsed = with_payload(messages, "_envelope", F.col("msg_value"), members).select(
-        *MESSAGES.fieldNames(), envelope.isNull().alias("_unparsed"), *_change_columns(envelope, table)
+        *MESSAGES.fieldNames(),
+        envelope.isNull().alias("_unparsed"),
+        *_change_columns(envelope, table),
     )
 
     required = [c.name for c in table.schema if c.name in table.key or not c.nullable]
@@ -111,9 +119,7 @@ def decode_messages(messages: DataFrame, table: TableSpec) -> DataFrame:
         .when(_any_null([*LOG_POSITION, "changed_at"]), "bad_source")
         .when(_any_null(required), "bad_image")
     )
-    # Spark moves a filter below a projection by copying the projected expressions into it, which
-    # would parse the JSON once per mention. A filter on the output of a generator stays above it.
-    judged = parsed.withColumn("_fault", F.explode(F.array(fault)))
+    judged = parsed.withColumn("_fault", filter_barrier(fault))
     is_valid, is_tombstone = F.isnull("_fault"), F.isnull("msg_value")
     typed = ("op", *LOG_POSITION, "changed_at", *table.columns)
     return judged.withColumns(

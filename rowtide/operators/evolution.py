@@ -100,7 +100,7 @@ def added_columns(history: DataFrame, table: TableSpec) -> list[StructField]:
             columns.append(StructField(name, _spark_type(type_name)))
             taken.add(name.lower())
         elif name not in declared:
-            logger.warning("Column %r of %s is left out until source_names maps it", name, table.name)
+            logger.warning("Column %r of %s needs an entry in source_names", name, table.name)
     return columns
 
 
@@ -119,6 +119,9 @@ def replay_all_versions(changes: DataFrame, history: DataFrame, table: TableSpec
     rows = live_rows(last_deliveries(changes, table.key, table)).withColumns(names)
     versions = _with_listed_columns(history, table).withColumn("_names", F.col("listed.name"))
     optional = [name for name in table.fields if table.schema[name].nullable]
-    masked = {n: F.when(F.array_contains("_names", table.source_name(n)), F.col(n)) for n in optional}
+    masked = {
+        name: F.when(F.array_contains("_names", table.source_name(name)), F.col(name))
+        for name in optional
+    }
     resolved = resolve_schema(rows, versions, ["_names"])
     return resolved.withColumns(masked).select(*table.columns, "schema_version")

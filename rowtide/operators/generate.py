@@ -16,6 +16,7 @@ from rowtide.operators.ingest import assign_ids, conform_rows, violations
 from rowtide.operators.skew import lookup
 from rowtide.schemas import ACTIVITY, CATALOG, EVENT_TYPES
 from rowtide.session import no_rows
+from rowtide.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -55,9 +56,11 @@ def stream_activity(
 
 
 def _usable_products(catalog: DataFrame) -> DataFrame:
+    """The products that the activity table would accept, numbered from 0."""
     columns = CATALOG.fieldNames()
     typed = conform_rows(catalog, StructType([ACTIVITY.schema[name] for name in columns]))
-    return typed.where(F.size(violations(ACTIVITY, columns)) == 0)
+    usable = typed.where(F.size(violations(ACTIVITY, columns)) == 0)
+    return materialize(assign_ids(usable, ["product_id"], 0, "product_no"), "products")
 
 
 def _draw_rows(ids: DataFrame, products: DataFrame, traffic: Traffic) -> DataFrame:
@@ -72,5 +75,4 @@ def _draw_rows(ids: DataFrame, products: DataFrame, traffic: Traffic) -> DataFra
         F.get(F.lit(types), draw("type", len(types)).cast("int")).alias("event_type"),
         (wall_clock(traffic.start) + seconds(F.col("id") - 1)).alias("event_time"),
     )
-    numbered = assign_ids(products, ["product_id"], start=0, column="product_no")
-    return lookup(drawn, numbered, ["product_no"], "inner").select(*ACTIVITY.columns)
+    return lookup(drawn, products, ["product_no"], "inner").select(*ACTIVITY.columns)

@@ -132,11 +132,13 @@ def _settle_blocks(state: DataFrame, inside: DataFrame, damping: float) -> DataF
     steps = ceil(log(1e-16) / log(damping))
 
     def settle(nodes: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-        sources, targets = (pd.Index(nodes["node"]).get_indexer(moves[c]) for c in ("node", "target"))
+        places = pd.Index(nodes["node"])
+        sources, targets = places.get_indexer(moves["node"]), places.get_indexer(moves["target"])
         shares = moves["share"].to_numpy()
         scores = given = nodes["score"].to_numpy()
         for _ in range(steps):
             scores = given + np.bincount(targets, shares * scores[sources], len(given))
         return nodes.assign(score=scores)
 
-    return state.groupBy("block").cogroup(inside.groupBy("block")).applyInPandas(settle, state.schema)
+    blocks = state.groupBy("block").cogroup(inside.groupBy("block"))
+    return blocks.applyInPandas(settle, state.schema)

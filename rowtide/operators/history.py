@@ -94,7 +94,8 @@ def undo_changes(
     key = list(table.key)
     is_undone = (F.col("op") != READ) & (F.col("changed_at") >= wall_clock(since))
     undone = changes_of(changes, table).where(is_undone)
-    first = first_per_group(undone.select(*key, "op", *LOG_POSITION, "before_row"), key, log_order())
+    undone = undone.select(*key, "op", *LOG_POSITION, "before_row")
+    first = first_per_group(undone, key, log_order())
     restored = first.where(F.col("op") != INSERT).select(*key, "before_row.*")
     untouched = rows.join(first, key, "left_anti").select(*table.columns)
     return untouched.withColumn("restored", F.lit(False)).unionByName(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
+from rowtide.functions.barrier import filter_barrier
 from rowtide.functions.clock import floor_second
 from rowtide.functions.text import finite, narrow, parse_text
 from rowtide.operators.ordered import Order, running_count, scan_groups
@@ -56,7 +57,7 @@ def validate_rows(rows: DataFrame, table: TableSpec) -> tuple[DataFrame, DataFra
 
     The key is not checked, since the table may still have to assign it.
     """
-    checked = rows.withColumn("violations", violations(table, table.fields))
+    checked = rows.withColumn("violations", filter_barrier(violations(table, table.fields)))
     is_valid = F.size("violations") == 0
     return checked.where(is_valid).drop("violations"), checked.where(~is_valid)
 
@@ -135,15 +136,17 @@ def judge_lines(lines: DataFrame, existing: DataFrame, table: TableSpec) -> Data
     key = list(table.key)
     typed = conform_lines(lines, table)
     is_valid = F.size(violations(table, table.columns)) == 0
-    first_lines = typed.where(is_valid).groupBy(*key).agg(F.min("line_no").alias("_first_line"))
+    checked = typed.withColumn("_valid", filter_barrier(is_valid))
+    first_lines = checked.where("_valid").groupBy(*key).agg(F.min("line_no").alias("_first_line"))
     claims = first_lines.join(existing.select(*key, F.lit(True).alias("_taken")), key, "left")
     outcome = (
-        F.when(~is_valid, "invalid")
+        F.when(~F.col("_valid"), "invalid")
         .when(F.col("_taken"), "id_taken")
         .when(F.col("line_no") > F.col("_first_line"), "id_repeated")
         .otherwise(LOADED)
     )
-    return salted_join(typed, claims, key).select(*typed.columns, outcome.alias("outcome"))
+    judged = salted_join(checked, claims, key, like=typed)
+    return judged.select(*typed.columns, outcome.alias("outcome"))
 
 
 def surplus_copies(rows: DataFrame, fields: Sequence[str]) -> DataFrame:

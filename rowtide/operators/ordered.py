@@ -159,11 +159,13 @@ def scan_groups(
     if not cuts:
         window = Window.partitionBy(*keys).orderBy(*order)
         for step in steps:
-            rows = rows.withColumns({n: scan.finish(scan.within(window)) for n, scan in step.items()})
+            results = {name: scan.finish(scan.within(window)) for name, scan in step.items()}
+            rows = rows.withColumns(results)
         return rows
-    rows = _with_slice(rows, keys, order, cuts)
+    is_cut = skew.group_hash(keys).isin(sorted({cut["group"] for cut in cuts}))
+    rows = rows.withColumn("_slice", F.when(is_cut, _cuts_passed(rows, _place(keys, order), cuts)))
     for step in steps:
-        rows = _scan_slices(rows, keys, order, step)
+        rows = _scan_slices(rows, keys, order, step, is_cut)
     return rows.drop("_slice")
 
 
@@ -173,7 +175,9 @@ def _place(keys: Sequence[str], order: Order) -> Column:
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> list[Row]:
     """Evenly spaced places inside the oversized groups: a few per shuffle partition at most."""
-    sample = skew.slice_sample(rows.select(_place(keys, order).alias("place")))
+    # Without keys there are no other groups to keep the cores busy, so even a small one is cut.
+    min_slice_rows = skew.MIN_SLICE_ROWS if keys else skew.SAMPLES_PER_SLICE
+    sample = skew.slice_sample(rows.select(_place(keys, order).alias("place")), min_slice_rows)
     if sample is None:
         return []
     group = F.col("place.key0")
@@ -182,26 +186,28 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> list[Row]:
     return cuts.select(group.alias("group"), F.to_json("place").alias("place")).collect()
 
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: Order, cuts: list[Row]) -> DataFrame:
-    """Add ``_slice``: the number of cuts at or before the row, or null in an ordinary group."""
-    is_cut = skew.group_hash(keys).isin(sorted({cut["group"] for cut in cuts}))
-    rows = rows.withColumns({"_place": _place(keys, order), "_slice": F.when(is_cut, 0)})
+def _cuts_passed(rows: DataFrame, place: Column, cuts: list[Row]) -> Column:
+    """The number of cuts at or before ``place``, by binary search."""
     listed = F.lit("[" + ",".join(cut["place"] for cut in cuts) + "]")
-    places = F.sort_array(F.from_json(listed, ArrayType(rows.schema["_place"].dataType)))
-    # A binary search, written as one projection per halving so that it is compiled.
-    for power in reversed(range(len(cuts).bit_length())):
-        ahead = F.col("_slice") + 2**power
-        passed = F.get(places, ahead - 1) <= F.col("_place")
-        rows = rows.withColumn("_slice", F.when(passed, ahead).otherwise(F.col("_slice")))
-    return rows.drop("_place")
+    places = F.sort_array(F.from_json(listed, ArrayType(rows.select(place).schema[0].dataType)))
+    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+
+    def search(own: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            return passed + F.when(F.get(places, passed + stride - 1) <= own, stride).otherwise(0)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+    # As the item of an array, the place is computed once and not at every stride.
+    return F.transform(F.array(place), search)[0]
 
 
 def _scan_slices(
-    rows: DataFrame, keys: Sequence[str], order: Order, scans: Mapping[str, Scan]
+    rows: DataFrame, keys: Sequence[str], order: Order, scans: Mapping[str, Scan], is_cut: Column
 ) -> DataFrame:
     slice_keys = [*keys, "_slice"]
     summaries = (
-        rows.where(F.col("_slice").isNotNull())
+        rows.where(is_cut)
         .withColumn("_order", sort_key(order))
         .groupBy(*slice_keys)
         .agg(*(scan.summary(F.col("_order")).alias(name) for name, scan in scans.items()))
@@ -215,7 +221,8 @@ def _scan_slices(
     within = Window.partitionBy(*slice_keys).orderBy(*order)
     partial = rows.withColumns({name: scan.within(within) for name, scan in scans.items()})
     # There are at most two slices per cut, whatever the number of rows.
-    joined = partial.join(F.broadcast(carries), F.struct(*slice_keys) == F.col("_carried_to"), "left")
+    own_slice = F.struct(*slice_keys) == F.col("_carried_to")
+    joined = partial.join(F.broadcast(carries), own_slice, "left")
     results = {
         name: scan.finish(scan.combine(F.col(name), F.col("_carried")[name]))
         for name, scan in scans.items()

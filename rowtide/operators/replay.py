@@ -23,7 +23,8 @@ def live_rows(rows: DataFrame) -> DataFrame:
 def apply_changes(changes: DataFrame, table: TableSpec) -> DataFrame:
     """The current rows of all tables in a log whose rows are shaped like ``table``'s."""
     keys = [*table.key, *TABLE_NAME]
-    last = last_per_group(changes.select(*keys, "op", *LOG_POSITION, "after_row"), keys, log_order())
+    candidates = changes.select(*keys, "op", *LOG_POSITION, "after_row")
+    last = last_per_group(candidates, keys, log_order())
     return live_rows(last).select(*TABLE_NAME, *table.key, "after_row.*")
 
 

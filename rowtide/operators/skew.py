@@ -31,16 +31,16 @@ def group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
-def slice_sample(rows: DataFrame) -> DataFrame | None:
+def slice_sample(rows: DataFrame, min_slice_rows: int) -> DataFrame | None:
     """A sample with ``SAMPLES_PER_SLICE`` rows per slice, or None if all rows fit in one slice.
 
     Its size depends on the number of shuffle partitions and not on the number of rows.
     """
     total = rows.count()
-    if total <= MIN_SLICE_ROWS:
+    if total <= min_slice_rows:
         return None
     slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    slice_rows = max(MIN_SLICE_ROWS, total / slices)
+    slice_rows = max(min_slice_rows, total / slices)
     return rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
 
 
@@ -93,7 +93,7 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     A hot key gets about one per sampled row, which is fine enough to even out over the partitions.
     """
-    sample = slice_sample(rows.select(group_hash(keys).alias("group")))
+    sample = slice_sample(rows.select(group_hash(keys).alias("group")), MIN_SLICE_ROWS)
     if sample is None:
         return None
     hot = sample.groupBy("group").count().where(F.col("count") >= SAMPLES_PER_SLICE)
@@ -119,9 +119,10 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
         F.ceil(F.count_if("_left") / TILE_ROWS).alias("_across"),
         F.ceil(F.count_if(~F.col("_left")) / TILE_ROWS).alias("_down"),
     )
-    crowded = materialize(grid.where(F.col("_across") * F.col("_down") > 1), "crowded-keys")
+    crowded = grid.where(F.col("_across") * F.col("_down") > 1)
     if crowded.isEmpty():
         return left.join(right, list(on))
+    crowded = materialize(crowded, "crowded-keys")
     tile = [*on, "_across", "_down"]
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.audits import change_log, tables, topics
 from rowtide.jobs.ingest import remove_duplicates
+from rowtide.operators.capture import filter_captured
 from rowtide.operators.decode import decode_changes, topic_of
 from rowtide.operators.replay import as_replica_rows, live_rows, merge_replica_rows
 from rowtide.plans.shop import CAPTURED_DATABASES, CAPTURED_TABLES, ShopData
-from rowtide.schemas import ACTIVITY, TOPIC_PREFIX
+from rowtide.schemas import ACTIVITY, CONNECTOR, TOPIC_PREFIX
+from rowtide.sources.offsets import saved_position
 
 
 def field_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +30,14 @@ def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def capture_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the shop's stopped capture job has yet to publish, and the log files that takes."""
+    data = ShopData(spark, data_dir)
+    captured = filter_captured(data.read("row_changes"), CAPTURED_DATABASES, CAPTURED_TABLES)
+    saved = saved_position(spark, data.path("capture_offsets"), CONNECTOR)
+    return change_log.capture_backlog(captured, ACTIVITY, saved)
+
+
 def change_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged changes before which an insert, update or delete must have been lost."""
     return change_log.chain_breaks(ShopData(spark, data_dir).read("row_changes"), ACTIVITY)

@@ -67,7 +67,7 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot ``customer`` and ``orders`` in one run; return each message with its member counts."""
+    """Snapshot ``customer`` and ``orders`` in one run; return the messages with member counts."""
     data = ShopData(spark, data_dir)
     folder, tables = data.output("topics"), []
     for name in ("customer", "orders"):
@@ -90,7 +90,8 @@ def publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the captured tables' logged changes; return the messages, tombstones included."""
     data = ShopData(spark, data_dir)
     folder = data.output("topics")
-    jobs.publish_changes(spark, data.path("row_changes"), folder, CAPTURED_DATABASES, CAPTURED_TABLES)
+    log = data.path("row_changes")
+    jobs.publish_changes(spark, log, folder, CAPTURED_DATABASES, CAPTURED_TABLES, TOPIC_PREFIX)
     after = _payload("msg_value", "struct<after: struct<timestamp: bigint>>")["after"]
     event_ms = after["timestamp"].alias("event_ms")
     messages = _with_id(topics.read_published(spark, folder))
@@ -124,7 +125,8 @@ def capture_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row as a typed snapshot read at the start of the server's log."""
-    return capture.snapshot_changes(ShopData(spark, data_dir).activity(), ACTIVITY).drop("changed_at")
+    rows = ShopData(spark, data_dir).activity()
+    return capture.snapshot_changes(rows, ACTIVITY).drop("changed_at")
 
 
 def _replica_to_source(data: ShopData) -> DataFrame:

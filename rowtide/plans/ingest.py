@@ -15,6 +15,10 @@ from rowtide.streaming import ingest as streams
 from rowtide.streaming.playback import play_back
 
 
+def _last_id(data: ShopData) -> int:
+    return ingest.highest_id(data.activity()) or 0
+
+
 def ingest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the inbox's valid actions to a copy of the log, and return the new rows."""
     data = ShopData(spark, data_dir)
@@ -30,16 +34,15 @@ def ingest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the inbox as a stream with a restart: one row per valid action, with a fresh id."""
     data = ShopData(spark, data_dir)
-    catalog, target = data.path("product_catalog"), data.output("log")
-    quarantine, last_id = data.output("quarantine"), ingest.highest_id(data.activity()) or 0
+    target = data.output("log")
     play_back(
         data.read("activity_inbox"),
         "received_at",
         streams.ingest_activity_stream,
-        catalog=catalog,
+        catalog=data.path("product_catalog"),
         target=target,
-        quarantine=quarantine,
-        after_id=last_id,
+        quarantine=data.output("quarantine"),
+        after_id=_last_id(data),
     )
     return StoredTable(spark, target).read()
 
@@ -63,8 +66,9 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     The lines' own ids are ignored, so a line that was exported twice becomes two rows.
     """
     data = ShopData(spark, data_dir)
-    valid, _ = ingest.validate_rows(conform_rows(spark, data_dir).drop("id"), ACTIVITY)
-    records = ingest.assign_ids(valid, ["line_no"], (ingest.highest_id(data.activity()) or 0) + 1)
+    lines, first_id = conform_rows(spark, data_dir).drop("id"), _last_id(data) + 1
+    valid, _ = ingest.validate_rows(lines, ACTIVITY)
+    records = ingest.assign_ids(valid, ["line_no"], first_id, like=lines)
     target = data.working_copy("user_activity_log")
     tables.append_rows(records.select(*ACTIVITY.columns), target)
     return tables.read_table(spark, target, ACTIVITY.schema)
@@ -72,7 +76,7 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's lines in the log's column types, with null for what cannot be read."""
-    lines = ShopData(spark, data_dir).read("activity_dump")
+    lines = tables.use_all_cores(ShopData(spark, data_dir).read("activity_dump"), "line_no")
     return ingest.conform_rows(lines, ACTIVITY.schema, keep=["line_no"])
 
 
@@ -104,7 +108,7 @@ def attach_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbox numbered in order of receipt, continuing after the log's highest id."""
     data = ShopData(spark, data_dir)
-    first_id = (ingest.highest_id(data.activity()) or 0) + 1
+    first_id = _last_id(data) + 1
     return ingest.assign_ids(data.read("activity_inbox"), ["received_at", "action_no"], first_id)
 
 

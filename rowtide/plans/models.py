@@ -1,4 +1,4 @@
-"""Plans that train a model on the earlier part of a table, so that the rest can judge it."""
+"""Plans that train a model. Those that predict hold back the end of the log to compare with."""
 
 from datetime import datetime
 
@@ -15,14 +15,19 @@ PREDICT_UNTIL = datetime(2024, 4, 28)
 FORECAST_FROM = datetime(2024, 4, 22)
 
 
-def recommend_products(spark: SparkSession, data_dir: str, at: datetime = RECOMMEND_AT) -> DataFrame:
+def recommend_products(
+    spark: SparkSession, data_dir: str, at: datetime = RECOMMEND_AT
+) -> DataFrame:
     """Ten new products for each user, learnt from the activity before ``at``."""
     known = ShopData(spark, data_dir).activity().where(F.col("event_time") < wall_clock(at))
     return recommend.recommend_products(known)
 
 
 def cart_purchase_model(
-    spark: SparkSession, data_dir: str, start: datetime = PREDICT_FROM, end: datetime = PREDICT_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = PREDICT_FROM,
+    end: datetime = PREDICT_UNTIL,
 ) -> DataFrame:
     """The predicted chance of a purchase, and the outcome, for a period's cart additions."""
     return cart_purchase.predict_purchases(ShopData(spark, data_dir).activity(), start, end)
@@ -36,7 +41,7 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_activity(
     spark: SparkSession, data_dir: str, start: datetime = FORECAST_FROM
 ) -> DataFrame:
-    """The forecast and actual views, carts and purchases in each hour of the week from ``start``."""
+    """The forecast and actual views, carts and purchases per hour of the week from ``start``."""
     return forecast.forecast_activity(ShopData(spark, data_dir).activity(), start)
 
 

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField
 
-from rowtide.jobs import daily_totals, history
+from rowtide.jobs import daily_totals, history, repair
 from rowtide.jobs import replicate as jobs
 from rowtide.operators import replay
+from rowtide.operators.capture import LOG_START, highest_position
 from rowtide.plans.shop import ShopData
 from rowtide.schemas import ACTIVITY
 
@@ -49,9 +50,29 @@ def replicate_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_into_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the stale replica after the change log was merged into it."""
     data = ShopData(spark, data_dir)
+    return _caught_up_replica(data, data.output("replica"))
+
+
+def _caught_up_replica(data: ShopData, target: str) -> DataFrame:
+    jobs.import_replica(data.spark, data.path("activity_replica"), target)
+    return jobs.merge_into_replica(data.spark, data.path("row_changes"), target)
+
+
+def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repairs that a caught-up copy of the replica still needs to equal the activity log."""
+    data = ShopData(spark, data_dir)
     target = data.output("replica")
-    jobs.import_replica(spark, data.path("activity_replica"), target)
-    return jobs.merge_into_replica(spark, data.path("row_changes"), target)
+    reached = highest_position(_caught_up_replica(data, target)) or LOG_START
+    at = reached._replace(log_pos=reached.log_pos + 1, log_row=0)
+    repairs = repair.repair_replica(spark, data.path("user_activity_log"), target, at)
+    return repairs.select("id", "op", "after_row.*")
+
+
+def republish_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish again the activity log's changes that never reached its topic, and return them."""
+    data = ShopData(spark, data_dir)
+    log, archive = data.path("row_changes"), data.path("change_messages")
+    return repair.republish_lost_changes(spark, log, archive, data.output("topics"))
 
 
 def table_as_of(spark: SparkSession, data_dir: str, moment: datetime = RESTORE_POINT) -> DataFrame:

@@ -9,8 +9,7 @@ from rowtide.operators.capture import changes_of
 from rowtide.operators.decode import change_topics
 from rowtide.schemas import ACTIVITY
 from rowtide.sources.scratch import scratch_folder
-from rowtide.sources.tables import append_rows, read_table
-from rowtide.sources.topics import read_topics
+from rowtide.sources.tables import append_rows, read_table, use_all_cores
 
 # The include lists of the shop's capture job: the activity log and its numbered shards.
 CAPTURED_DATABASES = "shop"
@@ -54,7 +53,7 @@ class ShopData:
 
     def messages(self) -> DataFrame:
         """The archived messages of all topics."""
-        return read_topics(self.spark, self.path("change_messages"))
+        return use_all_cores(self.read("change_messages"), "msg_offset")
 
     def row_messages(self) -> DataFrame:
         """The archived messages of the topics that carry row changes."""

@@ -135,6 +135,7 @@ def version_schema(table: TableSpec) -> StructType:
         valid_from=TimestampNTZType(),
         valid_to=TimestampNTZType(),
         closed_by=StringType(),
+        closed_in=LongType(),
         partition_no=IntegerType(),
         msg_offset=LongType(),
     )

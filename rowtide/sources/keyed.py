@@ -12,16 +12,16 @@ from rowtide.sources.stored import BatchId, StoredTable
 
 # Runs of 2^22 consecutive integer keys share a bucket.
 _RUN_BITS = 22
-_BUCKETS_PER_PARTITION = 4
+_BUCKETS_PER_TASK = 4
 
 
 class KeyedTable:
-    """A stored table with a folder per bucket of keys; a merge rewrites only the buckets it touches.
+    """A stored table with a folder per bucket of keys, of which a merge rewrites only some.
 
     Consecutive integer keys share a bucket, so with an auto-increment key the inserts and the
     changes to recent rows touch few buckets however large the table is. Other keys are hashed.
-    The number of buckets is fixed when the table is created, by default from the session's
-    shuffle partitions.
+    The number of ``buckets`` is fixed when the table is created, by default from the session's
+    shuffle partitions. A ``section`` column divides each bucket into further folders.
     """
 
     def __init__(
@@ -31,15 +31,15 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         buckets: int | None = None,
+        section: str | None = None,
     ) -> None:
-        layout = {
-            "key": list(key),
-            "buckets": buckets or _BUCKETS_PER_PARTITION * shuffle_partitions(spark),
-        }
-        bucketed = StructType([*schema.fields, StructField("key_bucket", IntegerType())])
-        self._schema = schema
-        self._table = StoredTable(spark, path, ["key_bucket"]).create(bucketed, layout)
-        if self._table.notes["key"] != list(key):
+        self._schema, self._key = schema, list(key)
+        self._table = StoredTable(spark, path, ["key_bucket", *([section] if section else [])])
+        self._table.create(
+            StructType([*schema.fields, StructField("key_bucket", IntegerType())]),
+            {"key": self._key, "buckets": buckets or _BUCKETS_PER_TASK * shuffle_partitions(spark)},
+        )
+        if self._table.notes["key"] != self._key:
             raise ValueError(f"{path} is keyed by {self._table.notes['key']}")
 
     def read(self) -> DataFrame:
@@ -48,37 +48,49 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        self._table.replace(self._bucketed(rows.select(*self._schema.fieldNames())))
+        self._table.replace(self._bucketed(rows))
 
     def merge(
         self,
         updates: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: BatchId | None = None,
+        sections: Callable[[str | None], bool] = lambda section: True,
     ) -> None:
         """Rewrite the buckets that ``updates`` fall in as ``combine(stored rows, updates)``.
 
         ``combine`` must treat each key by itself and leave a key without updates as it is. If the
-        updated keys are few enough to broadcast, the rows of all other keys bypass it.
+        updated keys are few enough to broadcast, the rows of all other keys bypass it. It sees
+        only the ``sections`` that are accepted, by their value as text. The keys of ``updates``
+        are read several times, so cache a frame that is costly to compute.
         """
-        key, columns = self._table.notes["key"], self._schema.fieldNames()
-
-        def combine_buckets(stored: DataFrame, new: DataFrame) -> DataFrame:
-            stored, new = stored.drop("key_bucket"), new.drop("key_bucket")
-            if not fits_broadcast(new.select(*key)):
-                return self._bucketed(combine(stored, new).select(*columns))
-            updated = F.broadcast(new.select(*key))
-            combined = combine(stored.join(updated, key, "left_semi"), new).select(*columns)
-            return self._bucketed(stored.join(updated, key, "left_anti").unionByName(combined))
-
-        self._table.merge(self._bucketed(updates), combine_buckets, batch)
+        if self._table.has_batch(batch):
+            return
+        keys = updates.select(*self._key)
+        buckets = {str(bucket) for (bucket,) in keys.select(self._bucket()).distinct().collect()}
+        if not buckets:
+            return
+        touched = {
+            (bucket, *section)
+            for bucket, *section in self._table.partitions()
+            if bucket in buckets and all(map(sections, section))
+        }
+        stored = self._table.read(touched).drop("key_bucket")
+        if touched and fits_broadcast(keys):
+            affected = stored.join(F.broadcast(keys), self._key, "left_semi")
+            others = stored.join(F.broadcast(keys), self._key, "left_anti")
+            rows = others.unionByName(combine(affected, updates).select(*stored.columns))
+        else:
+            rows = combine(stored, updates)
+        self._table.replace_partitions(self._bucketed(rows), touched, batch)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        layout = self._table.notes
-        bucket = F.pmod(self._run_of(layout["key"]), F.lit(layout["buckets"]))
-        return rows.withColumn("key_bucket", bucket.cast("int"))
-
-    def _run_of(self, key: Sequence[str]) -> Column:
-        if len(key) == 1 and isinstance(self._schema[key[0]].dataType, IntegralType):
-            return F.shiftright(F.col(key[0]).cast("long"), _RUN_BITS)
-        return F.xxhash64(*key)
+        return rows.select(*self._schema.fieldNames(), self._bucket().alias("key_bucket"))
+
+    def _bucket(self) -> Column:
+        first, *rest = self._key
+        if not rest and isinstance(self._schema[first].dataType, IntegralType):
+            run = F.shiftright(F.col(first).cast("long"), _RUN_BITS)
+        else:
+            run = F.xxhash64(*self._key)
+        return F.pmod(run, F.lit(self._table.notes["buckets"])).cast("int")

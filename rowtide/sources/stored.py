@@ -29,7 +29,6 @@ from pyspark.sql.types import StructType
 
 from rowtide.session import no_rows
 from rowtide.sources.files import SharedPath
-from rowtide.sources.scratch import cached
 
 # The values of the partition columns, as text.
 Partition = tuple[str | None, ...]
@@ -119,7 +118,9 @@ class StoredTable:
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. Later writes do not alter the frame."""
         current = self._current()
-        folders = [f for f in current.folders if partitions is None or _partition_of(f) in partitions]
+        folders = current.folders
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
         return self._read(current, folders)
 
     def read_last_write(self, query: str | None = None) -> DataFrame:
@@ -136,12 +137,14 @@ class StoredTable:
             self._publish(self._current(), schema, [], None, notes)
         return self
 
-    def replace(self, rows: DataFrame, *, regroup: bool = True) -> StoredTable:
-        """Make ``rows`` the whole content.
+    def replace(
+        self, rows: DataFrame, batch: BatchId | None = None, *, regroup: bool = True
+    ) -> StoredTable:
+        """Make ``rows`` the whole content. They may be computed from the table itself.
 
         Turn ``regroup`` off to save a shuffle where each task holds rows of only a few partitions.
         """
-        self._write(rows, lambda folder: False, regroup=regroup)
+        self._write(rows, lambda folder: False, batch, regroup=regroup)
         return self
 
     def append(
@@ -158,23 +161,6 @@ class StoredTable:
         self._check_columns(rows)
         self._write(rows, lambda folder: _partition_of(folder) not in partitions, batch)
 
-    def merge(
-        self,
-        updates: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: BatchId | None = None,
-    ) -> None:
-        """Rewrite the partitions that ``updates`` fall in as ``combine(their rows, updates)``."""
-        if self.has_batch(batch):
-            return
-        if not self.partition_by:
-            self.replace_partitions(combine(self.read(), updates), {()}, batch)
-            return
-        with cached(updates):
-            touched = self.partitions_of(updates)
-            if touched:
-                self.replace_partitions(combine(self.read(touched), updates), touched, batch)
-
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several folders."""
         folder_counts = Counter(map(_partition_of, self._current().folders))

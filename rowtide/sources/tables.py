@@ -98,13 +98,14 @@ def read_table_if_present(spark: SparkSession, source: Location, schema: StructT
     return no_rows(spark, schema)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
+def use_all_cores(scan: DataFrame, *spread_by: str) -> DataFrame:
     """Spread a scan that would leave most cores idle, ahead of costly work such as JSON.
 
-    A large table already has more splits than there are cores, and is not shuffled.
+    ``spread_by`` are columns whose values rarely repeat. A large table already has more splits
+    than there are cores, and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    return scan.repartition(cores, *spread_by) if scan.rdd.getNumPartitions() * 2 < cores else scan
 
 
 def stream_table(

@@ -30,10 +30,17 @@ class KafkaTopics:
         """The options of Spark's Kafka sink."""
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
-    def read_options(self) -> dict[str, str]:
-        """The options of Spark's Kafka source. A replica needs the topics from their start."""
-        selection = {"subscribePattern": self.pattern, "startingOffsets": "earliest"}
-        return {**selection, **self.write_options()}
+    def read_options(self, spark: SparkSession) -> dict[str, str]:
+        """The options of Spark's Kafka source.
+
+        A replica needs the topics from their start, and a hot key's partition needs many tasks.
+        """
+        return {
+            "subscribePattern": self.pattern,
+            "startingOffsets": "earliest",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **self.write_options(),
+        }
 
 
 # A Parquet file or folder of messages, or a Kafka cluster.
@@ -82,12 +89,14 @@ def read_topics(spark: SparkSession, source: Topics) -> DataFrame:
     In the last, a message's partition, offset and append time are null.
     """
     if isinstance(source, KafkaTopics):
-        return from_kafka_records(spark.read.load(format="kafka", **source.read_options()))
-    return use_all_cores(read_table(spark, source, MESSAGES, optional=_BROKER_COLUMNS))
+        return from_kafka_records(spark.read.load(format="kafka", **source.read_options(spark)))
+    messages = read_table(spark, source, MESSAGES, optional=_BROKER_COLUMNS)
+    return use_all_cores(messages, "msg_offset", "msg_value")
 
 
 def stream_topics(spark: SparkSession, source: Topics) -> DataFrame:
     """:func:`read_topics` as a stream."""
     if isinstance(source, KafkaTopics):
-        return from_kafka_records(spark.readStream.load(format="kafka", **source.read_options()))
+        records = spark.readStream.load(format="kafka", **source.read_options(spark))
+        return from_kafka_records(records)
     return stream_table(spark, source, MESSAGES)

@@ -13,6 +13,7 @@ RESERVED_COLUMNS = frozenset(
     """
     db_name table_name op before_row after_row log_file log_pos log_row changed_at schema_version
     topic partition_no msg_offset msg_key msg_value appended_at tombstone seq rejected_as key_bucket
+    version_no valid_from valid_to is_current closed_by closed_in
     """.split()
 )
 

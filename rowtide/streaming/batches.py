@@ -39,7 +39,11 @@ def start_batches(
     available_now: bool,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle`` for every batch. After a failure, it gets the last batch once more."""
+    """Call ``handle`` for every batch. After a failure, it gets the last batch once more.
+
+    The handler of an aggregation must read even a replayed batch, because Spark saves the state
+    while it does. Such batches hold current values, so writing them again is harmless.
+    """
     spark = stream.sparkSession
 
     def identify(rows: DataFrame, number: int) -> None:

@@ -3,13 +3,18 @@
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.functions.positions import LogPosition, position
-from rowtide.operators.capture import capture_inserts, changes_after, filter_captured, route_topics
+from rowtide.functions.positions import LogPosition
+from rowtide.operators.capture import (
+    capture_inserts,
+    changes_after,
+    filter_captured,
+    highest_position,
+    route_topics,
+)
 from rowtide.operators.encode import encode_changes, encode_in_log_order
-from rowtide.schemas import ACTIVITY, CONNECTOR, LOG_POSITION, TOPIC_PREFIX, change_schema
+from rowtide.schemas import ACTIVITY, CONNECTOR, TOPIC_PREFIX, change_schema
 from rowtide.sources.files import SharedPath
 from rowtide.sources.offsets import save_position, saved_position
 from rowtide.sources.stored import BatchId
@@ -43,9 +48,8 @@ def resume_capture(
     def publish(routed: DataFrame, _: BatchId) -> None:
         write_topics(encode_in_log_order(routed, table), topics)
         ahead = changes_after(routed, saved_position(spark, offsets, connector))
-        highest = ahead.agg(F.max_by(F.struct(*LOG_POSITION), position())).first()[0]
-        if highest:
-            save_position(spark, offsets, connector, LogPosition(*highest))
+        if highest := highest_position(ahead):
+            save_position(spark, offsets, connector, highest)
 
     captured = route_topics(filter_captured(changes, databases, tables), prefix)
     return start_batches(captured, publish, checkpoint, available_now)

@@ -101,9 +101,12 @@ def track_open_carts(
         .agg(latest(ADD_TO_CART).alias("added_at"), latest(PURCHASE).alias("bought_at"))
     )
     carts = KeyedTable(spark, target, _fill_carts(items).schema, ["user_id"])
-    return start_batches(
-        items, lambda rows, _: carts.merge(rows, _refill_carts), checkpoint, available_now, "update"
-    )
+
+    def update(changed: DataFrame, _: BatchId) -> None:
+        with cached(changed):
+            carts.merge(changed, _refill_carts)
+
+    return start_batches(items, update, checkpoint, available_now, "update")
 
 
 def _refill_carts(carts: DataFrame, changed: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Live figures on the change log and on the topics."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +30,7 @@ from rowtide.streaming.ledger import Ledger
 from rowtide.streaming.totals import add_up
 
 
-def hourly_volume(changes: DataFrame) -> DataFrame:
+def _hourly_volume(changes: DataFrame) -> DataFrame:
     """Distinct changes counted by op, per table and hour."""
     names = {READ: "n_reads", INSERT: "n_inserts", UPDATE: "n_updates", DELETE: "n_deletes"}
     hours = changes.groupBy(*TABLE_NAME, floor_hour(F.col("changed_at")).alias("hour_start"))
@@ -44,15 +46,15 @@ def track_change_volume(
     table: TableSpec = ACTIVITY,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Keep hourly counts of each table's reads, inserts, updates and deletes; repeats count once."""
+    """Keep hourly counts of each table's distinct reads, inserts, updates and deletes."""
     identity = [*table.key, *TABLE_NAME, "op", *LOG_POSITION]
     changes = stream_table(spark, log, change_schema(table)).select(*identity, "changed_at")
     seen = Ledger(changes, f"{target}/_seen", identity, "changed_at")
-    counts = StoredTable(spark, target).create(hourly_volume(changes).schema)
+    counts = StoredTable(spark, target).create(_hourly_volume(changes).schema)
 
     def count(rows: DataFrame, batch: BatchId) -> None:
-        volume = hourly_volume(seen.first_seen(rows, batch))
-        counts.merge(volume, add_up(*TABLE_NAME, "hour_start"), batch)
+        volume = _hourly_volume(seen.first_seen(rows, batch))
+        counts.replace(add_up(counts.read(), volume, [*TABLE_NAME, "hour_start"]), batch)
 
     return start_batches(changes, count, checkpoint, available_now)
 
@@ -88,7 +90,8 @@ def track_product_totals(
     totals = KeyedTable(spark, target, _product_balances(entries).schema, ["product_id"])
 
     def book(rows: DataFrame, batch: BatchId) -> None:
-        totals.merge(_product_balances(seen.first_seen(rows, batch)), add_up("product_id"), batch)
+        balances = _product_balances(seen.first_seen(rows, batch))
+        totals.merge(balances, partial(add_up, group=["product_id"]), batch)
 
     return start_batches(entries, book, checkpoint, available_now)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,8 @@ from rowtide.sources.scratch import scratch_folder
 # A function of (spark, source, checkpoint, ...) that starts a query.
 StreamingJob = Callable[..., StreamingQuery]
 
+_MIN_FILE_ROWS = 5000
+
 
 def play_back(
     rows: DataFrame, arrival_time: str, job: StreamingJob, batches: int = 3, **arguments: object
@@ -26,12 +28,7 @@ def play_back(
         raise ValueError("A restart needs a batch before it and one after it")
     spark = rows.sparkSession
     work = SharedPath(spark, scratch_folder(spark, "playback"))
-    arrival = epoch_seconds(F.col(arrival_time))
-    shares = [number / batches for number in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    part = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-    parts = rows.withColumn("part", F.coalesce(part, F.lit(0)))
-    parts.write.partitionBy("part").parquet(str(work / "waiting"))
+    _write_parts(rows, epoch_seconds(F.col(arrival_time)), batches, str(work / "waiting"))
     (work / "arrived").make_folder()
 
     def deliver(number: int) -> None:
@@ -49,3 +46,13 @@ def play_back(
                 query.processAllAvailable()
         finally:
             query.stop()
+
+
+def _write_parts(rows: DataFrame, arrival: Column, batches: int, folder: str) -> None:
+    """Write a folder per batch, with enough files in it to keep all cores busy."""
+    shares = [number / batches for number in range(1, batches)]
+    total, cuts = rows.agg(F.count("*"), F.percentile_approx(arrival, shares, 100)).first()
+    part = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts or []), F.lit(0))
+    files = batches * rows.sparkSession.sparkContext.defaultParallelism
+    writer = rows.withColumn("part", part).write.partitionBy("part")
+    writer.option("maxRecordsPerFile", max(_MIN_FILE_ROWS, total // files)).parquet(folder)

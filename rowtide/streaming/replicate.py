@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,9 @@ from rowtide.streaming.batches import BatchHandler, start_batches
 from rowtide.streaming.ledger import Ledger
 
 
-def _decoded_stream(spark: SparkSession, topics: Topics, table: TableSpec, prefix: str) -> DataFrame:
+def _decoded_stream(
+    spark: SparkSession, topics: Topics, table: TableSpec, prefix: str
+) -> DataFrame:
     return decode_messages(topic_of(stream_topics(spark, topics), table, prefix), table)
 
 
@@ -55,7 +57,8 @@ def replicate_stream(
     replica = Replica(spark, target, table)
 
     def upsert(changes: DataFrame, batch: BatchId) -> None:
-        replica.apply(last_deliveries(changes, table.key, table), batch)
+        with cached(last_deliveries(changes, table.key, table)) as newest:
+            replica.apply(newest, batch)
 
     handle = _quarantining(StoredTable(spark, quarantine), upsert)
     decoded = _decoded_stream(spark, topics, table, prefix)
@@ -75,39 +78,58 @@ def maintain_row_history(
     """Keep a table of row versions up to date from a topic; read it with :func:`read_row_history`.
 
     A late change takes its place between the stored versions. Deletes are stored too, since one
-    that arrives before its insert must still close it.
+    that arrives before its insert must still close it. Versions are filed by the era of the log in
+    which they were closed. A change cannot affect those closed before it, so a batch leaves earlier
+    eras alone, and the long past of a constantly rewritten row is not read again.
     """
-    history = KeyedTable(spark, target, version_schema(table), table.key)
+    history = KeyedTable(spark, target, version_schema(table), table.key, section="closed_in")
 
     def upsert(changes: DataFrame, batch: BatchId) -> None:
-        versions = changes.withColumnRenamed("changed_at", "valid_from").drop("topic", "appended_at")
-        history.merge(versions, partial(_chain_versions, table=table), batch)
+        (first_era,) = changes.agg(F.min(_era())).first()
+        history.merge(
+            changes.withColumnRenamed("changed_at", "valid_from").drop("topic", "appended_at"),
+            partial(_chain_versions, table=table),
+            batch,
+            sections=lambda closed_in: closed_in is None or int(closed_in) >= first_era,
+        )
 
     handle = _quarantining(StoredTable(spark, quarantine), upsert)
     decoded = _decoded_stream(spark, topics, table, prefix)
     return start_batches(decoded, handle, checkpoint, available_now)
 
 
+def _era() -> Column:
+    """A number that rises with every 256 log files."""
+    return F.shiftright(file_number(F.col("log_file")), 8)
+
+
 def _chain_versions(stored: DataFrame, new: DataFrame, table: TableSpec) -> DataFrame:
-    deliveries = stored.drop("valid_to", "closed_by").unionByName(new)
+    deliveries = stored.select(*new.columns).unionByName(new)
     changes = last_per_group(
         deliveries.withColumn("_file_no", file_number(F.col("log_file"))),
         ["log_pos", *table.key, "_file_no", "log_row", "op"],
         ["partition_no", "msg_offset"],
     )
-    ends = {"valid_to": following("valid_from"), "closed_by": following("op")}
+    ends = {
+        "valid_to": following("valid_from"),
+        "closed_by": following("op"),
+        "closed_in": following(_era()),
+    }
     return scan_groups(changes, table.key, log_order(), ends, like=deliveries)
 
 
 def read_row_history(spark: SparkSession, path: str) -> DataFrame:
     """The versions that :func:`maintain_row_history` stored."""
-    return live_rows(StoredTable(spark, path).read()).drop("partition_no", "msg_offset", "key_bucket")
+    versions = live_rows(StoredTable(spark, path).read())
+    return versions.drop("partition_no", "msg_offset", "closed_in", "key_bucket")
 
 
 def archive_topics(
     spark: SparkSession, topics: Topics, checkpoint: str, target: str, available_now: bool = False
 ) -> StreamingQuery:
     """Land every raw message exactly once, in a folder per topic and date of arrival."""
-    messages = stream_topics(spark, topics)
+    no_offset = F.raise_error("Only messages that have an offset can be told from their repeats")
+    offset = F.coalesce("msg_offset", no_offset)
+    messages = stream_topics(spark, topics).withColumn("msg_offset", offset)
     archive = Ledger(messages, target, MESSAGE_PLACE, "appended_at", "append_date", ["topic"])
     return start_batches(messages, archive.add, checkpoint, available_now)

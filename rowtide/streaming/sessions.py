@@ -51,7 +51,8 @@ def _instants(actions: DataFrame) -> DataFrame:
 
 def _absorb(sessions: StoredTable, instants: DataFrame, gap: int, batch: BatchId) -> None:
     """Merge a batch with its users' sessions in reach, and rewrite the dates that this alters."""
-    (reach,) = instants.agg((F.min("started_at") - seconds(gap)).cast("date").cast("string")).first()
+    earliest = F.min("started_at") - seconds(gap)
+    (reach,) = instants.agg(earliest.cast("date").cast("string")).first()
     if reach is None:
         return
     users = instants.select("user_id").distinct()

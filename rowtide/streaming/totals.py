@@ -1,16 +1,12 @@
 """Stored figures to which each batch adds its own."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def add_up(*group: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A way to merge into a stored table: per ``group``, sum all the other columns."""
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in stored.columns if name not in group)
-        return stored.unionByName(new).groupBy(*group).agg(*sums)
-
-    return combine
+def add_up(stored: DataFrame, new: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per ``group``, the sum over both frames of each other column."""
+    sums = (F.sum(name).alias(name) for name in stored.columns if name not in group)
+    return stored.unionByName(new).groupBy(*group).agg(*sums)

@@ -61,7 +61,7 @@ def track_hourly_activity(
         newcomers = seen.first_seen(rows.select(*visit).dropna(), batch)
         users = newcomers.groupBy(*_HOUR_AND_TYPE).agg(F.count("*").alias("n_users"))
         additions = sums.unionByName(users, allowMissingColumns=True).fillna(0)
-        figures.merge(additions, add_up(*_HOUR_AND_TYPE), batch)
+        figures.replace(add_up(figures.read(), additions, _HOUR_AND_TYPE), batch)
 
     return start_batches(actions, count, checkpoint, available_now)
 
@@ -93,15 +93,15 @@ def track_trending_products(
         .agg(F.count("*").alias("n_views"))
         .select(F.col("window.start").alias("window_start"), "product_id", "n_views")
     )
-
-    def rank(contenders: DataFrame) -> DataFrame:
-        latest = contenders.groupBy("window_start", "product_id").agg(F.max("n_views").alias("n_views"))
-        best = top_per_group(latest, ["window_start"], [F.desc("n_views"), "product_id"], places)
-        return best.select("window_start", "place", "product_id", "n_views")
-
-    ranking = StoredTable(spark, target).create(rank(counts).schema)
+    ranking = StoredTable(spark, target).create(_leaders(counts, places).schema)
 
     def update(risen: DataFrame, _: BatchId) -> None:
-        ranking.merge(risen, lambda leaders, new: rank(leaders.drop("place").unionByName(new)))
+        ranking.replace(_leaders(ranking.read().drop("place").unionByName(risen), places))
 
     return start_batches(counts, update, checkpoint, available_now, "update")
+
+
+def _leaders(contenders: DataFrame, places: int) -> DataFrame:
+    latest = contenders.groupBy("window_start", "product_id").agg(F.max("n_views").alias("n_views"))
+    best = top_per_group(latest, ["window_start"], [F.desc("n_views"), "product_id"], places)
+    return best.select("window_start", "place", "product_id", "n_views")

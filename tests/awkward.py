@@ -11,7 +11,10 @@ from datetime import datetime, timedelta
 from rowtide.plans.shop import TABLES
 from tests.support import SKIPPED_HOUR, TOPIC, change, envelope, message, product, put_file
 
-MOMENTS = (SKIPPED_HOUR, SKIPPED_HOUR, datetime(2024, 3, 1), datetime(2024, 4, 15), datetime(1969, 12, 31, 23))
+MOMENTS = (
+    *(SKIPPED_HOUR, SKIPPED_HOUR),
+    *(datetime(2024, 3, 1), datetime(2024, 4, 15), datetime(1969, 12, 31, 23)),
+)
 STEPS = (0, 0, 1, -1, 59, 60, 1800, 1801, 3600, 3601, 86399, 86400, 86401, 604800, 604801)
 USERS = (1, 1, 1, 1, 2, 3, -4, 2**40)
 PRODUCTS = (1, 1, 1, 2, 3, 4, 5, 6, 99)
@@ -98,8 +101,10 @@ class AwkwardShop:
         ]
 
     def activity_dump(self):
-        odd_integers = ("", "+7", " 007\t", "7.0", "٧", "1e2", str(2**63), str(-(2**63)), "7\xa0", None)
-        prices = ("2.5", "2.", ".5", "-1.25E2", " 3\n", "16777217", "1e39", "NaN", "1f", "1,5", None)
+        limits = (str(2**63), str(-(2**63)))
+        odd_integers = ("", "+7", " 007\t", "7.0", "٧", "1e2", *limits, "7\xa0", None)
+        bad_prices = ("1e39", "NaN", "1f", "1,5", None)
+        prices = ("2.5", "2.", ".5", "-1.25E2", " 3\n", "16777217", *bad_prices)
         times = (
             *[f"{SKIPPED_HOUR}{end}" for end in ("", "", ".999999999", " ", ".", "Z")],
             *("0001-01-01 00:00:00", "0000-01-01 00:00:00", "2023-02-29 00:00:00", "2024-01-01"),
@@ -158,7 +163,8 @@ class AwkwardShop:
                 "msg_key": self.or_null(json.dumps(self.pick(keys))),
                 "appended_at": self.precise_time(),
             }
-            rows.append(message(offset, None if self.sometimes() else self.value(row_id), **columns))
+            value = None if self.sometimes() else self.value(row_id)
+            rows.append(message(offset, value, **columns))
         return self.with_repeats(rows)
 
     def value(self, row_id):

@@ -63,7 +63,8 @@ def test_lag_quantiles_are_within_their_rank_error(spark, folder):
 
 def test_suggestions_beat_the_most_popular_products(spark, folder, log):
     is_past = log["event_time"] < models.RECOMMEND_AT
-    known, later = (log[part].groupby("user_id")["product_id"].agg(set) for part in (is_past, ~is_past))
+    known = log[is_past].groupby("user_id")["product_id"].agg(set)
+    later = log[~is_past].groupby("user_id")["product_id"].agg(set)
     users_of = log[is_past].groupby("product_id")["user_id"].nunique()
     popular = users_of.sort_values(ascending=False, kind="stable").index
     found = as_pandas(models.recommend_products(spark, folder)).sort_values(["user_id", "place"])
@@ -148,7 +149,8 @@ def test_the_forecast_beats_the_mean_and_cannot_see_its_week(spark, folder, log)
     assert list(found["actual"]) == list(counts.reindex(found.index, fill_value=0))
     past = log[log["event_time"].between(start - timedelta(days=84), start, "left")]
     means = (past["event_type"].value_counts() / (84 * 24)).reindex(found.index, level=0)
-    error, plain_error = ((guess - found["actual"]).abs().sum() for guess in (found["forecast"], means))
+    error = (found["forecast"] - found["actual"]).abs().sum()
+    plain_error = (means - found["actual"]).abs().sum()
     assert error <= 0.75 * plain_error
     earlier = ShopData(spark, folder).activity().where(F.col("event_time") < wall_clock(start))
     blind = as_pandas(forecast_activity(earlier, start)).set_index(keys).sort_index()

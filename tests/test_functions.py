@@ -23,7 +23,8 @@ def assert_maps(spark):
 
 
 def test_times_are_cut_down_whatever_the_zone_or_era(assert_maps):
-    late, old = SKIPPED_HOUR.replace(microsecond=999_999), datetime(1969, 12, 31, 23, 59, 59, 999_500)
+    late = SKIPPED_HOUR.replace(microsecond=999_999)
+    old = datetime(1969, 12, 31, 23, 59, 59, 999_500)
     seconds = {late: SKIPPED_HOUR, old: old.replace(microsecond=0), None: None}
     assert_maps(clock.floor_second, "timestamp_ntz", seconds)
     hours = {late: datetime(2024, 3, 10, 2), old: datetime(1969, 12, 31, 23)}

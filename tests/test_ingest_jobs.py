@@ -88,7 +88,8 @@ def test_validation_writes_typed_rows_and_raw_rejects(spark, tmp_path):
 def test_landing_again_replaces_the_dated_folders(spark, tmp_path):
     later = activity(2, event_time=SKIPPED_HOUR + timedelta(days=1))
     target = str(tmp_path / "dated")
-    first = jobs.land_by_date(spark, put_file(tmp_path / "a", ACTIVITY.schema, [activity(1), later]), target)
+    both = put_file(tmp_path / "a", ACTIVITY.schema, [activity(1), later])
+    first = jobs.land_by_date(spark, both, target)
     folders = sorted(path.split("/")[-2] for path in first.inputFiles())
     assert folders == ["event_date=2024-03-10", "event_date=2024-03-11"]
     again = jobs.land_by_date(spark, put_file(tmp_path / "b", ACTIVITY.schema, [later]), target)
@@ -106,7 +107,8 @@ def test_a_cleaned_table_has_no_duplicates_left(spark, tmp_path):
 @pytest.fixture
 def catalog(spark):
     unusable = [product(90, None), product(91, "x" * 256), product(92, price=1e39)]
-    return frame(spark, CATALOG, [*(product(n, f"item {n}", n + 0.5) for n in range(20)), *unusable])
+    usable = [product(n, f"item {n}", n + 0.5) for n in range(20)]
+    return frame(spark, CATALOG, usable + unusable)
 
 
 def test_generated_draws_are_uniform_and_independent(catalog):
@@ -127,7 +129,8 @@ def test_generated_rows_depend_on_the_seed_alone(request, catalog):
     other = generate_activity(catalog, 500, Traffic(seed=4)).toArrow()
     assert rows.sort_by("id")["user_id"] != other.sort_by("id")["user_id"]
     request.getfixturevalue("as_if_huge")
-    assert_same_rows(generate_activity(catalog.repartition(5), 500, Traffic(seed=3)).toArrow(), rows)
+    again = generate_activity(catalog.repartition(5), 500, Traffic(seed=3))
+    assert_same_rows(again.toArrow(), rows)
 
 
 def test_nothing_is_generated_without_a_usable_product(catalog):

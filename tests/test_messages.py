@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.audits.topics import field_drift
@@ -44,21 +43,26 @@ SPELLINGS = [
     json.dumps(envelope(), sort_keys=True, indent=2),
     json.dumps({"schema": {"op": "x"}, "payload": envelope(), "op": "d"}),
     json.dumps({**envelope(trace={"id": [1]}, payload=1), "before": "nonsense", "ts_ms": None}),
-    PLAIN.replace('"lamp"', r'"lamp"').replace('"op"', r'"op"'),
+    PLAIN.replace('"lamp"', r'"l\u0061mp"').replace('"op"', r'"\u006fp"'),
     PLAIN.replace("2.5", "25e-1"),
     PLAIN.replace('"op"', '"extra": {"a": 1, "a": 2}, "op": "x", "op"'),
 ]
 REJECTED = {
     "bad_json": [
-        *("", " ", "null", "7", "[]", f"[{PLAIN}]", PLAIN[:-1], PLAIN[:40], PLAIN.replace('"', "'")),
+        *("", " ", "null", "7", "[]", f"[{PLAIN}]", PLAIN[:-1], PLAIN[:40]),
+        PLAIN.replace('"', "'"),
         *(PLAIN + end for end in (" x", "}", PLAIN, ",1", "]}", ',{"_seal":1}]}')),
         *(PLAIN.replace("2.5", number) for number in ("NaN", "02.5", "2.5,", "+2.5", "2.")),
         PLAIN.replace("lamp", "la\tmp"),
         {**envelope(), "payload": None},
         {**envelope(), "payload": "text"},
-        PLAIN.replace('"op"', r'"payload": 1, "op"'),
+        PLAIN.replace('"op"', r'"p\u0061yload": 1, "op"'),
+    ],
+    "bad_op": [
+        "{}",
+        {"payload": {}},
+        *({**envelope(), "op": op} for op in ("C", "c ", ["c"], None)),
     ],
-    "bad_op": ["{}", {"payload": {}}, *({**envelope(), "op": op} for op in ("C", "c ", ["c"], None))],
     "bad_source": [
         {**envelope(), "source": None},
         *(with_source(file=name) for name in ("binlog", "", 1, "binlog.1\n", "binlog.٣")),
@@ -155,10 +159,14 @@ def test_files_hold_each_keys_messages_in_log_order(spark, tmp_path, as_if_huge)
 
 
 def test_field_drift_takes_the_last_of_a_repeated_name(spark):
-    after = r'{"a": 1, "a": "1", "b:": ":", "c": {"x": 1, "x": 2}, "d": "{}", "e\"": false}'
+    after = (
+        r'{"a": 1, "a": "1", " b:": "", "c": {"x": 1, "x": 2}, "d": "{}", '
+        r'"e\" ": false, "f\u0022 ": null, "g\\u0022": []}'
+    )
     bodies = [f'{{"after": {after}}}', json.dumps({"after": after}), f'{{"after": {after}}} x']
     found = values(field_drift(messages(spark, bodies)), "field_name", "json_kind", "n_messages")
-    kinds = {"a": "string", "b:": "string", "c": "object", "d": "string", 'e"': "boolean"}
+    kinds = {" b:": "string", "a": "string", "c": "object", "d": "string"}
+    kinds |= {'e" ': "boolean", 'f" ': "null", r"g\u0022": "array"}
     assert found == [(name, kind, 1) for name, kind in kinds.items()]
 
 
@@ -184,14 +192,18 @@ def test_a_snapshot_of_several_tables_carries_every_row(spark, data_root):
         after = expected.pop((row.topic, row.row_key))
         assert json.loads(row.msg_value)["payload"]["after"] == after
         assert json.loads(row.msg_key)["payload"] == {next(iter(after)): row.row_key}
-        assert (row.op, row.n_members, row.n_nulls) == ("r", len(after), [*after.values()].count(None))
+        n_nulls = sum(value is None for value in after.values())
+        assert (row.op, row.n_members, row.n_nulls) == ("r", len(after), n_nulls)
 
 
 def test_the_encoded_sample_log_carries_every_image(spark, data_root):
     folder = data_root / "sf0.001"
     log = pq.read_table(folder / "row_changes.parquet").to_pylist()
     expected = [
-        [row[name] and as_members({"id": row["id"], **row[name]}) for name in ("before_row", "after_row")]
+        [
+            fields and as_members({"id": row["id"], **fields})
+            for fields in (row["before_row"], row["after_row"])
+        ]
         for row in log
     ]
     texts = values(plans.encode_changes(spark, str(folder)), "msg_value")

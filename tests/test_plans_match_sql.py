@@ -1,8 +1,12 @@
 """Every plan whose result can be stated in SQL returns exactly that, on three kinds of tables."""
 
+from contextlib import redirect_stdout
 from importlib.resources import files
+from io import StringIO
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from rowtide.plans import sql
 from rowtide.plans.catalog import all_plans
@@ -47,8 +51,37 @@ def empty_tables(tmp_path_factory):
     return folder
 
 
-def test_on_sample_tables(spark, data_root, name):
+@pytest.fixture
+def physical_plans(monkeypatch):
+    """Collects the lines of the physical plan of every frame that is written or fetched."""
+    lines = []
+
+    def record(owner, method, frame_of):
+        original = getattr(owner, method)
+
+        def recording(self, *arguments):
+            with redirect_stdout(StringIO()) as text:
+                frame_of(self).explain()
+            lines.extend(line.lstrip(" :+-*()0123456789") for line in text.getvalue().splitlines())
+            return original(self, *arguments)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    record(DataFrame, "toArrow", lambda rows: rows)
+    return lines
+
+
+def is_costly(step):
+    """Whether a plan's step pairs all rows, runs Python or parses JSON again in a filter."""
+    all_pairs_or_python = ("Cartesian", "BroadcastNestedLoop", "BatchEvalPython", "ArrowEvalPython")
+    return step.startswith(all_pairs_or_python) or step.startswith("Filter") and "from_json" in step
+
+
+def test_on_sample_tables(spark, data_root, physical_plans, name):
     check(spark, name, data_root / "sf0.001")
+    assert physical_plans
+    assert [step[:80] for step in physical_plans if is_costly(step)] == []
 
 
 def test_on_awkward_tables_with_hot_keys_split(spark, awkward_tables, as_if_huge, name):

@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.jobs import capture, daily_totals, replicate
+from rowtide.jobs import capture, daily_totals, repair, replicate
 from rowtide.operators.capture import LOG_START, diff_changes, snapshot_changes
 from rowtide.operators.replay import apply_changes, live_rows
 from rowtide.plans.shop import ShopData
@@ -101,6 +101,29 @@ def test_merging_again_changes_nothing(spark, sample, at):
     assert_same_rows(twice, once)
 
 
+def test_a_repair_fixes_stale_rows_and_spares_newer_ones(spark, at):
+    stale, newer = [change(n, "c", n) for n in (1, 2, 3)], [change(4, "c", 20), change(5, "d", 21)]
+    log = put_file(at("log"), CHANGES, stale + newer)
+    replicate.merge_into_replica(spark, log, at("replica"))
+    rows = [activity(1), activity(2, user_id=8), activity(5), activity(6)]
+    source, read_at = put_file(at("source"), ACTIVITY.schema, rows), LOG_START._replace(log_pos=10)
+    repairs = repair.repair_replica(spark, source, at("replica"), read_at)
+    assert values(repairs, "id", "op") == [(2, "u"), (3, "d"), (6, "c")]
+    replayed = live_rows(replicate.merge_into_replica(spark, log, at("replica")))
+    assert values(replayed, "id", "user_id") == [(1, 7), (2, 8), (4, 7), (6, 7)]
+
+
+def test_republishing_fills_the_holes_in_a_topic_once(spark, at):
+    changes = [change(1, "c", 1), change(1, "d", 2), change(2, "c", 3), change(3, "c", 4)]
+    capture.publish_changes(spark, put_file(at("sent"), CHANGES, changes[::2]), at("topics"))
+    log = put_file(at("log"), CHANGES, changes + changes)
+    for expected in ([2], []):
+        lost = repair.republish_lost_changes(spark, log, at("topics"), at("topics"))
+        assert values(lost, "log_pos") == expected
+    rows = replicate.replicate_topics(spark, at("topics"), at("tables"), at("quarantine"))
+    assert values(rows, "id") == [2]
+
+
 def test_a_compacted_archive_replays_to_the_same_tables(spark, sample, at):
     archive = sample.path("change_messages")
     compacted = replicate.compact_archive(spark, archive, at("compacted"), at("invalid"))

@@ -152,7 +152,9 @@ def test_a_database_table_is_read_in_ranges_under_its_spark_names(spark, monkeyp
 
 def test_kafka_records_become_messages(spark):
     record = ("t", 1, 2, bytearray("é".encode()), None, SKIPPED_HOUR.replace(tzinfo=timezone.utc))
-    columns = "topic string, partition int, offset long, key binary, value binary, timestamp timestamp"
+    columns = (
+        "topic string, partition int, offset long, key binary, value binary, timestamp timestamp"
+    )
     messages = from_kafka_records(spark.createDataFrame([record], columns))
     assert messages.schema.toNullable() == MESSAGES
     assert values(messages) == [("t", 1, 2, "é", None, datetime(2024, 3, 10, 2, 30, 7))]

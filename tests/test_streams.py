@@ -54,7 +54,8 @@ def deliver(spark, tmp_path, monkeypatch):
         crashes.clear()
         while True:
             try:
-                job(spark, *places, target=target, available_now=True, **arguments).awaitTermination()
+                query = job(spark, *places, target=target, available_now=True, **arguments)
+                query.awaitTermination()
             except StreamingQueryException as error:
                 if "staged crash" not in str(error):
                     raise
@@ -91,7 +92,8 @@ def test_an_old_change_in_a_later_batch_leaves_the_replica_alone(spark, deliver,
         return deliver(replicate.replicate_stream, MESSAGES, messages, quarantine=quarantine)
 
     # The cut-off value is made up for the test.
-    send(message(0, envelope(1, "d", 9)), message(1, envelope(2, "u", 9, user_id=2)), message(2, "{"))
+    damaged = message(2, "{")
+    send(message(0, envelope(1, "d", 9)), message(1, envelope(2, "u", 9, user_id=2)), damaged)
     rows = send(*(message(2 + n, envelope(n, "c", 5)) for n in (1, 2, 3)), message(6, None))
     assert values(rows, "id", "op", "user_id") == [(1, "d", None), (2, "u", 2), (3, "c", 7)]
     assert values(StoredTable(spark, quarantine).read(), "msg_offset", "msg_value") == [(2, "{")]
@@ -116,6 +118,11 @@ def test_the_archive_stores_a_message_once(deliver):
     assert values(rows, "msg_offset", "msg_value") == [(0, None), (1, ""), (2, None)]
 
 
+def test_the_archive_refuses_messages_without_an_offset(deliver):
+    with pytest.raises(StreamingQueryException, match="have an offset"):
+        deliver(replicate.archive_topics, MESSAGES, [message(None, "a"), message(None, "b")])
+
+
 def test_change_volume_counts_a_repeat_once(deliver):
     deliver(monitors.track_change_volume, CHANGES, [change(1, "c", 1), change(2, "c", 2)])
     rows = deliver(monitors.track_change_volume, CHANGES, [change(1, "c", 1), change(1, "d", 3)])
@@ -124,7 +131,8 @@ def test_change_volume_counts_a_repeat_once(deliver):
 
 def test_product_totals_take_back_what_an_update_undoes(spark, tmp_path, deliver):
     old, new = (image(event_type="purchase", product_id=n, product_price=n) for n in (1, 2))
-    insert, move = change(1, "c", 1, after_row=old), change(1, "u", 2, before_row=old, after_row=new)
+    insert = change(1, "c", 1, after_row=old)
+    move = change(1, "u", 2, before_row=old, after_row=new)
     deliver(monitors.track_product_totals, CHANGES, [move])
     deliver(monitors.track_product_totals, CHANGES, [insert, move])
     totals = monitors.read_product_totals(spark, str(tmp_path / "target"))
