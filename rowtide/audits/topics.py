@@ -94,12 +94,12 @@ def missing_tombstones(messages: DataFrame, table: TableSpec) -> DataFrame:
         for name in table.key
     )
     marks = with_row_key(relevant, table).select(*MESSAGE_PLACE, *keys, "appended_at", "tombstone")
-    marks = materialize(marks, "deletes-and-tombstones")
+    marks = materialize(marks.distinct(), "deletes-and-tombstones")
     row = [*table.key, *_PARTITION]
     last = marks.where(is_tombstone).groupBy(*row).agg(F.max("msg_offset").alias("_covered_to"))
     uncovered = F.col("_covered_to").isNull() | (F.col("_covered_to") < F.col("msg_offset"))
     deletes = salted_join(marks.where(~is_tombstone), last, row).where(uncovered)
-    return deletes.select(*MESSAGE_PLACE, *table.key, "appended_at").distinct()
+    return deletes.select(*MESSAGE_PLACE, *table.key, "appended_at")
 
 
 def _lag_ms() -> Column:

@@ -33,8 +33,9 @@ def republish_lost_changes(
     logged = changes_of(read_table(spark, log, change_schema(table)), table)
     received = decode_changes(topic_of(read_topics(spark, delivered), table, prefix), table)
     holes = delivery_audit(logged, received, table).where(F.col("n_deliveries") == 0)
-    lost = logged.join(holes, [*table.key, "op", *LOG_POSITION], "left_semi").distinct()
-    # What is lost depends on the topic, so it is settled before the topic changes.
+    # The holes depend on the topic, so they are settled before it changes.
+    holes = materialize(holes, "holes")
+    lost = logged.distinct().join(holes, [*table.key, "op", *LOG_POSITION], "left_semi")
     lost = materialize(lost.select(*logged.columns), "lost-changes")
     write_topics(encode_in_log_order(route_topics(lost, prefix), table), topics)
     return lost

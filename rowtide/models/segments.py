@@ -1,5 +1,7 @@
 """Groups of users with similar amounts of viewing, adding to the cart and buying."""
 
+from itertools import islice
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from rowtide.operators.skew import lookup
 from rowtide.sources.scratch import materialize
 
 _COUNTS = ("n_views", "n_carts", "n_purchases")
+_COMPARED_STARTS = 3
 _MAX_STARTS = 20
 
 
@@ -39,10 +42,11 @@ def _with_features(counts: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """K-means can end with an empty cluster, in which case it starts again elsewhere."""
-    for attempt in range(_MAX_STARTS):
-        kmeans = KMeans(k=segments, weightCol="n_users", maxIter=50, tol=1e-2, seed=seed + attempt)
-        model = kmeans.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            return model
-    raise RuntimeError(f"Found no {segments} non-empty segments in {_MAX_STARTS} starts")
+    """The best of a few starts, since k-means can settle on outliers or leave a cluster empty."""
+    kmeans = KMeans(k=segments, weightCol="n_users", maxIter=50, tol=1e-2)
+    starts = (kmeans.setSeed(seed + attempt).fit(points) for attempt in range(_MAX_STARTS))
+    complete = (model for model in starts if sum(map(bool, model.summary.clusterSizes)) == segments)
+    candidates = list(islice(complete, _COMPARED_STARTS))
+    if not candidates:
+        raise RuntimeError(f"Found no {segments} non-empty segments in {_MAX_STARTS} starts")
+    return min(candidates, key=lambda model: model.summary.trainingCost)

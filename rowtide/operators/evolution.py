@@ -7,20 +7,23 @@ import logging
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from rowtide.functions.positions import file_number
+from rowtide.functions.search import as_entry, count_up_to, sorted_constant
 from rowtide.functions.strict_json import with_json_object
-from rowtide.operators.ordered import following, running_max, scan_groups, sort_key
+from rowtide.operators.ordered import running_max, scan_groups, sort_key
 from rowtide.operators.replay import last_deliveries, live_rows
-from rowtide.operators.skew import fits_broadcast
 from rowtide.schemas import TABLE_NAME
 from rowtide.spec import TableSpec, is_usable_column_name
 
 logger = logging.getLogger(__name__)
 
+# The longest history that is sent to every task.
+MAX_SEARCHED_VERSIONS = 10_000
+
 _COLUMN = StructType().add("name", StringType()).add("type", StringType())
 _DEFINITION = StructType().add("columns", ArrayType(_COLUMN))
 
@@ -47,25 +50,31 @@ def resolve_schema(
     """Add the ``schema_version`` in force at each change, and other ``details`` of its history row.
 
     That is the table's latest definition at or before the change's place, the highest version if
-    several share it, and null if there is none. A history that fits is broadcast, so the changes
-    are not shuffled; a larger one is merged with them in log order.
+    several share it, and null if there is none. A short history is sent to every task and searched
+    there, so the changes are not shuffled; a longer one is merged with them in log order.
     """
     place = sort_key([file_number(F.col("log_file")), "log_pos"])
     definition = F.struct(place.alias("start"), "schema_version", *details)
     versions = history.select(*TABLE_NAME, definition.alias("_definition")).distinct()
     placed = changes.withColumn("_place_in_log", place)
-    as_of = _as_of_by_broadcast if fits_broadcast(versions) else _as_of_by_scan
+    as_of = _as_of_by_search if history.count() <= MAX_SEARCHED_VERSIONS else _as_of_by_scan
     added = (F.col("_definition")[name].alias(name) for name in ("schema_version", *details))
     return as_of(placed, versions).select(*changes.columns, *added)
 
 
-def _as_of_by_broadcast(changes: DataFrame, versions: DataFrame) -> DataFrame:
-    place, start, end = F.col("_place_in_log"), F.col("_definition.start"), F.col("_end")
-    periods = scan_groups(versions, TABLE_NAME, ["_definition"], {"_end": following(start)})
-    periods = periods.withColumnsRenamed({"db_name": "_db", "table_name": "_table"})
-    same_table = (F.col("db_name") == F.col("_db")) & (F.col("table_name") == F.col("_table"))
-    in_force = (start <= place) & (end.isNull() | (place < end))
-    return changes.join(F.broadcast(periods), same_table & in_force, "left")
+def _as_of_by_search(changes: DataFrame, versions: DataFrame) -> DataFrame:
+    table = F.struct(*TABLE_NAME)
+
+    def table_at(place: str) -> Column:
+        return F.struct(table.alias("table"), F.col(place).alias("place"))
+
+    starts = versions.select(table_at("_definition.start").alias("start"), "_definition")
+    entries = [entry for (entry,) in starts.select(as_entry(F.struct("*"))).collect()]
+    timeline = sorted_constant(entries, starts.schema)
+    passed = count_up_to(table_at("_place_in_log"), timeline["start"], len(entries))
+    in_force = F.when(F.col("_latest.start.table") == table, F.col("_latest._definition"))
+    searched = changes.withColumn("_latest", F.get(timeline, passed - 1))
+    return searched.withColumn("_definition", in_force)
 
 
 def _as_of_by_scan(changes: DataFrame, versions: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from rowtide.functions.clock import seconds, wall_clock
 from rowtide.operators.ingest import assign_ids, conform_rows, violations
 from rowtide.operators.skew import lookup
 from rowtide.schemas import ACTIVITY, CATALOG, EVENT_TYPES
-from rowtide.session import no_rows
 from rowtide.sources.scratch import materialize
 
 
@@ -31,10 +30,7 @@ class Traffic:
 
 def generate_activity(catalog: DataFrame, row_count: int, traffic: Traffic) -> DataFrame:
     """Log rows with the ids 1 to ``row_count``; none if the catalog has no usable product."""
-    products = _usable_products(catalog)
-    if products.isEmpty():
-        return no_rows(catalog.sparkSession, ACTIVITY.schema)
-    return _draw_rows(catalog.sparkSession.range(1, row_count + 1), products, traffic)
+    return _draw_rows(catalog.sparkSession.range(1, row_count + 1), catalog, traffic)
 
 
 def stream_activity(
@@ -44,15 +40,12 @@ def stream_activity(
 
     With ``paced`` off, the stream does not wait for the clock: each batch holds one second's rows.
     """
-    products = _usable_products(catalog)
-    if products.isEmpty():
-        raise ValueError("The catalog has no product that the activity table would accept")
     reader = catalog.sparkSession.readStream
     if paced:
         reader = reader.format("rate").option("rowsPerSecond", rows_per_second)
     else:
         reader = reader.format("rate-micro-batch").option("rowsPerBatch", rows_per_second)
-    return _draw_rows(reader.load().select((F.col("value") + 1).alias("id")), products, traffic)
+    return _draw_rows(reader.load().select((F.col("value") + 1).alias("id")), catalog, traffic)
 
 
 def _usable_products(catalog: DataFrame) -> DataFrame:
@@ -63,15 +56,16 @@ def _usable_products(catalog: DataFrame) -> DataFrame:
     return materialize(assign_ids(usable, ["product_id"], 0, "product_no"), "products")
 
 
-def _draw_rows(ids: DataFrame, products: DataFrame, traffic: Traffic) -> DataFrame:
+def _draw_rows(ids: DataFrame, catalog: DataFrame, traffic: Traffic) -> DataFrame:
     def draw(what: str, choices: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(traffic.seed), F.lit(what), "id"), F.lit(choices))
 
+    products = _usable_products(catalog)
     users, types = traffic.users, list(traffic.event_types)
     drawn = ids.select(
         "id",
         (users.start + users.step * draw("user", len(users))).alias("user_id"),
-        draw("product", products.count()).alias("product_no"),
+        draw("product", max(products.count(), 1)).alias("product_no"),
         F.get(F.lit(types), draw("type", len(types)).cast("int")).alias("event_type"),
         (wall_clock(traffic.start) + seconds(F.col("id") - 1)).alias("event_time"),
     )

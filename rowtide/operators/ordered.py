@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from rowtide.functions.search import as_entry, count_up_to, sorted_constant
 from rowtide.operators import skew
 
 Order = Sequence[Column | str]
@@ -163,7 +163,10 @@ def scan_groups(
             rows = rows.withColumns(results)
         return rows
     is_cut = skew.group_hash(keys).isin(sorted({cut["group"] for cut in cuts}))
-    rows = rows.withColumn("_slice", F.when(is_cut, _cuts_passed(rows, _place(keys, order), cuts)))
+    # The cuts enter the plan as a constant, so every branch and every retry slices alike.
+    place = _place(keys, order)
+    places = sorted_constant([cut["place"] for cut in cuts], rows.select(place).schema[0].dataType)
+    rows = rows.withColumn("_slice", F.when(is_cut, count_up_to(place, places, len(cuts))))
     for step in steps:
         rows = _scan_slices(rows, keys, order, step, is_cut)
     return rows.drop("_slice")
@@ -183,23 +186,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> list[Row]:
     group = F.col("place.key0")
     rank = F.row_number().over(Window.partitionBy(group).orderBy("place"))
     cuts = sample.withColumn("rank", rank).where(F.col("rank") % skew.SAMPLES_PER_SLICE == 0)
-    return cuts.select(group.alias("group"), F.to_json("place").alias("place")).collect()
-
-
-def _cuts_passed(rows: DataFrame, place: Column, cuts: list[Row]) -> Column:
-    """The number of cuts at or before ``place``, by binary search."""
-    listed = F.lit("[" + ",".join(cut["place"] for cut in cuts) + "]")
-    places = F.sort_array(F.from_json(listed, ArrayType(rows.select(place).schema[0].dataType)))
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-
-    def search(own: Column) -> Column:
-        def advance(passed: Column, stride: Column) -> Column:
-            return passed + F.when(F.get(places, passed + stride - 1) <= own, stride).otherwise(0)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    # As the item of an array, the place is computed once and not at every stride.
-    return F.transform(F.array(place), search)[0]
+    return cuts.select(group.alias("group"), as_entry(F.col("place")).alias("place")).collect()
 
 
 def _scan_slices(

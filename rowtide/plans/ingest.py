@@ -122,10 +122,9 @@ def generate_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three seconds of the synthetic stream, at a rate that yields the real log's size in them."""
     data = ShopData(spark, data_dir)
-    catalog, checkpoint = data.path("product_catalog"), data.output("checkpoint")
-    target, runs = data.output("synthetic"), 3
-    rate = max(1, ceil(data.activity().count() / runs))
+    target, checkpoint, runs = data.output("synthetic"), data.output("checkpoint"), 3
+    catalog, rate = data.read("product_catalog"), max(1, ceil(data.activity().count() / runs))
+    rows = generate.stream_activity(catalog, rate, generate.Traffic(), paced=False)
     for _ in range(runs):
-        query = streams.feed_activity(spark, catalog, checkpoint, target, rate, available_now=True)
-        query.awaitTermination()
+        tables.append_stream(rows, target, checkpoint, available_now=True).awaitTermination()
     return tables.read_table(spark, target, ACTIVITY.schema)

@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark split an oversized join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch compiles more classes than the default cache holds until the next one.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # One application runs one job, so its streams can share compiled code with the session.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for each column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,7 +28,10 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
+    """Start or reuse a session. Leave ``master`` unset under ``spark-submit``.
+
+    ``settings`` override the defaults above.
+    """
     conf = SparkConf().setAppName(app_name)
     conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     if master:

@@ -74,11 +74,11 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self._spark = spark
         self._root = SharedPath(spark, path)
-        names = [name for name in (self._root / "_commits").names() if name.endswith(".json")]
-        self._commit = self._load(int(names[-1].removesuffix(".json"))) if names else _Commit()
-        self.partition_by = list(partition_by or self._commit.partition_by)
-        if names and self.partition_by != self._commit.partition_by:
-            raise ValueError(f"{path} is partitioned by {self._commit.partition_by}")
+        self._commit = _Commit()
+        committed = self._current().partition_by
+        self.partition_by = list(partition_by or committed)
+        if self._commit.version and self.partition_by != committed:
+            raise ValueError(f"{path} is partitioned by {committed}")
 
     def exists(self) -> bool:
         """Whether anything was committed yet."""
@@ -183,8 +183,15 @@ class StoredTable:
         return _Commit(**json.loads(self._commit_file(version).read_text()))
 
     def _current(self) -> _Commit:
-        while self._commit_file(self._commit.version + 1).exists():
-            self._commit = self._load(self._commit.version + 1)
+        """Versions have no holes, so a few probes find the latest without listing them all."""
+        version, stride = self._commit.version, 1
+        while stride:
+            if self._commit_file(version + stride).exists():
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version != self._commit.version:
+            self._commit = self._load(version)
         return self._commit
 
     def _read(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rowtide.session import no_rows
@@ -114,6 +115,7 @@ def stream_table(
     """The Parquet files that appear in a folder, as a stream.
 
     A backlog is worked off in batches of ``files_per_batch``, so that progress is saved on the way.
+    A stored table can be followed only if it is just appended to, and may then deliver a row twice.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source).select(*schema.fieldNames())
@@ -127,3 +129,12 @@ def append_rows(rows: DataFrame, target: Location) -> None:
         stored.append(rows)
     else:
         rows.write.mode("append").parquet(target)
+
+
+def append_stream(
+    rows: DataFrame, target: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """:func:`append_rows` for a stream: add each row to a Parquet folder exactly once."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 second"}
+    writer = rows.writeStream.format("parquet").trigger(**trigger)
+    return writer.option("checkpointLocation", checkpoint).start(target)

@@ -20,10 +20,15 @@ class KafkaTopics:
 
     ``pattern`` selects the topics to read. ``options`` go to Spark's Kafka source unchanged and
     may hold credentials.
+
+    A broker keeps a key's order only if one task sends all its messages, which ``keep_order``
+    ensures by a shuffle. Turn it off for a snapshot, and for a hot key's backlog if the consumers
+    order by position, as those of this library do.
     """
 
     bootstrap_servers: str
     pattern: str = ".*"
+    keep_order: bool = True
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def write_options(self) -> dict[str, str]:
@@ -59,20 +64,18 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Encoded messages as rows for Spark's Kafka sink.
-
-    A broker keeps a key's order only if one producer sends all its messages, so here, unlike in a
-    folder, a key cannot be split over tasks. Publish a hot key's backlog as a stream of batches.
-    """
-    ordered = messages.repartition("topic", "msg_key").sortWithinPartitions("seq")
-    return ordered.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+def to_kafka_records(messages: DataFrame, keep_order: bool = True) -> DataFrame:
+    """Encoded messages as rows for Spark's Kafka sink."""
+    if keep_order:
+        messages = messages.repartition("topic", "msg_key").sortWithinPartitions("seq")
+    return messages.select("topic", "msg_key", "msg_value").toDF("topic", "key", "value")
 
 
 def write_topics(messages: DataFrame, target: Topics) -> None:
     """Append encoded messages to their topics, at least once. Consumers ignore repeats."""
     if isinstance(target, KafkaTopics):
-        to_kafka_records(messages).write.save(format="kafka", **target.write_options())
+        records = to_kafka_records(messages, target.keep_order)
+        records.write.save(format="kafka", **target.write_options())
     else:
         published = messages.select(*PUBLISHED.fieldNames())
         published.write.mode("append").partitionBy("topic").parquet(target)

@@ -10,7 +10,7 @@ from rowtide.operators.generate import Traffic, stream_activity
 from rowtide.operators.ingest import prepare_actions
 from rowtide.schemas import ACTIVITY, CATALOG, INBOX
 from rowtide.sources.stored import BatchId, StoredTable
-from rowtide.sources.tables import Location, read_table, stream_table
+from rowtide.sources.tables import Location, append_stream, read_table, stream_table
 from rowtide.streaming.batches import start_batches
 
 
@@ -56,10 +56,9 @@ def feed_activity(
 ) -> StreamingQuery:
     """Keep writing synthetic activity to a Parquet folder that capture jobs can follow.
 
-    With ``available_now``, each run writes the next second's rows at once and stops.
+    With ``available_now``, each run writes the next second's rows at once and stops. A checkpoint
+    serves only one of the two modes.
     """
     products = read_table(spark, catalog, CATALOG)
     rows = stream_activity(products, rows_per_second, Traffic(start, seed), paced=not available_now)
-    trigger = {"availableNow": True} if available_now else {"processingTime": "1 second"}
-    writer = rows.writeStream.format("parquet").trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start(target)
+    return append_stream(rows, target, checkpoint, available_now)

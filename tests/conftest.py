@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from rowtide import build_session
-from rowtide.operators import skew
+from tests.support import shrink_limits
 
 
 @pytest.fixture(scope="session")
@@ -16,9 +16,13 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs end before the JVM's optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tests", "local[4]", settings)
+    session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -31,8 +35,4 @@ def data_root() -> Path:
 
 @pytest.fixture
 def as_if_huge(monkeypatch):
-    """Shrink the size limits, so that a few rows take the paths meant for large, skewed data."""
-    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 8)
-    monkeypatch.setattr(skew, "SAMPLES_PER_SLICE", 4)
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(skew, "TILE_ROWS", 2)
+    shrink_limits(monkeypatch)

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from rowtide.operators import evolution, skew
 from rowtide.schemas import ACTIVITY, change_schema
 
 CHANGES = change_schema(ACTIVITY)
@@ -20,6 +21,15 @@ SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30, 7)
 SKIPPED_HOUR_MS = 1710037807000
 
 
+def shrink_limits(monkeypatch):
+    """Lower the size limits, so that a few rows take the paths meant for large, skewed data."""
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 8)
+    monkeypatch.setattr(skew, "SAMPLES_PER_SLICE", 4)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "TILE_ROWS", 2)
+    monkeypatch.setattr(evolution, "MAX_SEARCHED_VERSIONS", 0)
+
+
 def arrow_table(schema, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema.toNullable()))
 
@@ -98,7 +108,7 @@ def run_sql(data_dir, sql: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def _comparable(value):

@@ -99,6 +99,12 @@ def test_damaged_messages_are_rejected_with_their_reason(spark, reason):
     assert values(decoded, "msg_offset", "rejected_as", "op") == expected
 
 
+def test_a_price_may_be_whole_or_widened(spark):
+    bodies = [envelope(product_price=price) for price in (3, 25.99, 25.989999771118164)]
+    prices = values(decode_changes(messages(spark, bodies), ACTIVITY), "product_price")
+    assert prices == [3.0, 25.989999771118164, 25.989999771118164]
+
+
 def test_a_tombstone_is_neither_valid_nor_rejected(spark):
     decoded = decode_messages(messages(spark, [None]), ACTIVITY)
     assert values(decoded, "tombstone", "rejected_as", "op") == [(True, None, None)]

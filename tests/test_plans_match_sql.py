@@ -1,21 +1,20 @@
-"""Every plan whose result can be stated in SQL returns exactly that, on three kinds of tables."""
+"""Every plan whose result can be stated in SQL returns exactly that, on several kinds of tables."""
 
-from contextlib import redirect_stdout
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
-from io import StringIO
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
-from pyspark.sql.classic.dataframe import DataFrame
 
 from rowtide.plans import sql
 from rowtide.plans.catalog import all_plans
 from rowtide.plans.shop import TABLES
 from tests.awkward import AwkwardShop
-from tests.support import assert_same_rows, put_file, run_sql
+from tests.support import assert_same_rows, put_file, run_sql, shrink_limits
 
 PLANS = all_plans()
-STATEMENTS = {name: name for name in PLANS if (files(sql) / f"{name}.sql").is_file()}
+STATEMENTS = [name for name in PLANS if (files(sql) / f"{name}.sql").is_file()]
 # Plans with open columns, such as raw JSON or ids that depend on the batches.
 STATEMENTS_OF_FIXED_COLUMNS = {
     "ingest_activity_stream": "valid_actions",
@@ -23,70 +22,68 @@ STATEMENTS_OF_FIXED_COLUMNS = {
     "publish_changes": "published_changes",
     "approx_hot_keys": "frequent_change_values",
 }
+NAMES = [*STATEMENTS, *STATEMENTS_OF_FIXED_COLUMNS]
 
-pytestmark = pytest.mark.parametrize("name", [*STATEMENTS, *STATEMENTS_OF_FIXED_COLUMNS])
 
-
-def check(spark, name, folder):
-    actual = PLANS[name](spark, str(folder)).toArrow()
-    expected = run_sql(folder, sql.statement(STATEMENTS_OF_FIXED_COLUMNS.get(name, name)))
-    if name in STATEMENTS:
-        assert actual.column_names == expected.column_names
-    assert_same_rows(actual.select(expected.column_names), expected)
-    return expected.num_rows
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def kind(request):
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def awkward_tables(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    AwkwardShop(seed=1).write(folder)
+def folder(kind, data_root, tmp_path_factory):
+    if kind == "sample":
+        return data_root / "sf0.001"
+    folder = tmp_path_factory.mktemp(kind)
+    if kind == "awkward":
+        AwkwardShop(seed=1).write(folder)
+    else:
+        for table, schema in TABLES.items():
+            put_file(folder / f"{table}.parquet", schema, [])
     return folder
 
 
 @pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for table, schema in TABLES.items():
-        put_file(folder / f"{table}.parquet", schema, [])
-    return folder
-
-
-@pytest.fixture
-def physical_plans(monkeypatch):
-    """Collects the lines of the physical plan of every frame that is written or fetched."""
-    lines = []
+def runs(request, spark, kind, folder):
+    """The selected plans' results, and the physical steps of all frames they wrote or returned.
 
-    def record(owner, method, frame_of):
-        original = getattr(owner, method)
+    Tiny jobs mostly wait, so several run side by side. Awkward tables get their hot keys split.
+    """
+    write, steps = DataFrameWriter.parquet, []
 
-        def recording(self, *arguments):
-            with redirect_stdout(StringIO()) as text:
-                frame_of(self).explain()
-            lines.extend(line.lstrip(" :+-*()0123456789") for line in text.getvalue().splitlines())
-            return original(self, *arguments)
+    def record(rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        steps.extend(line.lstrip(" :+-*()0123456789") for line in plan.splitlines())
+        return rows
 
-        monkeypatch.setattr(owner, method, recording)
+    def record_and_write(writer, path):
+        record(writer._df)
+        write(writer, path)
 
-    record(DataFrameWriter, "parquet", lambda writer: writer._df)
-    record(DataFrame, "toArrow", lambda rows: rows)
-    return lines
+    def run(name):
+        return record(PLANS[name](spark, str(folder))).toArrow()
 
+    selected = {item.name for item in request.session.items}
+    names = [name for name in NAMES if f"test_rows[{kind}-{name}]" in selected] or NAMES
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        if kind == "awkward":
+            shrink_limits(patch)
+        return SimpleNamespace(results={n: pool.submit(run, n) for n in names}, steps=steps)
 
-def is_costly(step):
-    """Whether a plan's step pairs all rows, runs Python or parses JSON again in a filter."""
-    all_pairs_or_python = ("Cartesian", "BroadcastNestedLoop", "BatchEvalPython", "ArrowEvalPython")
-    return step.startswith(all_pairs_or_python) or step.startswith("Filter") and "from_json" in step
 
-
-def test_on_sample_tables(spark, data_root, physical_plans, name):
-    check(spark, name, data_root / "sf0.001")
-    assert physical_plans
-    assert [step[:80] for step in physical_plans if is_costly(step)] == []
-
-
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_tables, as_if_huge, name):
-    assert check(spark, name, awkward_tables) > 0
+@pytest.mark.parametrize("name", NAMES)
+def test_rows(kind, folder, runs, name):
+    actual = runs.results[name].result()
+    expected = run_sql(folder, sql.statement(STATEMENTS_OF_FIXED_COLUMNS.get(name, name)))
+    if name in STATEMENTS:
+        assert actual.column_names == expected.column_names
+    assert_same_rows(actual.select(expected.column_names), expected)
+    assert expected.num_rows or kind != "awkward"
 
 
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+def test_no_step_pairs_all_rows_runs_python_or_parses_json_again(runs):
+    slow = ("Cartesian", "BroadcastNestedLoop", "BatchEvalPython", "ArrowEvalPython")
+    assert runs.steps
+    assert not [step for step in runs.steps if step.startswith(slow)]
+    assert not [step for step in runs.steps if step.startswith("Filter") and "from_json" in step]

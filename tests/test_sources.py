@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -132,6 +133,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_reader_finds_the_latest_of_many_commits(spark, tmp_path, table, pairs):
+    for n in range(6):
+        table.append(pairs(), notes={"n": n})
+        assert StoredTable(spark, str(tmp_path)).notes == {"n": n}
+
+
 def test_a_database_table_is_read_in_ranges_under_its_spark_names(spark, monkeypatch):
     selections = []
 

@@ -206,6 +206,19 @@ def test_capture_resumes_and_still_publishes_late_changes(spark, tmp_path):
     assert saved_position(spark, offsets, CONNECTOR).log_pos == 30
 
 
+def test_ingested_actions_are_captured_as_they_are_appended(spark, tmp_path, catalog, quarantine):
+    inbox, log, topics, *checkpoints = (str(tmp_path / name) for name in "ilt12")
+    for number in range(2):
+        put_file(inbox, INBOX, [action(number)])
+        ingest.ingest_activity_stream(
+            spark, inbox, checkpoints[0], catalog, log, quarantine, available_now=True
+        ).awaitTermination()
+        capture.capture_inserts_stream(
+            spark, log, checkpoints[1], topics, available_now=True
+        ).awaitTermination()
+    assert values(read_published(spark, topics), "op", "log_pos") == [("c", 1), ("c", 2)]
+
+
 def test_synthetic_rows_flow_through_a_topic_into_a_replica(spark, tmp_path, catalog, quarantine):
     log, topics, replica, *checkpoints = (str(tmp_path / name) for name in "ltr123")
     stages = (
