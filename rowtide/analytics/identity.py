@@ -8,7 +8,7 @@ from rowtide.operators.graph import connected_components, follow_chains
 from rowtide.operators.ordered import running_min, scan_groups
 from rowtide.operators.skew import salted_join
 from rowtide.schemas import GUEST_USER, LOG_POSITION, TABLE_NAME
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 
 def key_moves(changes: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from rowtide.operators.graph import page_rank
 from rowtide.operators.ordered import following, previous, running_count, scan_groups, top_per_group
 from rowtide.operators.skew import lookup, tiled_join
 from rowtide.schemas import PURCHASE, VIEW
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 # A sketch has 2^14 registers: at most 16 KiB, with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -85,7 +85,8 @@ def copurchase_pairs(rows: DataFrame) -> DataFrame:
     pairs = lookup(pairs, popularity.toDF("product_a", "n_a"), ["product_a"], "inner")
     pairs = lookup(pairs, popularity.toDF("product_b", "n_b"), ["product_b"], "inner")
     n_baskets = items.agg(F.count_distinct(*basket)).scalar()
-    lift = (F.col("n_together") / F.col("n_a")) * (n_baskets / F.col("n_b"))
+    n_together, n_a = F.col("n_together").cast("double"), F.col("n_a").cast("double")
+    lift = n_together * n_baskets / (n_a * F.col("n_b"))
     return pairs.select("product_a", "product_b", "n_together", "n_a", "n_b", lift.alias("lift"))
 
 

@@ -8,7 +8,7 @@ from rowtide.functions.events import is_type, purchase_price
 from rowtide.functions.money import total_cents, total_price
 from rowtide.operators.ordered import previous, running_count, running_sum, scan_groups
 from rowtide.schemas import PURCHASE
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 # The longest pause, in seconds, within one visit.
 VISIT_GAP = 30 * MINUTE

@@ -15,7 +15,7 @@ from rowtide.operators.decode import decode_messages, with_payload, with_row_key
 from rowtide.operators.ordered import earlier_max, scan_groups
 from rowtide.operators.skew import salted_join
 from rowtide.schemas import LOG_POSITION, MESSAGE_PLACE
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 from rowtide.spec import TableSpec
 
 _PARTITION = ("topic", "partition_no")

@@ -3,6 +3,8 @@
 import argparse
 import inspect
 import json
+import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -13,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.positions import LogPosition
 from rowtide.jobs import capture, daily_totals, history, ingest, maintenance, repair, replicate
-from rowtide.plans.catalog import all_plans
+from rowtide.plans.registry import all_plans
 from rowtide.session import build_session
 from rowtide.sources.stored import StoredTable
 from rowtide.sources.tables import JdbcTable, Location
@@ -99,9 +101,9 @@ def _log_position(text: str) -> LogPosition:
 
 
 # For each type of parameter, how it is shown in the help and how it is read.
-_FORMS: dict[Any, tuple[str, Callable[[str], Any]]] = {
-    str: ("TEXT", str),
-    str | None: ("TEXT", str),
+_FORMS: dict[Any, tuple[str | None, Callable[[str], Any]]] = {
+    str: (None, str),
+    str | None: (None, str),
     int: ("N", int),
     int | None: ("N", int),
     datetime: ("TIME", datetime.fromisoformat),
@@ -128,9 +130,12 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. An option that is left out keeps the job's own default."""
     parser = argparse.ArgumentParser("rowtide", description="Ingestion and change data capture.")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="set a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in COMMANDS:
-        description = inspect.getdoc(job)
+        description = re.sub(r":\w+:|`", "", inspect.getdoc(job))
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
             help=description.splitlines()[0],
@@ -148,7 +153,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Any failure of its job ends the process with an error."""
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
-    spark = build_session(f"rowtide {job.__name__}")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("rowtide").setLevel(logging.INFO)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    spark = build_session(f"rowtide {job.__name__}", settings=settings)
     if "table" in options:
         options["table"] = TableSpec.from_json(options["table"].read_text())
     result = job(spark, **options)

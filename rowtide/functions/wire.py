@@ -8,7 +8,6 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DateType,
-    DecimalType,
     DoubleType,
     FloatType,
     LongType,
@@ -34,7 +33,7 @@ _SCHEMA_TYPE_NAMES = {
     "long": "int64",
     "float": "double",
     "double": "double",
-    "decimal": "string",
+    "decimal": "double",
     "string": "string",
     "binary": "bytes",
     "date": "int64",
@@ -44,15 +43,13 @@ _SCHEMA_TYPE_NAMES = {
 
 
 def to_wire(value: Column, data_type: DataType) -> Column:
-    """Times become epoch milliseconds, decimals text, and NaN and infinities null."""
+    """Times become epoch milliseconds, and NaN and infinities null."""
     if isinstance(data_type, TimestampType):
         return F.unix_millis(value)
     if isinstance(data_type, _TIMES):
         return epoch_millis(value.cast("timestamp_ntz"))
     if isinstance(data_type, (FloatType, DoubleType)):
         return finite(value.cast("double"))
-    if isinstance(data_type, DecimalType):
-        return value.cast("string")
     return value
 
 

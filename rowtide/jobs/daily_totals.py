@@ -7,7 +7,7 @@ from rowtide.analytics.summaries import daily_totals
 from rowtide.operators.capture import changes_of
 from rowtide.operators.replay import as_replica_rows, live_rows, replica_effects
 from rowtide.schemas import ACTIVITY, change_schema, replica_schema
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 from rowtide.sources.stored import StoredTable
 from rowtide.sources.tables import Location, read_table
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.operators import ingest
 from rowtide.operators.generate import Traffic, generate_activity
 from rowtide.schemas import ACTIVITY, CATALOG, INBOX, dump_schema
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 from rowtide.sources.stored import StoredTable
 from rowtide.sources.tables import (
     Location,
@@ -53,11 +53,11 @@ def load_dump(
     lines = use_all_cores(read_table(spark, dump, dump_schema(table)), "line_no")
     existing = read_table_if_present(spark, target, table.schema)
     # The outcomes depend on the target, so they are settled before it changes.
-    judged = materialize(ingest.judge_lines(lines, existing, table), "outcomes")
+    outcomes = materialize(ingest.load_outcomes(lines, existing, table), "outcomes")
     is_loaded = F.col("outcome") == ingest.LOADED
-    append_rows(judged.where(~is_loaded).select("line_no", "raw.*", "outcome"), quarantine)
-    append_rows(judged.where(is_loaded).select(*table.columns), target)
-    return judged.select("line_no", *table.key, "outcome")
+    append_rows(outcomes.where(~is_loaded).select("line_no", "raw.*", "outcome"), quarantine)
+    append_rows(outcomes.where(is_loaded).select(*table.columns), target)
+    return outcomes.select("line_no", *table.key, "outcome")
 
 
 def validate_dump(

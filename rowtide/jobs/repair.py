@@ -10,8 +10,8 @@ from rowtide.operators.decode import decode_changes, topic_of
 from rowtide.operators.encode import encode_in_log_order
 from rowtide.operators.replay import live_rows
 from rowtide.schemas import ACTIVITY, LOG_POSITION, TOPIC_PREFIX, change_schema
+from rowtide.scratch import materialize
 from rowtide.sources.replica import Replica
-from rowtide.sources.scratch import materialize
 from rowtide.sources.tables import Location, read_table
 from rowtide.sources.topics import Topics, read_topics, write_topics
 from rowtide.spec import TableSpec

@@ -26,8 +26,8 @@ from rowtide.schemas import (
     change_schema,
     replica_schema,
 )
+from rowtide.scratch import cached
 from rowtide.sources.replica import Replica
-from rowtide.sources.scratch import cached
 from rowtide.sources.stored import StoredTable
 from rowtide.sources.tables import Location, read_table, use_all_cores
 from rowtide.sources.topics import Topics, read_topics

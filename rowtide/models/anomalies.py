@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.clock import HOUR, floor_hour, seconds, week_start
 from rowtide.functions.positions import DELETE, INSERT, READ, UPDATE
 from rowtide.schemas import TABLE_NAME
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 _SERIES = (*TABLE_NAME, "op")
 # Nine in ten values of a standard normal distribution lie within this distance of zero.

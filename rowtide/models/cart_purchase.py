@@ -14,7 +14,7 @@ from rowtide.functions.clock import DAY, wall_clock
 from rowtide.functions.events import is_type
 from rowtide.operators.ordered import running_count, scan_groups
 from rowtide.schemas import ADD_TO_CART, PURCHASE, VIEW
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 
 def predict_purchases(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.clock import HOUR, floor_hour, seconds, wall_clock
 from rowtide.functions.events import is_type
 from rowtide.schemas import EVENT_TYPES
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 _WEEK_HOURS = 7 * 24
 

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from rowtide.operators.ingest import assign_ids
 from rowtide.operators.ordered import top_per_group
 from rowtide.operators.skew import lookup
+from rowtide.scratch import materialize
 from rowtide.session import no_rows, shuffle_partitions
-from rowtide.sources.scratch import materialize
 
 # One task scores at most this many users against at most this many products.
 TILE_USERS = 8192

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.events import type_counts
 from rowtide.operators.ingest import assign_ids
 from rowtide.operators.skew import lookup
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 _COUNTS = ("n_views", "n_carts", "n_purchases")
 _COMPARED_STARTS = 3

@@ -119,13 +119,13 @@ def decode_messages(messages: DataFrame, table: TableSpec) -> DataFrame:
         .when(_any_null([*LOG_POSITION, "changed_at"]), "bad_source")
         .when(_any_null(required), "bad_image")
     )
-    judged = parsed.withColumn("_fault", filter_barrier(fault))
+    checked = parsed.withColumn("_fault", filter_barrier(fault))
     is_valid, is_tombstone = F.isnull("_fault"), F.isnull("msg_value")
     typed = ("op", *LOG_POSITION, "changed_at", *table.columns)
-    return judged.withColumns(
+    return checked.withColumns(
         {
-            **{name: F.when(is_valid, judged[name]) for name in typed},
-            **{name: F.when(~is_valid, judged[name]) for name in ("msg_key", "msg_value")},
+            **{name: F.when(is_valid, checked[name]) for name in typed},
+            **{name: F.when(~is_valid, checked[name]) for name in ("msg_key", "msg_value")},
             "tombstone": is_tombstone,
             "rejected_as": F.when(~is_tombstone, F.col("_fault")),
         }

@@ -15,7 +15,7 @@ from rowtide.functions.clock import seconds, wall_clock
 from rowtide.operators.ingest import assign_ids, conform_rows, violations
 from rowtide.operators.skew import lookup
 from rowtide.schemas import ACTIVITY, CATALOG, EVENT_TYPES
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 
 @dataclass(frozen=True)

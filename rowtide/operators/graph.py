@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.skew import lookup, salted_join
-from rowtide.sources.scratch import materialize
+from rowtide.scratch import materialize
 
 # About the most nodes and edges that one task holds while ranking.
 BLOCK_ROWS = 4_000_000

@@ -127,7 +127,7 @@ def conform_lines(lines: DataFrame, table: TableSpec) -> DataFrame:
     return conform_rows(lines, table.schema, ["line_no", F.struct(*table.columns).alias("raw")])
 
 
-def judge_lines(lines: DataFrame, existing: DataFrame, table: TableSpec) -> DataFrame:
+def load_outcomes(lines: DataFrame, existing: DataFrame, table: TableSpec) -> DataFrame:
     """Type an export's lines and add the ``outcome`` of loading them beside ``existing`` rows.
 
     It is the first that applies of ``invalid``, ``id_taken`` by an existing row, ``id_repeated``
@@ -145,8 +145,8 @@ def judge_lines(lines: DataFrame, existing: DataFrame, table: TableSpec) -> Data
         .when(F.col("line_no") > F.col("_first_line"), "id_repeated")
         .otherwise(LOADED)
     )
-    judged = salted_join(checked, claims, key, like=typed)
-    return judged.select(*typed.columns, outcome.alias("outcome"))
+    claimed = salted_join(checked, claims, key, like=typed)
+    return claimed.select(*typed.columns, outcome.alias("outcome"))
 
 
 def surplus_copies(rows: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -45,20 +45,25 @@ def as_replica_rows(changes: DataFrame, table: TableSpec) -> DataFrame:
     """Logged or decoded changes in the shape of :func:`rowtide.schemas.replica_schema`.
 
     A delete becomes a marker with null fields. Replicas keep it, or an old insert that is
-    delivered again would bring the row back.
+    delivered again would bring the row back. Decoded changes also keep their place in the topic.
     """
     if "after_row" in changes.columns:
         changes = changes.select(*table.key, "after_row.*", "op", *LOG_POSITION)
+    place = [name for name in ("partition_no", "msg_offset") if name in changes.columns]
     fields = {name: F.when(F.col("op") != DELETE, F.col(name)) for name in table.fields}
-    return changes.withColumns(fields).select(*table.columns, "op", *LOG_POSITION)
+    return changes.withColumns(fields).select(*table.columns, "op", *LOG_POSITION, *place)
 
 
 def merge_replica_rows(replica: DataFrame, updates: DataFrame, table: TableSpec) -> DataFrame:
-    """Each key's last row from either side. On a full tie the replica's row stays."""
-    candidates = replica.withColumn("_stored", F.lit(True)).unionByName(
-        updates.withColumn("_stored", F.lit(False))
-    )
-    return last_per_group(candidates, table.key, [*log_order(), "_stored"]).drop("_stored")
+    """Each key's last row from either side.
+
+    On a full tie the replica's row stays. Any further columns of the updates settle their own ties.
+    """
+    further = [name for name in updates.columns if name not in replica.columns]
+    stored = replica.withColumn("_stored", F.lit(True))
+    candidates = stored.unionByName(updates, allowMissingColumns=True)
+    last = last_per_group(candidates, table.key, [*log_order(), "_stored", *further])
+    return last.select(*replica.columns)
 
 
 def replica_effects(replica: DataFrame, updates: DataFrame, table: TableSpec) -> DataFrame:

@@ -11,15 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from rowtide.scratch import materialize
 from rowtide.session import shuffle_partitions
-from rowtide.sources.scratch import materialize
 
 # The most data that is sent to every executor.
 BROADCAST_BYTES = 64 * 1024 * 1024
 # A group up to this size is not worth splitting.
-MIN_SLICE_ROWS = 50_000
-# A larger group is split once it exceeds this fraction of an even shuffle partition.
-SLICES_PER_PARTITION = 4
+MIN_SLICE_ROWS = 20_000
+# A larger group is split once it exceeds one slice. A frame has this many per shuffle partition,
+# up to a limit that also bounds how many hot keys and cuts are ever collected.
+SLICES_PER_PARTITION = 8
+MAX_SLICES = 65_536
 # How many sampled rows stand for one slice of a group.
 SAMPLES_PER_SLICE = 32
 # A many-to-many join gives one task at most this many rows of a key from each side.
@@ -39,7 +41,7 @@ def slice_sample(rows: DataFrame, min_slice_rows: int) -> DataFrame | None:
     total = rows.count()
     if total <= min_slice_rows:
         return None
-    slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     slice_rows = max(min_slice_rows, total / slices)
     return rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
 

@@ -8,7 +8,7 @@ from rowtide import schemas
 from rowtide.operators.capture import changes_of
 from rowtide.operators.decode import change_topics
 from rowtide.schemas import ACTIVITY
-from rowtide.sources.scratch import scratch_folder
+from rowtide.scratch import scratch_folder
 from rowtide.sources.tables import append_rows, read_table, use_all_cores
 
 # The include lists of the shop's capture job: the activity log and its numbered shards.

@@ -1,4 +1,4 @@
 -- The messages that cannot be decoded.
 SELECT topic, partition_no, msg_offset, reason, msg_key, msg_value
-FROM {{judged_messages}}
+FROM {{checked_messages}}
 WHERE reason IS NOT NULL

@@ -35,11 +35,13 @@ ADD_TO_CART = "add_to_cart"
 PURCHASE = "purchase"
 EVENT_TYPES = (VIEW, ADD_TO_CART, PURCHASE)
 
+# What the shop's topics start with, and the name under which its capture job saves its progress.
 TOPIC_PREFIX = "shop"
 CONNECTOR = "shop_capture"
 # The account that all visitors share until they sign in.
 GUEST_USER = 1
 
+# The activity log. Its id is auto-incremented; name and price are copied from the catalog.
 ACTIVITY = TableSpec(
     database="shop",
     name="user_activity_log",
@@ -49,8 +51,10 @@ ACTIVITY = TableSpec(
     source_names={"event_time": "timestamp"},
 )
 
+# What is on sale now, one row per product.
 CATALOG = _columns(product_id=LongType(), product_name=StringType(), product_price=DoubleType())
 
+# Actions waiting to be logged, with the time on the user's device and the time of receipt.
 INBOX = _columns(
     action_no=LongType(),
     user_id=LongType(),
@@ -60,6 +64,7 @@ INBOX = _columns(
     received_at=TimestampNTZType(),
 )
 
+# Messages as a broker holds them. A null value is a tombstone; appended_at is in UTC.
 MESSAGES = _columns(
     topic=StringType(),
     partition_no=IntegerType(),
@@ -69,6 +74,7 @@ MESSAGES = _columns(
     appended_at=TimestampNTZType(),
 )
 
+# Messages as they are published to a folder per topic.
 PUBLISHED = _columns(
     topic=StringType(),
     msg_key=StringType(),
@@ -78,6 +84,7 @@ PUBLISHED = _columns(
     seq=LongType(),
 )
 
+# Table definitions, each with the place in the log where it takes effect.
 SCHEMA_HISTORY = _columns(
     db_name=StringType(),
     table_name=StringType(),
@@ -87,6 +94,7 @@ SCHEMA_HISTORY = _columns(
     schema_json=StringType(),
 )
 
+# Positions that capture jobs saved. A connector's highest commit_no is its latest save.
 OFFSETS = _columns(
     commit_no=LongType(), connector=StringType(), **_POSITION_FIELDS, saved_at=TimestampNTZType()
 )

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.sources.files import SharedPath
+from rowtide.files import SharedPath
 
 _application_folders: dict[str, str] = {}
 

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark split an oversized join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets Spark coalesce the partitions of a small batch that is cached after a shuffle.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A micro-batch compiles more classes than the default cache holds until the next one.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # One application runs one job, so its streams can share compiled code with the session.

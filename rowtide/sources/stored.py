@@ -16,6 +16,7 @@ A failed write leaves the table as it was. Nothing is ever deleted; see
 from __future__ import annotations
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -27,8 +28,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.files import SharedPath
 from rowtide.session import no_rows
-from rowtide.sources.files import SharedPath
+
+logger = logging.getLogger(__name__)
 
 # The values of the partition columns, as text.
 Partition = tuple[str | None, ...]
@@ -84,6 +87,10 @@ class StoredTable:
         """Whether anything was committed yet."""
         return self._current().version > 0
 
+    def is_begun(self) -> bool:
+        """Whether the path holds a stored table, even one whose first write never finished."""
+        return (self._root / "_commits").exists()
+
     def has_batch(self, batch: BatchId | None) -> bool:
         """Whether this batch, or a later one of its query, was written."""
         if batch is None or batch.query not in self._current().batches:
@@ -134,7 +141,7 @@ class StoredTable:
     def create(self, schema: StructType, notes: Mapping[str, Any] | None = None) -> StoredTable:
         """Commit an empty table, unless there is a table already."""
         if not self.exists():
-            self._publish(self._current(), schema, [], None, notes)
+            self._publish(self._base(), schema, [], None, notes)
         return self
 
     def replace(
@@ -194,6 +201,15 @@ class StoredTable:
             self._commit = self._load(version)
         return self._commit
 
+    def _base(self) -> _Commit:
+        """The commit to build on. A first commit must not hide files that are already there."""
+        base = self._current()
+        if not base.version:
+            if any(name[0] not in "_." for name in self._root.names()):
+                raise FileExistsError(f"{self._root} holds files that are not a stored table")
+            (self._root / "_commits").make_folder()
+        return base
+
     def _read(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
         if not commit.version:
             raise FileNotFoundError(f"No table was committed at {self._root}")
@@ -222,7 +238,7 @@ class StoredTable:
     ) -> None:
         if self.has_batch(batch):
             return
-        base = self._current()
+        base = self._base()
         name = f"_write={base.version + 1}-{uuid4().hex[:8]}"
         if regroup and self.partition_by:
             # Gives each partition few files, and splits one that is too large for a task.
@@ -262,3 +278,4 @@ class StoredTable:
         )
         self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
         self._commit = commit
+        logger.info("Committed version %d of %s", version, self._root)

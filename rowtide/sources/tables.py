@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rowtide.files import SharedPath
 from rowtide.session import no_rows
-from rowtide.sources.files import SharedPath
 from rowtide.sources.stored import StoredTable
 
 
@@ -69,17 +69,25 @@ def read_table(
     if isinstance(source, JdbcTable):
         rows = source.read(spark)
         found = rows.columns
-    elif (stored := StoredTable(spark, source)).exists():
+    elif (stored := StoredTable(spark, source)).is_begun():
         rows = stored.read()
         found = rows.columns
     else:
         rows = spark.read.schema(schema).parquet(source)
         found = _parquet_columns(spark, source) or rows.columns
+    absent = _check_columns(source, found, schema, optional)
+    return rows.withColumns(dict.fromkeys(absent, F.lit(None))).to(schema.toNullable())
+
+
+def _check_columns(
+    source: Location, found: Collection[str], schema: StructType, optional: Collection[str]
+) -> list[str]:
+    """Fail if a required column was not found, and return the optional ones that were not."""
     present = {name.lower() for name in found}
     absent = [name for name in schema.fieldNames() if name.lower() not in present]
     if missing := [name for name in absent if name not in optional]:
         raise ValueError(f"{source} lacks the declared columns {missing}")
-    return rows.withColumns(dict.fromkeys(absent, F.lit(None))).to(schema.toNullable())
+    return absent
 
 
 def _parquet_columns(spark: SparkSession, source: str) -> list[str] | None:
@@ -110,13 +118,19 @@ def use_all_cores(scan: DataFrame, *spread_by: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 10_000
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    optional: Collection[str] = (),
+    files_per_batch: int = 10_000,
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream.
+    """:func:`read_table` as a stream of the Parquet files that appear in a folder.
 
     A backlog is worked off in batches of ``files_per_batch``, so that progress is saved on the way.
     A stored table can be followed only if it is just appended to, and may then deliver a row twice.
     """
+    if found := _parquet_columns(spark, source):
+        _check_columns(source, found, schema, optional)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source).select(*schema.fieldNames())
 
@@ -125,7 +139,7 @@ def append_rows(rows: DataFrame, target: Location) -> None:
     """Add ``rows`` to a table. Nothing is matched or replaced: an equal row is a new record."""
     if isinstance(target, JdbcTable):
         target.append(rows)
-    elif (stored := StoredTable(rows.sparkSession, target)).exists():
+    elif (stored := StoredTable(rows.sparkSession, target)).is_begun():
         stored.append(rows)
     else:
         rows.write.mode("append").parquet(target)

@@ -102,4 +102,4 @@ def stream_topics(spark: SparkSession, source: Topics) -> DataFrame:
     if isinstance(source, KafkaTopics):
         records = spark.readStream.load(format="kafka", **source.read_options(spark))
         return from_kafka_records(records)
-    return stream_table(spark, source, MESSAGES)
+    return stream_table(spark, source, MESSAGES, optional=_BROKER_COLUMNS)

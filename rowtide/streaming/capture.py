@@ -5,6 +5,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.files import SharedPath
 from rowtide.functions.positions import LogPosition
 from rowtide.operators.capture import (
     capture_inserts,
@@ -15,7 +16,6 @@ from rowtide.operators.capture import (
 )
 from rowtide.operators.encode import encode_changes, encode_in_log_order
 from rowtide.schemas import ACTIVITY, CONNECTOR, TOPIC_PREFIX, change_schema
-from rowtide.sources.files import SharedPath
 from rowtide.sources.offsets import save_position, saved_position
 from rowtide.sources.stored import BatchId
 from rowtide.sources.tables import stream_table

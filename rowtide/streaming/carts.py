@@ -9,8 +9,8 @@ from rowtide.functions.clock import HOUR, epoch_seconds, seconds
 from rowtide.functions.events import event_date, is_type
 from rowtide.operators.skew import salted_join, tiled_join
 from rowtide.schemas import ADD_TO_CART, PURCHASE
+from rowtide.scratch import cached
 from rowtide.sources.keyed import KeyedTable
-from rowtide.sources.scratch import cached
 from rowtide.sources.stored import BatchId, StoredTable
 from rowtide.streaming.batches import start_batches
 from rowtide.streaming.traffic import stream_actions

@@ -113,26 +113,28 @@ def watch_capture_stalls(
 ) -> StreamingQuery:
     """Keep a table of the times when a topic got no message for over ``max_silence`` seconds.
 
-    No such silence fits inside a period of that length. So the state is just the first and last
-    message per topic and period, and grows with time but not with traffic.
+    No such silence fits inside a period of that length. So it is enough to remember the first and
+    last message per topic and period, which grows with time but not with traffic.
     """
-    period = F.floor(epoch_seconds(F.col("appended_at")) / max_silence).alias("period")
-    periods = (
-        change_topics(stream_topics(spark, topics), prefix)
-        .groupBy("topic", period)
-        .agg(F.min("appended_at").alias("first_at"), F.max("appended_at").alias("last_at"))
-    )
+    signs = change_topics(stream_topics(spark, topics), prefix).select("topic", "appended_at")
+    remembered = StoredTable(spark, f"{target}/_seen").create(signs.schema)
+    stalls = StoredTable(spark, target).create(_silences(signs, max_silence).schema)
+
+    def update(rows: DataFrame, batch: BatchId) -> None:
+        period = F.floor(epoch_seconds(F.col("appended_at")) / max_silence)
+        periods = remembered.read().unionByName(rows).groupBy("topic", period)
+        ends = periods.agg(F.array(F.min("appended_at"), F.max("appended_at")).alias("ends"))
+        remembered.replace(ends.select("topic", F.explode("ends").alias("appended_at")), batch)
+        stalls.replace(_silences(remembered.read(), max_silence), batch)
+
+    return start_batches(signs, update, checkpoint, available_now)
+
 
-    def stalls(active: DataFrame) -> DataFrame:
-        last_sign = F.lag("last_at").over(Window.partitionBy("topic").orderBy("period"))
-        pauses = active.select(
-            "topic", last_sign.alias("silent_from"), F.col("first_at").alias("silent_until")
-        )
-        silence = F.col("silent_until") - F.col("silent_from")
-        too_long = pauses.where(silence > seconds(max_silence))
-        return too_long.withColumn("silent_seconds", silence.cast("long"))
-
-    stored = StoredTable(spark, target).create(stalls(periods).schema)
-    return start_batches(
-        periods, lambda rows, _: stored.replace(stalls(rows)), checkpoint, available_now, "complete"
+def _silences(signs: DataFrame, max_silence: int) -> DataFrame:
+    last_sign = F.lag("appended_at").over(Window.partitionBy("topic").orderBy("appended_at"))
+    pauses = signs.select(
+        "topic", last_sign.alias("silent_from"), F.col("appended_at").alias("silent_until")
     )
+    silence = F.col("silent_until") - F.col("silent_from")
+    too_long = pauses.where(silence > seconds(max_silence))
+    return too_long.withColumn("silent_seconds", silence.cast("long"))

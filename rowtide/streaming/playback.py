@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.files import SharedPath
 from rowtide.functions.clock import epoch_seconds
-from rowtide.sources.files import SharedPath
-from rowtide.sources.scratch import scratch_folder
+from rowtide.scratch import scratch_folder
 
 # A function of (spark, source, checkpoint, ...) that starts a query.
 StreamingJob = Callable[..., StreamingQuery]

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rowtide.functions.positions import file_number, log_order
 from rowtide.operators.decode import decode_messages, split_decoded, topic_of
 from rowtide.operators.ordered import following, last_per_group, scan_groups
-from rowtide.operators.replay import last_deliveries, live_rows
+from rowtide.operators.replay import live_rows
 from rowtide.schemas import ACTIVITY, MESSAGE_PLACE, TOPIC_PREFIX, version_schema
+from rowtide.scratch import cached
 from rowtide.sources.keyed import KeyedTable
 from rowtide.sources.replica import Replica
-from rowtide.sources.scratch import cached
 from rowtide.sources.stored import BatchId, StoredTable
 from rowtide.sources.topics import Topics, stream_topics
 from rowtide.spec import TableSpec
@@ -54,13 +54,7 @@ def replicate_stream(
     The replica remembers each key's position, also after a delete, so an old change in a later
     batch has no effect. Readers see it before or after a batch, never in between.
     """
-    replica = Replica(spark, target, table)
-
-    def upsert(changes: DataFrame, batch: BatchId) -> None:
-        with cached(last_deliveries(changes, table.key, table)) as newest:
-            replica.apply(newest, batch)
-
-    handle = _quarantining(StoredTable(spark, quarantine), upsert)
+    handle = _quarantining(StoredTable(spark, quarantine), Replica(spark, target, table).apply)
     decoded = _decoded_stream(spark, topics, table, prefix)
     return start_batches(decoded, handle, checkpoint, available_now)
 

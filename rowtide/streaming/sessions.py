@@ -10,7 +10,7 @@ from rowtide.functions.events import is_type
 from rowtide.operators.ordered import earlier_max, running_count, scan_groups
 from rowtide.operators.skew import salted_join
 from rowtide.schemas import PURCHASE
-from rowtide.sources.scratch import cached
+from rowtide.scratch import cached
 from rowtide.sources.stored import BatchId, StoredTable
 from rowtide.streaming.batches import start_batches
 from rowtide.streaming.traffic import stream_actions

@@ -112,14 +112,12 @@ def run_sql(data_dir, sql: str) -> pa.Table:
 
 
 def _comparable(value):
-    if isinstance(value, float):
-        return f"{value + 0.0:.11g}"
     if isinstance(value, dict):
         return tuple((name, _comparable(member)) for name, member in value.items())
     return tuple(map(_comparable, value)) if isinstance(value, list) else value
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Equal as multisets of rows; doubles are compared to eleven digits."""
+    """Exactly equal, as multisets of rows."""
     found, wanted = (Counter(map(_comparable, t.to_pylist())) for t in (actual, expected))
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])

@@ -7,12 +7,12 @@ import pytest
 from rowtide import cli
 from rowtide.sources.stored import StoredTable
 from rowtide.sources.topics import KafkaTopics
-from tests.support import values
+from tests.support import SKIPPED_HOUR, values
 
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
 
 
 def test_the_default_plan_is_the_event_summary(data_root, capsys):
@@ -41,6 +41,19 @@ def test_any_declared_table_can_be_captured_and_replicated(spark, tmp_path):
     assert values(replica, "code", "stock", "log_pos") == [("a", 1, 120), ("b", None, 120)]
 
 
+def test_a_rerun_retires_the_folders_of_the_first_run(spark, data_root, tmp_path, capsys):
+    catalog, target = data_root / "sf0.001/product_catalog.parquet", f"--target={tmp_path}"
+    for rows in (5, 3):
+        options = [f"--catalog={catalog}", f"--row-count={rows}", "--start=2024-03-10 02:30:07"]
+        cli.main(["generate-load", target, *options])
+    cli.main(["compact-table", target])
+    times = values(StoredTable(spark, str(tmp_path)).read(), "event_time")
+    assert (len(times), times[0]) == (3, SKIPPED_HOUR)
+    capsys.readouterr()
+    cli.main(["list-retired-folders", target])
+    assert capsys.readouterr().out.split() == [str(path) for path in tmp_path.glob("_write=1-*")]
+
+
 def test_a_file_can_describe_a_kafka_cluster(tmp_path):
     # The address is made up for the test.
     (tmp_path / "kafka.json").write_text('{"bootstrap_servers": "broker.example:9092"}')

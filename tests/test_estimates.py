@@ -1,4 +1,4 @@
-"""Sketches and models, judged against exact counts and held-out rows."""
+"""Sketches and models, measured against exact counts and held-out rows."""
 
 from datetime import datetime, timedelta
 from math import ceil, floor

@@ -2,12 +2,14 @@
 
 from datetime import timedelta
 from math import sqrt
+from queue import Queue
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.jobs import ingest as jobs
-from rowtide.operators.generate import Traffic, generate_activity
-from rowtide.operators.ingest import check_primary_key, validate_rows
+from rowtide.operators.generate import Traffic, generate_activity, stream_activity
+from rowtide.operators.ingest import check_primary_key, stamp_event_time, validate_rows
 from rowtide.plans import ingest as plans
 from rowtide.schemas import ACTIVITY, CATALOG, INBOX, dump_schema
 from rowtide.sources.stored import StoredTable
@@ -48,6 +50,12 @@ def test_a_new_log_starts_at_id_one(spark, tmp_path):
     assert values(jobs.ingest_activity(spark, inbox, catalog, *targets), "id") == [1]
 
 
+def test_without_a_source_time_an_action_is_stamped_now(spark):
+    stamped = stamp_event_time(spark.range(1), sources=())
+    time, now = stamped.select("event_time", F.localtimestamp()).first()
+    assert time == now.replace(microsecond=0)
+
+
 def test_rules_count_code_points_and_allow_unusual_values(spark):
     rows = [
         activity(1, product_name="한" * 255, event_type="😀" * 50),
@@ -145,3 +153,16 @@ def test_the_synthetic_stream_continues_the_bulk_rows_across_restarts(spark, dat
     assert streamed.count() >= plans.generate_activity(spark, folder).count() > 0
     bulk = generate_activity(products, streamed.count(), Traffic())
     assert_same_rows(streamed.toArrow(), bulk.toArrow())
+
+
+def test_a_paced_stream_gives_whole_seconds_of_rows(catalog, tmp_path):
+    batches = Queue()
+    writer = stream_activity(catalog, 40, Traffic()).writeStream
+    writer = writer.foreachBatch(lambda rows, _: batches.put(values(rows, "id")))
+    query = writer.option("checkpointLocation", str(tmp_path)).start()
+    try:
+        while not (ids := batches.get(timeout=60)):
+            continue
+    finally:
+        query.stop()
+    assert (len(ids) % 40, ids) == (0, list(range(1, len(ids) + 1)))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from rowtide.plans import sql
-from rowtide.plans.catalog import all_plans
+from rowtide.plans.registry import all_plans
 from rowtide.plans.shop import TABLES
 from tests.awkward import AwkwardShop
 from tests.support import assert_same_rows, put_file, run_sql, shrink_limits

@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions.positions import LogPosition
 from rowtide.schemas import ACTIVITY, MESSAGES, OFFSETS
+from rowtide.scratch import materialize, shared_folder
 from rowtide.sources.keyed import KeyedTable
 from rowtide.sources.offsets import save_position, saved_position
-from rowtide.sources.scratch import materialize, shared_folder
 from rowtide.sources.stored import BatchId, StoredTable
-from rowtide.sources.tables import JdbcTable, append_rows, read_table
+from rowtide.sources.tables import JdbcTable, append_rows, read_table, stream_table
 from rowtide.sources.topics import KafkaTopics, from_kafka_records, to_kafka_records
 from rowtide.spec import TableSpec
 from tests.support import SKIPPED_HOUR, activity, frame, put_file, values
@@ -33,10 +33,11 @@ def table(spark, tmp_path):
     return StoredTable(spark, str(tmp_path), ["part"])
 
 
-def test_a_missing_declared_column_is_an_error(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_table, stream_table])
+def test_a_missing_declared_column_is_an_error(spark, tmp_path, read):
     source = put_file(tmp_path, StructType(ACTIVITY.schema.fields[:-1]), [activity(1)])
     with pytest.raises(ValueError, match="event_time"):
-        read_table(spark, source, ACTIVITY.schema)
+        read(spark, source, ACTIVITY.schema)
 
 
 def test_a_missing_source_is_an_error(spark, tmp_path):
@@ -67,6 +68,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, table, pairs
     assert values(StoredTable(spark, str(tmp_path)).read()) == [("a", 1)]
 
 
+def test_rows_that_were_never_committed_cannot_be_read(spark, tmp_path, table, pairs, monkeypatch):
+    monkeypatch.setattr(table, "_publish", lambda *_: None)
+    table.replace(pairs(("a", 1)))
+    with pytest.raises(FileNotFoundError, match="No table was committed"):
+        read_table(spark, str(tmp_path), PAIRS)
+
+
 def test_only_the_named_partitions_are_replaced(table, pairs):
     odd = "a/b=c%41 *[é]"
     table.replace(pairs((odd, 1), (None, 2), ("007", 3), ("kept", 4)))
@@ -86,6 +94,14 @@ def test_a_batch_is_written_once_per_query(table, pairs):
     assert table.notes == {"last": 2}
 
 
+def test_a_folder_of_other_files_is_not_taken_over(tmp_path, table, pairs):
+    put_file(tmp_path, PAIRS, [{"part": "a", "n": 1}])
+    with pytest.raises(FileExistsError, match="not a stored table"):
+        table.create(PAIRS)
+    with pytest.raises(FileExistsError, match="not a stored table"):
+        table.replace(pairs(("b", 2)))
+
+
 def test_rows_of_another_shape_are_refused(table, pairs):
     table.append(pairs(("a", 1)))
     with pytest.raises(ValueError, match="has columns"):
