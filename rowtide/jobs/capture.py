@@ -1,7 +1,6 @@
 """Jobs that publish a table's rows and changes to topics."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +13,15 @@ from rowtide.operators.ingest import highest_id
 from rowtide.schemas import ACTIVITY, CONNECTOR, TOPIC_PREFIX, change_schema
 from rowtide.sources.offsets import save_position
 from rowtide.sources.stored import StoredTable
-from rowtide.sources.tables import Location, read_table, use_all_cores
+from rowtide.sources.tables import Location, read_table, read_table_if_present, use_all_cores
 from rowtide.sources.topics import Topics, write_topics
 from rowtide.spec import TableSpec
 
 
+def _publish(changes: DataFrame, table: TableSpec, topics: Topics, prefix: str) -> None:
+    write_topics(encode_changes(capture.route_topics(changes, prefix), table), topics)
+
+
 def publish_snapshots(
     spark: SparkSession,
     tables: Sequence[tuple[Location, TableSpec]],
@@ -33,13 +36,10 @@ def publish_snapshots(
     ``at`` is the place that the server's log had reached when the tables were read. It is saved to
     ``offsets`` only once all rows are published, so an interrupted snapshot starts over.
     """
-
-    def messages(source: Location, table: TableSpec) -> DataFrame:
+    # A write that mixed topics would have to sort all its JSON by topic first.
+    for source, table in tables:
         rows = use_all_cores(read_table(spark, source, table.schema), *table.key)
-        changes = capture.snapshot_changes(rows, table, at)
-        return encode_changes(capture.route_topics(changes, prefix), table)
-
-    write_topics(reduce(DataFrame.unionByName, (messages(*entry) for entry in tables)), topics)
+        _publish(capture.snapshot_changes(rows, table, at), table, topics, prefix)
     save_position(spark, offsets, connector, at)
 
 
@@ -110,15 +110,10 @@ def activity_to_topic(
 ) -> None:
     """The whole flow: snapshot the log, ingest new actions, and publish their inserts.
 
-    The snapshot ends at the id at which the inserts begin, so no row is lost or doubled between
-    the two.
+    New rows get ids above all those in the snapshot, and just these are published as inserts, so
+    no row is lost or doubled between the two. The log must have no other writer meanwhile.
     """
+    old_rows = use_all_cores(read_table_if_present(spark, log, ACTIVITY.schema), "id")
+    _publish(capture.snapshot_changes(old_rows, ACTIVITY), ACTIVITY, topics, prefix)
     new_rows = ingest_activity(spark, inbox, catalog, log, quarantine)
-    first_new_id = new_rows.agg(F.min("id")).first()[0]
-    old_rows = use_all_cores(read_table(spark, log, ACTIVITY.schema), "id")
-    if first_new_id is not None:
-        old_rows = old_rows.where(F.col("id") < first_new_id)
-    changes = capture.snapshot_changes(old_rows, ACTIVITY).unionByName(
-        capture.capture_inserts(new_rows, ACTIVITY, after_id=None)
-    )
-    write_topics(encode_changes(capture.route_topics(changes, prefix), ACTIVITY), topics)
+    _publish(capture.capture_inserts(new_rows, ACTIVITY, after_id=None), ACTIVITY, topics, prefix)

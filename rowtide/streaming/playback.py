@@ -34,11 +34,11 @@ def play_back(
     def deliver(number: int) -> None:
         waiting = work / f"waiting/part={number}"
         waiting.make_folder()
-        waiting.move_to(work / f"arrived/{number}")
+        waiting.move_to(work / f"arrived/part={number}")
 
     for first, *rest in (range(batches - 1), [batches - 1]):
         deliver(first)
-        query = job(spark, str(work / "arrived/*"), str(work / "checkpoint"), **arguments)
+        query = job(spark, str(work / "arrived"), str(work / "checkpoint"), **arguments)
         try:
             query.processAllAvailable()
             for number in rest:

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import datetime
+from math import isnan
 from pathlib import Path
 from uuid import uuid4
 
@@ -112,12 +113,15 @@ def run_sql(data_dir, sql: str) -> pa.Table:
 
 
 def _comparable(value):
+    if isinstance(value, float) and isnan(value):
+        return "NaN"
     if isinstance(value, dict):
         return tuple((name, _comparable(member)) for name, member in value.items())
     return tuple(map(_comparable, value)) if isinstance(value, list) else value
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Exactly equal, as multisets of rows."""
+    """Exactly equal as multisets of rows, with NaN equal to itself."""
     found, wanted = (Counter(map(_comparable, t.to_pylist())) for t in (actual, expected))
-    assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
+    surplus, missing = list(found - wanted), list(wanted - found)
+    assert not surplus and not missing, f"surplus: {surplus[:3]}, missing: {missing[:3]}"
