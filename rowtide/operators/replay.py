@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.positions import DELETE, delivery_order, log_order
 from rowtide.operators.ordered import last_per_group, sort_key
-from rowtide.schemas import LOG_POSITION, MESSAGE_PLACE, TABLE_NAME
+from rowtide.schemas import LOG_POSITION, MESSAGE_PLACE, PLACE_IN_TOPIC, TABLE_NAME
 from rowtide.spec import TableSpec
 
 
@@ -31,7 +31,7 @@ def apply_changes(changes: DataFrame, table: TableSpec) -> DataFrame:
 def last_deliveries(changes: DataFrame, keys: Sequence[str], table: TableSpec) -> DataFrame:
     """The last decoded change per ``keys``, deletes included, with its row, op and position."""
     columns = list(dict.fromkeys([*keys, *table.columns, "op", *LOG_POSITION]))
-    candidates = changes.select(*columns, "partition_no", "msg_offset")
+    candidates = changes.select(*columns, *PLACE_IN_TOPIC)
     return last_per_group(candidates, keys, delivery_order()).select(*columns)
 
 
@@ -49,7 +49,7 @@ def as_replica_rows(changes: DataFrame, table: TableSpec) -> DataFrame:
     """
     if "after_row" in changes.columns:
         changes = changes.select(*table.key, "after_row.*", "op", *LOG_POSITION)
-    place = [name for name in ("partition_no", "msg_offset") if name in changes.columns]
+    place = [name for name in PLACE_IN_TOPIC if name in changes.columns]
     fields = {name: F.when(F.col("op") != DELETE, F.col(name)) for name in table.fields}
     return changes.withColumns(fields).select(*table.columns, "op", *LOG_POSITION, *place)
 
@@ -57,12 +57,13 @@ def as_replica_rows(changes: DataFrame, table: TableSpec) -> DataFrame:
 def merge_replica_rows(replica: DataFrame, updates: DataFrame, table: TableSpec) -> DataFrame:
     """Each key's last row from either side.
 
-    On a full tie the replica's row stays. Any further columns of the updates settle their own ties.
+    At one position and op, the later place in the topic wins if the rows have one. On a full tie
+    the replica's row stays.
     """
-    further = [name for name in updates.columns if name not in replica.columns]
     stored = replica.withColumn("_stored", F.lit(True))
     candidates = stored.unionByName(updates, allowMissingColumns=True)
-    last = last_per_group(candidates, table.key, [*log_order(), "_stored", *further])
+    place = [name for name in PLACE_IN_TOPIC if name in candidates.columns]
+    last = last_per_group(candidates, table.key, [*log_order(), *place, "_stored"])
     return last.select(*replica.columns)
 
 
@@ -94,7 +95,7 @@ def compact_messages(messages: DataFrame, changes: DataFrame, table: TableSpec)
         deliveries.withColumn("_order", sort_key(delivery_order()))
         .groupBy(*table.key, "topic")
         .agg(
-            F.max_by(F.struct("op", "partition_no", "msg_offset"), "_order").alias("_last"),
+            F.max_by(F.struct("op", *PLACE_IN_TOPIC), "_order").alias("_last"),
             (F.count("*") - 1).alias("n_superseded"),
         )
         .select("topic", *table.key, "_last.*", "n_superseded")

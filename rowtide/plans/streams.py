@@ -43,7 +43,7 @@ def stream_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_archive_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages, tombstones and bytes that were landed per topic and date."""
     target = _play(ShopData(spark, data_dir), "change_messages", replicate.archive_topics)
-    return StoredTable(spark, target).read().groupBy("topic", "append_date").agg(
+    return replicate.read_archive(spark, target).groupBy("topic", "append_date").agg(
         F.count("*").alias("n_messages"),
         F.count_if(F.col("msg_value").isNull()).alias("n_tombstones"),
         F.coalesce(F.sum(F.octet_length("msg_value")), F.lit(0)).alias("value_bytes"),

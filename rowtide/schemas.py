@@ -102,7 +102,8 @@ OFFSETS = _columns(
 # Groups of columns that together name a table, a place in the log and a place in a topic.
 TABLE_NAME = ("db_name", "table_name")
 LOG_POSITION = tuple(_POSITION_FIELDS)
-MESSAGE_PLACE = ("topic", "partition_no", "msg_offset")
+PLACE_IN_TOPIC = ("partition_no", "msg_offset")
+MESSAGE_PLACE = ("topic", *PLACE_IN_TOPIC)
 
 
 def dump_schema(table: TableSpec) -> StructType:

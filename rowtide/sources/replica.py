@@ -3,24 +3,40 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.operators.replay import as_replica_rows, merge_replica_rows
-from rowtide.schemas import replica_schema
+from rowtide.schemas import MESSAGES, PLACE_IN_TOPIC, replica_schema
 from rowtide.sources.keyed import KeyedTable
 from rowtide.sources.stored import BatchId
 from rowtide.spec import TableSpec
 
 
-class Replica(KeyedTable):
-    """One row per key ever seen, with the op and position of its last change."""
+class Replica:
+    """One row per key ever seen, with the op and position of its last change.
+
+    A row that came from a topic also remembers its place there, so that a tie between two messages
+    ends the same way whichever batches they arrive in.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, table: TableSpec, buckets: int | None = None
     ) -> None:
-        super().__init__(spark, path, replica_schema(table), table.key, buckets)
-        self._spec = table
+        schema = StructType([*replica_schema(table), *(MESSAGES[name] for name in PLACE_IN_TOPIC)])
+        self._rows = KeyedTable(spark, path, schema, table.key, buckets)
+        self._table = table
+
+    def read(self) -> DataFrame:
+        """The current rows, with a marker for each deleted key."""
+        return self._rows.read().drop(*PLACE_IN_TOPIC)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content."""
+        no_place = {name: F.lit(None).cast(MESSAGES[name].dataType) for name in PLACE_IN_TOPIC}
+        self._rows.replace(rows.withColumns(no_place))
 
     def apply(self, changes: DataFrame, batch: BatchId | None = None) -> None:
         """Upsert logged or decoded changes. One that is not newer than its row has no effect."""
-        updates = as_replica_rows(changes, self._spec)
-        self.merge(updates, partial(merge_replica_rows, table=self._spec), batch)
+        updates = as_replica_rows(changes, self._table)
+        self._rows.merge(updates, partial(merge_replica_rows, table=self._table), batch)

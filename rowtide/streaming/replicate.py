@@ -127,3 +127,8 @@ def archive_topics(
     messages = stream_topics(spark, topics).withColumn("msg_offset", offset)
     archive = Ledger(messages, target, MESSAGE_PLACE, "appended_at", "append_date", ["topic"])
     return start_batches(messages, archive.add, checkpoint, available_now)
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that :func:`archive_topics` stored. A folder name cannot hold an empty topic."""
+    return StoredTable(spark, path).read().fillna("", ["topic"])

@@ -99,6 +99,15 @@ def test_an_old_change_in_a_later_batch_leaves_the_replica_alone(spark, deliver,
     assert values(StoredTable(spark, quarantine).read(), "msg_offset", "msg_value") == [(2, "{")]
 
 
+def test_the_later_place_in_the_topic_wins_a_tie_across_batches(deliver, quarantine):
+    def send(partition, offset):
+        tied = message(offset, envelope(user_id=offset), partition_no=partition)
+        rows = deliver(replicate.replicate_stream, MESSAGES, [tied], quarantine=quarantine)
+        return values(rows, "user_id")
+
+    assert (send(0, 5), send(1, 2), send(0, 9)) == ([5], [2], [2])
+
+
 def test_a_late_change_takes_its_place_in_the_history(spark, tmp_path, deliver, quarantine):
     def send(*changes):
         messages = [message(pos, envelope(1, op, pos, file=pos * 1000)) for op, pos in changes]
@@ -118,6 +127,12 @@ def test_the_archive_stores_a_message_once(deliver):
     assert values(rows, "msg_offset", "msg_value") == [(0, None), (1, ""), (2, None)]
 
 
+def test_the_archive_keeps_any_topic_name(spark, tmp_path, deliver):
+    names = ["", "007", "a/b"]
+    deliver(replicate.archive_topics, MESSAGES, [message(0, None, topic=name) for name in names])
+    assert values(replicate.read_archive(spark, str(tmp_path / "target")), "topic") == names
+
+
 def test_the_archive_refuses_messages_without_an_offset(deliver):
     with pytest.raises(StreamingQueryException, match="have an offset"):
         deliver(replicate.archive_topics, MESSAGES, [message(None, "a"), message(None, "b")])
