@@ -22,6 +22,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._location.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """This path with its scheme and host, as a client other than Spark needs it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._system.exists(self._path)
@@ -48,20 +52,33 @@ class SharedPath:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"Could not create {target}; another writer may have done so")
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
+    def remove(self) -> None:
+        """Delete this path with all it holds. Only for what the running job has made itself."""
+        self._system.delete(self._path, True)
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. Fails if it exists."""
-        draft = SharedPath(self._spark, f"{self._location}.{uuid4().hex}.draft")
+        folder, _, name = self._location.rpartition("/")
+        draft = SharedPath(self._spark, f"{folder}/.{name}.{uuid4().hex}.draft")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.move_to(self)
+
+    def create_text(self, text: str) -> None:
+        """Create a small UTF-8 file, as :meth:`create_bytes` does."""
+        self.create_bytes(text.encode())

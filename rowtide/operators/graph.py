@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.skew import lookup, salted_join
-from rowtide.scratch import materialize
+from rowtide.scratch import materialize, supersede
 
 # About the most nodes and edges that one task holds while ranking.
 BLOCK_ROWS = 4_000_000
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct(), "links")
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), like=edges), "links")
+        edges = supersede(edges, _small_star(_large_star(edges), like=edges), "links")
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = edges.select(F.col("low").alias("node"), F.col("low").alias("component"))
     return members.unionByName(centres.distinct())
@@ -76,7 +76,8 @@ def follow_chains(steps: DataFrame) -> DataFrame:
                 "length": F.col("length") + F.col("_ahead.length"),
             }
         )
-        state = materialize(state.where(~is_open).unionByName(jumped.drop("_ahead")), "chains")
+        advanced = state.where(~is_open).unionByName(jumped.drop("_ahead"))
+        state = supersede(state, advanced, "chains")
     return state.drop("successor")
 
 

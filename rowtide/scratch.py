@@ -4,12 +4,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.files import SharedPath
 
 _application_folders: dict[str, str] = {}
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +44,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _materialized[stored] = folder
+    return stored
+
+
+def discard(*frames: DataFrame) -> None:
+    """Free the folders of frames that :func:`materialize` returned and nothing will read again."""
+    for rows in frames:
+        SharedPath(rows.sparkSession, _materialized.pop(rows)).remove()
+
+
+def supersede(earlier: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """Materialize the next step of an iteration, then free the step that it was computed from."""
+    stored = materialize(rows, label)
+    discard(earlier)
+    return stored
 
 
 @contextmanager
