@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.documents import doc_id, text_bytes, whole_text
+from rowtide.llm.ragged import runs_of
 from rowtide.llm.workers import batched_udf, map_rows
 from rowtide.operators.ordered import top_per_group
 
@@ -32,11 +34,9 @@ MAX_LANGUAGES = 256
 # A cluster with a smaller share of its language's sample is taken for wrong labels or junk.
 MIN_CLUSTER_SHARE = 0.1
 CLUSTERING_STEPS = 10
-# Long texts are counted this many characters at a time.
-STEP_CHARACTERS = 1 << 20
 
-_LETTER = regex.compile(r"\p{L}")
-_BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M}]{2,}|[^\p{L}\p{M} ]")
+_MARK, _LETTER = 1, 2
+_VECTOR = "features array<int>, counts array<int>"
 # 2^32 divided by the golden ratio: an odd multiplier that spreads bits well.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # The numbers of n-grams, as powers of two, at which a language's usual cosine is tabulated.
@@ -88,7 +88,7 @@ def train_language_model(
         packed = pa.array([centroids.astype(np.float32).tobytes()])
         return pa.table({"lang": sample["lang"][:1], "centroids": packed})
 
-    count = batched_udf(labelled.sparkSession, _count_ngrams, "features array<int>, counts array<int>")
+    count = batched_udf(labelled.sparkSession, _count_ngrams, _VECTOR)
     limit = F.map_from_arrays(F.lit(list(sample_limits)), F.lit(list(sample_limits.values())))
     sample = examples.where(F.xxhash64("text") <= limit[F.col("lang")])
     vectors = sample.select("lang", F.xxhash64("text").alias("draw"), count("text").alias("vector"))
@@ -141,24 +141,34 @@ def _verdict(docs: DataFrame, model: LanguageModel, tolerance: float) -> Column:
     return classify(text_bytes())
 
 
+@cache
+def _character_kinds() -> np.ndarray:
+    """For each code point, whether it is a letter, a combining mark, or neither."""
+    everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    kinds = np.zeros(len(everything), np.uint8)
+    for kind, pattern in ((_MARK, r"\p{M}+"), (_LETTER, r"\p{L}+")):
+        for run in regex.finditer(pattern, everything):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
 def _count_ngrams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed n-grams of the lowered words with the spaces between them, and counts."""
-    lowered = text.decode(errors="replace").lower()
-    if not _LETTER.search(lowered):
+    """The distinct hashed n-grams of the lowered words and the gaps between them, with counts."""
+    lowered = f" {text.decode(errors='replace').lower()} "
+    characters = np.frombuffer(lowered.encode("utf-32-le"), "<u4")
+    kinds = _character_kinds().take(characters)
+    if kinds.max() < _LETTER:
         return np.empty(0, np.int32), np.empty(0, np.int32)
-    spaced = _BETWEEN_WORDS.sub(" ", f" {lowered} ")
-    counts = 0
-    for start in range(0, len(spaced), STEP_CHARACTERS):
-        part = spaced[start : start + STEP_CHARACTERS + NGRAM_LENGTH - 1]
-        characters = np.frombuffer(part.encode("utf-32-le"), "<u4")
-        hashes = characters * _MULTIPLIER
-        ngrams = [hashes[:STEP_CHARACTERS][characters[:STEP_CHARACTERS] != ord(" ")]]
-        for length in range(1, NGRAM_LENGTH):
-            hashes = ((hashes[:-1] >> 7) ^ hashes[:-1] ^ characters[length:]) * _MULTIPLIER
-            ngrams.append(hashes[:STEP_CHARACTERS])
-        counts += np.bincount(np.concatenate(ngrams) >> (32 - FEATURE_BITS), minlength=FEATURES)
-    features = np.flatnonzero(counts > 0)
-    return features.astype(np.int32), counts[features].astype(np.int32)
+    # Whatever stands between two words becomes one zero.
+    in_word = kinds > 0
+    characters = (characters * in_word).compress(in_word | np.append(in_word[1:], True))
+    hashes = characters * _MULTIPLIER
+    ngrams = [hashes.compress(characters > 0)]
+    for length in range(1, NGRAM_LENGTH):
+        hashes = ((hashes[:-1] >> 7) ^ hashes[:-1] ^ characters[length:]) * _MULTIPLIER
+        ngrams.append(hashes)
+    features, bounds = runs_of(np.sort(np.concatenate(ngrams) >> (32 - FEATURE_BITS)))
+    return features.astype(np.int32), (bounds[1:] - bounds[:-1]).astype(np.int32)
 
 
 def _unit_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:

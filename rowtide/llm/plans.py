@@ -20,6 +20,7 @@ from rowtide.llm.repeated_spans import remove_repeated_spans
 from rowtide.llm.token_store import TokenStore, write_tokens
 from rowtide.llm.warc import write_archive
 from rowtide.scratch import scratch_folder
+from rowtide.sources.tables import use_all_cores
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
@@ -29,10 +30,13 @@ SOURCE_WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2
 
+_IDS = {"documents": "doc_id", "benchmark": "item_id", "pages": "page_id"}
+
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """A whole table of the folder."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    """A whole table of the folder. One that is too small to occupy all cores is spread out."""
+    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return use_all_cores(rows, _IDS[table])
 
 
 def training_mix(docs: DataFrame) -> Mix:

@@ -33,6 +33,12 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each run of equal values, and the runs' bounds."""
+    starts = np.flatnonzero(starts_run(values))
+    return values[starts], np.append(starts, len(values))
+
+
 def places_in_run(values: np.ndarray) -> np.ndarray:
     """How many equal values directly precede each value."""
     places = np.arange(len(values))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.documents import doc_id, text_bytes
 from rowtide.llm.fragments import LABEL, Fragments, cut_documents, is_later_copy
-from rowtide.llm.ragged import bounds_of, pack, places_within, starts_run, unpack
+from rowtide.llm.ragged import bounds_of, pack, places_within, runs_of, unpack
 from rowtide.llm.suffix_array import permuted_common_prefixes, suffix_array, terminated
 from rowtide.llm.workers import ship_library
 from rowtide.session import shuffle_partitions
@@ -95,7 +95,7 @@ class _Steps:
     def report_keys(self, chunk: pa.Table) -> pa.Table:
         """Tell each bucket how often this chunk has each of its keys."""
         keys, counts = np.unique(self._fragments(chunk).keys, return_counts=True)
-        buckets, bounds = _stretches(self._bucket_of(keys))
+        buckets, bounds = runs_of(self._bucket_of(keys))
         return pa.table(
             {
                 "bucket": buckets,
@@ -184,12 +184,6 @@ def _in_fixed_order(chunk: pa.Table) -> pa.Table:
     return chunk.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _stretches(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The value of each run of equal values, and the runs' bounds."""
-    starts = np.flatnonzero(starts_run(values))
-    return values[starts], np.append(starts, len(values))
-
-
 def _repeated_runs(texts: pa.Array, labels: np.ndarray, length: int) -> list[np.ndarray]:
     """Runs of windows that an earlier document has: their fragments, first windows and ends."""
     is_copy = is_later_copy(texts, labels["doc_id"])
@@ -202,7 +196,7 @@ def _repeated_runs(texts: pa.Array, labels: np.ndarray, length: int) -> list[np.
         content, bounds = unpack(texts.take(members), np.uint8)
         places = _repeated_windows(content, bounds, labels[members], length)
         # The windows of two fragments are never adjacent, so a run stays within one.
-        edges = _stretches(places - np.arange(len(places)))[1]
+        edges = runs_of(places - np.arange(len(places)))[1]
         firsts = places[edges[:-1]]
         sources = np.searchsorted(bounds, firsts, "right") - 1
         firsts = firsts - bounds[sources]
