@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,16 +12,22 @@ class SharedPath:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
         self._location = str(location)
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_type(self._location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._location
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._location.rstrip('/')}/{name}")
+        return self._at(f"{self._location.rstrip('/')}/{name}")
+
+    def _at(self, location: str) -> SharedPath:
+        """Another path on the same file system, which then need not be looked up again."""
+        other = copy(self)
+        other._location, other._path = location, self._path_type(location)
+        return other
 
     def uri(self) -> str:
         """This path with its scheme and host, as a client other than Spark needs it."""
@@ -36,6 +43,10 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless it exists."""
         self._system.mkdirs(self._path)
@@ -71,7 +82,7 @@ class SharedPath:
     def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. Fails if it exists."""
         folder, _, name = self._location.rpartition("/")
-        draft = SharedPath(self._spark, f"{folder}/.{name}.{uuid4().hex}.draft")
+        draft = self._at(f"{folder}/.{name}.{uuid4().hex}.draft")
         stream = self._system.create(draft._path, False)
         try:
             stream.write(bytearray(content))

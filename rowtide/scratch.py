@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -12,6 +13,7 @@ from rowtide.files import SharedPath
 
 _application_folders: dict[str, str] = {}
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +48,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     rows.write.parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _materialized[stored] = folder
+    if (made := _scope.get()) is not None:
+        made.append(stored)
     return stored
 
 
@@ -62,6 +66,18 @@ def supersede(earlier: DataFrame, rows: DataFrame, label: str) -> DataFrame:
     return stored
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free at the end of a block whatever was materialized in it."""
+    made: list[DataFrame] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        discard(*(rows for rows in made if rows in _materialized))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the writes in a block. Lost parts are computed again."""
