@@ -29,8 +29,8 @@ from rowtide.llm.documents import doc_id, text_bytes
 from rowtide.llm.fragments import LABEL, Fragments, cut_documents, is_later_copy
 from rowtide.llm.ragged import bounds_of, pack, places_within, runs_of, unpack
 from rowtide.llm.suffix_array import permuted_common_prefixes, suffix_array, terminated
-from rowtide.llm.workers import ship_library
 from rowtide.session import shuffle_partitions
+from rowtide.shipping import ship_library
 
 # A corpus is spread over all shuffle partitions only while its chunks keep this size.
 MIN_CHUNK_BYTES = 512 * 1024

@@ -1,9 +1,6 @@
 """Running this package's Python on the executors, over Arrow batches."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,33 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-import rowtide
-from rowtide.files import SharedPath
-from rowtide.scratch import scratch_folder
+from rowtide.shipping import ship_library
 
 # A task hands its rows back once it has this many of them, or this many bytes of text.
 BATCH_ROWS = 10_000
 BATCH_BYTES = 8 * 1024 * 1024
 
-_supplied_applications: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's code to the executors once, so that they need not have it installed."""
-    context = spark.sparkContext
-    package = Path(rowtide.__file__).parent
-    # A library that was imported from an archive has been shipped by spark-submit.
-    if context.applicationId in _supplied_applications or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    shipped = SharedPath(spark, scratch_folder(spark, "library") + ".zip")
-    shipped.create_bytes(content.getvalue())
-    context.addPyFile(shipped.uri())
-    _supplied_applications.add(context.applicationId)
-
 
 def batched_udf(spark: SparkSession, function: Callable, returns: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to the values of each row of an Arrow batch.

@@ -36,9 +36,13 @@ def test_held_out_documents_get_their_language(spark, data_root):
 
 def test_a_language_in_two_scripts_gets_a_centroid_for_each(spark, model):
     rows = [(n, prose(500 + n, 300, script)) for n, script in enumerate(("en", "de", "ru"))]
-    found = sorted(identify_languages(documents(spark, rows), model).collect())
+    single = train_language_model(documents(spark, LABELLED), centroids_per_language=1)
+    found, averaged = (
+        sorted(identify_languages(documents(spark, rows), each).collect()) for each in (model, single)
+    )
     assert [row["lang_pred"] for row in found] == ["plain", "two scripts", "two scripts"]
-    assert all(row["score"] > 0.9 and not row["rejected"] for row in found)
+    assert not any(row["rejected"] for row in found)
+    assert all(found[n]["score"] > averaged[n]["score"] + 0.15 for n in (1, 2))
     assert set(model.languages) == {"plain", "two scripts"}
 
 
