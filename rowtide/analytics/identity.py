@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.positions import DELETE, INSERT, UPDATE, position, position_order
+from rowtide.functions.positions import DELETE, INSERT, UPDATE, latest_first, position
 from rowtide.operators.graph import connected_components, follow_chains
 from rowtide.operators.ordered import running_min, scan_groups
 from rowtide.operators.skew import salted_join
@@ -37,9 +37,8 @@ def id_lineage(changes: DataFrame) -> DataFrame:
         F.explode(F.array("old_id", "new_id")).alias("id"),
     )
     leaves = F.col("id") == F.col("old_id")
-    latest_first = [F.bitwise_not(key) for key in position_order()]
     next_departure = {"successor": running_min(F.when(leaves, F.col("node")))}
-    arrivals = scan_groups(ends, ["id", *TABLE_NAME], latest_first, next_departure).where(~leaves)
+    arrivals = scan_groups(ends, ["id", *TABLE_NAME], latest_first(), next_departure).where(~leaves)
     return follow_chains(arrivals.withColumnRenamed("id", "outcome")).select(
         *moves.columns, F.col("outcome").alias("final_id"), F.col("length").alias("n_moves")
     )

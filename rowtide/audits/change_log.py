@@ -11,7 +11,7 @@ from rowtide.functions.positions import (
     READ,
     UPDATE,
     LogPosition,
-    file_number,
+    file_order,
     log_order,
 )
 from rowtide.operators.capture import changes_after, is_captured, route_topics
@@ -126,6 +126,6 @@ def capture_backlog(changes: DataFrame, table: TableSpec, saved: LogPosition | N
     return files.groupBy(*TABLE_NAME).agg(
         F.sum("n_pending").alias("n_pending"),
         F.min("pending_since").alias("pending_since"),
-        F.min_by("log_file", file_number(F.col("log_file"))).alias("oldest_log_file"),
+        F.min_by("log_file", file_order(F.col("log_file"))).alias("oldest_log_file"),
         F.count("*").alias("n_log_files"),
     )

@@ -14,15 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.positions import LogPosition
-from rowtide.jobs import capture, daily_totals, history, ingest, maintenance, repair, replicate
+from rowtide.jobs import (
+    archive,
+    capture,
+    daily_totals,
+    history,
+    ingest,
+    maintenance,
+    repair,
+    replicate,
+)
 from rowtide.plans.registry import all_plans
 from rowtide.session import build_session
-from rowtide.sources.stored import StoredTable
+from rowtide.sources.results import replace_result
 from rowtide.sources.tables import JdbcTable, Location
 from rowtide.sources.topics import KafkaTopics, Topics
 from rowtide.spec import TableSpec
 from rowtide.streaming import capture as capture_streams
-from rowtide.streaming import carts, monitors, sessions, traffic
+from rowtide.streaming import carts, monitors, sessions, snapshot, traffic
 from rowtide.streaming import ingest as ingest_streams
 from rowtide.streaming import replicate as replicate_streams
 
@@ -38,7 +47,7 @@ def run(
     if plan not in plans:
         raise SystemExit(f"There is no plan {plan!r}. Choose from: {', '.join(sorted(plans))}")
     result = plans[plan](spark, data_dir)
-    return StoredTable(spark, target).replace(result).read() if target else result
+    return replace_result(result, target) if target else result
 
 
 COMMANDS: Sequence[Callable[..., Any]] = (
@@ -57,11 +66,16 @@ COMMANDS: Sequence[Callable[..., Any]] = (
     replicate.decode_topics,
     replicate.fill_dead_letters,
     replicate.replicate_topics,
+    replicate.replicate_tables,
     replicate.replicate_all_versions,
     replicate.restore_as_of,
     replicate.compact_archive,
     replicate.import_replica,
     replicate.merge_into_replica,
+    archive.repartition_topics,
+    archive.anonymise_inactive_users,
+    archive.derive_schema_history,
+    archive.decode_logical_types,
     repair.repair_replica,
     repair.republish_lost_changes,
     daily_totals.build_daily_totals,
@@ -74,6 +88,7 @@ COMMANDS: Sequence[Callable[..., Any]] = (
     ingest_streams.feed_activity,
     capture_streams.resume_capture,
     capture_streams.capture_inserts_stream,
+    snapshot.snapshot_in_chunks,
     replicate_streams.replicate_stream,
     replicate_streams.maintain_row_history,
     replicate_streams.archive_topics,
@@ -112,6 +127,7 @@ _FORMS: dict[Any, tuple[str | None, Callable[[str], Any]]] = {
     Topics: ("PATH|@KAFKA.json", _described_by_file(KafkaTopics)),
     # Reading the schema in it takes a session, so the file is parsed later.
     TableSpec: ("SPEC.json", Path),
+    Sequence[TableSpec]: ("SPEC.json,...", lambda text: list(map(Path, text.split(",")))),
 }
 
 
@@ -149,6 +165,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _with_specs_read(option: Any) -> Any:
+    if isinstance(option, list):
+        return list(map(_with_specs_read, option))
+    return TableSpec.from_json(option.read_text()) if isinstance(option, Path) else option
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Any failure of its job ends the process with an error."""
     options = vars(build_parser().parse_args(arguments))
@@ -157,9 +179,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("rowtide").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     spark = build_session(f"rowtide {job.__name__}", settings=settings)
-    if "table" in options:
-        options["table"] = TableSpec.from_json(options["table"].read_text())
-    result = job(spark, **options)
+    result = job(spark, **{name: _with_specs_read(value) for name, value in options.items()})
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):

@@ -5,7 +5,10 @@ time zone, which moves wall-clock times that daylight saving skips. Interval ari
 so everything here is built from it.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +21,8 @@ DAY = 86400
 _MIN_MILLIS = -62_135_596_800_000
 _MAX_MILLIS = 253_402_300_799_999
 _EPOCH = datetime(1970, 1, 1)
+# More spans than this are filtered as one.
+_MAX_SPANS = 64
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -73,6 +78,24 @@ def from_epoch_millis(millis: Column) -> Column:
     return wall_clock(_EPOCH) + F.expr("INTERVAL '0.001' SECOND") * in_range
 
 
+def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970, reading the wall clock as UTC."""
+    return ((time - wall_clock(_EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("long")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of :func:`epoch_micros`; null outside the years 0001 to 9999."""
+    in_range = F.when(micros.between(_MIN_MILLIS * 1000, _MAX_MILLIS * 1000 + 999), micros)
+    return wall_clock(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * in_range
+
+
+def may_lie_within(time: Column, spans: Sequence[tuple[datetime, datetime]]) -> Column:
+    """A filter that Parquet can apply, and that holds at least within the spans, ends included."""
+    if len(spans) > _MAX_SPANS:
+        spans = [(min(first for first, _ in spans), max(last for _, last in spans))]
+    return reduce(or_, (time.between(*map(wall_clock, span)) for span in spans), F.lit(False))
+
+
 def utc_wall_clock(instant: Column) -> Column:
     """What a clock in UTC shows at ``instant``, to the millisecond."""
     return from_epoch_millis(F.unix_millis(instant))

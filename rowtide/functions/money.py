@@ -11,7 +11,8 @@ def cents(price: Column) -> Column:
     """A price in whole cents, halves away from zero.
 
     The result is a double, so that no finite 32-bit price overflows it. Doubles add whole numbers
-    exactly up to 2^53, which is ninety trillion in currency.
+    exactly up to 2^53, which is ninety trillion in currency. A 32-bit price times 100 is exact;
+    round a 64-bit price to two places first.
     """
     return F.round(price.cast("double") * 100)
 

@@ -28,16 +28,35 @@ class LogPosition(NamedTuple):
     log_row: int = 0
 
 
+def _digits(log_file: Column) -> Column:
+    return F.regexp_extract(log_file, r"(?<![0-9])[0-9]++\z", 0)
+
+
 def file_number(log_file: Column) -> Column:
-    """The number that ends a log file's name; as text, file 1000000 would precede 999999."""
-    digits = F.regexp_extract(log_file, r"(?<![0-9])[0-9]++\z", 0)
+    """The number that ends a log file's name, up to the largest that 64 bits hold."""
     too_long = F.when(log_file.isNotNull(), F.lit(_LARGEST_FILE_NUMBER))
-    return F.coalesce(digits.try_cast("long"), too_long)
+    return F.coalesce(_digits(log_file).try_cast("long"), too_long)
+
+
+def file_order(log_file: Column) -> Column:
+    """Text that sorts like that number, however long: its count of digits, then the digits.
+
+    By their names alone, file 1000000 would precede 999999.
+    """
+    digits = F.ltrim(_digits(log_file), F.lit("0"))
+    return F.concat(F.lpad(F.hex(F.octet_length(digits)), 8, "0"), digits)
 
 
 def position_order() -> list[Column]:
     """Sort keys for the ``log_file``, ``log_pos`` and ``log_row`` of a frame."""
-    return [file_number(F.col("log_file")), F.col("log_pos"), F.col("log_row")]
+    return [file_order(F.col("log_file")), F.col("log_pos"), F.col("log_row")]
+
+
+def latest_first() -> list[Column]:
+    """Ascending sort keys that give the reverse of :func:`position_order`."""
+    file, *numbers = position_order()
+    digits = "0123456789ABCDEF"
+    return [F.translate(file, digits, digits[::-1]), *map(F.bitwise_not, numbers)]
 
 
 def position() -> Column:
@@ -49,7 +68,7 @@ def position() -> Column:
 def is_after(start: LogPosition) -> Column:
     """Whether a row's position lies strictly after ``start``."""
     bound = F.struct(
-        file_number(F.lit(start.log_file)).alias("file_no"),
+        file_order(F.lit(start.log_file)).alias("file_no"),
         F.lit(start.log_pos).cast("long").alias("log_pos"),
         F.lit(start.log_row).alias("log_row"),
     )

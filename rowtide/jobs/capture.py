@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from rowtide.functions.positions import LogPosition
 from rowtide.jobs.ingest import ingest_activity
 from rowtide.operators import capture
-from rowtide.operators.encode import encode_changes, encode_in_log_order
+from rowtide.operators.encode import encode_changes
 from rowtide.operators.ingest import highest_id
 from rowtide.schemas import ACTIVITY, CONNECTOR, TOPIC_PREFIX, change_schema
 from rowtide.sources.offsets import save_position
 from rowtide.sources.stored import StoredTable
 from rowtide.sources.tables import Location, read_table, read_table_if_present, use_all_cores
-from rowtide.sources.topics import Topics, write_topics
+from rowtide.sources.topics import Topics, write_in_log_order, write_topics
 from rowtide.spec import TableSpec
 
 
@@ -73,7 +73,7 @@ def publish_changes(
     """
     changes = read_table(spark, log, change_schema(table))
     routed = capture.route_topics(capture.filter_captured(changes, databases, tables), prefix)
-    write_topics(encode_in_log_order(routed, table), topics)
+    write_in_log_order(routed, table, topics)
 
 
 def poll_inserts(

@@ -1,13 +1,22 @@
 """A stored summary of a replica by date and event type, refreshed without rebuilding it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from datetime import date, datetime, time
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.analytics.summaries import daily_totals
+from rowtide.functions.clock import may_lie_within
+from rowtide.functions.positions import log_order
 from rowtide.operators.capture import changes_of
+from rowtide.operators.ordered import last_per_group
 from rowtide.operators.replay import as_replica_rows, live_rows, replica_effects
+from rowtide.operators.skew import fits_broadcast, lookup
 from rowtide.schemas import ACTIVITY, change_schema, replica_schema
 from rowtide.scratch import materialize
+from rowtide.sources.partitions import Partition
 from rowtide.sources.stored import StoredTable
 from rowtide.sources.tables import Location, read_table
 
@@ -30,14 +39,18 @@ def refresh_daily_totals(
     summary = StoredTable(spark, target, ["event_date"])
     rows = read_table(spark, replica, replica_schema(ACTIVITY))
     changes = changes_of(read_table(spark, log, change_schema(ACTIVITY)), ACTIVITY)
-    updates = as_replica_rows(changes, ACTIVITY)
-    effects = materialize(replica_effects(rows, updates, ACTIVITY), "effects")
+    updates = last_per_group(as_replica_rows(changes, ACTIVITY), ["id"], log_order())
+    updates = materialize(updates, "updates")
+    ids = updates.select("id")
+    touched = rows.join(F.broadcast(ids), "id", "left_semi") if fits_broadcast(ids) else rows
+    effects = materialize(replica_effects(touched, updates, ACTIVITY), "effects")
 
     times = F.array("before_row.event_time", "after_row.event_time")
     left_or_entered = effects.select(F.explode(times.cast("array<date>")).alias("event_date"))
     dates = summary.partitions_of(left_or_entered)
     dated = live_rows(rows).withColumn("event_date", F.col("event_time").cast("date"))
-    staying = dated.where(summary.is_in(dates)).join(effects, "id", "left_anti")
+    affected = dated.where(_near_dates(dates) & summary.is_in(dates))
+    staying = lookup(affected, effects.select("id"), ["id"], "left_anti")
     entering = effects.where(F.col("after_row").isNotNull()).select("after_row.*")
     restated = daily_totals(staying.select(*ACTIVITY.fields).unionByName(entering))
 
@@ -48,6 +61,17 @@ def refresh_daily_totals(
     return differences
 
 
+def _near_dates(dates: Collection[Partition]) -> Column:
+    """Ranges of ``event_time`` that cover the dates, by which the scan skips the other files."""
+    days = sorted(date.fromisoformat(day) for (day,) in dates if day is not None)
+    spans = []
+    for _, run in groupby(enumerate(days), lambda item: item[1].toordinal() - item[0]):
+        run = [day for _, day in run]
+        spans.append((datetime.combine(run[0], time.min), datetime.combine(run[-1], time.max)))
+    within = may_lie_within(F.col("event_time"), spans)
+    return within | F.isnull("event_time") if (None,) in dates else within
+
+
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     def figures(totals: DataFrame, age: str) -> DataFrame:
         renamed = {"n_events": f"{age}_events", "total_price": f"{age}_total"}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators import history
 from rowtide.schemas import ACTIVITY, change_schema
-from rowtide.sources.stored import StoredTable
+from rowtide.sources.results import replace_result
 from rowtide.sources.tables import Location, read_table
 from rowtide.spec import TableSpec
 
@@ -16,7 +16,7 @@ def write_row_history(
 ) -> DataFrame:
     """Write every version of every logged row with the period in which it was current."""
     versions = history.row_history(read_table(spark, log, change_schema(table)), table)
-    return StoredTable(spark, target).replace(versions).read()
+    return replace_result(versions, target)
 
 
 def write_daily_feed(
@@ -24,7 +24,7 @@ def write_daily_feed(
 ) -> DataFrame:
     """Write one net change per row and day, in a folder per date, for downstream loads."""
     feed = history.net_changes_daily(read_table(spark, log, change_schema(table)), table)
-    return StoredTable(spark, target, ["change_date"]).replace(feed).read()
+    return replace_result(feed, target, ["change_date"])
 
 
 def archive_deleted_rows(
@@ -32,7 +32,7 @@ def archive_deleted_rows(
 ) -> DataFrame:
     """Write the last content of the rows that were deleted, and not just given a new key."""
     deleted = history.deleted_rows(read_table(spark, log, change_schema(table)), table)
-    return StoredTable(spark, target).replace(deleted).read()
+    return replace_result(deleted, target)
 
 
 def roll_back(
@@ -47,4 +47,4 @@ def roll_back(
     rows = read_table(spark, source, table.schema)
     changes = read_table(spark, log, change_schema(table))
     repaired = history.undo_changes(rows, changes, table, since)
-    return StoredTable(spark, target).replace(repaired).read()
+    return replace_result(repaired, target)

@@ -9,8 +9,9 @@ from rowtide.operators import ingest
 from rowtide.operators.generate import Traffic, generate_activity
 from rowtide.schemas import ACTIVITY, CATALOG, INBOX, dump_schema
 from rowtide.scratch import materialize
-from rowtide.sources.stored import StoredTable
+from rowtide.sources.results import replace_result
 from rowtide.sources.tables import (
+    JdbcTable,
     Location,
     append_rows,
     read_table,
@@ -27,17 +28,25 @@ def ingest_activity(
 
     Each action gets its product's name and price, a time in whole seconds and the next id. Actions
     that break the table's rules are appended to ``quarantine`` with their failing columns. Returns
-    only the new rows. The log must have no other writer meanwhile.
+    the rows that the log has gained. A Parquet log must have no other writer meanwhile. A database
+    assigns the ids itself, so its other writers may go on.
     """
     last_id = ingest.highest_id(read_table_if_present(spark, target, ACTIVITY.schema)) or 0
     rows, rejected = ingest.prepare_actions(
         read_table(spark, inbox, INBOX), read_table(spark, catalog, CATALOG), last_id + 1
     )
-    append_rows(rejected, quarantine)
-    append_rows(rows.drop("action_no"), target)
+    _append_once(rejected, quarantine)
+    left_out = ("action_no", "id") if isinstance(target, JdbcTable) else ("action_no",)
+    append_rows(rows.drop(*left_out), target)
     return read_table(spark, target, ACTIVITY.schema).where(F.col("id") > last_id)
 
 
+def _append_once(rows: DataFrame, target: Location) -> None:
+    """Append the rows that the target lacks, so that a job's retry does not double them."""
+    stored = read_table_if_present(rows.sparkSession, target, rows.schema)
+    append_rows(rows if stored.isEmpty() else rows.exceptAll(stored), target)
+
+
 def load_dump(
     spark: SparkSession,
     dump: Location,
@@ -69,8 +78,8 @@ def validate_dump(
     """
     lines = use_all_cores(read_table(spark, dump, dump_schema(table)), "line_no")
     good, bad = ingest.validate_rows(ingest.conform_lines(lines, table), table)
-    good = StoredTable(spark, valid).replace(good.drop("raw")).read()
-    bad = StoredTable(spark, rejected).replace(bad.select("line_no", "raw.*", "violations")).read()
+    good = replace_result(good.drop("raw"), valid)
+    bad = replace_result(bad.select("line_no", "raw.*", "violations"), rejected)
     none = F.array().cast("array<string>")
     passed = good.select("line_no", F.lit(True).alias("is_valid"), none.alias("violations"))
     return passed.unionByName(bad.select("line_no", F.lit(False).alias("is_valid"), "violations"))
@@ -86,7 +95,7 @@ def land_by_date(
     """Copy a whole table, under its declared schema, to one folder per ``event_date``."""
     rows = read_table(spark, source, table.schema)
     dated = rows.withColumn("event_date", F.col(time_column).cast("date"))
-    return StoredTable(spark, target, ["event_date"]).replace(dated).read()
+    return replace_result(dated, target, ["event_date"])
 
 
 def remove_duplicates(spark: SparkSession, source: Location, target: str) -> DataFrame:
@@ -96,7 +105,7 @@ def remove_duplicates(spark: SparkSession, source: Location, target: str) -> Dat
     """
     rows = read_table(spark, source, ACTIVITY.schema)
     surplus = materialize(ingest.surplus_copies(rows, ACTIVITY.fields), "surplus")
-    StoredTable(spark, target).replace(rows.join(surplus, "id", "left_anti"))
+    replace_result(rows.join(surplus, "id", "left_anti"), target)
     return surplus
 
 
@@ -110,4 +119,4 @@ def generate_load(
 ) -> DataFrame:
     """Write a repeatable table of synthetic activity for a load test."""
     rows = generate_activity(read_table(spark, catalog, CATALOG), row_count, Traffic(start, seed))
-    return StoredTable(spark, target).replace(rows).read()
+    return replace_result(rows, target)

@@ -1,7 +1,8 @@
-"""Upkeep of stored tables. Run it while the table's writer is stopped."""
+"""Upkeep of stored tables and results. Run it while their writer is stopped."""
 
 from pyspark.sql import SparkSession
 
+from rowtide.sources.results import retired_results
 from rowtide.sources.stored import StoredTable
 
 
@@ -11,5 +12,5 @@ def compact_table(spark: SparkSession, target: str) -> None:
 
 
 def list_retired_folders(spark: SparkSession, target: str) -> list[str]:
-    """List the folders that a stored table no longer uses, for your retention job to delete."""
-    return StoredTable(spark, target).retired_folders()
+    """List the folders that a target no longer uses, for your retention job to delete."""
+    return [*StoredTable(spark, target).retired_folders(), *retired_results(spark, target)]

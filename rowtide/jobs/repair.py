@@ -7,13 +7,13 @@ from rowtide.audits.topics import delivery_audit
 from rowtide.functions.positions import LogPosition, is_after
 from rowtide.operators.capture import changes_of, diff_changes, route_topics
 from rowtide.operators.decode import decode_changes, topic_of
-from rowtide.operators.encode import encode_in_log_order
 from rowtide.operators.replay import live_rows
-from rowtide.schemas import ACTIVITY, LOG_POSITION, TOPIC_PREFIX, change_schema
+from rowtide.operators.skew import lookup
+from rowtide.schemas import ACTIVITY, LOG_POSITION, SOURCE_COPIES, TOPIC_PREFIX, change_schema
 from rowtide.scratch import materialize
 from rowtide.sources.replica import Replica
 from rowtide.sources.tables import Location, read_table
-from rowtide.sources.topics import Topics, read_topics, write_topics
+from rowtide.sources.topics import Topics, read_topics, write_in_log_order
 from rowtide.spec import TableSpec
 
 
@@ -34,13 +34,25 @@ def republish_lost_changes(
     received = decode_changes(topic_of(read_topics(spark, delivered), table, prefix), table)
     holes = delivery_audit(logged, received, table).where(F.col("n_deliveries") == 0)
     # The holes depend on the topic, so they are settled before it changes.
-    holes = materialize(holes, "holes")
-    lost = logged.distinct().join(holes, [*table.key, "op", *LOG_POSITION], "left_semi")
-    lost = materialize(lost.select(*logged.columns), "lost-changes")
-    write_topics(encode_in_log_order(route_topics(lost, prefix), table), topics)
+    identity = [*table.key, "op", *LOG_POSITION]
+    lost = lookup(logged, materialize(holes.select(*identity), "holes"), identity, "left_semi")
+    lost = materialize(lost.select(*logged.columns).distinct(), "lost-changes")
+    write_in_log_order(route_topics(lost, prefix), table, topics)
     return lost
 
 
+def copy_position(
+    spark: SparkSession, copies: Location, table: TableSpec = ACTIVITY
+) -> LogPosition | None:
+    """The position for repairs from the latest recorded copy of a table; None if there is none.
+
+    A copy holds no change at its own place, so the position lies just before that place's first row.
+    """
+    own = changes_of(read_table(spark, copies, SOURCE_COPIES), table)
+    (latest,) = own.agg(F.max_by(F.struct("log_file", "log_pos"), "copy_no")).first()
+    return latest and LogPosition(*latest, log_row=-1)
+
+
 def repair_replica(
     spark: SparkSession, source: Location, target: str, at: LogPosition, table: TableSpec = ACTIVITY
 ) -> DataFrame:

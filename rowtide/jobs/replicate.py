@@ -1,14 +1,16 @@
 """Jobs that rebuild tables from their topics or from the change log."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.analytics.summaries import event_summary
 from rowtide.functions.clock import wall_clock
+from rowtide.functions.positions import log_order
 from rowtide.operators import evolution, replay
 from rowtide.operators.capture import changes_of
 from rowtide.operators.decode import (
@@ -18,6 +20,7 @@ from rowtide.operators.decode import (
     split_decoded,
     topic_of,
 )
+from rowtide.operators.ordered import last_per_group
 from rowtide.schemas import (
     ACTIVITY,
     MESSAGES,
@@ -26,9 +29,9 @@ from rowtide.schemas import (
     change_schema,
     replica_schema,
 )
-from rowtide.scratch import cached
+from rowtide.scratch import cached, materialize, scratch_scope
 from rowtide.sources.replica import Replica
-from rowtide.sources.stored import StoredTable
+from rowtide.sources.results import replace_result
 from rowtide.sources.tables import Location, read_table, use_all_cores
 from rowtide.sources.topics import Topics, read_topics
 from rowtide.spec import TableSpec
@@ -47,7 +50,7 @@ def _valid_changes(messages: DataFrame, table: TableSpec, quarantine: str) -> It
     """Parse the messages once, store the invalid ones and give the valid changes to the block."""
     with cached(decode_messages(messages, table)) as decoded:
         changes, rejected = split_decoded(decoded)
-        StoredTable(messages.sparkSession, quarantine).replace(rejected)
+        replace_result(rejected, quarantine)
         yield changes
 
 
@@ -62,7 +65,7 @@ def decode_topics(
     """Write the topics' valid changes as typed rows, so that later jobs need not parse JSON."""
     messages = change_topics(read_topics(spark, topics), prefix)
     with _valid_changes(messages, table, quarantine) as changes:
-        return StoredTable(spark, target).replace(changes.distinct()).read()
+        return replace_result(changes.distinct(), target)
 
 
 def fill_dead_letters(
@@ -75,7 +78,7 @@ def fill_dead_letters(
     """Write the messages that cannot be decoded, each with its place, raw text and reason."""
     decoded = decode_messages(change_topics(read_topics(spark, topics), prefix), table)
     _, rejected = split_decoded(decoded)
-    return StoredTable(spark, target).replace(rejected).read()
+    return replace_result(rejected, target)
 
 
 def replicate_topics(
@@ -90,7 +93,35 @@ def replicate_topics(
     messages = change_topics(read_topics(spark, topics), prefix)
     with _valid_changes(messages, table, quarantine) as changes:
         rows = replay.replay_topics(changes, table)
-        return StoredTable(spark, target, ["topic"]).replace(rows, regroup=False).read()
+        return replace_result(rows, target, ["topic"], regroup=False)
+
+
+def replicate_tables(
+    spark: SparkSession,
+    topics: Topics,
+    tables: Sequence[TableSpec],
+    target: str,
+    quarantine: str,
+    prefix: str = TOPIC_PREFIX,
+) -> dict[str, DataFrame]:
+    """Rebuild tables of different columns and keys from their topics, in one run.
+
+    Each message is checked against its own table, and each table is written to a folder named like
+    its topic in ``target``. Topics of other tables are ignored. Returns the tables by topic.
+    """
+    if not tables:
+        raise ValueError("Name at least one table to replicate")
+    messages, rebuilt, rejects = read_topics(spark, topics), {}, []
+    with scratch_scope():
+        for table in tables:
+            topic = table.topic(prefix)
+            with cached(decode_messages(topic_of(messages, table, prefix), table)) as decoded:
+                changes, rejected = split_decoded(decoded)
+                rejects.append(materialize(rejected, "rejected"))
+                rows = replay.replay_topics(changes, table).drop("topic")
+                rebuilt[topic] = replace_result(rows, f"{target}/{topic}")
+        replace_result(reduce(lambda some, more: some.union(more), rejects), quarantine)
+    return rebuilt
 
 
 def restore_as_of(
@@ -104,7 +135,7 @@ def restore_as_of(
     """Write a table as it stood at ``moment``, however late the messages about it arrived."""
     changes = decode_changes(topic_of(read_topics(spark, topics), table, prefix), table)
     rows = replay.replay_topics(changes.where(F.col("changed_at") <= wall_clock(moment)), table)
-    return StoredTable(spark, target).replace(rows.drop("topic")).read()
+    return replace_result(rows.drop("topic"), target)
 
 
 def replicate_all_versions(
@@ -117,10 +148,10 @@ def replicate_all_versions(
 ) -> DataFrame:
     """Rebuild a table whose definition changed, with the columns of all its versions."""
     versions = read_table(spark, history, SCHEMA_HISTORY)
-    widened = table.with_columns(*evolution.added_columns(versions, table))
+    widened = evolution.with_all_columns(versions, table)
     changes = decode_changes(topic_of(read_topics(spark, topics), table, prefix), widened)
     rows = evolution.replay_all_versions(changes, versions, widened)
-    return StoredTable(spark, target).replace(rows).read()
+    return replace_result(rows, target)
 
 
 def compact_archive(
@@ -135,7 +166,7 @@ def compact_archive(
     messages = change_topics(read_table(spark, archive, MESSAGES), prefix)
     with _valid_changes(use_all_cores(messages, "msg_offset"), table, quarantine) as changes:
         kept = replay.compact_messages(messages, changes, table)
-        return StoredTable(spark, target, ["topic"]).replace(kept, regroup=False).read()
+        return replace_result(kept, target, ["topic"], regroup=False)
 
 
 def import_replica(
@@ -155,5 +186,8 @@ def merge_into_replica(
     Merging the same changes again changes nothing, and a failed merge leaves the replica as it was.
     """
     replica = Replica(spark, target, table)
-    replica.apply(changes_of(read_table(spark, log, change_schema(table)), table))
+    changes = changes_of(read_table(spark, log, change_schema(table)), table)
+    updates = replay.as_replica_rows(changes, table)
+    with cached(last_per_group(updates, table.key, log_order())) as latest:
+        replica.apply(latest)
     return replica.read()

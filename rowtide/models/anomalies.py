@@ -1,68 +1,114 @@
-"""Hours in which a table was written unlike its usual rhythm."""
+"""Hours in which a table was written unlike its usual rhythm.
+
+Every window here runs over hourly counts, so it holds at most one row per calendar hour.
+"""
+
+from math import log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.clock import HOUR, floor_hour, seconds, week_start
+from rowtide.functions.clock import HOUR, epoch_seconds, from_epoch_millis
 from rowtide.functions.positions import DELETE, INSERT, READ, UPDATE
 from rowtide.schemas import TABLE_NAME
 from rowtide.scratch import materialize
 
+# A longer silence of a whole table is one row, so that one absurd time cannot add ages of zeros.
+MAX_LISTED_SILENCE_HOURS = 366 * 24
+# A run of silent hours is an outage if the usual rhythm gives it less than this chance.
+OUTAGE_CHANCE = 1e-5
+
 _SERIES = (*TABLE_NAME, "op")
-# Nine in ten values of a standard normal distribution lie within this distance of zero.
-_NORMAL_90_PERCENT = 1.645
+# No hour is taken to be busy more surely than this.
+_MAX_BUSY_CHANCE = 0.95
+# Three in four values of a standard normal distribution lie within this distance of zero.
+_NORMAL_75_PERCENT = 1.15
 
 
 def change_anomalies(changes: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Each table's hourly inserts, updates and deletes, with the number expected and a score.
 
-    The expectation is the product of an hour-of-day and a weekday profile, learnt with the busiest
-    hours capped so that an incident does not become the norm. The score is the deviation in robust
-    standard deviations: positive for a surge such as a mass delete, negative for a stalled writer.
-    ``is_anomaly`` says whether it reaches ``threshold``. Snapshot reads and repeats are ignored.
+    The rows cover every hour from a table's first change to the end of the whole log. ``n_hours``
+    is 1, except for a silence of over a year. First, the runs of silent hours that are too long
+    for chance are marked ``in_outage``. The expectation is then learnt from the other hours, with
+    the busiest capped, so that no incident becomes the norm. The score is the deviation in robust
+    standard deviations: positive for a surge such as a mass delete, negative for a slump.
+    ``is_anomaly`` marks outages and scores that reach ``threshold``. Snapshot reads and repeats are
+    ignored.
     """
-    n, hour = F.col("n_changes"), F.col("hour_start")
-    # Every window below holds at most one row per calendar hour.
-    series = Window.partitionBy(*_SERIES)
-    capped = F.least(n, F.percentile(n, 0.98).over(series) + 1)
+    n, series = F.col("n_changes"), Window.partitionBy(*_SERIES)
 
-    def mean_by(*calendar: Column) -> Column:
-        return F.avg("capped").over(Window.partitionBy(*_SERIES, *calendar))
+    def normally(value: Column) -> Column:
+        return F.when(~F.col("in_outage"), value)
 
-    profiles = mean_by(F.hour(hour)) * mean_by(F.weekday(hour.cast("date")))
-    expected = F.coalesce(F.try_divide(profiles, mean_by()), F.lit(0.0))
+    capped = normally(F.least(n, F.percentile(normally(n), 0.98).over(series) + 1))
     # On this scale, the noise of independent events has a standard deviation of 1 at any rate.
     deviation = 2 * (F.sqrt(n + 3 / 8) - F.sqrt(F.col("expected") + 3 / 8))
-    spread = F.percentile(F.abs(deviation), 0.9).over(series) / _NORMAL_90_PERCENT
+    spread = F.percentile(normally(F.abs(deviation)), 0.75).over(series) / _NORMAL_75_PERCENT
     scored = (
-        _hourly_counts(changes)
+        _mark_outages(_hourly_counts(changes))
         .withColumn("capped", capped)
-        .withColumn("expected", expected)
+        .withColumn("expected", _rhythm("capped") * F.col("n_hours"))
         .withColumn("score", deviation / F.greatest(spread, F.lit(1.0)))
+        .withColumn("is_anomaly", F.col("in_outage") | (F.abs("score") >= threshold))
     )
-    is_anomaly = (F.abs("score") >= threshold).alias("is_anomaly")
-    return scored.select(*_SERIES, "hour_start", "n_changes", "expected", "score", is_anomaly)
+    figures = ("n_hours", "n_changes", "expected", "score", "in_outage", "is_anomaly")
+    return scored.select(*_SERIES, "hour_start", *figures)
 
 
-def _hourly_counts(changes: DataFrame) -> DataFrame:
-    """Counts for every hour between a table's first and last change, silent hours included.
+def _rhythm(column: str) -> Column:
+    """A series' mean of ``column``, times a factor for the hour of day and one for the weekday."""
+
+    def mean_by(*calendar: Column) -> Column:
+        return F.avg(column).over(Window.partitionBy(*_SERIES, *calendar))
+
+    def factor(calendar: Column) -> Column:
+        known = F.when(F.col("n_hours") == 1, F.try_divide(mean_by(calendar), mean_by()))
+        return F.coalesce(known, F.lit(1.0))
 
-    Weeks without any change are left out, so that one absurd time cannot add years of zeros.
-    """
     hour = F.col("hour_start")
-    writes = changes.where(F.col("op") != READ).drop("before_row", "after_row").distinct()
-    counts = writes.groupBy(*_SERIES, floor_hour(F.col("changed_at")).alias("hour_start"))
-    counts = materialize(counts.agg(F.count("*").alias("n_changes")), "hourly-changes")
-    spans = counts.groupBy(*TABLE_NAME).agg(
-        F.min(hour).alias("first"),
-        F.max(hour).alias("last"),
-        F.collect_set(week_start(hour).cast("timestamp_ntz")).alias("weeks"),
+    overall = F.coalesce(mean_by(), F.lit(0.0))
+    return overall * factor(F.hour(hour)) * factor(F.weekday(hour.cast("date")))
+
+
+def _mark_outages(counts: DataFrame) -> DataFrame:
+    is_silent = F.col("n_changes") == 0
+    surprise = -F.log1p(-F.least(_rhythm("busy"), F.lit(_MAX_BUSY_CHANCE)))
+    run = Window.partitionBy(*_SERIES, "busy_so_far")
+    is_unlikely = F.sum("surprise").over(run) >= -log(OUTAGE_CHANCE)
+    return (
+        counts.withColumn("busy", (~is_silent).cast("int"))
+        .withColumn("busy_so_far", F.sum("busy").over(Window.partitionBy(*_SERIES).orderBy("hour")))
+        .withColumn("surprise", F.when(is_silent, surprise))
+        .withColumn("in_outage", is_silent & (is_unlikely | (F.col("n_hours") > 1)))
     )
+
+
+def _hourly_counts(changes: DataFrame) -> DataFrame:
+    """Counts from each table's first change to the log's last, silent hours included."""
+    hour = F.col("hour")
+    writes = changes.where(F.col("op") != READ).drop("before_row", "after_row").distinct()
+    dated = writes.withColumn("hour", F.floor(epoch_seconds(F.col("changed_at")) / HOUR))
+    counts = dated.groupBy(*_SERIES, hour).agg(F.count("*").alias("n_changes"))
+    counts = materialize(counts, "hourly-changes")
+    log_end = (counts.agg(F.max(hour)).first()[0] or 0) + 1
+
+    def period(start: Column, length: Column) -> Column:
+        return F.struct(start.alias("hour"), length.cast("long").alias("n_hours"))
+
+    # Each busy hour brings along the silent ones that follow it.
+    next_busy = F.lead(hour, 1, log_end).over(Window.partitionBy(*TABLE_NAME).orderBy(hour))
+    silence = F.col("next_busy") - hour - 1
+    periods = F.when(
+        silence <= MAX_LISTED_SILENCE_HOURS,
+        F.transform(F.sequence(hour, hour + silence), lambda start: period(start, F.lit(1))),
+    ).otherwise(F.array(period(hour, F.lit(1)), period(hour + 1, silence)))
     grid = (
-        spans.withColumn("week", F.explode("weeks"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(7 * 24 - 1))))
-        .withColumn("hour_start", F.col("week") + seconds(F.col("offset") * HOUR))
-        .where(hour.between(F.col("first"), F.col("last")))
-        .select(*TABLE_NAME, F.explode(F.lit([INSERT, UPDATE, DELETE])).alias("op"), hour)
+        counts.select(*TABLE_NAME, hour)
+        .distinct()
+        .withColumn("next_busy", next_busy)
+        .select(*TABLE_NAME, F.inline(periods))
+        .withColumn("op", F.explode(F.lit([INSERT, UPDATE, DELETE])))
+        .withColumn("hour_start", from_epoch_millis(hour * HOUR * 1000))
     )
-    return grid.join(counts, [*_SERIES, "hour_start"], "left").fillna(0, ["n_changes"])
+    return grid.join(counts, [*_SERIES, "hour"], "left").fillna(0, ["n_changes"])

@@ -84,7 +84,7 @@ def _images(rows: DataFrame, table: TableSpec, name: str) -> DataFrame:
 
 def _new_rows(rows: DataFrame, table: TableSpec) -> DataFrame:
     no_image = F.lit(None).cast(table.image_type)
-    return _images(rows, table, "after_row").withColumn("before_row", no_image)
+    return rows.withColumns({"before_row": no_image, "after_row": F.struct(*table.fields)})
 
 
 def snapshot_changes(rows: DataFrame, table: TableSpec, at: LogPosition = LOG_START) -> DataFrame:
@@ -92,6 +92,12 @@ def snapshot_changes(rows: DataFrame, table: TableSpec, at: LogPosition = LOG_ST
     return _as_changes(_new_rows(rows, table), table, F.lit(READ), at)
 
 
+def range_snapshot_changes(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Every row as a snapshot read at its own ``log_file`` and ``log_pos``."""
+    place = LogPosition(F.col("log_file"), F.col("log_pos"))
+    return _as_changes(_new_rows(rows, table), table, F.lit(READ), place)
+
+
 def capture_inserts(
     rows: DataFrame, table: TableSpec, after_id: int | None, log_file: str = AFTER_SNAPSHOT.log_file
 ) -> DataFrame:

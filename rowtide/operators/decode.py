@@ -59,9 +59,15 @@ def _row_members(table: TableSpec, columns: Sequence[str]) -> StructType:
 
 
 def _row_values(row: Column, table: TableSpec, columns: Sequence[str]) -> list[Column]:
+    members = [table.source_name(name) for name in columns]
+    if len({member.lower() for member in members}) < len(members):
+        # Spark cannot tell fields apart by case, but a cast renames them by position.
+        members = list(columns)
+        types = (member.dataType for member in _row_members(table, columns))
+        row = row.cast(StructType(list(map(StructField, members, types))))
     return [
-        from_wire(row[table.source_name(name)], table.schema[name].dataType).alias(name)
-        for name in columns
+        from_wire(row[member], table.schema[name].dataType).alias(name)
+        for name, member in zip(columns, members)
     ]
 
 
@@ -91,7 +97,27 @@ def _change_columns(envelope: Column, table: TableSpec) -> list[Column]:
     ]
 
 
-def decode_messages(messages: DataFrame, table: TableSpec) -> DataFrame:
+def _with_envelope(messages: DataFrame, table: TableSpec) -> DataFrame:
+    row = _row_members(table, table.columns)
+    members = StructType().add("before", row).add("after", row)
+    members = members.add("source", _SOURCE_MEMBERS).add("op", StringType())
+    return with_payload(messages, "_envelope", F.col("msg_value"), members)
+
+
+def decode_published(messages: DataFrame, table: TableSpec) -> DataFrame:
+    """The changes in messages that this library encoded, each with its ``seq``.
+
+    They are trusted, so an image or any of its fields may be null. The key comes from ``msg_key``
+    and the fields from ``after``, except that a delete has none.
+    """
+    valued = with_row_key(messages.where(F.col("msg_value").isNotNull()), table)
+    parsed = _with_envelope(valued, table)
+    changes = parsed.select("row_key", "seq", *_change_columns(F.col("_envelope"), table))
+    fields = (F.when(F.col("op") != DELETE, F.col(name)).alias(name) for name in table.fields)
+    return changes.select("row_key.*", *fields, "op", *LOG_POSITION, "seq")
+
+
+def decode_messages(messages: DataFrame, table: TableSpec, keep_text: bool = False) -> DataFrame:
     """Parse every message once, in batch or in a stream, without a shuffle.
 
     A valid change gets ``op``, its position, ``changed_at`` and the table's columns from its image:
@@ -99,14 +125,11 @@ def decode_messages(messages: DataFrame, table: TableSpec) -> DataFrame:
     the right JSON type; a nullable column that is absent or mistyped is null.
 
     A rejected message gets the first reason that applies in ``rejected_as``: ``bad_json``,
-    ``bad_op``, ``bad_source`` or ``bad_image``. Only rejected messages and tombstones keep their
-    raw text, so the result is small enough to cache.
+    ``bad_op``, ``bad_source`` or ``bad_image``. A valid change keeps its raw text only with
+    ``keep_text``, so that the result is otherwise small enough to cache.
     """
-    row = _row_members(table, table.columns)
-    members = StructType().add("before", row).add("after", row)
-    members = members.add("source", _SOURCE_MEMBERS).add("op", StringType())
     envelope = F.col("_envelope")
-    parsed = with_payload(messages, "_envelope", F.col("msg_value"), members).select(
+    parsed = _with_envelope(messages, table).select(
         *MESSAGES.fieldNames(),
         envelope.isNull().alias("_unparsed"),
         *_change_columns(envelope, table),
@@ -122,10 +145,11 @@ def decode_messages(messages: DataFrame, table: TableSpec) -> DataFrame:
     checked = parsed.withColumn("_fault", filter_barrier(fault))
     is_valid, is_tombstone = F.isnull("_fault"), F.isnull("msg_value")
     typed = ("op", *LOG_POSITION, "changed_at", *table.columns)
+    dropped_text = () if keep_text else ("msg_key", "msg_value")
     return checked.withColumns(
         {
             **{name: F.when(is_valid, checked[name]) for name in typed},
-            **{name: F.when(~is_valid, checked[name]) for name in ("msg_key", "msg_value")},
+            **{name: F.when(~is_valid, checked[name]) for name in dropped_text},
             "tombstone": is_tombstone,
             "rejected_as": F.when(~is_tombstone, F.col("_fault")),
         }

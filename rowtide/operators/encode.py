@@ -34,34 +34,43 @@ SOURCE_TYPE = (
 )
 
 
-def encode_changes(changes: DataFrame, table: TableSpec, wrapped: bool = True) -> DataFrame:
+def encode_changes(
+    changes: DataFrame, table: TableSpec, wrapped: bool = True, first_seq: Column | int = 1
+) -> DataFrame:
     """One message per routed change and a tombstone per delete, without a shuffle.
 
     Beside ``topic``, ``msg_key`` and ``msg_value``, a message has the op and position of its
-    change, which a tombstone could not show otherwise. ``seq`` is 1, or 2 for a tombstone; where a
-    key can have several changes, use :func:`encode_in_log_order`.
+    change, which a tombstone could not show otherwise. ``seq`` is ``first_seq``, and one more for a
+    tombstone; to number a key's changes, use :func:`encode_in_log_order`.
     """
-    return _as_messages(_add_tombstones(changes.withColumn("seq", _n_messages())), table, wrapped)
+    numbered = changes.withColumn("seq", n_messages() - 1 + first_seq)
+    return _as_messages(add_tombstones(numbered), table, wrapped)
 
 
-def encode_in_log_order(changes: DataFrame, table: TableSpec, wrapped: bool = True) -> DataFrame:
+def encode_in_log_order(
+    changes: DataFrame, table: TableSpec, wrapped: bool = True, whole_keys: bool = False
+) -> DataFrame:
     """:func:`encode_changes` for a stretch of the log, in which repeated changes count once.
 
     ``seq`` counts each key's messages from 1 in log order, and every task emits them in that order.
-    The JSON is built last, so only the far smaller changes are shuffled and sorted.
+    A hot key is spread over several tasks unless ``whole_keys`` is set. The JSON is built last, so
+    only the far smaller changes are shuffled and sorted.
     """
-    counted = {"seq": running_sum(_n_messages())}
+    counted = {"seq": running_sum(n_messages())}
     keys = [*table.key, "topic"]
     numbered = scan_groups(changes.distinct(), keys, log_order(), counted, like=changes)
-    ordered = _add_tombstones(numbered).sortWithinPartitions("topic", *table.key, "seq")
+    if whole_keys:
+        numbered = numbered.repartition(*keys)
+    ordered = add_tombstones(numbered).sortWithinPartitions("topic", *table.key, "seq")
     return _as_messages(ordered, table, wrapped)
 
 
-def _n_messages() -> Column:
+def n_messages() -> Column:
+    """How many messages a change takes: two for a delete with its tombstone, else one."""
     return F.when(F.col("op") == DELETE, 2).otherwise(1).cast("long")
 
 
-def _add_tombstones(changes: DataFrame) -> DataFrame:
+def add_tombstones(changes: DataFrame) -> DataFrame:
     """Double the deletes. The ``seq`` coming in is that of a change's last message."""
     is_delete = F.col("op") == DELETE
     flags = F.when(is_delete, F.lit([False, True])).otherwise(F.lit([False]))
@@ -69,12 +78,19 @@ def _add_tombstones(changes: DataFrame) -> DataFrame:
     return changes.withColumn("tombstone", F.explode(flags)).withColumn("seq", seq)
 
 
-def _as_messages(changes: DataFrame, table: TableSpec, wrapped: bool) -> DataFrame:
-    def member(name: str, value: Column) -> Column:
-        return to_wire(value, table.schema[name].dataType).alias(table.source_name(name))
+def encode_key(table: TableSpec) -> Column:
+    """The bare JSON of a row's primary key."""
+    return _to_json(F.struct(*(_member(table, name, F.col(name)) for name in table.key)))
+
+
+def _member(table: TableSpec, name: str, value: Column) -> Column:
+    return to_wire(value, table.schema[name].dataType).alias(table.source_name(name))
 
+
+def _as_messages(changes: DataFrame, table: TableSpec, wrapped: bool) -> DataFrame:
     def row(image: Column) -> Column:
-        members = (member(n, F.col(n) if n in table.key else image[n]) for n in table.columns)
+        values = {name: F.col(name) if name in table.key else image[name] for name in table.columns}
+        members = (_member(table, name, value) for name, value in values.items())
         return F.when(image.isNotNull(), F.struct(*members))
 
     source = F.struct(
@@ -92,8 +108,7 @@ def _as_messages(changes: DataFrame, table: TableSpec, wrapped: bool) -> DataFra
         "op",
         F.unix_millis(F.current_timestamp()).alias("ts_ms"),
     )
-    key = _to_json(F.struct(*(member(name, F.col(name)) for name in table.key)))
-    value = _to_json(envelope)
+    key, value = encode_key(table), _to_json(envelope)
     if wrapped:
         key, value = _wrap(key, _key_type(table)), _wrap(value, _envelope_type(table))
     return changes.select(

@@ -3,15 +3,15 @@
 The schema history lists each definition with the place in the log where it takes effect.
 """
 
-import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
-from rowtide.functions.positions import file_number
+from rowtide.functions.positions import file_order
 from rowtide.functions.search import as_entry, count_up_to, sorted_constant
 from rowtide.functions.strict_json import with_json_object
 from rowtide.operators.ordered import running_max, scan_groups, sort_key
@@ -19,29 +19,28 @@ from rowtide.operators.replay import last_deliveries, live_rows
 from rowtide.schemas import TABLE_NAME
 from rowtide.spec import TableSpec, is_usable_column_name
 
-logger = logging.getLogger(__name__)
-
 # The longest history that is sent to every task.
 MAX_SEARCHED_VERSIONS = 10_000
 
 _COLUMN = StructType().add("name", StringType()).add("type", StringType())
 _DEFINITION = StructType().add("columns", ArrayType(_COLUMN))
 
-# The database's column types and the Spark types that hold them. All others are read as text.
+# The database's column types and the Spark types that hold them. Decimals follow their own size,
+# and a value of any other type is kept as its JSON text.
 _SPARK_TYPES = {
-    "boolean": "boolean",
-    "tinyint": "bigint",
-    "smallint": "bigint",
-    "mediumint": "bigint",
-    "int": "bigint",
-    "integer": "bigint",
-    "bigint": "bigint",
+    **dict.fromkeys(("bool", "boolean"), "boolean"),
+    **dict.fromkeys(("tinyint", "smallint", "mediumint", "int", "integer", "bigint"), "bigint"),
+    **dict.fromkeys(("char", "varchar", "tinytext", "text", "mediumtext", "longtext"), "string"),
     "float": "float",
     "double": "double",
+    "real": "double",
+    "year": "int",
     "date": "date",
     "datetime": "timestamp_ntz",
     "timestamp": "timestamp",
 }
+_DECIMAL = re.compile(r"(?:decimal|numeric)\b\s*(?:\(\s*(\d+)\s*(?:,\s*(\d+))?)?")
+_MAX_DECIMAL_DIGITS = 38
 
 
 def resolve_schema(
@@ -53,7 +52,7 @@ def resolve_schema(
     several share it, and null if there is none. A short history is sent to every task and searched
     there, so the changes are not shuffled; a longer one is merged with them in log order.
     """
-    place = sort_key([file_number(F.col("log_file")), "log_pos"])
+    place = sort_key([file_order(F.col("log_file")), "log_pos"])
     definition = F.struct(place.alias("start"), "schema_version", *details)
     versions = history.select(*TABLE_NAME, definition.alias("_definition")).distinct()
     placed = changes.withColumn("_place_in_log", place)
@@ -97,25 +96,43 @@ def _with_listed_columns(history: DataFrame, table: TableSpec) -> DataFrame:
     return parsed.withColumn("listed", F.col("_json.columns")).drop("_json")
 
 
-def added_columns(history: DataFrame, table: TableSpec) -> list[StructField]:
-    """The columns that some version lists and ``table`` does not, each in its latest type."""
+def with_all_columns(history: DataFrame, table: TableSpec) -> TableSpec:
+    """``table`` with every further column that some version lists, each in its latest type.
+
+    A name that Spark cannot use as it is gets an alias: ``utm-source`` becomes ``utm_source``, and
+    one that is reserved or taken, such as ``seq``, gets underscores at its end.
+    """
     listed = _with_listed_columns(history, table).select("schema_version", F.inline("listed"))
     latest = listed.where(F.col("name").isNotNull()).groupBy("name")
-    declared = {table.source_name(name) for name in table.columns}
-    taken = {name.lower() for name in (*declared, *table.columns)}
-    columns = []
-    for name, type_name in sorted(latest.agg(F.max_by("type", "schema_version")).collect()):
-        if name.lower() not in taken and is_usable_column_name(name):
-            columns.append(StructField(name, _spark_type(type_name)))
-            taken.add(name.lower())
-        elif name not in declared:
-            logger.warning("Column %r of %s needs an entry in source_names", name, table.name)
-    return columns
+    types = dict(latest.agg(F.max_by("type", "schema_version")).collect())
+    added = types.keys() - {table.source_name(name) for name in table.columns}
+    aliases: dict[str, str] = {}
+    # Usable names choose first, so that no alias displaces one.
+    for name in sorted(added, key=lambda name: (not is_usable_column_name(name), name)):
+        aliases[name] = _free_name(name, [*table.columns, *aliases.values()])
+    columns = (StructField(aliases[name], _spark_type(types[name])) for name in sorted(added))
+    source_names = {alias: name for name, alias in aliases.items() if alias != name}
+    return replace(table.with_columns(*columns), source_names={**table.source_names, **source_names})
+
+
+def _free_name(name: str, taken: Collection[str]) -> str:
+    alias = name if is_usable_column_name(name) else re.sub(r"\W", "_", name, flags=re.ASCII)
+    if not alias[:1].isalpha():
+        alias = f"column_{alias}"
+    while not is_usable_column_name(alias) or alias.lower() in map(str.lower, taken):
+        alias += "_"
+    return alias
 
 
 def _spark_type(type_name: str | None) -> DataType:
-    family = re.match(r"[a-z]*", (type_name or "").lower()).group()
-    return DataType.fromDDL(_SPARK_TYPES.get(family, "string"))
+    declared = (type_name or "").strip().lower()
+    if declared.startswith("bigint") and "unsigned" in declared:
+        declared = "decimal(20)"
+    if size := _DECIMAL.match(declared):
+        digits, scale = int(size[1] or 10), int(size[2] or 0)
+        if max(1, scale) <= digits <= _MAX_DECIMAL_DIGITS:
+            return DataType.fromDDL(f"decimal({digits}, {scale})")
+    return DataType.fromDDL(_SPARK_TYPES.get(re.match(r"[a-z]*", declared)[0], "variant"))
 
 
 def replay_all_versions(changes: DataFrame, history: DataFrame, table: TableSpec) -> DataFrame:
@@ -125,6 +142,8 @@ def replay_all_versions(changes: DataFrame, history: DataFrame, table: TableSpec
     lists it. So dropping a column does not erase older values, and stray members are ignored.
     """
     names = {"db_name": F.lit(table.database), "table_name": F.lit(table.name)}
+    untyped = (column.name for column in table.schema if column.dataType == VariantType())
+    changes = changes.withColumns({name: F.col(name).cast("string") for name in untyped})
     rows = live_rows(last_deliveries(changes, table.key, table)).withColumns(names)
     versions = _with_listed_columns(history, table).withColumn("_names", F.col("listed.name"))
     optional = [name for name in table.fields if table.schema[name].nullable]

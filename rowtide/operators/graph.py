@@ -4,18 +4,14 @@ Each iteration is written to the shared folder, so plans stay short and a lost e
 the iteration in progress.
 """
 
-from math import ceil, log
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import lookup, salted_join
-from rowtide.scratch import materialize, supersede
+from rowtide.operators.skew import salted_join
+from rowtide.scratch import discard, materialize, supersede
 
-# About the most nodes and edges that one task holds while ranking.
-BLOCK_ROWS = 4_000_000
+# How many steps of a random walk are chained between two writes of the scores.
+STEPS_PER_WRITE = 6
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -82,64 +78,37 @@ def follow_chains(steps: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """The ``score`` of each ``node`` for distinct edges ``source, target, weight``.
 
     The walk follows an edge with probability ``damping``; otherwise, and from a node without
-    edges, it jumps to any node. As all jumps land evenly, the scores are proportional to the
-    solution of ``score = 1 + inflow along edges``.
-
-    That system is solved by block Jacobi iteration. Nodes are hashed into blocks of bounded size;
-    each iteration sums the flow between blocks by a join, then settles the flow inside every block
-    in a task. It ends once the scores' summed error is provably within ``tolerance``.
+    edges, it jumps to any node. Every step joins the scores to the edges and sums what arrives at
+    each node. What all jumps bring is measured whenever the scores are written, and held constant
+    in between. The iteration ends once the scores' summed error is provably within ``tolerance``.
     """
     edges = edges.withColumnRenamed("source", "node")
     totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
     moves = salted_join(edges, totals, ["node"], "inner").select("node", "target", share)
-    moves = materialize(moves, "moves")
-    blocks = 1 + (moves.count() + nodes.count()) // BLOCK_ROWS
-
-    def block_of(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(blocks)).alias("block")
-
-    inside = moves.where(block_of("node") == block_of("target")).select("*", block_of("node"))
-    between = moves.where(block_of("node") != block_of("target"))
-    exports = between.groupBy("node").agg(F.sum("share").alias("exported"))
-    scores = nodes.select("node").join(exports, "node", "left")
-    scores = scores.withColumn("score", F.lit(1 / (1 - damping)))
+    # An edge without weight to itself keeps a node that nothing leads to among the scores.
+    moves = materialize(moves.union(nodes.select("node", "node", F.lit(0.0))), "moves")
+    jump_chance = F.when(F.isnull("total"), 1.0).otherwise(1 - damping).alias("jump_chance")
+    start = nodes.join(totals, "node", "left").select("node", jump_chance, F.lit(1.0).alias("score"))
+    state = materialize(start, "scores")
+    jumps = F.avg(F.col("jump_chance") * F.col("score"))
+    (landing,) = state.agg(jumps).first()
+    contraction = damping**STEPS_PER_WRITE
     while True:
-        flows = lookup(between, scores.select("node", "score"), ["node"], "inner")
-        inflows = flows.groupBy(F.col("target").alias("node")).agg(
-            F.sum(F.col("share") * F.col("score")).alias("inflow")
-        )
-        state = scores.join(inflows, "node", "left").select(
-            "node",
-            "exported",
-            block_of("node"),
-            F.col("score").alias("earlier"),
-            (1 + F.coalesce("inflow", F.lit(0.0))).alias("score"),
-        )
-        scores = materialize(_settle_blocks(state, inside, damping), "scores")
-        unsettled = F.sum(F.col("exported") * F.abs(F.col("score") - F.col("earlier")))
-        total, residual = scores.agg(F.sum("score"), unsettled).first()
-        if not residual or 2 * residual / (1 - damping) / total <= tolerance:
-            return scores.select("node", (F.col("score") / total).alias("score"))
-
-
-def _settle_blocks(state: DataFrame, inside: DataFrame, damping: float) -> DataFrame:
-    """Add to each ``score`` the flow along the edges inside its block, to double precision."""
-    steps = ceil(log(1e-16) / log(damping))
-
-    def settle(nodes: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-        places = pd.Index(nodes["node"])
-        sources, targets = places.get_indexer(moves["node"]), places.get_indexer(moves["target"])
-        shares = moves["share"].to_numpy()
-        scores = given = nodes["score"].to_numpy()
-        for _ in range(steps):
-            scores = given + np.bincount(targets, shares * scores[sources], len(given))
-        return nodes.assign(score=scores)
-
-    blocks = state.groupBy("block").cogroup(inside.groupBy("block"))
-    return blocks.applyInPandas(settle, state.schema)
+        scores = state.select("node", "score")
+        for _ in range(STEPS_PER_WRITE):
+            flows = moves.join(scores, "node")
+            arriving = F.sum(F.col("share") * F.col("score")) + F.lit(landing)
+            scores = flows.groupBy(F.col("target").alias("node")).agg(arriving.alias("score"))
+        earlier = state.select("node", "jump_chance", F.col("score").alias("earlier"))
+        state = supersede(state, earlier.join(scores, "node"), "scores")
+        movement = F.sum(F.abs(F.col("score") - F.col("earlier")))
+        total, moved, landing = state.agg(F.sum("score"), movement, jumps).first()
+        if not moved or 2 * moved / total * contraction / (1 - contraction) <= tolerance:
+            discard(moves)
+            return state.select("node", (F.col("score") / total).alias("score"))

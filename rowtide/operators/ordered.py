@@ -8,12 +8,16 @@ the last value before it, the sum so far, and so on. Ordinary groups get a plain
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from rowtide.functions.search import as_entry, count_up_to, sorted_constant
 from rowtide.operators import skew
+from rowtide.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -151,25 +155,55 @@ def scan_groups(
     stay in one slice. With no ``keys`` the whole frame is one group. Each step maps new column
     names to scans and may use the columns of earlier steps; all steps share one shuffle.
 
-    ``rows`` must be deterministic, because oversized groups are read again for their summaries.
-    They are found by counting and sampling ``like``: a frame with about the same keys and sort
-    keys that is cheaper to compute, or ``rows`` itself.
+    ``rows`` must be deterministic, because it is read once for the oversized groups, with a filter
+    on their keys that reaches the scan, and once for the others. They are found by counting and
+    sampling ``like``: a frame with about the same keys and sort keys that is cheaper to compute, or
+    ``rows`` itself.
     """
     cuts = _find_cuts(rows if like is None else like, keys, order)
     if not cuts:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        for step in steps:
-            results = {name: scan.finish(scan.within(window)) for name, scan in step.items()}
-            rows = rows.withColumns(results)
-        return rows
-    is_cut = skew.group_hash(keys).isin(sorted({cut["group"] for cut in cuts}))
+        return _scan_whole(rows, keys, order, steps)
     # The cuts enter the plan as a constant, so every branch and every retry slices alike.
     place = _place(keys, order)
     places = sorted_constant([cut["place"] for cut in cuts], rows.select(place).schema[0].dataType)
-    rows = rows.withColumn("_slice", F.when(is_cut, count_up_to(place, places, len(cuts))))
+    is_cut = _is_cut(rows, keys, cuts)
+    sliced = rows.where(is_cut).withColumn("_slice", count_up_to(place, places, len(cuts)))
+    if keys:
+        sliced = materialize(sliced, "oversized-groups")
     for step in steps:
-        rows = _scan_slices(rows, keys, order, step, is_cut)
-    return rows.drop("_slice")
+        sliced = _scan_slices(sliced, keys, order, step)
+    if not keys:
+        return sliced.drop("_slice")
+    return _scan_whole(rows.where(~is_cut), keys, order, steps).unionByName(sliced.drop("_slice"))
+
+
+def _scan_whole(
+    rows: DataFrame, keys: Sequence[str], order: Order, steps: Sequence[Mapping[str, Scan]]
+) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    for step in steps:
+        results = {name: scan.finish(scan.within(window)) for name, scan in step.items()}
+        rows = rows.withColumns(results)
+    return rows
+
+
+def _plain_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The keys whose values stay exactly the same on their way to Python and back."""
+    return [key for key in keys if isinstance(rows.schema[key].dataType, (IntegralType, StringType))]
+
+
+def _is_cut(rows: DataFrame, keys: Sequence[str], cuts: Sequence[Row]) -> Column:
+    """Whether a row's group has a cut. Values can reach the scan; the hash tells combinations."""
+    tests = [_is_among(key, {cut["keys"][key] for cut in cuts}) for key in _plain_keys(rows, keys)]
+    if not len(keys) == len(tests) == 1:
+        tests.append(skew.group_hash(keys).isin(sorted({cut["group"] for cut in cuts})))
+    return reduce(and_, tests)
+
+
+def _is_among(name: str, values: set) -> Column:
+    """Never null, so that its negation holds for all other rows."""
+    is_listed = F.isnotnull(name) & F.col(name).isin(sorted(values - {None}))
+    return is_listed | F.isnull(name) if None in values else is_listed
 
 
 def _place(keys: Sequence[str], order: Order) -> Column:
@@ -180,22 +214,24 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> list[Row]:
     """Evenly spaced places inside the oversized groups: a few per shuffle partition at most."""
     # Without keys there are no other groups to keep the cores busy, so even a small one is cut.
     min_slice_rows = skew.MIN_SLICE_ROWS if keys else skew.SAMPLES_PER_SLICE
-    sample = skew.slice_sample(rows.select(_place(keys, order).alias("place")), min_slice_rows)
+    plain_keys = F.struct(*_plain_keys(rows, keys)).alias("keys")
+    places = rows.select(_place(keys, order).alias("place"), plain_keys)
+    sample = skew.slice_sample(places, min_slice_rows)
     if sample is None:
         return []
     group = F.col("place.key0")
     rank = F.row_number().over(Window.partitionBy(group).orderBy("place"))
     cuts = sample.withColumn("rank", rank).where(F.col("rank") % skew.SAMPLES_PER_SLICE == 0)
-    return cuts.select(group.alias("group"), as_entry(F.col("place")).alias("place")).collect()
+    entry = as_entry(F.col("place")).alias("place")
+    return cuts.select(group.alias("group"), entry, "keys").collect()
 
 
 def _scan_slices(
-    rows: DataFrame, keys: Sequence[str], order: Order, scans: Mapping[str, Scan], is_cut: Column
+    rows: DataFrame, keys: Sequence[str], order: Order, scans: Mapping[str, Scan]
 ) -> DataFrame:
     slice_keys = [*keys, "_slice"]
     summaries = (
-        rows.where(is_cut)
-        .withColumn("_order", sort_key(order))
+        rows.withColumn("_order", sort_key(order))
         .groupBy(*slice_keys)
         .agg(*(scan.summary(F.col("_order")).alias(name) for name, scan in scans.items()))
     )

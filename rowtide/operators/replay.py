@@ -70,7 +70,7 @@ def merge_replica_rows(replica: DataFrame, updates: DataFrame, table: TableSpec)
 def replica_effects(replica: DataFrame, updates: DataFrame, table: TableSpec) -> DataFrame:
     """What :func:`merge_replica_rows` would change: the key, ``before_row`` and ``after_row``.
 
-    An image is null where the key is absent or deleted.
+    ``updates`` has one row per key. An image is null where the key is absent or deleted.
     """
 
     def versions(rows: DataFrame, name: str) -> DataFrame:
@@ -78,7 +78,7 @@ def replica_effects(replica: DataFrame, updates: DataFrame, table: TableSpec) ->
         order = sort_key(log_order())
         return rows.select(*table.key, image.alias(f"{name}_row"), order.alias(f"_{name}_order"))
 
-    newest = versions(last_per_group(updates, table.key, log_order()), "after")
+    newest = versions(updates, "after")
     paired = newest.join(versions(replica, "before"), list(table.key), "left")
     wins = F.col("_before_order").isNull() | (F.col("_after_order") > F.col("_before_order"))
     return paired.where(wins).select(*table.key, "before_row", "after_row")

@@ -55,10 +55,19 @@ def _width(column: StructField) -> Column:
     return F.coalesce(F.octet_length(F.to_json(column.name)), F.lit(0)) * 8 + 32
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """Roughly the size of each of ``rows`` in memory."""
+    return sum((_width(column) for column in rows.schema), F.lit(0).cast("long"))
+
+
+def is_broadcast_size(size: int | None) -> bool:
+    """Whether a sum of :func:`row_bytes` is within ``BROADCAST_BYTES``."""
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` and say whether they are within ``BROADCAST_BYTES``."""
-    row_bytes = sum((_width(column) for column in rows.schema), F.lit(0).cast("long"))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    """Measure ``rows`` and say whether they may be broadcast."""
+    return is_broadcast_size(rows.agg(F.sum(row_bytes(rows))).first()[0])
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

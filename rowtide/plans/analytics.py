@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.analytics import conversion, identity, products, summaries, users
 from rowtide.plans.shop import ShopData
-from rowtide.sources.stored import StoredTable
+from rowtide.sources.results import replace_result
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +70,8 @@ def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's distinct users per week and overall, estimated from stored daily sketches."""
     data = ShopData(spark, data_dir)
-    sketches = StoredTable(spark, data.output("sketches"))
-    sketches.replace(products.daily_reach_sketches(data.activity()))
-    return products.product_reach(sketches.read())
+    sketches = products.daily_reach_sketches(data.activity())
+    return products.product_reach(replace_result(sketches, data.output("sketches")))
 
 
 def id_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

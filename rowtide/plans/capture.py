@@ -14,6 +14,7 @@ from rowtide.sources import topics
 from rowtide.spec import TableSpec
 from rowtide.streaming.capture import resume_capture
 from rowtide.streaming.playback import play_back
+from rowtide.streaming.snapshot import replay_snapshot, snapshot_in_chunks
 
 _RAW = ("msg_key", "msg_value")
 
@@ -98,6 +99,23 @@ def publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.select("topic", "id", "seq", "op", *LOG_POSITION, "tombstone", event_ms, *_RAW)
 
 
+def chunked_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot the log by ranges beside its feed, stop half-way, resume, and replay the topic."""
+    data = ShopData(spark, data_dir)
+    folder = data.output("topics")
+    ranges = data.read("range_reads").select("id_from", "id_to").distinct().count()
+    play_back(
+        data.read("change_feed"),
+        "arrived_at",
+        snapshot_in_chunks,
+        reads=data.path("range_reads"),
+        fetched=data.path("range_rows"),
+        topics=folder,
+        max_ranges=(ranges + 1) // 2,
+    )
+    return replay_snapshot(spark, folder)
+
+
 def resume_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log from the saved offset, with a restart; return each published message once."""
     data = ShopData(spark, data_dir)

@@ -3,17 +3,22 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from rowtide.jobs import daily_totals, history, repair
+from rowtide.functions.positions import LogPosition
+from rowtide.jobs import archive, daily_totals, history, repair
 from rowtide.jobs import replicate as jobs
-from rowtide.operators import replay
-from rowtide.operators.capture import LOG_START, highest_position
+from rowtide.operators import notices, replay
+from rowtide.operators.anonymise import with_image_users
+from rowtide.operators.capture import LOG_START
 from rowtide.plans.shop import ShopData
-from rowtide.schemas import ACTIVITY
+from rowtide.schemas import ACTIVITY, MESSAGE_PLACE
 
 RESTORE_POINT = datetime(2024, 3, 1)
 INCIDENT_START = datetime(2024, 4, 15)
+RETENTION_START = datetime(2024, 3, 30)
+NEW_PARTITIONS = 64
 
 
 def replay_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +63,17 @@ def _caught_up_replica(data: ShopData, target: str) -> DataFrame:
     return jobs.merge_into_replica(data.spark, data.path("row_changes"), target)
 
 
-def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repairs that a caught-up copy of the replica still needs to equal the activity log."""
+def repair_replica(spark: SparkSession, data_dir: str, at: LogPosition | None = None) -> DataFrame:
+    """The repairs that a caught-up copy of the replica still needs to equal the activity log.
+
+    ``at`` is where the server's log stood when the activity log was copied. By default it is looked
+    up in ``source_copies``. If no copy is recorded, the start of the log is assumed: that adds the
+    missing rows, overwrites none, and protects no repair from a late change.
+    """
     data = ShopData(spark, data_dir)
     target = data.output("replica")
-    reached = highest_position(_caught_up_replica(data, target)) or LOG_START
-    at = reached._replace(log_pos=reached.log_pos + 1, log_row=0)
+    _caught_up_replica(data, target)
+    at = at or repair.copy_position(spark, data.path("source_copies")) or LOG_START
     repairs = repair.repair_replica(spark, data.path("user_activity_log"), target, at)
     return repairs.select("id", "op", "after_row.*")
 
@@ -97,6 +107,45 @@ def compact_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.compact_archive(spark, data.path("change_messages"), target, quarantine)
 
 
+def repartition_topics(
+    spark: SparkSession, data_dir: str, partitions: int = NEW_PARTITIONS
+) -> DataFrame:
+    """The archive moved to more partitions: each new message with the place that it came from."""
+    data = ShopData(spark, data_dir)
+    outputs = (data.output(label) for label in ("repartitioned", "offset-map", "quarantine"))
+    moved = archive.repartition_topics(spark, data.path("change_messages"), *outputs, partitions)
+    return moved.select(
+        "topic",
+        F.col("partition_no").alias("new_partition"),
+        F.col("msg_offset").alias("new_offset"),
+        "id",
+        "op",
+        F.isnull("msg_value").alias("tombstone"),
+        F.col("old_partition_no").alias("partition_no"),
+        F.col("old_msg_offset").alias("msg_offset"),
+        "msg_value",
+    )
+
+
+def anonymise_inactive_users(
+    spark: SparkSession, data_dir: str, active_since: datetime = RETENTION_START
+) -> DataFrame:
+    """Anonymise copies of the log, the replica and the archive; return the archive's messages."""
+    data = ShopData(spark, data_dir)
+    sources = map(data.path, ("user_activity_log", "activity_replica", "change_messages"))
+    written = archive.anonymise_inactive_users(spark, *sources, data.output("copies"), active_since)
+    users = ("before_user_id", "after_user_id")
+    return with_image_users(written).select(*MESSAGE_PLACE, *users, "rewritten", "msg_value")
+
+
+def derive_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table definition announced on the schema topic, and the logged changes it governs."""
+    data = ShopData(spark, data_dir)
+    target, quarantine = data.output("history"), data.output("quarantine")
+    versions = archive.derive_schema_history(spark, data.path("change_messages"), target, quarantine)
+    return notices.describe_versions(versions, data.read("row_changes"))
+
+
 def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the stale replica, refresh that from the log, and return the groups that moved."""
     data = ShopData(spark, data_dir)

@@ -25,6 +25,10 @@ TABLES = {
     "activity_replica": schemas.replica_schema(ACTIVITY),
     "schema_history": schemas.SCHEMA_HISTORY,
     "capture_offsets": schemas.OFFSETS,
+    "source_copies": schemas.SOURCE_COPIES,
+    "change_feed": schemas.feed_schema(ACTIVITY),
+    "range_reads": schemas.RANGE_READS,
+    "range_rows": schemas.range_rows_schema(ACTIVITY),
 }
 
 

@@ -49,6 +49,7 @@ ACTIVITY = TableSpec(
     key=("id",),
     max_lengths={"product_name": 255, "event_type": 50},
     source_names={"event_time": "timestamp"},
+    auto_increment=True,
 )
 
 # What is on sale now, one row per product.
@@ -99,6 +100,28 @@ OFFSETS = _columns(
     commit_no=LongType(), connector=StringType(), **_POSITION_FIELDS, saved_at=TimestampNTZType()
 )
 
+# Where the log stood whenever a source table was copied in full.
+SOURCE_COPIES = _columns(
+    copy_no=LongType(),
+    db_name=StringType(),
+    table_name=StringType(),
+    log_file=StringType(),
+    log_pos=LongType(),
+    copied_at=TimestampNTZType(),
+)
+
+# A snapshot's attempts to read ranges of ids, each with the place where the log stood when it
+# began. An interrupted one has no finished_at.
+RANGE_READS = _columns(
+    read_no=LongType(),
+    id_from=LongType(),
+    id_to=LongType(),
+    log_file=StringType(),
+    log_pos=LongType(),
+    started_at=TimestampNTZType(),
+    finished_at=TimestampNTZType(),
+)
+
 # Groups of columns that together name a table, a place in the log and a place in a topic.
 TABLE_NAME = ("db_name", "table_name")
 LOG_POSITION = tuple(_POSITION_FIELDS)
@@ -125,6 +148,17 @@ def change_schema(table: TableSpec) -> StructType:
     )
 
 
+def feed_schema(table: TableSpec) -> StructType:
+    """The log as a capture job receives it: each change with its number and time of arrival."""
+    number, time = _columns(feed_no=LongType(), arrived_at=TimestampNTZType())
+    return StructType([number, *change_schema(table), time])
+
+
+def range_rows_schema(table: TableSpec) -> StructType:
+    """The rows that a snapshot fetched, each with the attempt that it belongs to."""
+    return _columns(**{column.name: column.dataType for column in table.schema}, read_no=LongType())
+
+
 def replica_schema(table: TableSpec) -> StructType:
     """A replica: each key's row with the op and position of the last change applied to it."""
     return _columns(

@@ -1,27 +1,29 @@
 """Stored tables that are updated by key without being rewritten whole."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, IntegralType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from rowtide.operators.skew import fits_broadcast
-from rowtide.session import shuffle_partitions
+from rowtide.operators.skew import is_broadcast_size, row_bytes
 from rowtide.sources.stored import BatchId, StoredTable
 
-# Runs of 2^22 consecutive integer keys share a bucket.
-_RUN_BITS = 22
-_BUCKETS_PER_TASK = 4
+# A bucket of an auto-increment key holds 2^22 consecutive ids.
+RANGE_BITS = 22
+# Other keys are hashed into this many buckets at first, and into more as the buckets outgrow this
+# size.
+FIRST_BUCKETS = 16
+MAX_BUCKET_BYTES = 128 * 1024 * 1024
 
 
 class KeyedTable:
     """A stored table with a folder per bucket of keys, of which a merge rewrites only some.
 
-    Consecutive integer keys share a bucket, so with an auto-increment key the inserts and the
-    changes to recent rows touch few buckets however large the table is. Other keys are hashed.
-    The number of ``buckets`` is fixed when the table is created, by default from the session's
-    shuffle partitions. A ``section`` column divides each bucket into further folders.
+    A bucket's size is bounded, so the cost of changing one row does not grow with the table. A
+    ``sequential`` key gets a bucket per range of ids, so that inserts and changes to recent rows
+    touch few. Any other key is hashed, and the table is spread over more buckets whenever it has
+    about doubled. A ``section`` column divides each bucket into further folders.
     """
 
     def __init__(
@@ -30,17 +32,19 @@ class KeyedTable:
         path: str,
         schema: StructType,
         key: Sequence[str],
-        buckets: int | None = None,
+        sequential: bool = False,
         section: str | None = None,
     ) -> None:
         self._schema, self._key = schema, list(key)
         self._table = StoredTable(spark, path, ["key_bucket", *([section] if section else [])])
+        layout = {"range_bits": RANGE_BITS} if sequential else {"hash_buckets": FIRST_BUCKETS}
         self._table.create(
-            StructType([*schema.fields, StructField("key_bucket", IntegerType())]),
-            {"key": self._key, "buckets": buckets or _BUCKETS_PER_TASK * shuffle_partitions(spark)},
+            StructType([*schema.fields, StructField("key_bucket", LongType())]),
+            {"key": self._key, **layout},
         )
-        if self._table.notes["key"] != self._key:
-            raise ValueError(f"{path} is keyed by {self._table.notes['key']}")
+        notes = self._table.notes
+        if notes["key"] != self._key or not layout.keys() <= notes.keys():
+            raise ValueError(f"{path} is keyed or laid out differently: {notes}")
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -49,6 +53,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
         self._table.replace(self._bucketed(rows))
+        self._spread_if_outgrown({bucket for bucket, *_ in self._table.partitions()})
 
     def merge(
         self,
@@ -67,7 +72,8 @@ class KeyedTable:
         if self._table.has_batch(batch):
             return
         keys = updates.select(*self._key)
-        buckets = {str(bucket) for (bucket,) in keys.select(self._bucket()).distinct().collect()}
+        found, size = keys.agg(F.collect_set(self._bucket()), F.sum(row_bytes(keys))).first()
+        buckets = set(map(str, found))
         if not buckets:
             return
         touched = {
@@ -76,21 +82,35 @@ class KeyedTable:
             if bucket in buckets and all(map(sections, section))
         }
         stored = self._table.read(touched).drop("key_bucket")
-        if touched and fits_broadcast(keys):
+        if touched and is_broadcast_size(size):
             affected = stored.join(F.broadcast(keys), self._key, "left_semi")
             others = stored.join(F.broadcast(keys), self._key, "left_anti")
             rows = others.unionByName(combine(affected, updates).select(*stored.columns))
         else:
             rows = combine(stored, updates)
         self._table.replace_partitions(self._bucketed(rows), touched, batch)
+        self._spread_if_outgrown(buckets)
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._schema.fieldNames(), self._bucket().alias("key_bucket"))
+    def _spread_if_outgrown(self, written: Collection[str]) -> None:
+        """Hashed buckets grow alike, so one of them tells when to measure the whole table."""
+        count = self._table.notes.get("hash_buckets")
+        if count is None or not written:
+            return
+        probed = min(written)
+        probe = {partition for partition in self._table.partitions() if partition[0] == probed}
+        if self._table.size(probe) <= MAX_BUCKET_BYTES:
+            return
+        needed = self._table.size() // MAX_BUCKET_BYTES
+        if needed >= count:
+            notes = {"hash_buckets": 2 * needed}
+            self._table.replace(self._bucketed(self.read(), 2 * needed), notes=notes)
 
-    def _bucket(self) -> Column:
-        first, *rest = self._key
-        if not rest and isinstance(self._schema[first].dataType, IntegralType):
-            run = F.shiftright(F.col(first).cast("long"), _RUN_BITS)
-        else:
-            run = F.xxhash64(*self._key)
-        return F.pmod(run, F.lit(self._table.notes["buckets"])).cast("int")
+    def _bucketed(self, rows: DataFrame, hash_buckets: int | None = None) -> DataFrame:
+        bucket = self._bucket(hash_buckets).alias("key_bucket")
+        return rows.select(*self._schema.fieldNames(), bucket)
+
+    def _bucket(self, hash_buckets: int | None = None) -> Column:
+        layout = self._table.notes
+        if "range_bits" in layout:
+            return F.shiftright(F.col(self._key[0]).cast("long"), layout["range_bits"])
+        return F.pmod(F.xxhash64(*self._key), F.lit(hash_buckets or layout["hash_buckets"]))

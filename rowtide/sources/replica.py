@@ -20,11 +20,9 @@ class Replica:
     ends the same way whichever batches they arrive in.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, table: TableSpec, buckets: int | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, table: TableSpec) -> None:
         schema = StructType([*replica_schema(table), *(MESSAGES[name] for name in PLACE_IN_TOPIC)])
-        self._rows = KeyedTable(spark, path, schema, table.key, buckets)
+        self._rows = KeyedTable(spark, path, schema, table.key, table.auto_increment)
         self._table = table
 
     def read(self) -> DataFrame:

@@ -1,27 +1,28 @@
-"""Parquet results that change in one step.
+"""Replicas and the state of streams: Parquet tables that change in one step.
 
-Overwriting a Parquet folder in place destroys the old rows before the new ones are safe, and a job
-cannot overwrite what it is reading. So each write goes to a folder of its own, and a small commit
-file, created last, lists the folders that now make up the table::
+They are updated batch after batch while others read them, and must know which batch they have
+seen. So each write goes to a folder of its own, and a small commit file, created last, lists the
+folders that now make up the table::
 
     replica/_commits/0000000002.json
     replica/_write=1-5f0c2a9e/key_bucket=0/
     replica/_write=1-5f0c2a9e/key_bucket=1/     no longer listed
     replica/_write=2-b81d77c3/key_bucket=1/
 
-A failed write leaves the table as it was. Nothing is ever deleted; see
-:meth:`StoredTable.retired_folders`. A table has one writer at a time.
+A failed write leaves the table as it was. A writer removes what it has itself written and replaced,
+once ``spark.rowtide.keepVersions`` newer versions exist, so a long stream's disk use is bounded.
+What earlier runs wrote stays; see :meth:`StoredTable.retired_folders`. A table has one writer at a
+time. Ordinary results are plain folders instead: see :mod:`rowtide.sources.results`.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,14 +30,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.files import SharedPath
-from rowtide.session import no_rows
+from rowtide.sources.partitions import (
+    Partition,
+    leaf_folders,
+    partition_of_folder,
+    partition_of_row,
+    read_folders,
+    write_folders,
+)
 
 logger = logging.getLogger(__name__)
 
-# The values of the partition columns, as text.
-Partition = tuple[str | None, ...]
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The setting for how many versions before the current one stay readable, and its default.
+KEEP_VERSIONS = "spark.rowtide.keepVersions"
+DEFAULT_KEEP_VERSIONS = 4
 
 
 class BatchId(NamedTuple):
@@ -58,8 +65,11 @@ class _Commit:
 
 
 def _partition_of(folder: str) -> Partition:
-    values = (level.partition("=")[2] for level in folder.split("/")[1:])
-    return tuple(None if value == _NULL_PARTITION else unquote(value) for value in values)
+    return partition_of_folder(folder.split("/")[1:])
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
 def _version_of(folder: str) -> int:
@@ -67,7 +77,7 @@ def _version_of(folder: str) -> int:
 
 
 class StoredTable:
-    """A result table at ``path``, with one folder per value of the ``partition_by`` columns.
+    """A table at ``path``, with one folder per value of the ``partition_by`` columns.
 
     An existing table remembers its partition columns. A write that names a ``batch`` is skipped if
     the table already has that batch, which makes a stream's replays harmless. ``notes`` are small
@@ -77,7 +87,10 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self._spark = spark
         self._root = SharedPath(spark, path)
+        self._commits = self._root / "_commits"
         self._commit = _Commit()
+        self._own_commits: deque[_Commit] = deque()
+        self._own_folders: set[str] = set()
         committed = self._current().partition_by
         self.partition_by = list(partition_by or committed)
         if self._commit.version and self.partition_by != committed:
@@ -89,7 +102,7 @@ class StoredTable:
 
     def is_begun(self) -> bool:
         """Whether the path holds a stored table, even one whose first write never finished."""
-        return (self._root / "_commits").exists()
+        return self._commits.exists()
 
     def has_batch(self, batch: BatchId | None) -> bool:
         """Whether this batch, or a later one of its query, was written."""
@@ -108,9 +121,8 @@ class StoredTable:
         return {_partition_of(folder) for folder in self._current().folders}
 
     def partition(self) -> Column:
-        """The partition that a row belongs in. Spark stores empty text with the nulls."""
-        values = (F.nullif(F.col(name).cast("string"), F.lit("")) for name in self.partition_by)
-        return F.array(*values).cast("array<string>")
+        """The partition that a row belongs in."""
+        return partition_of_row(self.partition_by)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in."""
@@ -123,12 +135,12 @@ class StoredTable:
         return F.array_contains(listed, self.partition())
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some. Later writes do not alter the frame."""
-        current = self._current()
-        folders = current.folders
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self._read(current, folders)
+        """The current rows, of all partitions or of some.
+
+        Later writes do not alter the frame, and it stays readable while its version is kept.
+        """
+        folders = self._folders(partitions)
+        return self._read(self._commit, folders)
 
     def read_last_write(self, query: str | None = None) -> DataFrame:
         """The rows that the latest commit wrote, or the latest one of a streaming query."""
@@ -138,6 +150,10 @@ class StoredTable:
             commit = self._load(version)
         return self._read(commit, [f for f in commit.folders if _version_of(f) == commit.version])
 
+    def size(self, partitions: Collection[Partition] | None = None) -> int:
+        """The bytes in the files of all partitions or of some."""
+        return sum((self._root / folder).size() for folder in self._folders(partitions))
+
     def create(self, schema: StructType, notes: Mapping[str, Any] | None = None) -> StoredTable:
         """Commit an empty table, unless there is a table already."""
         if not self.exists():
@@ -145,21 +161,18 @@ class StoredTable:
         return self
 
     def replace(
-        self, rows: DataFrame, batch: BatchId | None = None, *, regroup: bool = True
+        self, rows: DataFrame, batch: BatchId | None = None, notes: Mapping[str, Any] | None = None
     ) -> StoredTable:
-        """Make ``rows`` the whole content. They may be computed from the table itself.
-
-        Turn ``regroup`` off to save a shuffle where each task holds rows of only a few partitions.
-        """
-        self._write(rows, lambda folder: False, batch, regroup=regroup)
+        """Make ``rows`` the whole content. They may be computed from the table itself."""
+        self._write(rows, lambda folder: False, batch, notes)
         return self
 
     def append(
         self, rows: DataFrame, batch: BatchId | None = None, notes: Mapping[str, Any] | None = None
     ) -> None:
-        """Add ``rows`` and leave the stored ones untouched."""
+        """Add ``rows`` and leave the stored ones untouched. No rows add no folder."""
         self._check_columns(rows)
-        self._write(rows, lambda folder: True, batch, notes)
+        self._write(rows, lambda folder: True, batch, notes, may_be_empty=True)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], batch: BatchId | None = None
@@ -184,20 +197,15 @@ class StoredTable:
         return [f"{self._root}/{folder}" for folder in sorted(folders - set(current.folders))]
 
     def _commit_file(self, version: int) -> SharedPath:
-        return self._root / f"_commits/{version:010}.json"
+        return self._commits / f"{version:010}.json"
 
     def _load(self, version: int) -> _Commit:
         return _Commit(**json.loads(self._commit_file(version).read_text()))
 
     def _current(self) -> _Commit:
-        """Versions have no holes, so a few probes find the latest without listing them all."""
-        version, stride = self._commit.version, 1
-        while stride:
-            if self._commit_file(version + stride).exists():
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        if version != self._commit.version:
+        names = (name for name in self._commits.names() if name.endswith(".json"))
+        version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        if version > self._commit.version:
             self._commit = self._load(version)
         return self._commit
 
@@ -207,18 +215,17 @@ class StoredTable:
         if not base.version:
             if any(name[0] not in "_." for name in self._root.names()):
                 raise FileExistsError(f"{self._root} holds files that are not a stored table")
-            (self._root / "_commits").make_folder()
+            self._commits.make_folder()
         return base
 
+    def _folders(self, partitions: Collection[Partition] | None) -> list[str]:
+        folders = self._current().folders
+        return [f for f in folders if partitions is None or _partition_of(f) in partitions]
+
     def _read(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
         if not commit.version:
             raise FileNotFoundError(f"No table was committed at {self._root}")
-        schema = StructType.fromJson(commit.schema)
-        paths = [f"{self._root}/{folder}" for folder in folders]
-        if not paths:
-            return no_rows(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", str(self._root))
-        return reader.parquet(*paths).select(*schema.fieldNames())
+        return read_folders(self._spark, self._root, folders, StructType.fromJson(commit.schema))
 
     def _check_columns(self, rows: DataFrame) -> None:
         if not self.exists():
@@ -234,29 +241,27 @@ class StoredTable:
         keep: Callable[[str], bool],
         batch: BatchId | None = None,
         notes: Mapping[str, Any] | None = None,
-        regroup: bool = True,
+        may_be_empty: bool = False,
     ) -> None:
         if self.has_batch(batch):
             return
         base = self._base()
         name = f"_write={base.version + 1}-{uuid4().hex[:8]}"
-        if regroup and self.partition_by:
-            # Gives each partition few files, and splits one that is too large for a task.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(str(self._root / name))
-        folders = [*filter(keep, base.folders), *self._leaf_folders(name)]
-        self._publish(base, rows.schema, folders, batch, notes)
+        write_folders(rows, self._root / name, self.partition_by)
+        written = self._leaf_folders(name)
+        # Without partitions, Spark writes a file even for no rows.
+        if may_be_empty and not self.partition_by:
+            if read_folders(self._spark, self._root, written, rows.schema).isEmpty():
+                written = []
+        if not written:
+            (self._root / name).remove()
+        self._own_folders.update(written)
+        self._publish(base, rows.schema, [*filter(keep, base.folders), *written], batch, notes)
+        self._expire()
 
     def _leaf_folders(self, write: str) -> list[str]:
-        folders = [write]
-        for column in self.partition_by:
-            folders = [
-                f"{parent}/{name}"
-                for parent in folders
-                for name in (self._root / parent).names()
-                if name.startswith(f"{column}=")
-            ]
-        return folders
+        found = leaf_folders(self._root / write, self.partition_by)
+        return ["/".join((write, *levels)) for levels in found]
 
     def _publish(
         self,
@@ -278,4 +283,17 @@ class StoredTable:
         )
         self._commit_file(commit.version).create_text(json.dumps(asdict(commit)))
         self._commit = commit
+        self._own_commits.append(commit)
         logger.info("Committed version %d of %s", version, self._root)
+
+    def _expire(self) -> None:
+        """Remove the commits and folders that this object wrote and no kept version needs."""
+        kept = 1 + max(1, int(self._spark.conf.get(KEEP_VERSIONS, str(DEFAULT_KEEP_VERSIONS))))
+        while len(self._own_commits) > kept:
+            self._commit_file(self._own_commits.popleft().version).remove()
+        needed = {folder for commit in self._own_commits for folder in commit.folders}
+        writes = set(map(_write_of, needed))
+        unused = self._own_folders - needed
+        for name in {f if _write_of(f) in writes else _write_of(f) for f in unused}:
+            (self._root / name).remove()
+        self._own_folders -= unused

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.clock import utc_wall_clock
+from rowtide.operators.encode import encode_in_log_order
 from rowtide.schemas import MESSAGES, PUBLISHED
 from rowtide.sources.tables import read_table, read_table_if_present, stream_table, use_all_cores
+from rowtide.spec import TableSpec
 
 # What only a broker gives a message. Folders published by this library lack these columns.
 _BROKER_COLUMNS = ("partition_no", "msg_offset", "appended_at")
@@ -21,14 +23,14 @@ class KafkaTopics:
     ``pattern`` selects the topics to read. ``options`` go to Spark's Kafka source unchanged and
     may hold credentials.
 
-    A broker keeps a key's order only if one task sends all its messages, which ``keep_order``
-    ensures by a shuffle. Turn it off for a snapshot, and for a hot key's backlog if the consumers
-    order by position, as those of this library do.
+    Each key's changes are sent in log order, except that the backlog of a hot key is spread over
+    several tasks. Consumers that order by position, as those of this library do, do not mind. For
+    those that rely on offsets, and for compacted topics, ``keep_order`` has one task send each key.
     """
 
     bootstrap_servers: str
     pattern: str = ".*"
-    keep_order: bool = True
+    keep_order: bool = False
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def write_options(self) -> dict[str, str]:
@@ -64,23 +66,26 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame, keep_order: bool = True) -> DataFrame:
+def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Encoded messages as rows for Spark's Kafka sink."""
-    if keep_order:
-        messages = messages.repartition("topic", "msg_key").sortWithinPartitions("seq")
     return messages.select("topic", "msg_key", "msg_value").toDF("topic", "key", "value")
 
 
 def write_topics(messages: DataFrame, target: Topics) -> None:
     """Append encoded messages to their topics, at least once. Consumers ignore repeats."""
     if isinstance(target, KafkaTopics):
-        records = to_kafka_records(messages, target.keep_order)
-        records.write.save(format="kafka", **target.write_options())
+        to_kafka_records(messages).write.save(format="kafka", **target.write_options())
     else:
         published = messages.select(*PUBLISHED.fieldNames())
         published.write.mode("append").partitionBy("topic").parquet(target)
 
 
+def write_in_log_order(changes: DataFrame, table: TableSpec, target: Topics) -> None:
+    """Encode a routed stretch of the log and append it to its topics."""
+    whole_keys = isinstance(target, KafkaTopics) and target.keep_order
+    write_topics(encode_in_log_order(changes, table, whole_keys=whole_keys), target)
+
+
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """What :func:`write_topics` put in a folder, with each message's op, position and ``seq``."""
     return read_table_if_present(spark, folder, PUBLISHED)

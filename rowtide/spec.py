@@ -30,7 +30,7 @@ class TableSpec:
     A column declared with ``nullable=False`` is NOT NULL. ``max_lengths`` limits text columns, in
     code points. ``source_names`` gives the name that a column has in the database and in
     messages, where that differs from its name in Spark; use it for columns called like one of
-    ``RESERVED_COLUMNS``.
+    ``RESERVED_COLUMNS``. ``auto_increment`` says that the key is one integer that counts up.
     """
 
     database: str
@@ -39,6 +39,7 @@ class TableSpec:
     key: tuple[str, ...]
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     source_names: Mapping[str, str] = field(default_factory=dict)
+    auto_increment: bool = False
 
     def __post_init__(self) -> None:
         if not self.key:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.scratch import scratch_scope
 from rowtide.sources.stored import BatchId
 
 BatchHandler = Callable[[DataFrame, BatchId], None]
@@ -50,7 +51,8 @@ def start_batches(
         # The query id is saved in the checkpoint. A new checkpoint numbers its batches from 0
         # again, and the id keeps them from being taken for replays.
         query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, BatchId(query, number))
+        with scratch_scope():
+            handle(rows, BatchId(query, number))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(identify)
     if available_now:

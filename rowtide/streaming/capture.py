@@ -14,12 +14,12 @@ from rowtide.operators.capture import (
     highest_position,
     route_topics,
 )
-from rowtide.operators.encode import encode_changes, encode_in_log_order
+from rowtide.operators.encode import encode_changes
 from rowtide.schemas import ACTIVITY, CONNECTOR, TOPIC_PREFIX, change_schema
 from rowtide.sources.offsets import save_position, saved_position
 from rowtide.sources.stored import BatchId
 from rowtide.sources.tables import stream_table
-from rowtide.sources.topics import Topics, write_topics
+from rowtide.sources.topics import Topics, write_in_log_order, write_topics
 from rowtide.spec import TableSpec
 from rowtide.streaming.batches import start_batches
 
@@ -46,7 +46,7 @@ def resume_capture(
     changes = changes_after(stream_table(spark, log, change_schema(table)), start)
 
     def publish(routed: DataFrame, _: BatchId) -> None:
-        write_topics(encode_in_log_order(routed, table), topics)
+        write_in_log_order(routed, table, topics)
         ahead = changes_after(routed, saved_position(spark, offsets, connector))
         if highest := highest_position(ahead):
             save_position(spark, offsets, connector, highest)

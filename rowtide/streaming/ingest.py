@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from rowtide.operators.generate import Traffic, stream_activity
 from rowtide.operators.ingest import prepare_actions
 from rowtide.schemas import ACTIVITY, CATALOG, INBOX
+from rowtide.scratch import cached
 from rowtide.sources.stored import BatchId, StoredTable
 from rowtide.sources.tables import Location, append_stream, read_table, stream_table
 from rowtide.streaming.batches import start_batches
@@ -39,7 +40,8 @@ def ingest_activity_stream(
         last_id = log.notes["highest_id"]
         rows, rejected = prepare_actions(actions, read_table(spark, catalog, CATALOG), last_id + 1)
         refused.append(rejected, batch)
-        log.append(rows, batch, {"highest_id": last_id + rows.count()})
+        with cached(rows):
+            log.append(rows, batch, {"highest_id": last_id + rows.count()})
 
     return start_batches(stream_table(spark, inbox, INBOX), append, checkpoint, available_now)
 

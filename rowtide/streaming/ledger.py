@@ -1,66 +1,50 @@
-"""Exact removal of repeats from a stream, however far apart they arrive."""
+"""Exact removal of repeats from a stream, however far apart they arrive.
+
+Rows with the same identity must be copies. They then share their time, so a batch is compared only
+with the stored rows of its own dates and times. ``dropDuplicates`` without a watermark would
+instead keep every identity on the executors for good.
+"""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.clock import wall_clock
+from rowtide.functions.clock import may_lie_within
+from rowtide.sources.results import ResultFolder
 from rowtide.sources.stored import BatchId, StoredTable
 
-# A batch that meets more stored folders than this is a backfill, which covers them whole anyway.
-_MAX_TIME_RANGES = 64
 
+def not_yet_stored(
+    rows: DataFrame, table: StoredTable | ResultFolder, identity: Sequence[str], time: str
+) -> DataFrame:
+    """Each of ``rows`` once, unless the dated ``table`` has it."""
+    existing = table.partitions()
+    spans = rows.groupBy(table.partition()).agg(F.min(time), F.max(time))
+    shared = {
+        tuple(partition): (first, last)
+        for partition, first, last in (spans.collect() if existing else [])
+        if tuple(partition) in existing
+    }
+    near = table.read(shared).where(may_lie_within(F.col(time), list(shared.values())))
+    fresh = rows.dropDuplicates(list(identity))
+    return fresh.join(near, [fresh[name].eqNullSafe(near[name]) for name in identity], "left_anti")
 
-class Ledger:
-    """A stored table, with a folder per date, that takes each row of a stream once.
 
-    Rows with the same ``identity`` must be copies. They then share their ``time``, so a batch is
-    compared only with the stored rows of its own dates and times. ``dropDuplicates`` without a
-    watermark would instead keep every identity on the executors for good.
-    """
+class Ledger:
+    """A stored table, with a folder per date, that takes each row of a stream once."""
 
-    def __init__(
-        self,
-        stream: DataFrame,
-        path: str,
-        identity: Sequence[str],
-        time: str,
-        date_column: str = "date",
-        group_by: Sequence[str] = (),
-    ) -> None:
-        self._identity, self._time, self._date_column = list(identity), time, date_column
-        self._table = StoredTable(stream.sparkSession, path, [*group_by, date_column])
+    def __init__(self, stream: DataFrame, path: str, identity: Sequence[str], time: str) -> None:
+        self._identity, self._time = identity, time
+        self._table = StoredTable(stream.sparkSession, path, ["date"])
         self._table.create(self._dated(stream).schema)
 
-    def add(self, rows: DataFrame, batch: BatchId) -> None:
-        """Store those of a batch's rows that are not stored yet."""
-        if not self._table.has_batch(batch):
-            rows = self._dated(rows)
-            fresh = rows.dropDuplicates(self._identity)
-            self._table.append(fresh.join(self._near(rows), self._identity, "left_anti"), batch)
-
     def first_seen(self, rows: DataFrame, batch: BatchId) -> DataFrame:
         """Store a batch and return its new rows; the same ones if the batch is run again."""
-        self.add(rows, batch)
+        if not self._table.has_batch(batch):
+            fresh = not_yet_stored(self._dated(rows), self._table, self._identity, self._time)
+            self._table.append(fresh, batch)
         return self._table.read_last_write(batch.query)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._date_column, F.col(self._time).cast("date"))
-
-    def _near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could be copies of ``rows``; Parquet statistics skip the others."""
-        time, existing = F.col(self._time), self._table.partitions()
-        spans = rows.groupBy(self._table.partition()).agg(F.min(time), F.max(time))
-        shared = {
-            tuple(partition): (first, last)
-            for partition, first, last in (spans.collect() if existing else [])
-            if tuple(partition) in existing
-        }
-        stored = self._table.read(shared)
-        if not 0 < len(shared) <= _MAX_TIME_RANGES:
-            return stored
-        within = (time.between(*map(wall_clock, span)) for span in shared.values())
-        return stored.where(reduce(or_, within))
+        return rows.withColumn("date", F.col(self._time).cast("date"))

@@ -5,20 +5,24 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
-from rowtide.functions.positions import file_number, log_order
+from rowtide.functions.positions import file_number, file_order, log_order
 from rowtide.operators.decode import decode_messages, split_decoded, topic_of
 from rowtide.operators.ordered import following, last_per_group, scan_groups
 from rowtide.operators.replay import live_rows
-from rowtide.schemas import ACTIVITY, MESSAGE_PLACE, TOPIC_PREFIX, version_schema
+from rowtide.schemas import ACTIVITY, MESSAGE_PLACE, MESSAGES, TOPIC_PREFIX, version_schema
 from rowtide.scratch import cached
 from rowtide.sources.keyed import KeyedTable
 from rowtide.sources.replica import Replica
+from rowtide.sources.results import ResultFolder
 from rowtide.sources.stored import BatchId, StoredTable
 from rowtide.sources.topics import Topics, stream_topics
 from rowtide.spec import TableSpec
 from rowtide.streaming.batches import BatchHandler, start_batches
-from rowtide.streaming.ledger import Ledger
+from rowtide.streaming.ledger import not_yet_stored
+
+_ARCHIVED = StructType([*MESSAGES, StructField("append_date", DateType())])
 
 
 def _decoded_stream(
@@ -76,7 +80,8 @@ def maintain_row_history(
     which they were closed. A change cannot affect those closed before it, so a batch leaves earlier
     eras alone, and the long past of a constantly rewritten row is not read again.
     """
-    history = KeyedTable(spark, target, version_schema(table), table.key, section="closed_in")
+    schema = version_schema(table)
+    history = KeyedTable(spark, target, schema, table.key, table.auto_increment, "closed_in")
 
     def upsert(changes: DataFrame, batch: BatchId) -> None:
         (first_era,) = changes.agg(F.min(_era())).first()
@@ -100,7 +105,7 @@ def _era() -> Column:
 def _chain_versions(stored: DataFrame, new: DataFrame, table: TableSpec) -> DataFrame:
     deliveries = stored.select(*new.columns).unionByName(new)
     changes = last_per_group(
-        deliveries.withColumn("_file_no", file_number(F.col("log_file"))),
+        deliveries.withColumn("_file_no", file_order(F.col("log_file"))),
         ["log_pos", *table.key, "_file_no", "log_row", "op"],
         ["partition_no", "msg_offset"],
     )
@@ -121,14 +126,28 @@ def read_row_history(spark: SparkSession, path: str) -> DataFrame:
 def archive_topics(
     spark: SparkSession, topics: Topics, checkpoint: str, target: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Land every raw message exactly once, in a folder per topic and date of arrival."""
+    """Land every raw message exactly once, in a plain Parquet folder per topic and date.
+
+    A batch stores only the messages that the folders lack. So after a crash at any point, its
+    replay adds just what had not been moved into place.
+    """
     no_offset = F.raise_error("Only messages that have an offset can be told from their repeats")
-    offset = F.coalesce("msg_offset", no_offset)
-    messages = stream_topics(spark, topics).withColumn("msg_offset", offset)
-    archive = Ledger(messages, target, MESSAGE_PLACE, "appended_at", "append_date", ["topic"])
-    return start_batches(messages, archive.add, checkpoint, available_now)
+    messages = stream_topics(spark, topics).withColumns(
+        {
+            # An empty name is read back from its folder as null, and must match that.
+            "topic": F.nullif("topic", F.lit("")),
+            "msg_offset": F.coalesce("msg_offset", no_offset),
+            "append_date": F.col("appended_at").cast("date"),
+        }
+    )
+    archive = ResultFolder(spark, target, _ARCHIVED, ["topic", "append_date"])
+
+    def land(rows: DataFrame, _: BatchId) -> None:
+        archive.append(not_yet_stored(rows, archive, MESSAGE_PLACE, "appended_at"))
+
+    return start_batches(messages, land, checkpoint, available_now)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The messages that :func:`archive_topics` stored. A folder name cannot hold an empty topic."""
-    return StoredTable(spark, path).read().fillna("", ["topic"])
+    return spark.read.schema(_ARCHIVED).parquet(path).fillna("", ["topic"])

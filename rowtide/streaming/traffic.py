@@ -56,7 +56,7 @@ def track_hourly_activity(
         sums = priced.groupBy(*_HOUR_AND_TYPE).agg(
             F.count("*").alias("n_actions"),
             F.count_if(~is_priced).alias("n_unpriced"),
-            total_cents(F.when(is_priced, price)).alias("cents"),
+            total_cents(F.when(is_priced, F.round(price, 2))).alias("cents"),
         )
         newcomers = seen.first_seen(rows.select(*visit).dropna(), batch)
         users = newcomers.groupBy(*_HOUR_AND_TYPE).agg(F.count("*").alias("n_users"))

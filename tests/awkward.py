@@ -211,3 +211,37 @@ class AwkwardShop:
             {"commit_no": number, "connector": name, **self.position(), "saved_at": self.time()}
             for number, name in enumerate(connectors)
         ]
+
+    def source_copies(self):
+        names = ("user_activity_log", "user_activity_log", "User_Activity_Log")
+        return [
+            change(0, "r", 20 + number, FILES[-1], copy_no=number, table_name=name)
+            for number, name in enumerate(names)
+        ]
+
+    def change_feed(self):
+        changes = self.row_changes()
+        changes += [{**row, "after_row": self.fields()} for row in changes[:100]]
+        numbers = self.random.sample(range(2000), len(changes))
+        return [{**row, "feed_no": n, "arrived_at": self.time()} for row, n in zip(changes, numbers)]
+
+    def range_reads(self):
+        """Three attempts at each range of ten ids."""
+        return [
+            {
+                "read_no": number,
+                "id_from": number % 10 * 10,
+                "id_to": number % 10 * 10 + 9,
+                **self.position(),
+                "finished_at": None if self.sometimes(0.4) else self.time(),
+            }
+            for number in range(30)
+        ]
+
+    def range_rows(self):
+        rows = [
+            {"id": number % 10 * 10 + offset, "read_no": number, **self.fields()}
+            for number in range(30)
+            for offset in self.random.sample(range(10), 7)
+        ]
+        return self.with_repeats(rows)

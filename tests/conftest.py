@@ -36,3 +36,25 @@ def data_root() -> Path:
 @pytest.fixture
 def as_if_huge(monkeypatch):
     shrink_limits(monkeypatch)
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep every shuffle partition and broadcast nothing by itself, as with large data."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def at(tmp_path):
+    """The path of a name in the test's own folder."""
+    return lambda name: str(tmp_path / name)

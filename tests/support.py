@@ -10,6 +10,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowtide.operators import evolution, skew
@@ -125,3 +126,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     found, wanted = (Counter(map(_comparable, t.to_pylist())) for t in (actual, expected))
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not surplus and not missing, f"surplus: {surplus[:3]}, missing: {missing[:3]}"
+
+
+def largest_task_share(rows):
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
+    return tasks.value_counts(normalize=True).max()
+
+
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

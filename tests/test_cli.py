@@ -47,11 +47,12 @@ def test_a_rerun_retires_the_folders_of_the_first_run(spark, data_root, tmp_path
         options = [f"--catalog={catalog}", f"--row-count={rows}", "--start=2024-03-10 02:30:07"]
         cli.main(["generate-load", target, *options])
     cli.main(["compact-table", target])
-    times = values(StoredTable(spark, str(tmp_path)).read(), "event_time")
+    times = values(spark.read.parquet(str(tmp_path)), "event_time")
     assert (len(times), times[0]) == (3, SKIPPED_HOUR)
     capsys.readouterr()
     cli.main(["list-retired-folders", target])
-    assert capsys.readouterr().out.split() == [str(path) for path in tmp_path.glob("_write=1-*")]
+    (retired,) = capsys.readouterr().out.split()
+    assert spark.read.parquet(retired).count() == 5
 
 
 def test_a_file_can_describe_a_kafka_cluster(tmp_path):

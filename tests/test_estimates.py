@@ -172,6 +172,28 @@ def test_a_mass_delete_and_an_outage_are_flagged_but_quiet_nights_are_not(spark)
     assert found == [("c", outage, -1), ("d", mass_delete, 1)]
 
 
+def test_long_outages_and_a_table_that_stops_for_good_are_flagged_throughout(spark):
+    hours = [datetime(2024, 3, 4) + timedelta(hours=n) for n in range(28 * 24)]
+    silences = {"six days": range(200, 344), "a week": range(168, 336), "stopped": range(300, 672)}
+    draw = np.random.default_rng(0).poisson
+    log = [
+        change(row_id, "u", pos, changed_at=hour, table_name=table)
+        for table, silence in silences.items()
+        for pos, hour in enumerate(hours)
+        for row_id in range(0 if pos in silence else 1 + draw(5))
+    ]
+    flagged = change_anomalies(frame(spark, CHANGES, log)).where("is_anomaly")
+    expected = [(table, hours[pos]) for table, silence in silences.items() for pos in silence]
+    assert values(flagged, "table_name", "hour_start") == sorted(expected)
+
+
+def test_the_silence_before_an_absurd_time_is_one_flagged_interval(spark):
+    log = [change(1, "c", 1, changed_at=datetime(2024, 1, 1)), change(2, "c", 2, changed_at=datetime(9024, 1, 1))]
+    rows = change_anomalies(frame(spark, CHANGES, log)).where("op = 'c'")
+    silence = (log[1]["changed_at"] - log[0]["changed_at"]).days * 24 - 1
+    assert values(rows, "n_hours", "is_anomaly") == [(1, False), (1, False), (silence, True)]
+
+
 def test_models_accept_an_empty_log(spark):
     rows = frame(spark, ACTIVITY.schema, [])
     for model in (recommend.recommend_products, user_segments, product_rank):

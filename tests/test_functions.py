@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, LongType, StructType, TimestampNTZType
 
 from rowtide.functions import clock, money
-from rowtide.functions.positions import file_number
+from rowtide.functions.positions import file_number, file_order
 from rowtide.functions.text import matches_include_list, parse_text
 from tests.support import SKIPPED_HOUR, SKIPPED_HOUR_MS, frame
 
@@ -87,6 +87,13 @@ def test_times_must_be_on_the_calendar(assert_maps):
     assert_maps(lambda text: parse_text(text, TimestampNTZType()), "string", cases)
 
 
+def test_log_files_sort_by_their_numbers_at_any_length(spark):
+    names = ["z.000", "y.0007", "x.999999", "b.1000000", "9" * 30, "a1" + "0" * 30, "2" + "0" * 30]
+    files = spark.createDataFrame([(name,) for name in [*reversed(names), "7"]], "name string")
+    ordered = files.groupBy(file_order(files.name).alias("order")).agg({"name": "max"})
+    assert [name for _, name in ordered.orderBy("order").collect()] == names
+
+
 def test_a_log_file_is_known_by_its_trailing_number(assert_maps):
     cases = {"binlog.000007": 7, "db2-bin.1000000": 10**6, "9" * 30: 2**63 - 1, None: None}
     assert_maps(file_number, "string", cases)

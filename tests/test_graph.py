@@ -40,18 +40,16 @@ def test_a_chain_of_key_changes_may_return_to_its_first_id(spark):
     assert found == [(pos, 1, 21 - pos) for pos in range(21)]
 
 
-def test_ranks_converge_when_the_graph_spans_many_blocks(spark, monkeypatch, as_if_huge):
-    monkeypatch.setattr(graph, "BLOCK_ROWS", 30)
+def test_ranks_converge_when_the_scores_are_too_many_to_broadcast(spark, as_if_huge):
     draw = random.Random(0).randrange
     pairs = {(draw(20), draw(25)) for _ in range(50)} | {(0, node) for node in range(25)}
     nodes, edges = range(30), [(*pair, 1 + draw(5)) for pair in sorted(pairs)]
     ranks = graph.page_rank(
         spark.range(30).toDF("node"),
         spark.createDataFrame(edges, "source long, target long, weight long"),
-        damping=0.4,
         tolerance=1e-5,
     )
-    exact = exact_ranks(nodes, edges, 0.4)
+    exact = exact_ranks(nodes, edges, 0.85)
     found = dict(ranks.collect())
     assert sum(abs(found[node] - exact[node]) for node in nodes) <= 1e-5
 

@@ -4,6 +4,7 @@ from datetime import timedelta
 from math import sqrt
 from queue import Queue
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from rowtide.operators.generate import Traffic, generate_activity, stream_activi
 from rowtide.operators.ingest import check_primary_key, stamp_event_time, validate_rows
 from rowtide.plans import ingest as plans
 from rowtide.schemas import ACTIVITY, CATALOG, INBOX, dump_schema
-from rowtide.sources.stored import StoredTable
+from rowtide.sources.tables import JdbcTable
 from tests.support import (
     SKIPPED_HOUR,
     action,
@@ -89,8 +90,8 @@ def test_validation_writes_typed_rows_and_raw_rejects(spark, tmp_path):
     dump = put_file(tmp_path / "dump", dump_schema(ACTIVITY), lines)
     valid, rejected = str(tmp_path / "valid"), str(tmp_path / "rejected")
     jobs.validate_dump(spark, dump, valid, rejected)
-    assert values(StoredTable(spark, valid).read(), "product_price") == [2.5]
-    assert values(StoredTable(spark, rejected).read(), "product_price") == ["1e39"]
+    assert values(spark.read.parquet(valid), "product_price") == [2.5]
+    assert values(spark.read.parquet(rejected), "product_price") == ["1e39"]
 
 
 def test_landing_again_replaces_the_dated_folders(spark, tmp_path):
@@ -101,14 +102,28 @@ def test_landing_again_replaces_the_dated_folders(spark, tmp_path):
     folders = sorted(path.split("/")[-2] for path in first.inputFiles())
     assert folders == ["event_date=2024-03-10", "event_date=2024-03-11"]
     again = jobs.land_by_date(spark, put_file(tmp_path / "b", ACTIVITY.schema, [later]), target)
-    assert values(again, "id") == [2]
+    assert values(again, "id") == values(spark.read.parquet(target), "id") == [2]
+    assert pq.read_table(target)["id"].to_pylist() == [2]
+    assert [path.name for path in tmp_path.glob("dated/[!_.]*")] == ["event_date=2024-03-11"]
+
+
+def test_a_database_assigns_the_ids_and_a_retry_quarantines_nothing_twice(spark, at, monkeypatch):
+    inbox = put_file(at("inbox"), INBOX, [action(1), action(2, user_id=None)])
+    catalog, sent = put_file(at("catalog"), CATALOG, [product(1)]), []
+    monkeypatch.setattr(JdbcTable, "read", lambda *_: frame(spark, ACTIVITY.schema, []))
+    monkeypatch.setattr(JdbcTable, "append", lambda _, rows: sent.append(rows.columns))
+    for _ in range(2):
+        # The address is made up for the test.
+        jobs.ingest_activity(spark, inbox, catalog, JdbcTable("jdbc:example:", "log"), at("refused"))
+    assert sent == [ACTIVITY.fields] * 2
+    assert values(spark.read.parquet(at("refused")), "action_no") == [2]
 
 
 def test_a_cleaned_table_has_no_duplicates_left(spark, tmp_path):
     rows = [activity(3), activity(1), activity(2), activity(4, event_type="View")]
     source, cleaned = put_file(tmp_path / "log", ACTIVITY.schema, rows), str(tmp_path / "cleaned")
     assert values(jobs.remove_duplicates(spark, source, cleaned)) == [(2, 1, 3), (3, 1, 3)]
-    assert values(StoredTable(spark, cleaned).read(), "id") == [1, 4]
+    assert values(spark.read.parquet(cleaned), "id") == [1, 4]
     assert jobs.remove_duplicates(spark, cleaned, str(tmp_path / "again")).isEmpty()
 
 

@@ -11,7 +11,7 @@ from rowtide.plans import sql
 from rowtide.plans.registry import all_plans
 from rowtide.plans.shop import TABLES
 from tests.awkward import AwkwardShop
-from tests.support import assert_same_rows, put_file, run_sql, shrink_limits
+from tests.support import assert_same_rows, plan_of, put_file, run_sql, shrink_limits
 
 PLANS = all_plans()
 STATEMENTS = [name for name in PLANS if (files(sql) / f"{name}.sql").is_file()]
@@ -52,8 +52,7 @@ def runs(request, spark, kind, folder):
     write, steps = DataFrameWriter.parquet, []
 
     def record(rows):
-        plan = rows._jdf.queryExecution().executedPlan().toString()
-        steps.extend(line.lstrip(" :+-*()0123456789") for line in plan.splitlines())
+        steps.extend(line.lstrip(" :+-*()0123456789") for line in plan_of(rows).splitlines())
         return rows
 
     def record_and_write(writer, path):

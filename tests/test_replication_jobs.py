@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,11 +34,6 @@ def sample(spark, data_root):
     return ShopData(spark, str(data_root / "sf0.001"))
 
 
-@pytest.fixture
-def at(tmp_path):
-    return lambda name: str(tmp_path / name)
-
-
 def test_only_the_position_decides_between_changes(spark):
     def winner(*identity):
         return change(*identity, after_row=image(product_name="wins"), changed_at=datetime.min)
@@ -67,7 +63,9 @@ def test_replicating_the_published_log_equals_applying_it(spark, sample, at):
     topic = F.concat_ws(".", F.lit("shop"), "db_name", "table_name").alias("topic")
     expected = apply_changes(sample.read("row_changes"), ACTIVITY).select(topic, *ACTIVITY.columns)
     assert_same_rows(rebuilt.toArrow(), expected.toArrow())
-    assert StoredTable(spark, at("quarantine")).read().isEmpty()
+    assert spark.read.parquet(at("quarantine")).isEmpty()
+    plain = spark.read.parquet(at("tables")).select(*expected.columns)
+    assert_same_rows(plain.toArrow(), expected.toArrow())
 
 
 def test_a_snapshots_position_is_saved_only_once_it_is_published(spark, tmp_path, at):
@@ -133,7 +131,7 @@ def test_a_compacted_archive_replays_to_the_same_tables(spark, sample, at):
     assert_same_rows(short.toArrow(), whole.toArrow())
     dead_letters = replicate.fill_dead_letters(spark, archive, at("dead-letters")).toArrow()
     for quarantine in ("invalid", "invalid-a"):
-        assert_same_rows(StoredTable(spark, at(quarantine)).read().toArrow(), dead_letters)
+        assert_same_rows(spark.read.parquet(at(quarantine)).toArrow(), dead_letters)
 
 
 def test_columns_are_discovered_from_the_schema_history(spark, at):
@@ -152,6 +150,26 @@ def test_columns_are_discovered_from_the_schema_history(spark, at):
     assert found == [(9, None, None, None), (10, "hi", 5, 1), (20, "hi", None, 2)]
 
 
+def test_added_columns_keep_their_values_whatever_their_names_and_types(spark, at):
+    added = {
+        "discount": ("decimal(10,2)", 12.5, "discount", Decimal("12.50")),
+        "yr": ("YEAR", 2024, "yr", 2024),
+        "seq": ("int", 3, "seq_", 3),
+        "utm-source": ("varchar(20)", "mail", "utm_source", "mail"),
+        "User_ID": ("bigint unsigned", 2**64 - 1, "User_ID_", 2**64 - 1),
+        "2.extras": ("json", {"a": [1, None]}, "column_2_extras", '{"a":[1,null]}'),
+        "opens": ("time", 28800000, "opens", "28800000"),
+    }
+    columns = [{"name": name, "type": kind} for name, (kind, *_) in added.items()]
+    version = {**change(0, "c", 1), "schema_version": 1, "schema_json": json.dumps({"columns": columns})}
+    sent = envelope(**{name: value for name, (_, value, *_) in added.items()})
+    topics = put_file(at("topics"), MESSAGES, [message(0, sent)])
+    history = put_file(at("history"), SCHEMA_HISTORY, [version])
+    replicate.replicate_all_versions(spark, topics, history, at("table"))
+    row = spark.read.parquet(at("table")).first().asDict()
+    assert row.items() >= {"user_id": 7, **{alias: kept for *_, alias, kept in added.values()}}.items()
+
+
 def test_a_refresh_replaces_only_changed_dates_and_equals_a_rebuild(spark, at):
     def write(row_id, op, pos, day, **fields):
         return change(row_id, op, pos, after_row=image(event_time=datetime(2024, 1, day), **fields))

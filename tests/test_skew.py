@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rowtide.operators import ordered, skew
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, largest_task_share, values
 
 
 @pytest.fixture
@@ -50,27 +50,6 @@ def test_a_misleading_sample_does_not_change_a_scan(rows, as_if_huge):
     assert values(numbered, "id", "number") == [(n, n + 1) for n in range(600)]
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    """Keep every shuffle partition and broadcast nothing by itself, as with large data."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "16",
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
-def largest_task_share(rows):
-    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
-    return tasks.value_counts(normalize=True).max()
-
-
 def test_no_task_gets_a_hot_group_at_the_real_limits(spark, uncoalesced):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000)
     rows = spark.range(1_500_000).withColumn("key", key)

@@ -11,12 +11,14 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions.positions import LogPosition
 from rowtide.schemas import ACTIVITY, MESSAGES, OFFSETS
-from rowtide.scratch import materialize, shared_folder
+from rowtide.scratch import materialize, scratch_scope, shared_folder
+from rowtide.sources import keyed
 from rowtide.sources.keyed import KeyedTable
 from rowtide.sources.offsets import save_position, saved_position
-from rowtide.sources.stored import BatchId, StoredTable
+from rowtide.sources.results import replace_result
+from rowtide.sources.stored import DEFAULT_KEEP_VERSIONS, BatchId, StoredTable
 from rowtide.sources.tables import JdbcTable, append_rows, read_table, stream_table
-from rowtide.sources.topics import KafkaTopics, from_kafka_records, to_kafka_records
+from rowtide.sources.topics import KafkaTopics, from_kafka_records
 from rowtide.spec import TableSpec
 from tests.support import SKIPPED_HOUR, activity, frame, put_file, values
 
@@ -118,21 +120,70 @@ def test_compaction_retires_folders_and_deletes_none(table, pairs):
     assert [(folder.name, folder.is_dir()) for folder in retired] == [("part=a", True)] * 2
 
 
-def test_a_keyed_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path, pairs):
-    def upsert(stored, new):
-        return stored.join(new, "n", "left_anti").unionByName(new)
+def upsert(stored, new):
+    return stored.join(new, "n", "left_anti").unionByName(new)
 
-    recent = 5 * 2**22
-    KeyedTable(spark, str(tmp_path), PAIRS, ["n"], buckets=8).replace(
+
+def test_a_keyed_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path, pairs, monkeypatch):
+    recent = 800 * 2**keyed.RANGE_BITS
+    KeyedTable(spark, str(tmp_path), PAIRS, ["n"], sequential=True).replace(
         pairs(("old", 1), ("old", recent), ("old", recent + 1))
     )
-    reopened = KeyedTable(spark, str(tmp_path), PAIRS, ["n"], buckets=3)
+    monkeypatch.setattr(keyed, "RANGE_BITS", 3)
+    reopened = KeyedTable(spark, str(tmp_path), PAIRS, ["n"], sequential=True)
     reopened.merge(pairs(("new", recent), ("new", recent + 2)), upsert)
     expected = [("new", recent), ("new", recent + 2), ("old", 1), ("old", recent + 1)]
     assert values(reopened.read()) == expected
     assert 1 not in values(StoredTable(spark, str(tmp_path)).read_last_write(), "n")
 
 
+@pytest.mark.parametrize("sequential", [True, False])
+def test_the_cost_of_a_one_row_merge_does_not_grow_with_the_table(
+    spark, tmp_path, pairs, monkeypatch, sequential
+):
+    monkeypatch.setattr(keyed, "RANGE_BITS", 9)
+    monkeypatch.setattr(keyed, "MAX_BUCKET_BYTES", 20_000)
+    rows = KeyedTable(spark, str(tmp_path), PAIRS, ["n"], sequential)
+    for count in (2000, 16_000):
+        rows.merge(spark.range(count).selectExpr("md5(string(id)) AS part", "id AS n"), upsert)
+        rows.merge(pairs(("new", 7)), upsert)
+        assert StoredTable(spark, str(tmp_path)).read_last_write().count() <= 512
+    assert (rows.read().count(), values(rows.read().where("n = 7"))) == (16_000, [("new", 7)])
+
+
+def test_disk_use_stays_bounded_and_an_earlier_runs_folders_stay(spark, tmp_path, table, pairs):
+    StoredTable(spark, str(tmp_path), ["part"]).replace(pairs(("a", -1), ("b", -1)))
+    for n in range(20):
+        table.replace_partitions(pairs(("a", n), *[("c", n)] * (n == 0)), {("a",)}, BatchId("q", n))
+    assert values(StoredTable(spark, str(tmp_path)).read()) == [("a", 19), ("b", -1), ("c", 0)]
+    kept = 1 + DEFAULT_KEEP_VERSIONS
+    assert len(list(tmp_path.glob("_write=*/part=a"))) == 1 + kept
+    assert len(list(tmp_path.glob("_commits/*.json"))) == 1 + kept
+
+
+def test_appending_no_rows_adds_no_folder(spark, tmp_path, pairs):
+    quarantine = StoredTable(spark, str(tmp_path))
+    quarantine.append(pairs(), BatchId("q", 0))
+    assert quarantine.has_batch(BatchId("q", 0)) and not list(tmp_path.glob("_write=*"))
+
+
+def test_a_result_outlasts_a_failed_rerun_and_can_be_computed_from_itself(spark, tmp_path, pairs):
+    rows = replace_result(pairs(("a", 1), ("b", 2)), str(tmp_path), ["part"])
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        replace_result(rows.withColumn("n", F.expr("1 div (n - 1)")), str(tmp_path), ["part"])
+    assert values(spark.read.parquet(str(tmp_path)), "n") == [1, 2]
+    replace_result(rows.where("n = 2"), str(tmp_path), ["part"])
+    assert values(spark.read.parquet(str(tmp_path))) == [(2, "b")]
+    assert replace_result(pairs(), str(tmp_path), ["part"]).isEmpty()
+
+
+def test_a_result_never_replaces_other_files(spark, tmp_path, pairs):
+    put_file(tmp_path, PAIRS, [{"part": "a", "n": 1}])
+    with pytest.raises(FileExistsError, match="not the result"):
+        replace_result(pairs(("b", 2)), str(tmp_path))
+    assert values(spark.read.parquet(str(tmp_path))) == [("a", 1)]
+
+
 def test_the_latest_save_of_the_connector_decides(spark, tmp_path):
     offsets = str(tmp_path / "offsets")
     assert saved_position(spark, offsets, "mine") is None
@@ -149,6 +200,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_frees_only_what_was_materialized_in_it(spark):
+    outside = materialize(spark.range(1), "outside")
+    with scratch_scope():
+        file = Path(materialize(outside, "inside").inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.exists() and outside.count() == 1
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -189,13 +248,6 @@ def test_kafka_records_become_messages(spark):
     assert values(messages) == [("t", 1, 2, "é", None, datetime(2024, 3, 10, 2, 30, 7))]
 
 
-def test_kafka_gets_each_key_in_order(spark):
-    messages = spark.range(50, numPartitions=4).selectExpr(
-        "'t' AS topic", "'k' AS msg_key", "string(50 - id) AS msg_value", "50 - id AS seq"
-    )
-    assert [int(row.value) for row in to_kafka_records(messages).collect()] == list(range(1, 51))
-
-
 @pytest.mark.parametrize(
     ("columns", "key", "complaint"),
     [("a int", (), "primary key"), ("a int", ("b",), "no columns"), ("op int", ("op",), "Rename")],

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from rowtide.functions.positions import LogPosition
 from rowtide.schemas import ACTIVITY, CATALOG, CONNECTOR, INBOX, MESSAGES
+from rowtide.sources import results
 from rowtide.sources.offsets import save_position, saved_position
 from rowtide.sources.stored import StoredTable
 from rowtide.sources.topics import read_published
@@ -120,22 +121,40 @@ def test_a_late_change_takes_its_place_in_the_history(spark, tmp_path, deliver,
     assert send(("u", 5), ("c", 9)) == [(1, "u"), (5, "d"), (9, None)]
 
 
-def test_the_archive_stores_a_message_once(deliver):
+@pytest.fixture
+def archive(spark, at):
+    def run(*messages):
+        source = put_file(at("source"), MESSAGES, messages)
+        query = replicate.archive_topics(spark, source, at("checkpoint"), at("target"), True)
+        query.awaitTermination()
+        return spark.read.parquet(at("target"))
+
+    return run
+
+
+@pytest.mark.parametrize("moved_before_the_crash", [0, 1])
+def test_the_archive_stores_a_message_once(archive, tmp_path, monkeypatch, moved_before_the_crash):
     first, second = message(0, None), message(1, "", appended_at=after(86400))
-    deliver(replicate.archive_topics, MESSAGES, [first, first, second])
-    rows = deliver(replicate.archive_topics, MESSAGES, [first, message(2, None)])
+    moves = [results._move] * moved_before_the_crash
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="IndexError"):
+        patch.setattr(results, "_move", lambda *arguments: moves.pop()(*arguments))
+        archive(first, first, second)
+    rows = archive(first, message(2, None))
     assert values(rows, "msg_offset", "msg_value") == [(0, None), (1, ""), (2, None)]
+    dates = sorted(path.name for path in tmp_path.glob("target/topic=*/*"))
+    assert dates == ["append_date=2024-03-10", "append_date=2024-03-11"]
 
 
-def test_the_archive_keeps_any_topic_name(spark, tmp_path, deliver):
+def test_the_archive_keeps_any_topic_name(spark, at, archive):
     names = ["", "007", "a/b"]
-    deliver(replicate.archive_topics, MESSAGES, [message(0, None, topic=name) for name in names])
-    assert values(replicate.read_archive(spark, str(tmp_path / "target")), "topic") == names
+    for _ in range(2):
+        archive(*(message(0, None, topic=name) for name in names))
+    assert values(replicate.read_archive(spark, at("target")), "topic") == names
 
 
-def test_the_archive_refuses_messages_without_an_offset(deliver):
+def test_the_archive_refuses_messages_without_an_offset(archive):
     with pytest.raises(StreamingQueryException, match="have an offset"):
-        deliver(replicate.archive_topics, MESSAGES, [message(None, "a"), message(None, "b")])
+        archive(message(None, "a"), message(None, "b"))
 
 
 def test_change_volume_counts_a_repeat_once(deliver):
