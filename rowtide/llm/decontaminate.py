@@ -133,7 +133,8 @@ def _passages(matches: DataFrame) -> DataFrame:
     is_verbatim = F.col("doc_words") == F.col("item_words")
     # Numbers are not bound, since two of an item's numbers may be equal by chance.
     bindings = F.filter(
-        F.arrays_zip("kinds", "item_words", "doc_words"), lambda slot: slot["kinds"].isin(NAME, UNIT)
+        F.arrays_zip("kinds", "item_words", "doc_words"),
+        lambda slot: slot["kinds"].isin(NAME, UNIT),
     )
     shift = (F.col("doc_start") - F.col("item_start")).alias("shift")
     passages = matches.groupBy("row_key", "item_id", "item_variant", shift).agg(

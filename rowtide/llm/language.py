@@ -45,7 +45,7 @@ _LOG_LENGTHS = np.arange(32)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``centroids`` has a column for each entry of ``languages``, in which a language may repeat."""
+    """``centroids`` has a column per entry of ``languages``, in which a language may repeat."""
 
     languages: list[str]
     centroids: np.ndarray

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A notice of a license. Those of one ``family`` are so alike that only the best match counts."""
+    """A license's notice. Those of a ``family`` are so alike that only the best match counts."""
 
     label: str
     family: str
@@ -16,8 +16,8 @@ class Template:
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 _GNU_NOTICE = (
-    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public"
-    " License as published by the Free Software Foundation"
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {}"
+    " Public License as published by the Free Software Foundation"
 )
 _BSD_GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted"

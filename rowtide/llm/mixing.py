@@ -132,7 +132,10 @@ def mix_sources(
 
 
 def source_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], total_share: float, max_epochs: int
+    sizes: Mapping[Source, int],
+    weights: Mapping[Source, float],
+    total_share: float,
+    max_epochs: int,
 ) -> dict[Source, Fraction]:
     """Divide the words by weight. Sources are capped in the order in which they fill up."""
     if total_share < 0 or max_epochs < 1 or any(weight < 0 for weight in weights.values()):

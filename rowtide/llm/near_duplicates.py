@@ -233,5 +233,6 @@ def _remaining_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.greatest("one.shingles", "other.shingles").cast("long"),
     )
     return pairs.where((F.col("one.component") != F.col("other.component")) & could_align).select(
-        F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")
+        F.least("one.node", "other.node").alias("a"),
+        F.greatest("one.node", "other.node").alias("b"),
     )

@@ -30,13 +30,13 @@ SOURCE_WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2
 
-_IDS = {"documents": "doc_id", "benchmark": "item_id", "pages": "page_id"}
+_IDS = {"documents": "doc_id", "pages": "page_id"}
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """A whole table of the folder. One that is too small to occupy all cores is spread out."""
+    """A whole table of the folder. A corpus too small to occupy all cores is spread out."""
     rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
-    return use_all_cores(rows, _IDS[table])
+    return use_all_cores(rows, _IDS[table]) if table in _IDS else rows
 
 
 def training_mix(docs: DataFrame) -> Mix:

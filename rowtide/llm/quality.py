@@ -24,7 +24,7 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
 COMPRESSION_LEVEL = 3
 # For a length in bytes, the lowest and highest accepted ratio of compressed to plain size. Lengths
-# in between are interpolated. Alphabetic scripts fit these bands; logographic ones need higher ones.
+# in between are interpolated. The bands suit alphabetic scripts; logographic ones need higher.
 PROSE_BANDS = (
     (64, 0.55, 1.20),
     (128, 0.45, 1.10),
@@ -59,8 +59,8 @@ def score_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Words are separated by ASCII white space. ``word_chars`` counts their code points, ``n_symbols``
     the characters of ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an earlier one,
     and ``n_repeat_words`` the words in five-word windows that occur twice or more. ``base_failed``
-    marks too few or too often repeated words. ``reason`` names the first rule broken: ``too_short``,
-    ``repeated_words``, ``repetitive``, ``incompressible`` or ``odd_chunks``.
+    marks too few or too often repeated words. ``reason`` names the first rule broken:
+    ``too_short``, ``repeated_words``, ``repetitive``, ``incompressible`` or ``odd_chunks``.
 
     A null or empty text has counts of zero and no ratio, and is too short. A text shorter than the
     first band is not judged by its ratio, and one longer than the last is judged by that band.

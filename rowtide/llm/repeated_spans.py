@@ -68,7 +68,8 @@ def remove_repeated_spans(
     ship_library(spark)
     texts = docs.select(doc_id(), text_bytes().alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    chunks = max(ceil(total / chunk_bytes), min(shuffle_partitions(spark), total // MIN_CHUNK_BYTES))
+    tasks = min(shuffle_partitions(spark), total // MIN_CHUNK_BYTES)
+    chunks = max(tasks, ceil(total / chunk_bytes))
     steps = _Steps(length, chunks, hot_count)
 
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int")

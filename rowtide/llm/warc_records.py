@@ -30,7 +30,8 @@ class Capture(NamedTuple):
 
     def record_id(self, digest: str) -> str:
         """An id that follows from the content, so that a revisit can name its response."""
-        return f"<{uuid5(NAMESPACE_URL, f'{self.target()} {self.date} {self.page_id} {digest}').urn}>"
+        name = f"{self.target()} {self.date} {self.page_id} {digest}"
+        return f"<{uuid5(NAMESPACE_URL, name).urn}>"
 
 
 class Record(NamedTuple):
@@ -75,7 +76,8 @@ def build_record(capture: Capture, payload: bytes, original: Capture | None) ->
         block += payload
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     compressor = zlib.compressobj(COMPRESSION_LEVEL, wbits=_GZIP)
-    return compressor.compress(_header("WARC/1.1", fields) + block + _BLANK_LINE) + compressor.flush()
+    record = _header("WARC/1.1", fields) + block + _BLANK_LINE
+    return compressor.compress(record) + compressor.flush()
 
 
 def parse_record(member: bytes) -> Record:

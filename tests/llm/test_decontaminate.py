@@ -29,7 +29,8 @@ def test_changed_values_are_caught_only_if_the_slots_agree(spark):
         "short item": "I asked: why is the sky so blue?",
         "tiny item": "yes or no, she said",
     }
-    items = benchmark(spark, (1, ORIGINAL), (2, TABLE), (3, "Why is the sky so blue"), (4, "yes or no"))
+    questions = (ORIGINAL, TABLE, "Why is the sky so blue", "yes or no")
+    items = benchmark(spark, *enumerate(questions, 1))
     rows = find_contamination(documents(spark, enumerate(texts.values())), items).collect()
     found = {
         list(texts)[row.doc_id]: (row.item_ids, row.n_verbatim > 0, row.n_reparameterised > 0)
@@ -63,7 +64,8 @@ def test_verbatim_windows_equal_brute_force_across_segments(spark, request, huge
     expected = []
     for doc_id, text in enumerate(texts):
         counts = [len(windows(text) & windows(item)) for item in items]
-        expected.append((doc_id, any(counts), [n for n, c in enumerate(counts) if c], sum(counts), 0))
+        item_ids = [item_id for item_id, count in enumerate(counts) if count]
+        expected.append((doc_id, any(counts), item_ids, sum(counts), 0))
     docs = documents(spark, enumerate(map(" ".join, texts)))
     found = find_contamination(docs, benchmark(spark, *enumerate(map(" ".join, items))))
     assert in_order(found.collect()) == in_order(expected)

@@ -38,7 +38,8 @@ def test_a_language_in_two_scripts_gets_a_centroid_for_each(spark, model):
     rows = [(n, prose(500 + n, 300, script)) for n, script in enumerate(("en", "de", "ru"))]
     single = train_language_model(documents(spark, LABELLED), centroids_per_language=1)
     found, averaged = (
-        sorted(identify_languages(documents(spark, rows), each).collect()) for each in (model, single)
+        sorted(identify_languages(documents(spark, rows), each).collect())
+        for each in (model, single)
     )
     assert [row["lang_pred"] for row in found] == ["plain", "two scripts", "two scripts"]
     assert not any(row["rejected"] for row in found)
@@ -57,8 +58,10 @@ def test_odd_rows_are_judged_by_their_text_alone(spark, model):
     rows = [(doc_id, text, "two scripts") for doc_id, text in odd_rows() if doc_id != 905]
     rows.append((1, f"{prose(1, 300)} {prose(2, 30_000, 'ru')}"))
     found = identify_languages(documents(spark, rows), model)
-    expected = [(n, "plain", False) if (t or "").strip() else (n, "und", True) for n, t, _ in rows[:-1]]
-    assert in_order(found.drop("score").collect()) == in_order([*expected, (1, "two scripts", False)])
+    verdicts = {True: ("plain", False), False: ("und", True)}
+    expected = [(n, *verdicts[bool((text or "").strip())]) for n, text, _ in rows[:-1]]
+    expected.append((1, "two scripts", False))
+    assert in_order(found.drop("score").collect()) == in_order(expected)
 
 
 def test_the_model_does_not_depend_on_order_or_partitions(spark, model):

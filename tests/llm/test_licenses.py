@@ -51,7 +51,7 @@ def test_notices_get_the_label_of_the_closest_license(spark):
 def test_phrases_count_at_every_place_and_only_as_whole_words(spark):
     text = "MIT_License;mit\nLICENSE submit license mit licenseé GENERAL public-license mit"
     (row,) = scan_licenses(documents(spark, [(1, text)])).collect()
-    assert (row.n_words, list(map(tuple, row.phrases))) == (12, [("mit", 0), ("mit", 2), ("gpl", 8)])
+    assert (row.n_words, row.phrases) == (12, [("mit", 0), ("mit", 2), ("gpl", 8)])
 
 
 def test_odd_rows_are_scanned_to_their_end(spark):

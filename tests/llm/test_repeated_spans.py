@@ -13,7 +13,8 @@ from rowtide.llm.repeated_spans import remove_repeated_spans
 from rowtide.llm.suffix_array import permuted_common_prefixes, suffix_array, terminated
 from tests.llm.corpus import documents, in_order, last_if_null, odd_rows, prose
 
-REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"ab", b"\0", b"\xff", b"abaab" * 5]), max_size=60)
+PIECES = st.sampled_from([b"a", b"b", b"ab", b"\0", b"\xff", b"abaab" * 5])
+REPETITIVE = st.lists(PIECES, max_size=60)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -59,7 +60,8 @@ def test_removal_equals_brute_force_however_the_work_is_divided(spark, settings)
         starts = draw.sample(range(len(source)), draw.randint(1, 4))
         rows.append((doc_id, "".join(source[at : at + draw.randint(30, 200)] for at in starts)))
     rows += [(300 + n, prose(1, 30)) for n in range(40)] + [(950, prose(904, 30_000)[-500:])]
-    assert removed(documents(spark, rows), **settings) == in_order(brute_force(rows, settings["length"]))
+    expected = in_order(brute_force(rows, settings["length"]))
+    assert removed(documents(spark, rows), **settings) == expected
 
 
 def test_a_repeat_needs_a_whole_window_within_one_earlier_document(spark):

@@ -55,7 +55,8 @@ def test_the_files_hold_every_row_in_order_of_id(store, rows):
     ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
     ids = [np.array(expected_ids(text), "<u4") for _, text in ordered]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(r[0], start, len(own), zlib.crc32(own)) for r, start, own in zip(ordered, starts, ids)]
+    placed = zip(ordered, starts, ids)
+    expected = [(doc_id, start, len(own), zlib.crc32(own)) for (doc_id, _), start, own in placed]
     assert list(map(tuple, plans.token_checksums(store).orderBy("start").collect())) == expected
     places = store.index().orderBy("start").select("file", "offset").collect()
     assert places == sorted(places) and len({file for file, _ in places}) > 4
@@ -63,7 +64,8 @@ def test_the_files_hold_every_row_in_order_of_id(store, rows):
 
 def test_one_document_is_read_from_its_own_frame(store):
     entry = store.index().where("doc_id = 700")
-    assert np.frombuffer(store.read(entry).first()["ids"], "<u4").tolist() == expected_ids(prose(100, 60))
+    ids = np.frombuffer(store.read(entry).first()["ids"], "<u4")
+    assert ids.tolist() == expected_ids(prose(100, 60))
     alone = zstandard.compress(np.array(expected_ids(prose(100, 60)), "<u2").tobytes())
     assert entry.first()["length"] < len(alone)
 

@@ -18,7 +18,7 @@ from tests.llm.corpus import in_order, prose
 
 HOT_URL = "https://www.example.com/news"
 PAGES = [
-    *((n, HOT_URL, f"<p>{n % 7}</p>", f"2024-03-{1 + n * 11 % 28:02} 02:30:00") for n in range(150)),
+    *((n, HOT_URL, f"<p>{n % 7}", f"2024-03-{1 + n * 11 % 28:02} 02:30:00") for n in range(150)),
     *((n, f"http://host{n % 13}.example.org/{n}", prose(n, 40), None) for n in range(150, 250)),
     (-1, None, None, None),
     (300, "", "", None),
@@ -50,7 +50,8 @@ def test_every_page_comes_back_and_equal_payloads_are_stored_once(archive):
     expected = []
     for page_id, _, html, _ in PAGES:
         payload = (html or "").encode()
-        first = min(n for n, _, other, _ in PAGES if (other or "") == (html or "") and n is not None)
+        equal = (n for n, _, other, _ in PAGES if (other or "") == (html or ""))
+        first = min(n for n in equal if n is not None)
         kind = ("response", None, payload) if page_id == first else ("revisit", first, None)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         expected.append((page_id, len(payload), digest, *kind))
