@@ -1,6 +1,6 @@
 """From raw documents to the token files of a training mix.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the
 tables. Its result is written as Parquet and read again as the next stage's ``docs``, so a lost
 executor costs no more than one stage's work. Every stage but the last returns rows of its input,
 unchanged and with whatever further columns they have. An empty input gives an empty result.
