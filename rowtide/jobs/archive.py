@@ -85,7 +85,8 @@ def anonymise_inactive_users(
     judged = decoded.select(*MESSAGES.fieldNames(), F.col("rejected_as").alias("reason"))
     with cached(anonymise.with_image_users(judged)) as judged:
         is_valid = F.col("reason").isNull()
-        replace_result(judged.where(~is_valid).select(*MESSAGE_PLACE, "reason"), f"{target}/invalid")
+        places = judged.where(~is_valid).select(*MESSAGE_PLACE, "reason")
+        replace_result(places, f"{target}/invalid")
         cleaned = anonymise.anonymise_messages(judged.where(is_valid).drop("reason"), kept)
         written = replace_result(cleaned, f"{target}/archive", ["topic"], regroup=False)
     discard(kept)
@@ -120,4 +121,5 @@ def decode_logical_types(
     with cached(logical_types.decode_logical_types(messages, StructType.fromDDL(columns))) as rows:
         fits = F.col("reason").isNull()
         replace_result(rows.where(~fits).select(*_REJECTED).distinct(), quarantine)
-        return replace_result(rows.where(fits).select(*MESSAGE_PLACE, "row", "sent", "types"), target)
+        typed = rows.where(fits).select(*MESSAGE_PLACE, "row", "sent", "types")
+        return replace_result(typed, target)

@@ -46,7 +46,7 @@ def copy_position(
 ) -> LogPosition | None:
     """The position for repairs from the latest recorded copy of a table; None if there is none.
 
-    A copy holds no change at its own place, so the position lies just before that place's first row.
+    A copy holds no change at its own place, so the position lies just before the first row there.
     """
     own = changes_of(read_table(spark, copies, SOURCE_COPIES), table)
     (latest,) = own.agg(F.max_by(F.struct("log_file", "log_pos"), "copy_no")).first()

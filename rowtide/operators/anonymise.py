@@ -83,7 +83,7 @@ def _rewrite(text: str, forget: dict[str, bool]) -> str:
 
 
 def _members(text: str, start: int) -> Iterator[tuple[str, object, int, int]]:
-    """Name, value and the value's bounds for each member of the object at ``start``, if it is one."""
+    """The name, value and value's bounds of each member, if an object stands at ``start``."""
     if text[start] != "{":
         return
     place = _SEPARATORS.match(text, start + 1).end()

@@ -111,8 +111,8 @@ def with_all_columns(history: DataFrame, table: TableSpec) -> TableSpec:
     for name in sorted(added, key=lambda name: (not is_usable_column_name(name), name)):
         aliases[name] = _free_name(name, [*table.columns, *aliases.values()])
     columns = (StructField(aliases[name], _spark_type(types[name])) for name in sorted(added))
-    source_names = {alias: name for name, alias in aliases.items() if alias != name}
-    return replace(table.with_columns(*columns), source_names={**table.source_names, **source_names})
+    renamed = {alias: name for name, alias in aliases.items() if alias != name}
+    return replace(table.with_columns(*columns), source_names={**table.source_names, **renamed})
 
 
 def _free_name(name: str, taken: Collection[str]) -> str:

@@ -94,8 +94,8 @@ def page_rank(
     # An edge without weight to itself keeps a node that nothing leads to among the scores.
     moves = materialize(moves.union(nodes.select("node", "node", F.lit(0.0))), "moves")
     jump_chance = F.when(F.isnull("total"), 1.0).otherwise(1 - damping).alias("jump_chance")
-    start = nodes.join(totals, "node", "left").select("node", jump_chance, F.lit(1.0).alias("score"))
-    state = materialize(start, "scores")
+    start = nodes.join(totals, "node", "left").select("node", jump_chance)
+    state = materialize(start.withColumn("score", F.lit(1.0)), "scores")
     jumps = F.avg(F.col("jump_chance") * F.col("score"))
     (landing,) = state.agg(jumps).first()
     contraction = damping**STEPS_PER_WRITE

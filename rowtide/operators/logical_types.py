@@ -33,7 +33,9 @@ _SCHEMA = """fields array<struct<field: string,
 _MICROS_PER_UNIT = {"Date": DAY * 10**6, "Timestamp": 1000, "MicroTimestamp": 1}
 
 
-def decode_logical_types(messages: DataFrame, columns: StructType, image: str = "after") -> DataFrame:
+def decode_logical_types(
+    messages: DataFrame, columns: StructType, image: str = "after"
+) -> DataFrame:
     """Read ``columns`` from each message's ``image``, without a shuffle.
 
     Adds three structs with a field per column: the decoded ``row``, the members as ``sent`` (as

@@ -62,7 +62,7 @@ def _is_definition(value: Column) -> Column:
         return string_value(F.try_variant_get(item, path, "variant")).isNotNull()
 
     columns, key = _items(value, "$.columns"), _items(value, "$.primary_key")
-    are_typed = F.forall(columns, lambda column: is_text(column, "$.name") & is_text(column, "$.type"))
+    are_typed = F.forall(columns, lambda item: is_text(item, "$.name") & is_text(item, "$.type"))
     return are_typed & F.forall(key, lambda name: is_text(name))
 
 

@@ -189,7 +189,8 @@ def _scan_whole(
 
 def _plain_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """The keys whose values stay exactly the same on their way to Python and back."""
-    return [key for key in keys if isinstance(rows.schema[key].dataType, (IntegralType, StringType))]
+    plain_types = (IntegralType, StringType)
+    return [key for key in keys if isinstance(rows.schema[key].dataType, plain_types)]
 
 
 def _is_cut(rows: DataFrame, keys: Sequence[str], cuts: Sequence[Row]) -> Column:

@@ -142,7 +142,8 @@ def derive_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table definition announced on the schema topic, and the logged changes it governs."""
     data = ShopData(spark, data_dir)
     target, quarantine = data.output("history"), data.output("quarantine")
-    versions = archive.derive_schema_history(spark, data.path("change_messages"), target, quarantine)
+    topics = data.path("change_messages")
+    versions = archive.derive_schema_history(spark, topics, target, quarantine)
     return notices.describe_versions(versions, data.read("row_changes"))
 
 

@@ -223,7 +223,7 @@ class AwkwardShop:
         changes = self.row_changes()
         changes += [{**row, "after_row": self.fields()} for row in changes[:100]]
         numbers = self.random.sample(range(2000), len(changes))
-        return [{**row, "feed_no": n, "arrived_at": self.time()} for row, n in zip(changes, numbers)]
+        return [{**c, "feed_no": n, "arrived_at": self.time()} for c, n in zip(changes, numbers)]
 
     def range_reads(self):
         """Three attempts at each range of ten ids."""

@@ -69,14 +69,15 @@ def test_anonymising_changes_the_ids_and_nothing_else(spark, at, archived):
         text = text.replace('"user_id": "AFTER"', f'"user\\u005fid" :{after}')
         return text.replace('"BEFORE"', before).replace('"PRICE"', "1.0e2")
 
-    log = [activity(1, user_id=7), activity(2, user_id=8, event_time=datetime(2024, 3, 10, 2, 30, 6))]
+    log = [activity(1), activity(2, user_id=8, event_time=SKIPPED_HOUR.replace(second=6))]
     replica = [{"id": 1, "user_id": 9}, {"id": 2, "user_id": None}, {"id": 3, "user_id": 7}]
     bodies = (body("7", "8"), body("9", "7", True), body("0", "7"), body('"8"', "7"), None, "{8")
     sources = (
         put_file(at("log"), ACTIVITY.schema, log),
         put_file(at("replica"), replica_schema(ACTIVITY), replica),
-        archived(*bodies) and archived(bodies[0]),
+        archived(*bodies),
     )
+    archived(bodies[0])
     written = archive.anonymise_inactive_users(spark, *sources, at("out"), SKIPPED_HOUR)
     assert values(written, "msg_offset", "rewritten", "msg_value") == [
         (0, True, body("7", "0")),
@@ -100,7 +101,8 @@ def test_the_history_is_derived_from_the_notices_and_resolves_changes(spark, at,
         *(notice(1, 1, "a", primary_key="a"), {**notice(1, 1, "a"), "tableChanges": []}),
         notice(1, 1, "a", primary_key=[None]),
     )
-    valid = (notice(10**6, 2, "ab"), {"payload": notice(10**6, 2, "Cac")}, notice(999_999, 5, "acd"))
+    restated = {"payload": notice(10**6, 2, "Cac")}
+    valid = (notice(10**6, 2, "ab"), restated, notice(999_999, 5, "acd"))
     source = archived(*valid, *others, topic="shop")
     history = archive.derive_schema_history(spark, source, at("history"), at("others"))
     places = [(4, 999_999), (5, 999_999), (5, 999_999), (1, 10**6), (2, 10**6)]
@@ -166,7 +168,8 @@ def test_tables_of_different_shapes_round_trip_in_one_run(spark, data_root, at):
 
 def test_a_chunked_snapshot_resumes_at_the_interrupted_range_and_the_stream_wins(spark, at):
     def run(changes, reads, fetched):
-        put_file(at("feed"), feed_schema(ACTIVITY), ({**c, "feed_no": c["log_pos"]} for c in changes))
+        numbered = ({**row, "feed_no": row["log_pos"]} for row in changes)
+        put_file(at("feed"), feed_schema(ACTIVITY), numbered)
         put_file(at("reads"), RANGE_READS, reads)
         rows = (activity(row_id, read_no=read_no) for read_no, row_id in fetched)
         put_file(at("fetched"), range_rows_schema(ACTIVITY), rows)

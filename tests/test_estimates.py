@@ -188,7 +188,7 @@ def test_long_outages_and_a_table_that_stops_for_good_are_flagged_throughout(spa
 
 
 def test_the_silence_before_an_absurd_time_is_one_flagged_interval(spark):
-    log = [change(1, "c", 1, changed_at=datetime(2024, 1, 1)), change(2, "c", 2, changed_at=datetime(9024, 1, 1))]
+    log = [change(1, "c", year, changed_at=datetime(year, 1, 1)) for year in (2024, 9024)]
     rows = change_anomalies(frame(spark, CHANGES, log)).where("op = 'c'")
     silence = (log[1]["changed_at"] - log[0]["changed_at"]).days * 24 - 1
     assert values(rows, "n_hours", "is_anomaly") == [(1, False), (1, False), (silence, True)]

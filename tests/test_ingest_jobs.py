@@ -114,7 +114,8 @@ def test_a_database_assigns_the_ids_and_a_retry_quarantines_nothing_twice(spark,
     monkeypatch.setattr(JdbcTable, "append", lambda _, rows: sent.append(rows.columns))
     for _ in range(2):
         # The address is made up for the test.
-        jobs.ingest_activity(spark, inbox, catalog, JdbcTable("jdbc:example:", "log"), at("refused"))
+        database = JdbcTable("jdbc:example:", "log")
+        jobs.ingest_activity(spark, inbox, catalog, database, at("refused"))
     assert sent == [ACTIVITY.fields] * 2
     assert values(spark.read.parquet(at("refused")), "action_no") == [2]
 

@@ -56,8 +56,11 @@ def pushed_filters(plans, folder):
     return re.findall(rf"{re.escape(folder)}\].*PushedFilters: \[(.*?)\], Read", "\n".join(plans))
 
 
-@pytest.mark.parametrize(("report", "key"), [(user_sessions, "user_id"), (price_history, "product_id")])
-def test_a_split_scan_reads_its_table_twice_with_filters(spark, at, written, as_if_huge, report, key):
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(
+    ("report", "key"), [(user_sessions, "user_id"), (price_history, "product_id")]
+)
+def test_a_split_scan_reads_its_table_twice_with_filters(spark, at, written, report, key):
     rows = [activity(n, **{key: 1 if n % 2 else n}) for n in range(200)]
     final = plan_of(report(spark.read.parquet(put_file(at("log"), ACTIVITY.schema, rows))))
     hot, others = pushed_filters([*written, final], at("log"))
@@ -73,7 +76,7 @@ def test_republishing_shuffles_the_images_of_lost_changes_only(spark, at, writte
 
 
 def test_a_refresh_reads_only_the_affected_times_again(spark, at, written):
-    rows = [{**change(n, "c", 1), **activity(n, event_time=datetime(2024, 1, n))} for n in (1, 5, 9)]
+    rows = [change(n, "c", 1, **activity(n, event_time=datetime(2024, 1, n))) for n in (1, 5, 9)]
     replica = put_file(at("replica"), replica_schema(ACTIVITY), rows)
     daily_totals.build_daily_totals(spark, replica, at("totals"))
     written.clear()

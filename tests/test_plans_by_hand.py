@@ -42,7 +42,7 @@ def log(*events):
     """An activity log of ``(seconds, type, other fields)``, with ids from 1."""
     types = {"v": "view", "a": "add_to_cart", "p": "purchase"}
     rows = [
-        activity(row_id, event_time=after(second), event_type=types.get(kind, kind), **dict(*fields))
+        activity(row_id, event_time=after(second), event_type=types.get(kind, kind)) | dict(*fields)
         for row_id, (second, kind, *fields) in enumerate(events, 1)
     ]
     return {"user_activity_log": rows}
@@ -193,7 +193,9 @@ CASES = {
                 *(change(1, "u", pos, LAST_SHORT_FILE) for pos in (5, 6, 6)),
                 change(1, "u", 1, FIRST_LONG_FILE),
             ],
-            "capture_offsets": [change(0, "r", 5, LAST_SHORT_FILE, commit_no=1, connector="shop_capture")],
+            "capture_offsets": [
+                change(0, "r", 5, LAST_SHORT_FILE, commit_no=1, connector="shop_capture")
+            ],
         },
         "n_pending oldest_log_file",
         [(2, "binlog.999999")],
@@ -210,7 +212,7 @@ CASES = {
     ),
     "approx_hot_keys": Case(
         changes(
-            *(change(n, "c", n, after_row=image(user_id=n, product_id=None)) for n in range(1, 600)),
+            *(change(n, "c", n, after_row=user(n)) for n in range(1, 600)),
             *[change(0, "d", 1, before_row=image(user_id=-5, product_id=None))] * 4,
         ),
         "dimension hot_value",
@@ -244,7 +246,7 @@ CASES = {
             "change_messages": [
                 message(offset, envelope(row_id, op), appended_at=after(lag))
                 for offset, (row_id, op, lag) in enumerate(
-                    [(1, "c", 60), (1, "c", 900), (2, "c", 60.0019), (3, "c", -0.0001), (4, "r", 99)]
+                    [(1, "c", 60), (1, "c", 90), (2, "c", 60.0019), (3, "c", -1e-4), (4, "r", 99)]
                 )
             ]
         },
@@ -270,8 +272,12 @@ CASES = {
     ),
     "catalog_mismatch": Case(
         {
-            **log((0, "v", item(1, 19.99)), (0, "v", item(2)), (0, "v", item(3)), (0, "v", item(4))),
-            "product_catalog": [product(1, price=19.99), product(2, "Lamp"), product(3, price=None)],
+            **log((0, "v", item(1, 19.99)), *((0, "v", item(n)) for n in (2, 3, 4))),
+            "product_catalog": [
+                product(1, price=19.99),
+                product(2, "Lamp"),
+                product(3, price=None),
+            ],
         },
         "product_id listed n_other_name n_other_price",
         [(2, True, 1, 0), (3, True, 0, 1), (4, False, 1, 1)],
@@ -299,7 +305,11 @@ CASES = {
     "cohort_retention": Case(
         log((0, "v"), (0, "v", user(8)), (DAY + WEEK, "v"), (DAY, "v", user(9))),
         "cohort_week weeks_later n_active retention",
-        [(date(2024, 3, 4), 0, 2, 1.0), (date(2024, 3, 4), 2, 1, 0.5), (date(2024, 3, 11), 0, 1, 1.0)],
+        [
+            (date(2024, 3, 4), 0, 2, 1.0),
+            (date(2024, 3, 4), 2, 1, 0.5),
+            (date(2024, 3, 11), 0, 1, 1.0),
+        ],
     ),
     "user_sessions": Case(
         log((0, "v", item(5)), (0, "v"), (1800, "p"), (3601, "purchase ")),
@@ -341,17 +351,27 @@ CASES = {
         [(1, 2, 3, 0), (4, 2, 3, WEEK), (5, 0, None, None)],
     ),
     "top_products_daily": Case(
-        log(*((0, "p", item(n)) for n in range(1, 7)), (0, "p", {**item(6, 0.125), "product_name": "new"})),
+        log(
+            *((0, "p", item(n)) for n in range(1, 7)),
+            (0, "p", {**item(6, 0.125), "product_name": "new"}),
+        ),
         "place product_id product_name revenue",
         [(1, 6, "new", 2.63), *((n + 1, n, "lamp", 2.5) for n in range(1, 5))],
     ),
     "price_history": Case(
         log((5, "v"), (0, "v"), (5, "v", item(1, 3.0)), (5, "v")),
         "period_no product_price valid_from valid_to n_events",
-        [(1, 2.5, after(0), after(5), 2), (2, 3.0, after(5), after(5), 1), (3, 2.5, after(5), None, 1)],
+        [
+            (1, 2.5, after(0), after(5), 2),
+            (2, 3.0, after(5), after(5), 1),
+            (3, 2.5, after(5), None, 1),
+        ],
     ),
     "copurchase_pairs": Case(
-        log((0, "p"), (0, "p"), (0, "p", item(2)), (0, "v", item(3)), (DAY, "p"), (WEEK, "p", item(3))),
+        log(
+            *((0, "p"), (0, "p"), (0, "p", item(2)), (0, "v", item(3))),
+            *((DAY, "p"), (WEEK, "p", item(3))),
+        ),
         "product_a product_b n_together n_a n_b lift",
         [(1, 2, 1, 2, 1, 1.5)],
     ),

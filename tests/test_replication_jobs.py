@@ -161,13 +161,14 @@ def test_added_columns_keep_their_values_whatever_their_names_and_types(spark, a
         "opens": ("time", 28800000, "opens", "28800000"),
     }
     columns = [{"name": name, "type": kind} for name, (kind, *_) in added.items()]
-    version = {**change(0, "c", 1), "schema_version": 1, "schema_json": json.dumps({"columns": columns})}
+    version = change(0, "c", 1, schema_version=1, schema_json=json.dumps({"columns": columns}))
     sent = envelope(**{name: value for name, (_, value, *_) in added.items()})
     topics = put_file(at("topics"), MESSAGES, [message(0, sent)])
     history = put_file(at("history"), SCHEMA_HISTORY, [version])
     replicate.replicate_all_versions(spark, topics, history, at("table"))
     row = spark.read.parquet(at("table")).first().asDict()
-    assert row.items() >= {"user_id": 7, **{alias: kept for *_, alias, kept in added.values()}}.items()
+    expected = {"user_id": 7, **{alias: kept for *_, alias, kept in added.values()}}
+    assert row.items() >= expected.items()
 
 
 def test_a_refresh_replaces_only_changed_dates_and_equals_a_rebuild(spark, at):
