@@ -6,7 +6,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql.types import StructType
 
 from rowtide.jobs import archive, capture, replicate
 from rowtide.operators.notices import describe_versions
