@@ -1,9 +1,9 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -78,6 +78,13 @@ def scratch_scope() -> Iterator[None]:
         discard(*(rows for rows in made if rows in _materialized))
 
 
+def materialize_alone(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``build`` returns, and free whatever it has materialized on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, build(), label)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the writes in a block. Lost parts are computed again."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions.positions import LogPosition
 from rowtide.schemas import ACTIVITY, MESSAGES, OFFSETS
-from rowtide.scratch import materialize, scratch_scope, shared_folder
+from rowtide.scratch import materialize, materialize_alone, scratch_scope, shared_folder
 from rowtide.sources import keyed
 from rowtide.sources.keyed import KeyedTable
 from rowtide.sources.offsets import save_position, saved_position
@@ -201,7 +201,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 
 def test_a_scope_frees_only_what_was_materialized_in_it(spark):
-    outside = materialize(spark.range(1), "outside")
+    outside = materialize_alone(lambda: materialize(spark.range(1), "step"), "outside")
     with scratch_scope():
         file = Path(materialize(outside, "inside").inputFiles()[0].removeprefix("file:"))
         assert file.exists()
