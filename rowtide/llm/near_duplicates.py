@@ -9,26 +9,38 @@ third of the corpus, so its pairs are never listed wholesale:
 3. Where a bucket still spans several classes, the shingles of its members are counted. A text that
    shares too few of them with other classes provably has no further partner. That clears the
    buckets that only boilerplate holds together.
-4. The few members left outside their bucket's largest class are aligned with the other classes.
+4. The members still outside their bucket's largest class search the others tile by tile, in rounds
+   that grow. A text stops searching once it has joined that class, so only one that belongs to no
+   such class visits all tiles.
 
-The classes are thus those that aligning all pairs of every bucket would give.
+Every pair of a bucket is thus aligned, ruled out exactly, or in one class already.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from itertools import groupby
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm import order_minhash
 from rowtide.llm.documents import row_key, text_bytes, text_digest, with_keys, without_keys
-from rowtide.llm.workers import batched_udf
+from rowtide.llm.ragged import bounds_of
+from rowtide.llm.workers import batched_udf, map_rows
 from rowtide.operators.graph import connected_components
 from rowtide.operators.ordered import top_per_group
-from rowtide.operators.skew import lookup, salted_join, tiled_join
-from rowtide.scratch import discard, materialize
+from rowtide.operators.skew import lookup, salted_join
+from rowtide.scratch import materialize, materialize_alone
+
+# About how many shingles the texts of one tile have. A task holds one tile at a time.
+TILE_SHINGLES = 100_000
+# A text visits this many tiles in the first round. Each round multiplies its reach by as much.
+VISITS_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -58,13 +70,11 @@ class Similarity:
     def holds(self, first_words: bytes, second_words: bytes) -> bool:
         """Whether two texts, as serialized word hashes, are near duplicates."""
         first, second = self._shingles(first_words), self._shingles(second_words)
-        needed = ceil(Fraction(str(self.threshold)) * max(len(first), len(second)))
-        return order_minhash.aligns(first, second, needed)
+        return order_minhash.aligns(first, second, self.needed(max(len(first), len(second))))
 
-    def is_enough(self, common: Column, shingles: Column) -> Column:
-        """Whether ``common`` of so many ``shingles`` reach the threshold, in exact arithmetic."""
-        share = Fraction(str(self.threshold))
-        return common.cast("decimal(20)") * share.denominator >= shingles * share.numerator
+    def needed(self, shingles: int) -> int:
+        """How many of so many shingles reach the threshold, in exact arithmetic."""
+        return ceil(Fraction(str(self.threshold)) * shingles)
 
     def _shingles(self, words: bytes) -> np.ndarray:
         return order_minhash.hash_shingles(np.frombuffer(words, "<u4"), self.shingle_words)
@@ -82,13 +92,18 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     they share a class. Wholly repeated rows get the same result. An empty table gives no rows.
     Other columns are ignored.
     """
-    return _classify(docs, similarity).select("row_key.doc_id", "class_id", "class_size", "kept")
+    columns = ("row_key.doc_id", "class_id", "class_size", "kept")
+    return materialize_alone(lambda: _classify(docs, similarity).select(*columns), "classes")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, with all its columns, of each class of :func:`find_near_duplicates`."""
-    counted = _classify(docs, similarity).groupBy("row_key", "kept").count()
-    affected = materialize(counted.where(~F.col("kept") | (F.col("count") > 1)), "duplicates")
+
+    def dropped_or_repeated() -> DataFrame:
+        counted = _classify(docs, similarity).groupBy("row_key", "kept").count()
+        return counted.where(~F.col("kept") | (F.col("count") > 1))
+
+    affected = materialize_alone(dropped_or_repeated, "duplicates")
     untouched = without_keys(docs, affected)
     repeated = affected.where("kept")
     if repeated.isEmpty():
@@ -115,34 +130,34 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.min_by(own_key, F.struct(F.isnull("doc_id"), own_key)).alias("keeper"),
         F.sum("copies").alias("class_size"),
     )
-    by_text = salted_join(labelled.select("digest", "component"), classes, ["component"], "inner")
-    return salted_join(rows.drop("sketch"), by_text, ["digest"], "inner").select(
+    plural = classes.where(F.col("class_size") > 1)
+    by_text = _attach(labelled.select("digest", "component"), plural, "component")
+    keeper = F.coalesce("keeper", "row_key")
+    return _attach(rows.drop("sketch"), by_text.drop("component"), "digest", "left").select(
         "row_key",
-        F.col("keeper.doc_id").alias("class_id"),
-        "class_size",
-        (F.col("row_key") == F.col("keeper")).alias("kept"),
+        keeper["doc_id"].alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        (F.col("row_key") == keeper).alias("kept"),
     )
 
 
+def _attach(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join an aggregate back. It is stored first, so that it can be measured and hot keys split."""
+    return lookup(rows, materialize(per_key, f"per-{key}"), [key], how)
+
+
 def _components(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that has a near duplicate."""
     members = _shared_buckets(texts)
     words = materialize(_word_hashes(docs, texts, members), "word-hashes")
     spokes = members.where(F.col("node") != F.col("centre"))
     star = spokes.select(F.col("centre").alias("a"), F.col("node").alias("b"))
-    links = _verify(star, words, similarity)
-    components = connected_components(links)
+    components = connected_components(_verify(star, words, similarity))
 
-    placed = materialize(_with_components(spokes.drop("centre"), components), "spokes")
-    undecided = materialize(_in_mixed_buckets(placed), "undecided")
-    if not undecided.isEmpty():
-        open_members = materialize(_with_enough_shared(undecided, words, similarity), "open")
-        further = _verify(_remaining_pairs(open_members, similarity), words, similarity)
-        if not further.isEmpty():
-            components = connected_components(components.toDF("a", "b").union(further))
-        discard(open_members, further)
-    discard(members, words, links, placed, undecided)
-    return components
+    undecided = materialize(_by_host(_with_components(spokes, components)), "undecided")
+    if undecided.isEmpty():
+        return components
+    return _search_tiles(_with_enough_shared(undecided, words, similarity), components, similarity)
 
 
 def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -156,27 +171,25 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
     The centre is the member whose buckets are fullest. Among edited copies, that is the original.
     """
     members = texts.select(F.explode("sketch").alias("bucket"), "node")
-    sizes = materialize(members.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
-    shared = materialize(lookup(members, sizes, ["bucket"], "inner"), "members")
+    sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = materialize(_attach(members, sizes, "bucket"), "members")
     company = shared.groupBy("node").agg(F.sum("count").alias("company"))
     centres = (
         shared.join(company, "node")
         .groupBy("bucket")
         .agg(F.max(F.struct("company", "node"))["node"].alias("centre"))
     )
-    centred = materialize(salted_join(shared.drop("count"), centres, ["bucket"]), "members")
-    discard(sizes, shared)
-    return centred
+    return _attach(shared.drop("count"), centres, "bucket")
 
 
 def _word_hashes(docs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The hashed ``words`` of each ``node`` that shares a bucket. Other texts are not shuffled."""
+    """The hashed ``words`` of each ``node`` that shares a bucket."""
     wanted = texts.select("digest", "node").join(members.select("node").distinct(), "node")
     contents = docs.select(text_digest().alias("digest"), text_bytes().alias("text"))
     hashed = batched_udf(
         docs.sparkSession, lambda text: order_minhash.hash_words(text).tobytes(), "binary"
     )
-    found = lookup(contents, materialize(wanted, "candidates"), ["digest"], "inner")
+    found = _attach(contents, wanted, "digest")
     return found.select("node", hashed("text").alias("words")).dropDuplicates(["node"])
 
 
@@ -186,53 +199,117 @@ def _verify(pairs: DataFrame, words: DataFrame, similarity: Similarity) -> DataF
     for side in ("b", "a"):
         paired = salted_join(paired, words.toDF(side, f"{side}_words"), [side], "inner", pairs)
     holds = batched_udf(words.sparkSession, similarity.holds, "boolean")
-    links = materialize(paired.where(holds("a_words", "b_words")).select("a", "b"), "links")
-    discard(pairs)
-    return links
-
+    return paired.where(holds("a_words", "b_words")).select("a", "b")
 
-def _spanning(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur in more than one component."""
-    spans = rows.groupBy(key).agg((F.min("component") != F.max("component")).alias("spans"))
-    return spans.where("spans").select(key)
 
+def _by_host(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, under the largest of these as ``host``.
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    return salted_join(members, _spanning(members, "bucket"), ["bucket"], "left_semi")
+    The many buckets of one group of copies share their host, so they are searched as one.
+    """
+    sizes = members.groupBy("bucket", "component").count()
+    hosts = sizes.groupBy("bucket").agg(
+        F.max(F.struct("count", "component"))["component"].alias("host"), F.count("*").alias("n")
+    )
+    hosted = _attach(members, hosts.where(F.col("n") > 1), "bucket")
+    return hosted.select("host", "node", "component").distinct()
 
 
 def _with_enough_shared(members: DataFrame, words: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of whose ``shingles`` enough are ``shared`` with members of other components."""
-    label = batched_udf(words.sparkSession, similarity.labelled_shingles, "array<long>")
-    nodes = members.select("node", "component").distinct().join(words, "node")
-    labelled = nodes.select("node", "component", label("words").alias("all"))
-    shingles = materialize(labelled, "shingles").select(
-        "node", "component", F.size("all").alias("shingles"), F.explode("all").alias("shingle")
-    )
-    shared = salted_join(shingles, _spanning(shingles, "shingle"), ["shingle"], "left_semi")
-    counts = shared.groupBy("node", "shingles").agg(F.count("*").alias("shared"))
-    hopeful = counts.where(similarity.is_enough(F.col("shared"), F.col("shingles").cast("long")))
-    return members.join(hopeful, "node")
+    """With their ``words``, the members that share enough shingles with other components."""
 
+    def describe(hashed: bytes) -> tuple[np.ndarray, int]:
+        labelled = similarity.labelled_shingles(hashed)
+        return labelled, similarity.needed(len(labelled))
 
-def _remaining_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair each member outside its bucket's largest component with those of other components."""
-    sizes = members.groupBy("bucket", "component").count()
-    largest = sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("component")
-    )
-    outsiders = salted_join(members, largest, ["bucket", "component"], "left_anti")
-    details = F.struct("node", "component", "shingles", "shared")
-    pairs = tiled_join(
-        outsiders.select("bucket", details.alias("one")),
-        members.select("bucket", details.alias("other")),
-        ["bucket"],
-    )
-    could_align = similarity.is_enough(
-        F.least("one.shared", "other.shared"),
-        F.greatest("one.shingles", "other.shingles").cast("long"),
-    )
-    return pairs.where((F.col("one.component") != F.col("other.component")) & could_align).select(
-        F.least("one.node", "other.node").alias("a"),
-        F.greatest("one.node", "other.node").alias("b"),
+    described = batched_udf(words.sparkSession, describe, "labelled array<long>, needed long")
+    nodes = members.select("node", "component").distinct().join(words, "node")
+    texts = materialize(nodes.withColumn("own", described("words")).drop("words"), "shingles")
+    shingle = F.explode("own.labelled").alias("shingle")
+    shingles = texts.select("node", "component", "own.needed", shingle)
+    in_several = (F.min("component") < F.max("component")).alias("spans")
+    spans = shingles.groupBy("shingle").agg(in_several)
+    shared = _attach(shingles, spans.where("spans").drop("spans"), "shingle", "left_semi")
+    hopeful = shared.groupBy("node", "needed").count().where(F.col("count") >= F.col("needed"))
+    return members.select("host", "node").join(hopeful.select("node").join(words, "node"), "node")
+
+
+def _search_tiles(members: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """Extend ``components`` by the links among the members of each host."""
+    members = materialize(members, "hopeful")
+    tiles = F.ceil(F.sum(F.length("words") / 4 + 1) / TILE_SHINGLES).alias("tiles")
+    tiled = _attach(members, members.groupBy("host").agg(tiles), "host")
+    residents = tiled.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+    visited, reach = 0, VISITS_GROWTH
+    while True:
+        placed = _with_components(residents.where(F.col("tiles") > visited), components)
+        placed = lookup(placed, components.toDF("host", "home"), ["host"])
+        placed = materialize(placed, "residents")
+        outsiders = placed.where(F.col("component") != F.coalesce("home", "host"))
+        (most_tiles,) = outsiders.agg(F.max("tiles")).first()
+        if most_tiles is None:
+            return components
+        links = materialize(_visit_tiles(placed, outsiders, visited, reach, similarity), "links")
+        if not links.isEmpty():
+            components = connected_components(components.toDF("a", "b").union(links))
+        if most_tiles <= reach:
+            return components
+        visited, reach = reach, reach * VISITS_GROWTH
+
+
+def _visit_tiles(
+    residents: DataFrame, visitors: DataFrame, visited: int, reach: int, similarity: Similarity
+) -> DataFrame:
+    """Links between components, from the tiles ``visited`` up to ``reach`` past a visitor's own."""
+    steps = F.sequence(F.lit(visited), F.least("tiles", F.lit(reach)) - 1)
+    visits = visitors.withColumn("step", F.explode(steps)).withColumns(
+        {"tile": (F.col("tile") + F.col("step")) % F.col("tiles"), "visits": F.lit(True)}
     )
+    columns = ("host", "tile", "visits", "component", "words")
+    staying = residents.withColumn("visits", F.lit(False))
+    rows = staying.select(*columns).union(visits.select(*columns))
+    met = rows.repartition("host", "tile").sortWithinPartitions("host", "tile", "visits")
+    return map_rows(met, partial(_link_visitors, similarity), "a long, b long")
+
+
+def _link_visitors(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
+    """Hold each tile's residents in memory, and let its visitors stream past them."""
+    for _, of_tile in groupby(rows, itemgetter(0, 1)):
+        tile = None
+        for visits, texts in groupby(of_tile, itemgetter(2)):
+            if not visits:
+                tile = _Tile(similarity, *zip(*(text[3:] for text in texts)))
+            elif tile:
+                for *_, component, words in texts:
+                    yield from tile.link(component, words)
+
+
+class _Tile:
+    """Some texts, laid out so that one NumPy pass counts what a visitor shares with each."""
+
+    def __init__(self, similarity: Similarity, components: tuple, words: tuple) -> None:
+        self._similarity, self._words = similarity, words
+        self._components = np.array(components)
+        self._merged_into: dict[int, int] = {}
+        shingles = list(map(similarity.labelled_shingles, words))
+        self._needed = np.array([similarity.needed(len(own)) for own in shingles])
+        self._starts = bounds_of(list(map(len, shingles)))[:-1]
+        self._distinct, self._numbers = np.unique(np.concatenate(shingles), return_inverse=True)
+
+    def link(self, component: int, words: bytes) -> Iterator[tuple[int, int]]:
+        """One link from a visitor's component to each other that holds a near duplicate of it."""
+        while component in self._merged_into:
+            component = self._merged_into[component]
+        own = self._similarity.labelled_shingles(words)
+        places = np.searchsorted(self._distinct, own).clip(max=len(self._distinct) - 1)
+        is_shared = np.zeros(len(self._distinct), np.int32)
+        is_shared[places[self._distinct[places] == own]] = 1
+        shared = np.add.reduceat(is_shared.take(self._numbers), self._starts)
+        is_close = shared >= self._needed.clip(min=self._similarity.needed(len(own)))
+        for resident in np.flatnonzero(is_close & (self._components != component)):
+            other = int(self._components[resident])
+            if other != component and self._similarity.holds(words, self._words[resident]):
+                yield component, other
+                self._components[self._components == component] = other
+                self._merged_into[component] = other
+                component = other

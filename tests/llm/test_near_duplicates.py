@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rowtide.llm import order_minhash
+from rowtide.llm import near_duplicates, order_minhash
 from rowtide.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpus import documents, in_order, odd_rows, prose, words
 
@@ -63,7 +63,9 @@ def test_signatures_see_order_and_repeats():
     assert agreement(parts[:1], parts[:1] * 4) < 0.1
 
 
-def test_classes_equal_those_of_aligning_all_pairs(spark):
+@pytest.mark.parametrize("tile_shingles", [near_duplicates.TILE_SHINGLES, 100])
+def test_classes_equal_those_of_aligning_all_pairs(spark, monkeypatch, tile_shingles):
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", tile_shingles)
     texts, drifting = [prose(seed, 80) for seed in range(10)], words(20, 100)
     for step in range(8):
         texts.append(" ".join(drifting := edited(drifting, step, 3)))
