@@ -27,7 +27,8 @@ class Encoder:
 
     A byte-level BPE tokenizer starts a new token at every space that precedes a word. Texts can
     thus be cut there and the words looked up, which is several times faster than tokenizing them
-    again. Any other kind of tokenizer is given whole texts.
+    again. Any other kind of tokenizer is given whole texts. As in the library, a special token
+    that is spelled out in a text gets its own id.
     """
 
     def __init__(self, tokenizer_path: str) -> None:

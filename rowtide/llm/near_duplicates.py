@@ -9,7 +9,7 @@ third of the corpus, so its pairs are never listed wholesale:
 3. Where a bucket still spans several classes, the shingles of its members are counted. A text that
    shares too few of them with other classes provably has no further partner. That clears the
    buckets that only boilerplate holds together.
-4. The members still outside their bucket's largest class search the others tile by tile, in rounds
+4. The members still outside their bucket's largest class search the others tile by tile, in passes
    that grow. A text stops searching once it has joined that class, so only one that belongs to no
    such class visits all tiles.
 
@@ -39,7 +39,7 @@ from rowtide.scratch import materialize, materialize_alone
 
 # About how many shingles the texts of one tile have. A task holds one tile at a time.
 TILE_SHINGLES = 100_000
-# A text visits this many tiles in the first round. Each round multiplies its reach by as much.
+# A text visits this many tiles in the first pass. Each pass multiplies its reach by as much.
 VISITS_GROWTH = 8
 
 
@@ -48,9 +48,12 @@ class Similarity:
     """When two texts are near duplicates, and how such pairs are searched for.
 
     They are if at least ``threshold`` of the longer one's shingles of ``shingle_words`` words align
-    with the other's, in order. Case and punctuation are ignored. Each of ``signatures`` signatures
-    samples ``sampled`` shingles. The defaults miss a pair right at the threshold about twice in ten
-    thousand, and one with a Jaccard similarity of 0.8 less than once in ten million.
+    with the other's, in order. Case and punctuation are ignored. This is an edit similarity: 0.8
+    implies a Jaccard similarity of two thirds or more, and text that was moved counts as changed.
+
+    Each of ``signatures`` signatures samples ``sampled`` shingles. The defaults miss a pair right
+    at the threshold about twice in ten thousand, and one with a Jaccard similarity of 0.8 less than
+    once in ten million.
     """
 
     threshold: float = 0.8

@@ -1,8 +1,8 @@
 """Web archives with one index of every URL's capture history.
 
-An archive is a folder of ``records/*.warc.gz`` and a Parquet table ``index``. Each task writes the
-pages it has read, so no payload needs to be shuffled for it, and sorts the captures of each file
-into a run. The runs are then merged into the index.
+An archive is a folder of ``records/*.warc.gz`` and a Parquet table ``index``. Each task writes its
+own pages, and sorts the captures of each file into a run. The runs are then merged into the index.
+Payloads are shuffled only if the list of repeated ones is too large to broadcast.
 """
 
 from collections.abc import Iterator
