@@ -12,7 +12,24 @@ from rowtide.shipping import ship_library
 
 # A task hands its rows back once it has this many of them, or this many bytes of text.
 BATCH_ROWS = 10_000
-BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
+# Spark's own limits suit narrow rows. With whole texts they let a batch take hundreds of megabytes
+# outside the heap, in the JVM and again in Python. Column functions obey only the limit on rows.
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+}
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the code, and apply those of ``BATCH_SETTINGS`` that the session leaves open.
+
+    They stay in force, because the frames that need them are computed later.
+    """
+    ship_library(spark)
+    for name, value in BATCH_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def batched_udf(spark: SparkSession, function: Callable, returns: str) -> Callable[..., Column]:
@@ -21,7 +38,7 @@ def batched_udf(spark: SparkSession, function: Callable, returns: str) -> Callab
     Meant for functions of whole texts, whose own work dwarfs the call. A struct is returned as a
     tuple.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
@@ -35,7 +52,7 @@ def map_rows(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str
 ) -> DataFrame:
     """Stream each partition through ``function`` as tuples, holding one batch at a time."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = DataType.fromDDL(returns)
     row_type = to_arrow_type(schema)
 
