@@ -93,8 +93,7 @@ def train_language_model(
     sample = examples.where(F.xxhash64("text") <= limit[F.col("lang")])
     vectors = sample.select("lang", F.xxhash64("text").alias("draw"), count("text").alias("vector"))
     fitted = (
-        vectors.where(F.size("vector.features") > 0)
-        .dropDuplicates(["lang", "draw"])
+        vectors.dropDuplicates(["lang", "draw"])
         .groupBy("lang")
         .applyInArrow(fit, "lang string, centroids binary")
     )
