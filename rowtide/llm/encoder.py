@@ -5,13 +5,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rowtide.llm.ragged import bounds_of, pack, unpack
 
 # A worker remembers the ids of at most this many words of at most this many bytes. Frequent words
 # come early, so nothing needs to be evicted.
-REMEMBERED_WORDS = 690_000
+REMEMBERED_WORDS = 700_000
 REMEMBERED_WORD_BYTES = 40
 # How many new words are tokenized as one text.
 WORDS_PER_CALL = 200
@@ -41,7 +42,8 @@ class Encoder:
         # A byte-level token is spelled with one character per byte.
         self._token_bytes = np.zeros(self.id_count, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._remembered: dict[bytes, bytes] = {}
+        # Arrow arrays take a fifth of the memory of a dict, and this stays with an idle worker.
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The unsigned 32-bit ids of each valid UTF-8 text."""
@@ -55,7 +57,8 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(content, cuts).dictionary_encode()
-        word_ids = pa.array(self._look_up(words.dictionary.to_numpy(False)), pa.large_binary())
+        word_ids = self._look_up(words.dictionary).cast(pa.large_binary())
+        pa.default_memory_pool().release_unused()
         ids, id_bounds = unpack(word_ids.take(words.indices), np.uint32)
         return np.split(ids, id_bounds[np.searchsorted(cuts, text_bounds[1:-1])])
 
@@ -63,31 +66,36 @@ class Encoder:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
         """The serialized ids of each of some distinct words."""
-        found = list(map(self._remembered.get, words))
-        joinable = []
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            word = words[place]
-            if len(word) > 1 and word[0] == _SPACE and _STARTS_WORD[word[1]]:
-                joinable.append(place)
-            else:
-                found[place] = self._tokenize(word).tobytes()
-        for start in range(0, len(joinable), WORDS_PER_CALL):
-            places = joinable[start : start + WORDS_PER_CALL]
-            has_room = len(self._remembered) < REMEMBERED_WORDS
-            for place, word, ids in zip(places, words[places], self._together(words[places])):
-                found[place] = ids
-                if has_room and len(word) <= REMEMBERED_WORD_BYTES:
-                    self._remembered[word] = ids
-        return found
-
-    def _together(self, words: np.ndarray) -> np.ndarray:
-        """Tokenize words that each start with their space as one text, and part the ids again."""
-        ids = self._tokenize(b"".join(words))
-        token_bounds = bounds_of(self._token_bytes[ids])
-        word_bounds = bounds_of(list(map(len, words)))
-        return pack(ids, np.searchsorted(token_bounds, word_bounds)).to_numpy(False)
+        places = pc.index_in(self._words, value_set=words)
+        known = places.drop_null().to_numpy()
+        is_new = np.ones(len(words), bool)
+        is_new[known] = False
+        content, bounds = unpack(words, np.uint8)
+        first, second = content[bounds[:-1]], content[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
+        is_joinable = (first == _SPACE) & _STARTS_WORD[second]
+        joined, lone = np.flatnonzero(is_new & is_joinable), np.flatnonzero(is_new & ~is_joinable)
+
+        new_words = words.take(joined)
+        new_ids = self._together(new_words)
+        lone_ids = [self._tokenize(word).tobytes() for word in words.take(lone).to_pylist()]
+        parts = [self._ids.filter(places.is_valid()), new_ids, pa.array(lone_ids, pa.binary())]
+        self._remember(new_words, new_ids)
+        return pa.concat_arrays(parts).take(np.concatenate((known, joined, lone)).argsort())
+
+    def _together(self, words: pa.Array) -> pa.Array:
+        """Tokenize words that each start with their space as texts, and part the ids again."""
+        content, bounds = unpack(words, np.uint8)
+        texts = np.split(content, bounds[WORDS_PER_CALL::WORDS_PER_CALL])
+        ids = np.concatenate([self._tokenize(text.tobytes()) for text in texts])
+        return pack(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        if len(self._words) < REMEMBERED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(words), REMEMBERED_WORD_BYTES)
+            self._words = pa.concat_arrays([self._words, words.filter(is_short)])
+            self._ids = pa.concat_arrays([self._ids, ids.filter(is_short)])
 
 
 def _starts_tokens_at_words(settings: dict) -> bool:
