@@ -9,6 +9,7 @@ length in that language would have.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ from rowtide.llm.documents import doc_id, text_bytes, whole_text
 from rowtide.llm.ragged import runs_of
 from rowtide.llm.workers import batched_udf, map_rows
 from rowtide.operators.ordered import top_per_group
+from rowtide.scratch import discard, materialize
 
 UNDETERMINED = "und"
 NGRAM_LENGTH = 3
@@ -89,8 +91,7 @@ def train_language_model(
         return pa.table({"lang": sample["lang"][:1], "centroids": packed})
 
     count = batched_udf(labelled.sparkSession, _count_ngrams, _VECTOR)
-    limit = F.map_from_arrays(F.lit(list(sample_limits)), F.lit(list(sample_limits.values())))
-    sample = examples.where(F.xxhash64("text") <= limit[F.col("lang")])
+    sample = examples.where(F.xxhash64("text") <= _of_language(sample_limits))
     vectors = sample.select("lang", F.xxhash64("text").alias("draw"), count("text").alias("vector"))
     fitted = (
         vectors.dropDuplicates(["lang", "draw"])
@@ -178,13 +179,25 @@ def _unit_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) ->
 def _sample_limits(examples: DataFrame, size: int) -> dict[str, int]:
     """For each language, the highest of the ``size`` lowest hashes of its distinct texts."""
     draws = examples.select("lang", F.xxhash64("text").alias("draw")).distinct()
-    lowest = top_per_group(draws, ["lang"], ["draw"], size).groupBy("lang").agg(F.max("draw"))
-    limits = dict(lowest.limit(MAX_LANGUAGES + 1).collect())
-    if len(limits) > MAX_LANGUAGES:
+    draws = materialize(draws, "draws")
+    counts = dict(draws.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
+    # Hashes are spread evenly, so the counts tell which few of them can be among the lowest.
+    ample = 2 * size + 50
+    rough = {name: 2**64 * min(ample, count) // count - 2**63 - 1 for name, count in counts.items()}
+    candidates = draws.where(F.col("draw") <= _of_language(rough))
+    lowest = top_per_group(candidates, ["lang"], ["draw"], size)
+    limits = dict(lowest.groupBy("lang").agg(F.max("draw")).collect())
+    discard(draws)
     return limits
 
 
+def _of_language(values: dict[str, int]) -> Column:
+    """The value for a row's ``lang``."""
+    return F.from_json(F.lit(json.dumps(values)), "map<string, long>")[F.col("lang")]
+
+
 def _corpus_statistics(examples: DataFrame) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The IDF of each feature, and how often each language has it."""
     tallies = map_rows(examples, _tally, "lang string, feature int, documents long, times long")
