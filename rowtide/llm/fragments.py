@@ -21,8 +21,8 @@ MAX_WINDOWS = 32
 STEP_WINDOWS = 32_768
 
 # What travels with a fragment: its document, its place in the chunk of documents that it came
-# from, how many windows it holds, and a few more bits of its key.
-LABEL = np.dtype([("doc_id", "<i8"), ("place", "<i4"), ("windows", "u1"), ("lane", "u1")])
+# from, how many windows it holds, and the low half of its key.
+LABEL = np.dtype([("doc_id", "<i8"), ("place", "<i4"), ("windows", "u1"), ("key", "<u4")])
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ One suffix array of the whole corpus fits no machine, and arrays of separate par
 repeats between them. So the shards are made by content, such that equal windows meet in one:
 
 1. Documents are hashed into chunks. Each chunk is cut into fragments and reports their keys.
-2. Keys are counted over the corpus. A fragment whose key occurs once holds no repeat and stays put.
+2. Keys are counted over the corpus. A fragment whose key only one document has stays put.
 3. The others go to the shard of their key. Copies within a chunk are settled first, so a passage
    found in a third of all documents travels once per chunk. The fragments of a very frequent key
    are dealt out window by window, so that no shard grows with it.
@@ -39,7 +39,7 @@ SHARD_BYTES = 1024 * 1024
 
 _UNIQUE, _SHARED, _HOT = 0, 1, 2
 _NO_DOCUMENT = np.iinfo(np.int64).max
-_KEYS = "bucket int, chunk int, fingerprints binary, counts binary"
+_KEYS = "bucket int, chunk int, fingerprints binary, counts binary, in_several binary"
 _VERDICTS = "chunk int, bucket int, verdicts binary"
 _FRAGMENTS = "bucket int, chunk int, content binary, labels binary, settled binary"
 _SPANS = "chunk int, spans binary"
@@ -94,8 +94,9 @@ class _Steps:
     hot_count: int
 
     def report_keys(self, chunk: pa.Table) -> pa.Table:
-        """Tell each bucket how often this chunk has each of its keys."""
-        keys, counts = np.unique(self._fragments(chunk).keys, return_counts=True)
+        """Tell each bucket how often this chunk has its keys, and if in several documents."""
+        fragments = self._fragments(chunk)
+        keys, groups, counts = np.unique(fragments.keys, return_inverse=True, return_counts=True)
         buckets, bounds = runs_of(self._bucket_of(keys))
         return pa.table(
             {
@@ -103,6 +104,7 @@ class _Steps:
                 "chunk": pa.repeat(chunk["chunk"][0], len(buckets)),
                 "fingerprints": pack(keys.astype(np.uint32), bounds),
                 "counts": pack(counts.clip(max=self.hot_count).astype(np.uint16), bounds),
+                "in_several": pack(_in_several_documents(groups, fragments.doc_ids), bounds),
             }
         )
 
@@ -111,7 +113,8 @@ class _Steps:
         fingerprints, bounds = unpack(reports["fingerprints"], np.uint32)
         groups = pa.array(fingerprints).dictionary_encode().indices.to_numpy()
         totals = np.bincount(groups, unpack(reports["counts"], np.uint16)[0])
-        verdicts = np.select([totals >= self.hot_count, totals > 1], [_HOT, _SHARED], _UNIQUE)
+        is_unique = np.bincount(groups, 1 + unpack(reports["in_several"], bool)[0]) == 1
+        verdicts = np.select([is_unique, totals < self.hot_count], [_UNIQUE, _SHARED], _HOT)
         answers = pack(verdicts.astype(np.uint8)[groups], bounds)
         return reports.select(["chunk", "bucket"]).append_column("verdicts", answers)
 
@@ -160,7 +163,7 @@ class _Steps:
         buckets = np.union1d(targets, copy_targets)
         edges = np.append(buckets, self.buckets)
         bounds, copy_bounds = np.searchsorted(targets, edges), np.searchsorted(copy_targets, edges)
-        details = (fragments.doc_ids, fragments.starts, fragments.windows, fragments.keys & 0xFF)
+        details = (fragments.doc_ids, fragments.starts, fragments.windows, fragments.keys)
         return pa.table(
             {
                 "bucket": buckets,
@@ -180,6 +183,13 @@ def _deal_out(hot: Fragments, copies: Fragments) -> Iterator[tuple[Fragments, Fr
         yield hot[first : first + lot].keyed_by_window().without_copies()
 
 
+def _in_several_documents(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """For groups numbered from 0, whether their members belong to more than one document."""
+    some_document = np.empty(groups.max(initial=-1) + 1, np.int64)
+    some_document[groups] = doc_ids
+    return np.bincount(groups, some_document[groups] != doc_ids) > 0
+
+
 def _in_fixed_order(chunk: pa.Table) -> pa.Table:
     """Sort a chunk, so that a place in it means the same in every step and after any retry."""
     return chunk.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -190,10 +200,12 @@ def _repeated_runs(texts: pa.Array, labels: np.ndarray, length: int) -> list[np.
     is_copy = is_later_copy(texts, labels["doc_id"])
     copies, originals = np.flatnonzero(is_copy), np.flatnonzero(~is_copy)
     runs = [(copies, np.zeros_like(copies), labels["windows"][copies].astype(np.int64))]
-    shards = ceil((labels["windows"][originals].sum() + length * len(originals)) / SHARD_BYTES)
-    lanes = labels["lane"][originals].astype(np.int64)
+    # Without the copies, many keys are left with one document, and so with nothing to find.
+    groups = np.unique(labels["key"][originals], return_inverse=True)[1]
+    rivals = originals[_in_several_documents(groups, labels["doc_id"][originals])[groups]]
+    shards = ceil((labels["windows"][rivals].sum() + length * len(rivals)) / SHARD_BYTES)
     for shard in range(shards):
-        members = originals[lanes % shards == shard]
+        members = rivals[labels["key"][rivals] % shards == shard]
         content, bounds = unpack(texts.take(members), np.uint8)
         places = _repeated_windows(content, bounds, labels[members], length)
         # The windows of two fragments are never adjacent, so a run stays within one.
