@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm import order_minhash
-from rowtide.llm.documents import row_key, text_bytes, text_digest, with_keys, without_keys
+from rowtide.llm.documents import doc_id, row_key, text_bytes, text_digest, with_keys, without_keys
 from rowtide.llm.ragged import bounds_of
 from rowtide.llm.workers import batched_udf, map_rows
 from rowtide.operators.graph import connected_components
@@ -186,13 +186,18 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
 
 
 def _word_hashes(docs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The hashed ``words`` of each ``node`` that shares a bucket."""
-    wanted = texts.select("digest", "node").join(members.select("node").distinct(), "node")
-    contents = docs.select(text_digest().alias("digest"), text_bytes().alias("text"))
+    """The hashed ``words`` of each ``node`` that shares a bucket.
+
+    They are taken from the copy with the smallest id, so the other copies meet in no task.
+    """
+    # The hash of an id also joins where the id is null.
+    holder = F.xxhash64(doc_id()).alias("holder")
+    wanted = texts.select("digest", holder, "node").join(members.select("node").distinct(), "node")
+    contents = docs.select(text_digest().alias("digest"), holder, text_bytes().alias("text"))
     hashed = batched_udf(
         docs.sparkSession, lambda text: order_minhash.hash_words(text).tobytes(), "binary"
     )
-    found = _attach(contents, wanted, "digest")
+    found = lookup(contents, materialize(wanted, "wanted-texts"), ["digest", "holder"], "inner")
     return found.select("node", hashed("text").alias("words")).dropDuplicates(["node"])
 
 

@@ -106,5 +106,14 @@ def test_exactly_one_row_of_each_class_stays(awkward, as_if_huge):
     assert sorted(row["doc_id"] for row in kept.collect()) == ids
 
 
+def test_near_copies_are_found_of_a_much_copied_text_and_of_one_without_an_id(spark):
+    copies = [*((n, prose(1, 100)) for n in range(10, 210)), *[(None, prose(2, 100))] * 2]
+    near = [(300, f"{prose(1, 100)} more"), (301, f"{prose(2, 100)} more")]
+    found = find_near_duplicates(documents(spark, [*copies, *near])).collect()
+    first_class = [(n, 10, 201, n == 10) for n in (*range(10, 210), 300)]
+    second_class = [(301, 301, 3, True), *[(None, 301, 3, False)] * 2]
+    assert in_order(found) == in_order([*first_class, *second_class])
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
