@@ -37,6 +37,9 @@ DICTIONARY_BYTES = 110 * 1024
 SHORT_DOCUMENT_BYTES = 8 * 1024
 # How much text is tokenized at once.
 ENCODING_BYTES = 4 * 1024 * 1024
+# The rows of one very frequent id, such as null, are divided among tasks by this many first bytes.
+# Whole texts would divide them in the same order, but make the bounds of the ranges too large.
+RANGE_KEY_BYTES = 256
 
 _FRAMES = "file string, offset long, length long, doc_id long, n_tokens long, tokens_before long"
 
@@ -101,7 +104,7 @@ def write_tokens(
     trained on at most ``sample_documents`` documents, which affects only the size of the files.
 
     A null or empty text is stored as the end id alone, and a very long one as one frame. Null ids
-    come first. Rows that share an id are all stored, in a fixed order. An empty table gives a store
+    come first. Rows that share an id are all stored, in text order. An empty table gives a store
     without frames. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -116,7 +119,8 @@ def write_tokens(
     (folder / "dictionary").create_bytes(dictionary)
 
     # Texts are sorted before they are tokenized, as finding the ranges computes the input twice.
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    opening = F.substring(F.col("text").cast("binary"), 1, RANGE_KEY_BYTES)
+    ordered = texts.repartitionByRange("doc_id", opening).sortWithinPartitions("doc_id", "text")
     write = partial(_write_frames, (folder / "frames").uri(), dictionary, serializer, file_bytes)
     frames = materialize(map_rows(ordered.select("doc_id", valid_bytes), write, _FRAMES), "frames")
     _index(frames).write.parquet(str(folder / "index"))

@@ -62,6 +62,16 @@ def test_the_files_hold_every_row_in_order_of_id(store, rows):
     assert places == sorted(places) and len({file for file, _ in places}) > 4
 
 
+def test_the_rows_of_one_id_are_written_by_many_tasks_in_text_order(spark, uncoalesced):
+    texts = [prose(n, 60, language) for n in range(100) for language in ("en", "de", "ru")]
+    store = plans.store_tokens(documents(spark, [(None, text) for text in texts]))
+    stored = plans.token_checksums(store).orderBy("start").collect()
+    expected = [zlib.crc32(np.array(expected_ids(text), "<u4")) for text in sorted(texts)]
+    assert [row["ids_crc32"] for row in stored] == expected
+    per_file = store.index().groupBy("file").count().collect()
+    assert max(count for _, count in per_file) < len(texts) / 8
+
+
 def test_one_document_is_read_from_its_own_frame(store):
     entry = store.index().where("doc_id = 700")
     ids = np.frombuffer(store.read(entry).first()["ids"], "<u4")
