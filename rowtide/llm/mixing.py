@@ -23,9 +23,12 @@ from rowtide.functions.search import count_up_to, sorted_constant
 from rowtide.llm.documents import doc_id, whole_text
 from rowtide.operators.ordered import running_count, running_sum, scan_groups, top_per_group
 from rowtide.scratch import discard, materialize
+from rowtide.session import shuffle_partitions
 
 # Weights are stated per source, and the table of sources goes to every task.
 MAX_SOURCES = 100_000
+# A row that is wanted more often than this is repeated by several tasks.
+LOT_COPIES = 1000
 
 Source = str | None
 
@@ -71,16 +74,21 @@ class Mix:
     def documents(self) -> DataFrame:
         """The input rows with all their columns, each as often as it is taken, in no order.
 
-        Texts stay whole: the one in which a source's quota ends counts if half of it is taken.
+        Texts stay whole: the one in which a source's quota ends counts if half of it is taken. Rows
+        equal in id, source and text share their copies evenly, and one of them gives the rest.
         """
-        copies = F.round(F.col("taken") / F.col("size")).cast("long")
-        wanted = self._taken().where(2 * F.col("taken") >= F.greatest("size", F.lit(1)))
-        counts = wanted.groupBy(F.struct("doc_id", "source", "variant").alias("key")).agg(
-            F.sum(copies).alias("copies")
-        )
+        copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("long")
+        by_key = self._taken().groupBy(F.struct("doc_id", "source", "variant").alias("key"))
+        counts = by_key.agg(F.sum(copies).alias("copies"), F.count("*").alias("alike"))
+        shared = (F.expr("copies div alike").alias("each"), F.expr("copies % alike").alias("rest"))
+        wanted = materialize(counts.where(F.col("copies") > 0).select("key", *shared), "copies")
         packed = self._docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("row"))
-        distinct = top_per_group(packed, ["key"], ["key"], 1).join(counts, "key")
-        return distinct.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        evenly = _repeat(packed.join(wanted, "key"), F.col("each"))
+        uneven = wanted.where(F.col("rest") > 0)
+        if uneven.isEmpty():
+            return evenly
+        givers = top_per_group(packed.join(uneven, "key"), ["key"], ["key"], 1)
+        return evenly.union(_repeat_in_lots(givers, F.col("rest")))
 
     def _taken(self) -> DataFrame:
         # Among rows with words, the end in the shuffled corpus tells even repeated rows apart.
@@ -157,6 +165,19 @@ def _identity() -> list[Column]:
     return [doc_id(), source, F.xxhash64(whole_text()).alias("variant")]
 
 
+def _repeat(packed: DataFrame, times: Column) -> DataFrame:
+    """Unpack each ``row``, so many times."""
+    return packed.select("row", F.explode(F.array_repeat(times, times.cast("int")))).select("row.*")
+
+
+def _repeat_in_lots(packed: DataFrame, times: Column) -> DataFrame:
+    """:func:`_repeat` for few rows, each of which may be wanted any positive number of times."""
+    firsts = F.sequence(F.lit(0), times - 1, F.lit(LOT_COPIES))
+    lots = packed.withColumn("first", F.explode(firsts))
+    spread = lots.repartition(shuffle_partitions(packed.sparkSession), "key", "first")
+    return _repeat(spread, F.least(times - F.col("first"), F.lit(LOT_COPIES)))
+
+
 def _source_sizes(sized: DataFrame) -> dict[Source, int]:
     sizes = dict(sized.groupBy("source").sum("size").limit(MAX_SOURCES + 1).collect())
     if len(sizes) > MAX_SOURCES:

@@ -4,7 +4,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from rowtide.llm import mixing
 from rowtide.llm.mixing import mix_sources, source_targets
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 
@@ -73,6 +75,22 @@ def test_whole_documents_are_repeated_as_often_as_they_are_taken(spark, mix, sha
     assert Counter((r.doc_id, len(r.text.encode().split())) for r in mixed.collect()) == +expected
 
 
+def test_rows_that_differ_only_in_other_columns_each_keep_their_own(spark):
+    docs = documents(spark, [(1, "same words", language, "web") for language in ("de", "en")])
+    mixed = mix_sources(docs, (1,), total_share=2, max_epochs=2).documents()
+    assert Counter(row.lang for row in mixed.collect()) == {"de": 2, "en": 2}
+
+
+def test_the_copies_of_one_very_frequent_row_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LOT_COPIES", 7)
+    row = {"doc_id": F.lit(None).cast("long"), "text": F.lit("same words"), "source": F.lit("web")}
+    docs = spark.range(1000).withColumns(row).drop("id")
+    mixed = mix_sources(docs, (1,), total_share=0.9).documents()
+    by_task = Counter(mixed.select(F.spark_partition_id()).collect())
+    assert by_task.total() == 900
+    assert max(by_task.values()) < 400
+
+
 def test_only_the_seed_changes_the_mix(spark, rows, shares):
     def rerun(seed):
         docs = documents(spark, rows[::-1], partitions=1)
