@@ -57,14 +57,15 @@ def load_dump(
     """Bulk-load a text export into a table under its types, column rules and primary key.
 
     Lines keep their own keys, so a second load of the same lines adds nothing. Refused lines are
-    appended to ``quarantine`` with their raw text. Returns every line's key and ``outcome``.
+    appended to ``quarantine`` with their raw text, unless it has them for the same reason. Returns
+    every line's key and ``outcome``.
     """
     lines = use_all_cores(read_table(spark, dump, dump_schema(table)), "line_no")
     existing = read_table_if_present(spark, target, table.schema)
     # The outcomes depend on the target, so they are settled before it changes.
     outcomes = materialize(ingest.load_outcomes(lines, existing, table), "outcomes")
     is_loaded = F.col("outcome") == ingest.LOADED
-    append_rows(outcomes.where(~is_loaded).select("line_no", "raw.*", "outcome"), quarantine)
+    _append_once(outcomes.where(~is_loaded).select("line_no", "raw.*", "outcome"), quarantine)
     append_rows(outcomes.where(is_loaded).select(*table.columns), target)
     return outcomes.select("line_no", *table.key, "outcome")
 

@@ -85,6 +85,15 @@ def test_loading_a_dump_again_adds_nothing(spark, tmp_path):
     assert check_primary_key(spark.read.parquet(log), ["id"]).isEmpty()
 
 
+def test_a_retried_load_quarantines_nothing_twice(spark, at):
+    dump = put_file(at("dump"), dump_schema(ACTIVITY), [line(1, "five"), line(2, 1)])
+    log = put_file(at("log"), ACTIVITY.schema, [activity(1)])
+    for _ in range(2):
+        jobs.load_dump(spark, dump, log, at("refused"))
+    refused = values(spark.read.parquet(at("refused")), "line_no", "outcome")
+    assert refused == [(1, "invalid"), (2, "id_taken")]
+
+
 def test_validation_writes_typed_rows_and_raw_rejects(spark, tmp_path):
     lines = [line(1, 1, product_price=" 25e-1"), line(2, 2, product_price="1e39")]
     dump = put_file(tmp_path / "dump", dump_schema(ACTIVITY), lines)
