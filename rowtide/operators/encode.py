@@ -58,7 +58,7 @@ def encode_in_log_order(
     """
     counted = {"seq": running_sum(n_messages())}
     keys = [*table.key, "topic"]
-    numbered = scan_groups(changes.distinct(), keys, log_order(), counted, like=changes)
+    numbered = scan_groups(changes, keys, log_order(), counted, distinct=True)
     if whole_keys:
         numbered = numbered.repartition(*keys)
     ordered = add_tombstones(numbered).sortWithinPartitions("topic", *table.key, "seq")

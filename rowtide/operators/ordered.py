@@ -148,6 +148,7 @@ def scan_groups(
     order: Order,
     *steps: Mapping[str, Scan],
     like: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add columns that depend on the rows before or after each row in its group.
 
@@ -158,23 +159,36 @@ def scan_groups(
     ``rows`` must be deterministic, because it is read once for the oversized groups, with a filter
     on their keys that reaches the scan, and once for the others. They are found by counting and
     sampling ``like``: a frame with about the same keys and sort keys that is cheaper to compute, or
-    ``rows`` itself.
+    ``rows`` itself. Its count also sets the number of tasks, so that none grows with the data.
+
+    With ``distinct``, equal rows count once. Ordinary groups need no further shuffle for that.
     """
-    cuts = _find_cuts(rows if like is None else like, keys, order)
+    like = rows if like is None else like
+    total = like.count()
+
+    def scan_ordinary(groups: DataFrame) -> DataFrame:
+        dealt = skew.deal_groups(groups, keys, total)
+        return _scan_whole(dealt.distinct() if distinct else dealt, keys, order, steps)
+
+    cuts = _find_cuts(like, total, keys, order)
     if not cuts:
-        return _scan_whole(rows, keys, order, steps)
+        return scan_ordinary(rows)
     # The cuts enter the plan as a constant, so every branch and every retry slices alike.
     place = _place(keys, order)
     places = sorted_constant([cut["place"] for cut in cuts], rows.select(place).schema[0].dataType)
     is_cut = _is_cut(rows, keys, cuts)
-    sliced = rows.where(is_cut).withColumn("_slice", count_up_to(place, places, len(cuts)))
+    # No cut can part the copies of one row, so here they are dropped before they meet in a slice.
+    oversized = (rows.distinct() if distinct else rows).where(is_cut)
+    sliced = oversized.withColumn("_slice", count_up_to(place, places, len(cuts)))
     if keys:
         sliced = materialize(sliced, "oversized-groups")
+    dealt = skew.deal_groups(sliced, [*keys, "_slice"], total)
     for step in steps:
-        sliced = _scan_slices(sliced, keys, order, step)
+        carries = _carries(sliced, keys, order, step)
+        sliced = dealt = _scan_slices(dealt, carries, keys, order, step)
     if not keys:
         return sliced.drop("_slice")
-    return _scan_whole(rows.where(~is_cut), keys, order, steps).unionByName(sliced.drop("_slice"))
+    return scan_ordinary(rows.where(~is_cut)).unionByName(sliced.drop("_slice"))
 
 
 def _scan_whole(
@@ -211,13 +225,13 @@ def _place(keys: Sequence[str], order: Order) -> Column:
     return sort_key([skew.group_hash(keys), *order])
 
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> list[Row]:
+def _find_cuts(rows: DataFrame, total: int, keys: Sequence[str], order: Order) -> list[Row]:
     """Evenly spaced places inside the oversized groups: a few per shuffle partition at most."""
     # Without keys there are no other groups to keep the cores busy, so even a small one is cut.
     min_slice_rows = skew.MIN_SLICE_ROWS if keys else skew.SAMPLES_PER_SLICE
     plain_keys = F.struct(*_plain_keys(rows, keys)).alias("keys")
     places = rows.select(_place(keys, order).alias("place"), plain_keys)
-    sample = skew.slice_sample(places, min_slice_rows)
+    sample = skew.slice_sample(places, total, min_slice_rows)
     if sample is None:
         return []
     group = F.col("place.key0")
@@ -227,9 +241,10 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> list[Row]:
     return cuts.select(group.alias("group"), entry, "keys").collect()
 
 
-def _scan_slices(
+def _carries(
     rows: DataFrame, keys: Sequence[str], order: Order, scans: Mapping[str, Scan]
 ) -> DataFrame:
+    """One row per slice, with what it needs to know of its group's other slices."""
     slice_keys = [*keys, "_slice"]
     summaries = (
         rows.withColumn("_order", sort_key(order))
@@ -238,10 +253,19 @@ def _scan_slices(
     )
     across = Window.partitionBy(*keys).orderBy("_slice")
     carried = (scan.carry(F.col(name), across).alias(name) for name, scan in scans.items())
-    carries = summaries.select(
+    return summaries.select(
         F.struct(*slice_keys).alias("_carried_to"), F.struct(*carried).alias("_carried")
     )
 
+
+def _scan_slices(
+    rows: DataFrame,
+    carries: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    scans: Mapping[str, Scan],
+) -> DataFrame:
+    slice_keys = [*keys, "_slice"]
     within = Window.partitionBy(*slice_keys).orderBy(*order)
     partial = rows.withColumns({name: scan.within(within) for name, scan in scans.items()})
     # There are at most two slices per cut, whatever the number of rows.

@@ -6,6 +6,7 @@ every row is processed, and results are exact whatever the sample was.
 
 from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from rowtide.session import shuffle_partitions
 
 # The most data that is sent to every executor.
 BROADCAST_BYTES = 64 * 1024 * 1024
+# About the most rows that one task is given to sort.
+TASK_ROWS = 200_000
 # A group up to this size is not worth splitting.
 MIN_SLICE_ROWS = 20_000
 # A larger group is split once it exceeds one slice. A frame has this many per shuffle partition,
@@ -33,15 +36,28 @@ def group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
-def slice_sample(rows: DataFrame, min_slice_rows: int) -> DataFrame | None:
-    """A sample with ``SAMPLES_PER_SLICE`` rows per slice, or None if all rows fit in one slice.
+def deal_groups(rows: DataFrame, keys: Sequence[str], total: int) -> DataFrame:
+    """Shuffle up to ``total`` rows by ``keys``, to tasks of about ``TASK_ROWS`` rows at most.
 
-    Its size depends on the number of shuffle partitions and not on the number of rows.
+    Spark alone merges partitions by their compressed size, which says little about the memory that
+    similar rows take, and never makes more of them than the session's setting. Rows that would fit
+    one task are left to it.
+    """
+    if total <= TASK_ROWS:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, ceil(total / TASK_ROWS)), *keys)
+
+
+def slice_sample(rows: DataFrame, total: int, min_slice_rows: int) -> DataFrame | None:
+    """``SAMPLES_PER_SLICE`` rows per slice of ``total`` rows, or None if all fit in one slice.
+
+    However many rows there are, the sample stands for at most ``MAX_SLICES`` slices.
     """
-    total = rows.count()
     if total <= min_slice_rows:
         return None
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    partitions = max(shuffle_partitions(rows.sparkSession), ceil(total / TASK_ROWS))
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
     slice_rows = max(min_slice_rows, total / slices)
     return rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
 
@@ -104,7 +120,8 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     A hot key gets about one per sampled row, which is fine enough to even out over the partitions.
     """
-    sample = slice_sample(rows.select(group_hash(keys).alias("group")), MIN_SLICE_ROWS)
+    hashes = rows.select(group_hash(keys).alias("group"))
+    sample = slice_sample(hashes, hashes.count(), MIN_SLICE_ROWS)
     if sample is None:
         return None
     hot = sample.groupBy("group").count().where(F.col("count") >= SAMPLES_PER_SLICE)

@@ -25,6 +25,7 @@ SKIPPED_HOUR_MS = 1710037807000
 
 def shrink_limits(monkeypatch):
     """Lower the size limits, so that a few rows take the paths meant for large, skewed data."""
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
     monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 8)
     monkeypatch.setattr(skew, "SAMPLES_PER_SLICE", 4)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)

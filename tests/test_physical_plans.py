@@ -104,3 +104,23 @@ def test_a_hot_key_is_sent_by_many_tasks_unless_order_is_asked_for(
     positions = ordered.select(F.get_json_object("value", "$.payload.source.pos").cast("int"))
     assert [pos for (pos,) in positions.collect()] == list(range(1, 401))
     assert "to_json" not in plan_of(ordered).lower().partition("exchange")[2]
+
+
+@pytest.mark.parametrize("hot_key", [False, True])
+def test_a_longer_log_is_published_by_more_tasks_not_larger_ones(
+    spark, at, sent, as_if_huge, hot_key
+):
+    for count in (1000, 4000):
+        rows = [change(0 if hot_key and n % 2 else n, "u", n) for n in range(count)]
+        log = put_file(at(f"log-{count}"), CHANGES, rows)
+        capture.publish_changes(spark, log, KafkaTopics(BROKER))
+        per_task = values(sent.pop().groupBy(F.spark_partition_id()).count(), "count")
+        assert sum(per_task) == count and max(per_task) <= 250
+
+
+def test_ordinary_keys_lose_their_repeats_and_are_ordered_in_one_shuffle(spark, at, sent):
+    one = spark.read.parquet(put_file(at("one"), CHANGES, [change(0, "c", 4)])).drop("id")
+    ids = spark.range(300_000).withColumn("id", F.col("id") % 150_000)
+    ids.crossJoin(one).write.parquet(at("log"))
+    capture.publish_changes(spark, at("log"), KafkaTopics(BROKER))
+    assert plan_of(sent[0]).count("Exchange") == 1 and sent[0].count() == 150_000

@@ -50,6 +50,14 @@ def test_a_misleading_sample_does_not_change_a_scan(rows, as_if_huge):
     assert values(numbered, "id", "number") == [(n, n + 1) for n in range(600)]
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_a_distinct_scan_counts_equal_rows_once(rows, keys, as_if_huge):
+    scan = {"number": ordered.running_count()}
+    actual = ordered.scan_groups(rows.union(rows), keys, ["id"], scan, distinct=True)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy("id"))
+    assert_same_rows(actual.toArrow(), rows.withColumn("number", number).toArrow())
+
+
 def test_no_task_gets_a_hot_group_at_the_real_limits(spark, uncoalesced):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000)
     rows = spark.range(1_500_000).withColumn("key", key)
